@@ -1,0 +1,28 @@
+"""A Spark session with the settings that suit these jobs. The library works with any other session too."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED = {
+    "spark.sql.session.timeZone": "UTC",
+    # Decades of daily rain fit in this. Spark compares it with the measured size, and shuffles a larger table instead.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
+    # Split a hot join key even where the next step could have kept the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams remember every report of the date window, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def open_session(name: str = "rainroute", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. What ``settings`` or the cluster has set wins over the recommended values."""
+    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in RECOMMENDED.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark

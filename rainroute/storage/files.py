@@ -1,0 +1,60 @@
+"""Listings and small control files, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that Spark would read; none if the folder is absent."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = resolve(spark, source)
+    if not system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if the file is absent."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    system, location = resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a URI, with the session's settings."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

@@ -1,0 +1,75 @@
+"""Intermediate results that outlive any executor, in the shared folder named by ``spark.checkpoint.dir``."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rainroute.storage import files
+
+BROADCAST_BYTES = 64 * 2**20
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may fall back to a local one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rainroute-"))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a folder of a fresh name, and remove that folder when the block ends."""
+    folder = new_folder(spark, label)
+    files.make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, location = files.resolve(spark, folder)
+        system.delete(location, True)
+
+
+def land(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write the rows as Parquet to a folder that does not exist yet, and go on from that copy."""
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the actions within the block. A lost executor's share is computed again."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure one side of a join, and broadcast it if it fits. Else the join shuffles, as it would have.
+
+    This is for a join straight after a large scan, where Spark would start shuffling before it learns the size.
+    """
+    lookup = checkpoint(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge")
