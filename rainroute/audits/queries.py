@@ -57,9 +57,13 @@ def plan_missing_weather_requests(spark: SparkSession, folder: str) -> DataFrame
 
 def audit_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The staged lines that the warehouse would refuse, and why."""
-    return rejected_lines(check_lines(Dataset(spark, folder).staged_csv_lines)).drop("line_text")
+    return rejected_lines(_checked_lines(spark, folder)).drop("line_text")
 
 
 def audit_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated keys and dangling references in each staged star schema."""
-    return staged.star_integrity(check_lines(Dataset(spark, folder).staged_csv_lines))
+    return staged.star_integrity(_checked_lines(spark, folder))
+
+
+def _checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return check_lines(Dataset(spark, folder).spread("staged_csv_lines", "file_name", "line_no"))

@@ -1,11 +1,11 @@
 """Keys and references of staged star schemas, which the warehouse does not enforce."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import named
 from rainroute.functions.stats import total
-from rainroute.sources.staged_lines import is_accepted, typed_fields
+from rainroute.sources.staged_lines import is_accepted, typed_fields, with_fields
 
 _REFERENCES = ("date", "origin", "dest", "route")
 
@@ -30,10 +30,11 @@ def star_integrity(checked: DataFrame) -> DataFrame:
         "dates": [_mention("date", day=typed_fields("dates")["fl_date"])],
         "airports": [_mention("origin", origin=faa), _mention("dest", dest=faa)],
     }
-    table = F.col("target_table")
-    of_line = F.coalesce(*(F.when(is_accepted() & (table == name), F.array(*items)) for name, items in mentions.items()))
+    cases = " ".join(f"WHEN '{table}' THEN array({', '.join(items)})" for table, items in mentions.items())
+    of_line = F.when(is_accepted(), F.expr(f"CASE target_table {cases} END"))
     values = (
-        checked.select("run_id", (table == "final_dataset").alias("is_fact"), F.inline_outer(of_line))
+        with_fields(checked)
+        .select("run_id", F.expr("target_table = 'final_dataset' AS is_fact"), F.inline_outer(of_line))
         .groupBy("run_id", "kind", "day", "origin", "dest")
         .agg(F.count_if("is_fact").alias("uses"), F.count_if(~F.col("is_fact") & F.col("filled")).alias("definitions"))
     )
@@ -47,11 +48,8 @@ def star_integrity(checked: DataFrame) -> DataFrame:
     )
 
 
-def _mention(kind: str, day: Column | None = None, origin: Column | None = None, dest: Column | None = None) -> Column:
+def _mention(kind: str, day: str | None = None, origin: str | None = None, dest: str | None = None) -> str:
     """A value of up to three parts. It is ``filled`` if no given part is null; only then does it define anything."""
-    filled = F.lit(True)
-    for part in (day, origin, dest):
-        if part is not None:
-            filled &= part.isNotNull()
-    parts = {"day": F.lit(day).cast("date"), "origin": F.lit(origin).cast("string"), "dest": F.lit(dest).cast("string")}
-    return F.struct(F.lit(kind).alias("kind"), *named(parts), filled.alias("filled"))
+    filled = " AND ".join(f"{part} IS NOT NULL" for part in (day, origin, dest) if part)
+    return f"""struct('{kind}' AS kind, date({day or "NULL"}) AS day, string({origin or "NULL"}) AS origin,
+        string({dest or "NULL"}) AS dest, {filled} AS filled)"""

@@ -10,10 +10,24 @@ from rainroute import schemas
 from rainroute.date_window import DateWindow
 from rainroute.operators import cleaning, dimensions, facts, weather
 from rainroute.sources.station_json import listed_stations
+from rainroute.storage import files
 
 # The twelve months that the ready-made queries report on: four whole seasons, from the start of a winter.
 STUDY_WINDOW = DateWindow(date(2016, 12, 1), date(2017, 11, 30))
 
+INPUT_TABLES = {
+    "flight_records": schemas.FLIGHT,
+    "flight_deliveries": schemas.DELIVERY,
+    "flight_csv_lines": schemas.FLIGHT_LINE,
+    "station_responses": schemas.STATION_RESPONSE,
+    "station_archive": schemas.ARCHIVED_STATION,
+    "staged_csv_lines": schemas.STAGED_LINE,
+}
+
+# Spark does not split files more finely than the first size. The second is worth a task when it is compressed text.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_DENSE_BYTES_PER_TASK = 192 * 2**10
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -26,32 +40,32 @@ class Dataset:
     @cached_property
     def flight_records(self) -> DataFrame:
         """The bulk extract of flight reports, typed but not cleaned."""
-        return self._read("flight_records", schemas.FLIGHT)
+        return self._read("flight_records")
 
     @cached_property
     def flight_deliveries(self) -> DataFrame:
         """Late and corrected reports that came outside the bulk extract."""
-        return self._read("flight_deliveries", schemas.DELIVERY)
+        return self._read("flight_deliveries")
 
     @cached_property
     def flight_csv_lines(self) -> DataFrame:
         """The numbered lines of raw flight files."""
-        return self._read("flight_csv_lines", schemas.FLIGHT_LINE)
+        return self._read("flight_csv_lines")
 
     @cached_property
     def station_responses(self) -> DataFrame:
         """Requests to the weather service with their raw answers."""
-        return self._read("station_responses", schemas.STATION_RESPONSE)
+        return self._read("station_responses")
 
     @cached_property
     def station_archive(self) -> DataFrame:
         """Every station as the weather service holds it, airport or not."""
-        return self._read("station_archive", schemas.ARCHIVED_STATION)
+        return self._read("station_archive")
 
     @cached_property
     def staged_csv_lines(self) -> DataFrame:
         """The numbered lines that earlier runs staged for loading."""
-        return self._read("staged_csv_lines", schemas.STAGED_LINE)
+        return self._read("staged_csv_lines")
 
     @cached_property
     def usable_flights(self) -> DataFrame:
@@ -67,7 +81,7 @@ class Dataset:
 
     @cached_property
     def stations(self) -> DataFrame:
-        return listed_stations(self.station_responses)
+        return listed_stations(self.spread("station_responses", "request_id"))
 
     @cached_property
     def archived_stations(self) -> DataFrame:
@@ -106,5 +120,19 @@ class Dataset:
     def flight_weather(self) -> DataFrame:
         return facts.flight_weather(self.flights, self.rain_in_window)
 
-    def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(f"{self.folder}/{table}.parquet")
+    def spread(self, table: str, *unique_key: str) -> DataFrame:
+        """An input table, for a step whose work per row is far more than the row's compressed size suggests.
+
+        Spark gives a small file to one task, so such a table is dealt out to the cores. A large one is not shuffled.
+        """
+        rows = self._read(table)
+        size = files.total_bytes(self.spark, self._path(table))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _DENSE_BYTES_PER_TASK)
+        return rows.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(INPUT_TABLES[table])).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

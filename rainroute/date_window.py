@@ -8,6 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rainroute.functions.columns import quoted
+
 
 @dataclass(frozen=True)
 class DateWindow:
@@ -27,7 +29,7 @@ class DateWindow:
 
     def contains(self, column: str) -> Column:
         """A predicate on a date column that file scans can push down."""
-        return F.col(column).between(self.start, self.end)
+        return F.expr(f"{quoted(column)} >= DATE '{self.start}' AND {quoted(column)} <= DATE '{self.end}'")
 
     def dates(self, step: int = 1) -> Column:
         """Every ``step``-th day of the window, as an array to explode."""

@@ -8,9 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """The name as an SQL identifier, even if it holds dots, spaces or backticks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def text_literal(value: str) -> str:
+    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
+
+
 def column(name: str) -> Column:
-    """The top-level column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+    """The top-level column of exactly this name."""
+    return F.expr(quoted(name))
+
+
+def named_sql(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -32,15 +45,14 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 
 def rows_of(*records: Mapping[str, object]) -> Column:
     """A generator that turns each input row into one row per record. Values are columns or constants."""
-    return F.inline(
-        F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records))
-    )
+    structs = (F.named_struct(*(F.lit(part) for field in record.items() for part in field)) for record in records)
+    return F.inline(F.array(*structs))
 
 
 def row_hash(names: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. ``xxhash64`` alone skips nulls, and would confuse (null, 1) with (1, null)."""
-    values = [column(name) for name in names]
-    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, names))
+    return F.expr(f"xxhash64({seed:d}L, {values})")
 
 
 def row_chance(names: Iterable[str], seed: int) -> Column:

@@ -2,59 +2,68 @@
 
 Spark's CSV reader and casts repair what they can: they guess at broken quotes, trim, and read ``2017`` as a date.
 Validation needs the opposite, so each function here accepts one exact form and gives null for anything else.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return SQL text. A wide table needs hundreds of these expressions, and building them from
+Column objects would cost thousands of calls into the JVM.
+"""
 
 # A field is quoted with inner quotes doubled, or holds no quote. Possessive quantifiers keep long fields linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Most quoted fields hold neither comma nor quote. Their quotes can just be dropped, which is much faster.
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The fields of one line, unquoted but not trimmed; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        _matches(line, rf"{_FIELD}(?:,{_FIELD})*+"), F.transform(fields, _unquote)
-    )
+    return rf"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {matches(line, f"{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+")} THEN split(replace({line}, '"'), ',')
+        WHEN {matches(line, f"{_FIELD}(?:,{_FIELD})*+")} THEN transform(
+            regexp_extract_all({line} || ',', r'\G({_FIELD}),'),
+            field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
+        END"""
 
 
-def parse_text(text: Column) -> Column:
+def parse_text(text: str) -> str:
     """An empty field stands for null."""
-    return F.when(text != "", text)
+    return f"if({text} = '', NULL, {text})"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """A real day written as yyyy-MM-dd."""
-    return F.when(_matches(text, r"(?!0000)\d{4}-\d\d-\d\d"), text.try_cast("date"))
+    return _if_matches(text, r"(?!0000)\d{4}-\d\d-\d\d", f"try_cast({text} AS date)")
 
 
-def parse_integer(text: Column, sql_type: str = "int") -> Column:
+def parse_integer(text: str, sql_type: str = "int") -> str:
     """An optional sign and digits, within the range of ``sql_type``."""
-    return F.when(_matches(text, r"[+-]?\d+"), text.try_cast(sql_type))
+    return _if_matches(text, r"[+-]?\d+", f"try_cast({text} AS {sql_type})")
 
 
-def parse_whole_number(text: Column) -> Column:
+def parse_whole_number(text: str) -> str:
     """A 32-bit integer that may be written as a decimal, the way spreadsheets export ``905.0``."""
-    return F.when(_matches(text, r"[+-]?(?:\d+(?:\.0*)?|\.0+)"), text.cast("double").try_cast("int"))
+    return _if_matches(text, r"[+-]?(?:\d+(?:\.0*)?|\.0+)", f"try_cast(try_cast({text} AS double) AS int)")
+
+
+def is_decimal(text: str) -> str:
+    return matches(text, _DECIMAL)
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> str:
     """A plain decimal without exponent, as a double."""
-    return F.when(_matches(text, _DECIMAL), text.cast("double"))
+    return _if_matches(text, _DECIMAL, f"try_cast({text} AS double)")
 
 
-def parse_float(text: Column) -> Column:
+def parse_float(text: str) -> str:
     """A decimal, perhaps with an exponent, within the range of a float."""
-    number = text.cast("float")
-    return F.when(_matches(text, rf"{_DECIMAL}(?:[eE][+-]?\d+)?"), F.when(F.abs(number) < float("inf"), number))
+    number = f"try_cast({text} AS float)"
+    return _if_matches(text, rf"{_DECIMAL}(?:[eE][+-]?\d+)?", f"if(abs({number}) < float('Infinity'), {number}, NULL)")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches a regular expression."""
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _if_matches(text: str, pattern: str, value: str) -> str:
+    return f"if({matches(text, pattern)}, {value}, NULL)"

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rainroute.functions.columns import named_sql, text_literal
+
 # A flight is late above this many minutes, and overran above this ratio of actual to scheduled duration.
 LATE_MINUTES = 30
 OVERRUN_RATIO = 1.15
@@ -19,54 +21,67 @@ DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The rules by which the fact table counts a flight as late, overrun or cancelled for weather."""
+    """The rules by which the fact table counts a flight as late, overrun or cancelled for weather, as SQL."""
 
     late_minutes: float = LATE_MINUTES
     overrun_ratio: float = OVERRUN_RATIO
     weather_code: str = WEATHER_CODE
 
+    @property
+    def late(self) -> str:
+        return f"arr_delay > {float(self.late_minutes)}D"
+
+    @property
+    def overran(self) -> str:
+        return f"try_divide(actual_elapsed_time, crs_elapsed_time) > {float(self.overrun_ratio)}D"
+
+    @property
+    def weather_cancelled(self) -> str:
+        """Goes by the stated reason alone, whatever the cancelled flag says."""
+        return f"cancellation_code = {text_literal(self.weather_code)}"
+
 
 STANDARD_THRESHOLDS = Thresholds()
 
 
-def is_late(minutes: float = LATE_MINUTES) -> Column:
-    return F.col("arr_delay") > minutes
+def is_late() -> Column:
+    return F.expr(STANDARD_THRESHOLDS.late)
 
 
-def overran(ratio: float = OVERRUN_RATIO) -> Column:
-    return F.try_divide("actual_elapsed_time", "crs_elapsed_time") > ratio
+def overran() -> Column:
+    return F.expr(STANDARD_THRESHOLDS.overran)
 
 
-def is_cancelled() -> Column:
-    return F.col("cancelled") == 1
+def is_weather_cancellation() -> Column:
+    return F.expr(STANDARD_THRESHOLDS.weather_cancelled)
 
 
-def is_weather_cancellation(code: str = WEATHER_CODE) -> Column:
-    """Goes by the stated reason alone, whatever the cancelled flag says."""
-    return F.col("cancellation_code") == code
+def is_cancelled() -> Column:
+    return F.expr("cancelled = 1")
 
 
 def is_disrupted() -> Column:
-    return is_late() | is_cancelled() | (F.col("diverted") == 1)
+    return is_late() | is_cancelled() | F.expr("diverted = 1")
 
 
-def delay_measures(thresholds: Thresholds = STANDARD_THRESHOLDS) -> dict[str, Column]:
+def delay_measures(thresholds: Thresholds = STANDARD_THRESHOLDS) -> list[Column]:
     """The aggregates of the fact table, in its column order.
 
     Sums skip nulls and stay null without input, so that "unknown" is not mistaken for "no delay". A cancelled flight
     has a scheduled duration but no actual one, so cancellations pull ``actual_vs_sch_time`` down.
     """
-    scheduled, actual = F.sum("crs_elapsed_time"), F.sum("actual_elapsed_time")
-    return {
-        "sum_delays_arrival": F.sum("arr_delay"),
-        "sum_delays_weather": F.sum("weather_delay"),
-        "qty_flights": F.count("op_carrier_fl_num"),
-        "scheduled_el_time": scheduled,
-        "actual_el_time": actual,
-        "actual_vs_sch_time": F.try_divide(actual, scheduled),
-        "sum_cancelled": F.sum("cancelled"),
-        "sum_diverted": F.sum("diverted"),
-        "delays_above_30": F.count_if(is_late(thresholds.late_minutes)),
-        "delays_above_15perc": F.count_if(overran(thresholds.overrun_ratio)),
-        "count_weather_canc": F.count_if(is_weather_cancellation(thresholds.weather_code)),
-    }
+    return named_sql(
+        {
+            "sum_delays_arrival": "sum(arr_delay)",
+            "sum_delays_weather": "sum(weather_delay)",
+            "qty_flights": "count(op_carrier_fl_num)",
+            "scheduled_el_time": "sum(crs_elapsed_time)",
+            "actual_el_time": "sum(actual_elapsed_time)",
+            "actual_vs_sch_time": "try_divide(sum(actual_elapsed_time), sum(crs_elapsed_time))",
+            "sum_cancelled": "sum(cancelled)",
+            "sum_diverted": "sum(diverted)",
+            "delays_above_30": f"count_if({thresholds.late})",
+            "delays_above_15perc": f"count_if({thresholds.overran})",
+            "count_weather_canc": f"count_if({thresholds.weather_cancelled})",
+        }
+    )

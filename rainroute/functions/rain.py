@@ -21,7 +21,8 @@ _AMOUNT = r"\A *[+-]?(?:0*\d{1,7}(?:\.\d*)?|\.\d+) *\z"
 
 def reading_hundredths(text: Column) -> Column:
     """A reading in hundredths of an inch, rounded half up. Flags such as ``T``, ``M`` and ``0.45A`` give null."""
-    return F.when(text.rlike(_AMOUNT), (text.cast("decimal(10,2)") * 100).cast("bigint"))
+    # Most days are dry, and need neither the pattern nor decimal arithmetic.
+    return F.when(text == "0.00", 0).when(text.rlike(_AMOUNT), (text.try_cast("decimal(10,2)") * 100).cast("bigint"))
 
 
 def to_inches(hundredths: Column) -> Column:

@@ -1,9 +1,12 @@
 """Chances of late arrivals and weather cancellations, learned from the days before a cut-off and given for the rest."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -11,71 +14,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import named, rows_of
-from rainroute.functions.dates import MINUTES_PER_DAY, clock_minutes
+from rainroute.functions.dates import clock_hour
 from rainroute.functions.flights import is_late
 from rainroute.schemas import FLIGHT_IDENTITY, ROUTE_DAY
 from rainroute.storage.scratch import checkpoint
 
-# Hashing fixes the model's size whatever the number of carriers and airports, and accepts ones it has never seen.
-_HASHED_FEATURES = 2**13
+# Hashing fixes the model's size whatever the number of categories, and accepts ones that it has never seen.
+_HASHED_FEATURES = 2**12
+
+# Every step of the optimiser is a Spark job, which tasks smaller than this would only slow down.
+_CASES_PER_TASK = 100_000
 
-# Delays build up from the first departures in the early morning until the last ones after midnight.
-_OPERATING_DAY_STARTS = 4 * 60
+# Delays build up from the first departures at about this hour until the last ones after midnight.
+_FIRST_HOUR = 4
 
 # More rain than this is a faulty gauge rather than worse weather.
-_SATURATION_INCHES = 10.0
+_SATURATION_INCHES = 9.0
 
 
+@dataclass(frozen=True)
 class RateModel:
-    """A logistic regression for how often something happens. Text features are categories; null features are left out."""
-
-    def __init__(self, rows: DataFrame, features: Mapping[str, Column], events: Column, trials: Column, penalty: float):
-        self._features = {f"_{name}": value for name, value in features.items()}
-        outcomes = rows_of({"label": 1.0, "weight": events}, {"label": 0.0, "weight": trials - events})
-        cases = rows.select(*named(self._features), outcomes).where(F.col("weight") > 0)
+    """A logistic regression for how often something happens. Text features are categories; null ones are left out."""
+
+    features: Mapping[str, Column]
+    pipeline: PipelineModel
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Mapping[str, Column], events: Column, trials: Column) -> RateModel:
+        """Learn from all rows in one pass.
+
+        Outcomes are counted per combination of features, and the optimiser iterates over those counts only. Features
+        should therefore take few values each.
+        """
+        features = {f"_{name}": value for name, value in features.items()}
+        cells = rows.groupBy(*named(features)).agg(F.sum(events).alias("events"), F.sum(trials - events).alias("others"))
+        outcomes = rows_of({"label": 1, "weight": F.col("events")}, {"label": 0, "weight": F.col("others")})
+        cases = checkpoint(cells.select(*features, outcomes).where(F.col("weight") > 0))
         # Half a case of each outcome keeps the fit defined when the rows hold only one outcome, or none.
-        prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("weight"))
-        hasher = FeatureHasher(inputCols=list(self._features), outputCol="features", numFeatures=_HASHED_FEATURES)
-        regression = LogisticRegression(weightCol="weight", probabilityCol="_odds", regParam=penalty, tol=1e-5)
-        self._model = Pipeline(stages=[hasher, regression]).fit(cases.unionByName(prior, allowMissingColumns=True))
+        prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "0.5D AS weight")
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+        regression = LogisticRegression(weightCol="weight", probabilityCol="_odds", regParam=1e-4, tol=1e-4)
+        training = cases.unionByName(prior, allowMissingColumns=True).coalesce(cases.count() // _CASES_PER_TASK + 1)
+        return cls(features, Pipeline(stages=[hasher, regression]).fit(training))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``."""
-        scored = self._model.transform(rows.withColumns(self._features))
+        scored = self.pipeline.transform(rows.withColumns(self.features))
         return scored.select(*rows.columns, vector_to_array("_odds")[1].alias("probability"))
 
 
 def predict_late_arrivals(flight_weather: DataFrame, cutoff: date) -> DataFrame:
     """For each flight from the cut-off on, whether it was ``late`` and the ``probability`` that it would be."""
-    day_progress = F.pmod(clock_minutes(F.col("crs_dep_time")) - _OPERATING_DAY_STARTS, F.lit(MINUTES_PER_DAY))
     features = {
-        **_rain_features(),
-        "day_progress": day_progress / MINUTES_PER_DAY - 0.5,
+        **_rain_features(steps=4),
+        "day_progress": F.pmod(clock_hour(F.col("crs_dep_time")) - _FIRST_HOUR, F.lit(24)) / 24 - 0.5,
         "weekday": F.weekday("fl_date").cast("string"),
-        **{name: F.col(name) for name in ("op_carrier", "origin", "dest")},
+        "carrier": F.col("op_carrier"),
     }
-    arrived = flight_weather.where(F.isnotnull("arr_delay"))
-    flights = checkpoint(arrived.select(*FLIGHT_IDENTITY, "pcpn_dep", "pcpn_arr", is_late().alias("late")))
+    flights = flight_weather.where(F.isnotnull("arr_delay")).withColumn("late", is_late())
     past = F.col("fl_date") < cutoff
-    model = RateModel(flights.where(past), features, F.col("late").cast("int"), F.lit(1), penalty=1e-3)
+    model = RateModel.fit(flights.where(past), features, F.col("late").cast("int"), F.lit(1))
     return model.predict(flights.where(~past)).select(*FLIGHT_IDENTITY, "late", "probability")
 
 
 def predict_weather_cancellations(facts: DataFrame, cutoff: date) -> DataFrame:
     """For each route-day from the cut-off on, the number of weather cancellations to expect from its rain."""
     counts = ["qty_flights", "count_weather_canc"]
-    route_days = checkpoint(facts.where(F.col("qty_flights") > 0).select(*ROUTE_DAY, *counts, "pcpn_dep", "pcpn_arr"))
+    route_days = facts.where(F.col("qty_flights") > 0)
     past = F.col("fl_date") < cutoff
-    by_rain = route_days.where(past).groupBy("pcpn_dep", "pcpn_arr").agg(*(F.sum(name).alias(name) for name in counts))
-    model = RateModel(by_rain, _rain_features(), F.least(*counts), F.col("qty_flights"), penalty=1e-4)
+    model = RateModel.fit(route_days.where(past), _rain_features(steps=10), F.least(*counts), F.col("qty_flights"))
     expected = (F.col("probability") * F.col("qty_flights")).alias("expected_canc")
     return model.predict(route_days.where(~past)).select(*ROUTE_DAY, *counts, expected)
 
 
-def _rain_features() -> dict[str, Column]:
+def _rain_features(steps: int) -> dict[str, Column]:
     """The first tenth of an inch matters more than the tenth, hence the root. Unknown rain gets its own effect."""
     features = {}
     for name in ("pcpn_dep", "pcpn_arr"):
         inches = F.least(F.greatest(name, F.lit(0.0)), F.lit(_SATURATION_INCHES))
-        features |= {name: inches, f"root_{name}": F.sqrt(inches), f"no_{name}": F.isnull(name).cast("double")}
+        root = F.ceil(F.sqrt(inches) * steps) / steps
+        features |= {name: root * root, f"root_{name}": root, f"no_{name}": F.isnull(name).cast("double")}
     return features

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.date_window import DateWindow
-from rainroute.functions.columns import all_of, column
+from rainroute.functions.columns import column, quoted
 from rainroute.schemas import ROUTE_DAY
 
 
@@ -15,8 +15,8 @@ def within_window(rows: DataFrame, window: DateWindow, day: str = "fl_date") ->
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str] = ROUTE_DAY) -> DataFrame:
-    """Like ``dropna``, but with predicates that reach the file scan."""
-    return rows.where(all_of(F.col(key).isNotNull() for key in keys))
+    """Unlike ``dropna``, this keeps NaN and its predicates reach the file scan."""
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:

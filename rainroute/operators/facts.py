@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.functions.columns import first_label, named
+from rainroute.functions.columns import first_label, named_sql
 from rainroute.functions.flights import STANDARD_THRESHOLDS, Thresholds, delay_measures
 from rainroute.functions.rain import wetness
 from rainroute.operators.relational import join_matching
@@ -17,7 +17,7 @@ RouteEnd = Literal["origin", "dest"]
 
 def route_day_metrics(flights: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Delays, durations, cancellations and diversions of clean flights per route and day."""
-    return flights.groupBy(*ROUTE_DAY).agg(*named(delay_measures(thresholds)))
+    return flights.groupBy(*ROUTE_DAY).agg(*delay_measures(thresholds))
 
 
 def with_departure_rain(rows: DataFrame, rain: DataFrame, how: JoinType = "inner") -> DataFrame:
@@ -63,6 +63,5 @@ def flight_weather(flights: DataFrame, rain: DataFrame) -> DataFrame:
 
 def _look_up(rows: DataFrame, rain: DataFrame, end: RouteEnd, how: JoinType, **wanted: str) -> DataFrame:
     """Join the daily rain at one end of the route, taking the ``wanted`` columns under new names."""
-    lookup = {end: "faa", "fl_date": "date", **wanted}
-    renamed = rain.select(*(F.col(source).alias(name) for name, source in lookup.items()))
+    renamed = rain.select(*named_sql({end: "faa", "fl_date": "date", **wanted}))
     return join_matching(rows, renamed, [end, "fl_date"], how)

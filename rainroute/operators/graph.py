@@ -1,95 +1,119 @@
-"""Iterative graph algorithms on edge tables. Their state stays in DataFrames and is checkpointed between passes."""
+"""Graph algorithms on tables of edges from ``source`` to ``target``.
 
+Stepping along one edge per Spark job takes as many jobs as the longest chain has links. Here Spark cuts the graph into
+blocks of bounded size, each task runs its block to a fixed point with NumPy, and joins carry the results across the
+borders. The number of blocks grows with the graph, and the state between passes is checkpointed.
+
+The task functions are nested so that they travel to the executors by value, which need not have this package.
+"""
+
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.functions.columns import named, rows_of
+from rainroute.functions.columns import rows_of
 from rainroute.functions.stats import total
 from rainroute.operators.relational import join_matching
-from rainroute.storage.scratch import broadcast_if_small, checkpoint
+from rainroute.storage.scratch import checkpoint
 
-# Steps between two checkpoints, where convergence is tested. Longer plans take Spark longer to optimise than to run.
-_RANK_STEPS = 6
-_PATH_STEPS = 4
+EDGES_PER_BLOCK = 1_000_000
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each ``node``'s ``outflow`` and PageRank ``score``, from links of ``source``, ``target`` and ``weight``.
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
+    """Each ``node``'s ``outflow`` and PageRank ``score``, from distinct links with a ``weight``.
 
-    The scores add up to 1, and their errors to less than ``tolerance``. A node without links out always jumps.
+    The scores add up to 1, and their errors to about ``tolerance``. A node without links out always jumps. As jumps
+    reach all nodes alike, it is enough to give each a constant inflow of 1 and to scale the result at the end.
     """
     links = checkpoint(links)
+    blocks = _block_count(links, edges_per_block)
     ends = rows_of({"node": F.col("source"), "weight": F.col("weight")}, {"node": F.col("target"), "weight": 0})
     nodes = links.select(ends).groupBy("node").agg(F.sum("weight").alias("outflow"))
-    shares = join_matching(links, nodes.withColumnRenamed("node", "source"), ["source"]).select(
-        "source", "target", (F.col("weight") / F.col("outflow")).alias("share")
-    )
-    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), "outflow")
-    moves = broadcast_if_small(shares.unionByName(stays, allowMissingColumns=True))
-
-    score = F.col("score")
-    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    is_inner = _block(blocks, "source") == _block(blocks, "target")
+    inner_links = links.where(is_inner).withColumn("block", _block(blocks, "target"))
+    sweeps = math.ceil(math.log(tolerance / 1000, damping))
+
+    def settle(members: pa.Table, inner: pa.Table) -> pa.Table:
+        source, target = (pc.index_in(inner[end], members["node"]).to_numpy() for end in ("source", "target"))
+        share = inner["weight"].to_numpy() / members["outflow"].to_numpy()[source]
+        score = constant = 1 + damping * members["inflow"].to_numpy()
+        for _ in range(sweeps):
+            score = constant + damping * np.bincount(target, share * score[source], members.num_rows)
+        return members.select(["node", "outflow", "previous"]).append_column("score", pa.array(score))
+
+    state = nodes.withColumns({"previous": F.lit(0.0), "score": F.lit(1 / (1 - damping))})
+    schema = state.schema.toNullable()
     while True:
-        size, mass, linked, change = state.agg(
-            F.count("*"), total(score), total(F.when(F.col("outflow") > 0, score)), total(F.abs(score - F.col("previous")))
-        ).first()
-        if change * damping <= tolerance * (1 - damping) * mass:
-            return state.select("node", "outflow", (score / mass).alias("score"))
-        # What jumps is worked out once per pass. Its value scales the limit, but does not change the proportions.
-        jumps = (mass - damping * linked) / size
-        for _ in range(_RANK_STEPS):
-            state = _step(
-                state.select("node", "score"),
-                moves,
-                score=jumps + damping * total(score * F.col("share")),
-                previous=F.max(F.when(F.col("share").isNull(), score)),
-                outflow=F.max("outflow"),
-            )
-        state = checkpoint(state)
-
-
-def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+        crossing = join_matching(links.where(~is_inner), state.withColumnRenamed("node", "source"), ["source"])
+        inflows = crossing.selectExpr("target AS node", "score * weight / outflow AS inflow")
+        members = (
+            state.unionByName(inflows, allowMissingColumns=True)
+            .groupBy("node", _block(blocks, "node").alias("block"))
+            .agg(F.max("outflow").alias("outflow"), F.max("score").alias("previous"), total("inflow").alias("inflow"))
+        )
+        state = checkpoint(members.groupBy("block").cogroup(inner_links.groupBy("block")).applyInArrow(settle, schema))
+        mass, change = state.agg(total("score"), total(F.abs(F.col("score") - F.col("previous")))).first()
+        if blocks == 1 or change <= tolerance * (1 - damping) * mass:
+            return state.select("node", "outflow", (F.col("score") / mass).alias("score"))
+
+
+def shortest_paths(edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """The fewest ``hops`` and the least ``distance`` to each ``node`` that can be reached from one in ``starts``.
 
-    Edges have ``source``, ``target`` and a positive ``length``. The two minima may come from different paths.
+    Edges have a positive ``length``. The two minima may come from different paths.
     """
-    nodes = edges.select(F.col("target").alias("node")).union(starts.select("node")).distinct()
-    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0), F.lit(0))
-    moves = broadcast_if_small(edges.select("source", "target", "length", F.lit(1).alias("hop")).union(stays))
+    blocks = _block_count(edges, edges_per_block)
+    edges = edges.select("source", "target", "length", _block(blocks, "source", "target").alias("block"))
+
+    def relax(block: pa.Table) -> pa.Table:
+        nodes = pc.unique(pa.chunked_array(block["source"].chunks + block["target"].chunks))
+        source, target = (pc.index_in(block[end], nodes).to_numpy() for end in ("source", "target"))
+        steps = np.column_stack([np.ones(block.num_rows), block["length"].to_numpy()])
+        # NaN stands for "not reached", and fmin prefers any number to it.
+        best, before = np.full((len(nodes), 2), np.nan), None
+        best[source] = np.column_stack([block["hops"].to_numpy(), block["distance"].to_numpy()])
+        while before is None or not np.array_equal(best, before, equal_nan=True):
+            before = best.copy()
+            np.fmin.at(best, target, before[source] + steps)
+        reached = ~np.isnan(best[:, 0])
+        hops, distance = best[reached].T
+        return pa.table({"node": nodes.filter(reached), "hops": hops.astype(np.int32), "distance": distance})
 
-    hops, distance = F.min(F.col("hops") + F.col("hop")), F.min(F.col("distance") + F.col("length"))
-    old_hops, old_distance = (F.min(F.when(F.col("hop") == 0, F.col(name))) for name in ("hops", "distance"))
-    improved = ~(hops.eqNullSafe(old_hops) & distance.eqNullSafe(old_distance))
     state = starts.select("node", F.lit(0).alias("hops"), F.lit(0.0).alias("distance"))
+    schema = state.schema.toNullable()
     while True:
-        for _ in range(_PATH_STEPS):
-            state = _step(state, moves, hops=hops, distance=distance, improved=improved)
-        state = checkpoint(state)
-        if state.where("improved").isEmpty():
-            return state.drop("improved")
+        sent = join_matching(edges, state.withColumnRenamed("node", "source"), ["source"], "left")
+        known = state.withColumns({"old_hops": F.col("hops"), "old_distance": F.col("distance")})
+        offers = known.unionByName(sent.groupBy("block").applyInArrow(relax, schema), allowMissingColumns=True)
+        best = checkpoint(offers.groupBy("node").agg(*(F.min(name).alias(name) for name in offers.columns[1:])))
+        state = best.select(*schema.names)
+        if blocks == 1 or best.where("NOT (hops <=> old_hops AND distance <=> old_distance)").isEmpty():
+            return state
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """The ``component`` of each ``node`` that an edge joins to another, named by its lowest node.
 
-    Edges have the long integers ``source`` and ``target``. Tasks contract sorted chunks of them to their local
-    components. Those that share a node are joined by the edges of a smaller graph, which is treated in the same way.
-    Chains of any length cost few levels, the fewer the closer the numbers of neighbours are; and neither a huge
-    component nor a node with very many edges has to fit in one task.
+    Nodes are long integers. Blocks of sorted edges are contracted to their local components. Those that share a node
+    are joined by the edges of a smaller graph, which is treated in the same way. That takes few levels, the fewer the
+    closer the numbers of neighbours are; and neither a huge component nor a node with very many edges has to fit in
+    one task.
     """
     pairs = edges.select(F.least("source", "target").alias("low"), F.greatest("source", "target").alias("high"))
     ordered = pairs.where(F.col("low") != F.col("high")).distinct().sort("low", "high")
-    local = checkpoint(_contract_chunks(ordered, edges_per_chunk))
-    lowest = local.groupBy("node").agg(F.min("root").alias("component"))
-    overlaps = join_matching(local, lowest, ["node"]).where(F.col("root") != F.col("component"))
-    if overlaps.isEmpty():
-        return lowest
-    links = overlaps.select(F.col("root").alias("source"), F.col("component").alias("target"))
-    merged = connected_components(links, edges_per_chunk).toDF("component", "merged")
+    local = checkpoint(_contract_blocks(ordered, edges_per_block))
+    lowest = local.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("highest"))
+    if lowest.where(F.col("component") != F.col("highest")).isEmpty():
+        return lowest.drop("highest")
+    overlaps = join_matching(local, lowest, ["node"]).selectExpr("root AS source", "component AS target")
+    merged = connected_components(overlaps, edges_per_block).toDF("component", "merged")
     return join_matching(lowest, merged, ["component"], "left").select(
         "node", F.coalesce("merged", "component").alias("component")
     )
@@ -101,17 +125,19 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _step(state: DataFrame, moves: DataFrame, **updates: Column) -> DataFrame:
-    """Send each node's state along its moves, and aggregate what arrives. A move to itself keeps a node present."""
-    sent = state.withColumnRenamed("node", "source").join(moves, "source")
-    return sent.groupBy(F.col("target").alias("node")).agg(*named(updates))
+def _block_count(edges: DataFrame, edges_per_block: int) -> int:
+    return max(math.ceil(edges.count() / edges_per_block), 1)
+
+
+def _block(blocks: int, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks))
 
 
-def _contract_chunks(pairs: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """For each node of each chunk its ``root``, the lowest node that the chunk's edges connect it with."""
+def _contract_blocks(pairs: DataFrame, edges_per_block: int) -> DataFrame:
+    """For each node of each block its ``root``, the lowest node that the block's edges connect it with."""
 
-    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.stack([side.to_numpy() for side in pa.Table.from_batches(chunk).columns])
+    def contract(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.stack([side.to_numpy() for side in pa.Table.from_batches(block).columns])
         nodes, places = np.unique(ends, return_inverse=True)
         places = places.reshape(ends.shape)
         roots = np.arange(len(nodes))
@@ -124,15 +150,15 @@ def _contract_chunks(pairs: DataFrame, edges_per_chunk: int) -> DataFrame:
         return pa.record_batch({"node": nodes, "root": nodes[roots]})
 
     def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
+        block, size = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, edges_per_chunk):
-                chunk.append(batch.slice(start, edges_per_chunk))
-                size += chunk[-1].num_rows
-                if size >= edges_per_chunk:
-                    yield contract(chunk)
-                    chunk, size = [], 0
-        if chunk:
-            yield contract(chunk)
+            for start in range(0, batch.num_rows, edges_per_block):
+                block.append(batch.slice(start, edges_per_block))
+                size += block[-1].num_rows
+                if size >= edges_per_block:
+                    yield contract(block)
+                    block, size = [], 0
+        if block:
+            yield contract(block)
 
     return pairs.mapInArrow(contract_all, "node bigint, root bigint")

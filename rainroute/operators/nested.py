@@ -3,11 +3,10 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from rainroute.functions.columns import column
+from rainroute.functions.columns import quoted
 
 FieldPath = tuple[str, ...]
 
@@ -19,8 +18,8 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
     are leaves themselves. A column takes its leaf's name if that is unique, else its path joined by underscores.
     """
     paths = _leaf_paths(rows.schema)
-    leaves = (_extract(column(top), rows.schema[top].dataType, rest) for top, *rest in paths)
-    return rows.select(*(leaf.alias(name) for leaf, name in zip(leaves, _column_names(paths))))
+    leaves = (_extract(quoted(top), rows.schema[top].dataType, rest) for top, *rest in paths)
+    return rows.selectExpr(*(f"{leaf} AS {quoted(name)}" for leaf, name in zip(leaves, _column_names(paths))))
 
 
 def _leaf_paths(schema: StructType) -> list[FieldPath]:
@@ -35,12 +34,14 @@ def _leaf_paths(schema: StructType) -> list[FieldPath]:
     return paths
 
 
-def _extract(value: Column, data_type: DataType, path: Sequence[str]) -> Column:
+def _extract(value: str, data_type: DataType, path: Sequence[str]) -> str:
+    """SQL for what lies at ``path`` within ``value``."""
     if not path:
         return value
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _extract(element, data_type.elementType, path))
-    return _extract(value.getField(path[0]), data_type[path[0]].dataType, path[1:])
+        element = f"element{len(path)}"
+        return f"transform({value}, {element} -> {_extract(element, data_type.elementType, path)})"
+    return _extract(f"{value}.{quoted(path[0])}", data_type[path[0]].dataType, path[1:])
 
 
 def _column_names(paths: Sequence[FieldPath]) -> list[str]:

@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rainroute.functions.columns import all_of, column, named, rows_of
+from rainroute.functions.columns import column, named, quoted, rows_of
 from rainroute.schemas import Schema
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(sql_type).alias(name) for name, sql_type in schema.items()))
+    nulls = (f"cast(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in schema.items())
+    return spark.range(1).selectExpr(*nulls).where("false")
 
 
 def distinct_projection(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -22,6 +23,16 @@ def first_last_seen(rows: DataFrame, keys: Sequence[str], day: str, first: str,
     return rows.groupBy(*keys).agg(F.min(day).alias(first), F.max(day).alias(last))
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys, without letting Spark merge small partitions.
+
+    This is for writing many folders, where a task's time goes by its number of files and not by its bytes.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed text, that later steps read many times.
 
@@ -38,8 +49,8 @@ def join_matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     even one that was just grouped by ``keys``, and only then can adaptive execution split a hot key over many tasks.
     """
     partners = {key: f"_right_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(partner)) for key, partner in partners.items())
-    joined = left.join(right.withColumnsRenamed(partners), matches, how)
+    matches = " AND ".join(f"{quoted(key)} <=> {quoted(partner)}" for key, partner in partners.items())
+    joined = left.join(right.withColumnsRenamed(partners), F.expr(matches), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, partner) for key, partner in partners.items()})
     return joined.drop(*partners.values())

@@ -102,8 +102,8 @@ def join_arrival_weather(spark: SparkSession, folder: str) -> DataFrame:
 def parse_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each date text in the staged fact lines, with the day that it is read as."""
     lines = Dataset(spark, folder).staged_csv_lines.where(F.col("target_table") == "final_dataset")
-    texts = lines.groupBy(F.get(csv_fields.split_fields(F.col("line_text")), 0).alias("date_text"))
-    return texts.agg(F.count("*").alias("lines")).withColumn("date", csv_fields.parse_date(F.col("date_text")))
+    texts = lines.groupBy(F.get(F.expr(csv_fields.split_fields("line_text")), 0).alias("date_text"))
+    return texts.agg(F.count("*").alias("lines")).withColumn("date", F.expr(csv_fields.parse_date("date_text")))
 
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:

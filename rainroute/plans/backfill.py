@@ -1,4 +1,4 @@
-"""Building the star schema over a long window, one calendar month at a time."""
+"""Building the star schema over a long window, in batches of one calendar month."""
 
 import logging
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from rainroute.operators.cleaning import usable_flights, within_window
 from rainroute.operators.dimensions import airport_codes, airport_dimension, merge_schedules
 from rainroute.operators.relational import distinct_projection
 from rainroute.plans.concurrency import side_by_side
-from rainroute.plans.star import Star, build_star
+from rainroute.plans.star import build_star
 from rainroute.storage.ledger import Ledger
 from rainroute.storage.scratch import land, temporary_folder
 
@@ -37,10 +37,11 @@ class Backfill:
     spares rewriting the growing dimensions for every month.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window: DateWindow):
+    def __init__(self, spark: SparkSession, folder: str, window: DateWindow, months_at_once: int = 3):
         self._spark = spark
         self._folder = folder
         self._window = window
+        self._months_at_once = months_at_once
         self._ledger = Ledger(spark, f"{folder}/finished")
 
     def pending(self) -> list[DateWindow]:
@@ -58,8 +59,9 @@ class Backfill:
             with temporary_folder(self._spark, "backfill") as scratch:
                 span = DateWindow(months[0].start, months[-1].end)
                 inputs = self._split_by_month(reports, observations, span, scratch)
-                for month in months:
-                    self._write_month(month, self._build_month(month, *inputs), on_written)
+                builds = [partial(self._build_month, month, *inputs, on_written) for month in months]
+                for first in range(0, len(builds), self._months_at_once):
+                    side_by_side(self._spark, builds[first : first + self._months_at_once])
         self._merge_dimensions()
 
     def read(self, table: str) -> DataFrame:
@@ -81,15 +83,19 @@ class Backfill:
         )
         return side_by_side(self._spark, actions)
 
-    @staticmethod
-    def _build_month(month: DateWindow, flights: DataFrame, observations: DataFrame) -> Star:
+    def _build_month(
+        self,
+        month: DateWindow,
+        flights: DataFrame,
+        observations: DataFrame,
+        on_written: Callable[[DateWindow, str], None],
+    ) -> None:
         in_month = F.col("_month") == month.start.replace(day=1)
         flights, observations = flights.where(in_month).drop("_month"), observations.where(in_month)
         # An airport may have flights in other months only, so stations are not limited to airports until the merge.
         descriptions = distinct_projection(observations, list(schemas.AIRPORT))
-        return {**build_star(flights, observations, month), "airports": descriptions}
+        star = {**build_star(flights, observations, month), "airports": descriptions}
 
-    def _write_month(self, month: DateWindow, star: Star, on_written: Callable[[DateWindow, str], None]) -> None:
         def write(table: str) -> None:
             star[table].write.parquet(self._batch_folder(table, month), mode="overwrite")
             on_written(month, table)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.date_window import DateWindow
-from rainroute.functions.columns import first_label, named
+from rainroute.functions.columns import first_label
 from rainroute.functions.flights import delay_measures
 from rainroute.operators.cleaning import clean_flights, usable_flights, within_window
 from rainroute.operators.dimensions import merge_schedules, schedule_dimension
@@ -90,8 +90,8 @@ def upsert_late_flights(
     copies = known.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
     flights = checkpoint(copies.groupBy(*FLIGHT).agg(F.every("is_new").alias("is_new")))
 
-    measures = {**delay_measures(), "new_flights": F.count_if("is_new")}
-    route_days = flights.groupBy(*ROUTE_DAY).agg(*named(measures)).where(F.col("new_flights") > 0)
+    measures = [*delay_measures(), F.count_if("is_new").alias("new_flights")]
+    route_days = flights.groupBy(*ROUTE_DAY).agg(*measures).where(F.col("new_flights") > 0)
     renewed = route_day_weather(route_days, within_window(rain, span, "date"))
     stored = within_window(facts.read(), span).select(*ROUTE_DAY, F.lit("updated").alias("action"))
     action = F.coalesce("action", F.lit("inserted")).alias("action")

@@ -18,6 +18,8 @@ from rainroute.storage.warehouse import Warehouse
 # Stands for every target that is none of the warehouse's tables.
 UNKNOWN_TABLE = "unknown"
 
+_UNIT = ("run_id", "table")
+
 
 def load_accepted_lines(checked: DataFrame, warehouse: Warehouse) -> None:
     """Append every checked line that fits its table."""
@@ -31,7 +33,7 @@ def load_all_or_nothing(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     One bad line fails its unit, and the run's later tables are skipped. Every line is checked before any is written,
     so each table takes the good units of all runs in a single commit, however many runs there are.
     """
-    with persisted(check_lines(lines).select("run_id", "target_table", "fields", "reason")) as checked:
+    with persisted(check_lines(lines).select("run_id", "target_table", "line_text", "reason")) as checked:
         outcomes = checkpoint(unit_outcomes(checked))
         good_units = broadcast_if_small(outcomes.where(F.col("status") == "loaded").select("run_id", "target_table"))
         loadable = checked.join(good_units, ["run_id", "target_table"], "left_semi")
@@ -103,8 +105,8 @@ class ResumableLoad:
             return []
         with temporary_folder(spark, "load") as scratch:
             # With a folder per unit, each unit reads its own lines only.
-            checked = land(check_lines(unfinished), f"{scratch}/lines", "run_id", "table")
-            totals = checked.groupBy("run_id", "table").agg(F.count("reason")).collect()
+            checked = land(check_lines(unfinished).hint("rebalance", *_UNIT), f"{scratch}/lines", *_UNIT)
+            totals = checked.groupBy(*_UNIT).agg(F.count("reason")).collect()
             units = [Unit(*row) for row in sorted(totals)]
             lanes = ([unit for unit in units if unit.table == name] for name in (*WAREHOUSE, UNKNOWN_TABLE))
             side_by_side(spark, (partial(self._load_in_turn, checked, lane, on_written) for lane in lanes))
@@ -119,5 +121,5 @@ class ResumableLoad:
             on_written(unit)
             if unit.bad_lines:
                 folder = f"{self.quarantine}/run_id={unit.run_id}/table={unit.table}"
-                rejected_lines(lines).drop("run_id", "table").write.parquet(folder, mode="overwrite")
+                rejected_lines(lines).drop(*_UNIT).write.parquet(folder, mode="overwrite")
             self._ledger.record(str(unit))

@@ -14,7 +14,9 @@ from rainroute.operators.dimensions import airport_codes, airport_dimension, dat
 from rainroute.operators.facts import RouteEnd, route_day_metrics, route_day_weather
 from rainroute.operators.weather import daily_precipitation
 from rainroute.plans.concurrency import side_by_side
-from rainroute.storage.staging import Staged, WriteMode, stage_table
+from rainroute.schemas import WAREHOUSE
+from rainroute.storage import files
+from rainroute.storage.staging import Staged, WriteMode, read_staged, stage_table
 from rainroute.storage.warehouse import Warehouse
 
 Star = Mapping[str, DataFrame]
@@ -74,6 +76,16 @@ def load_star(staged: Sequence[Staged], warehouse: Warehouse, mode: WriteMode =
         warehouse.load(table, mode)
 
 
+def load_folders(destinations: Destinations, warehouse: Warehouse, mode: WriteMode = "overwrite") -> list[str]:
+    """Load all files in the staging folders, whichever run wrote them, and return the tables that had any."""
+    spark = warehouse.spark
+    warehouse.create_tables()
+    present = [table for table in WAREHOUSE if files.list_names(spark, destinations.folder(table))]
+    for table in present:
+        warehouse.insert(table, read_staged(spark, [destinations.folder(table)], WAREHOUSE[table]), mode)
+    return present
+
+
 def run_sql(star: Star, statement: str) -> DataFrame:
     """Register the tables as temporary views under their names, and run a statement against them."""
     for table, rows in star.items():

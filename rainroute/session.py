@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
-    "spark.sql.session.timeZone": "UTC",
     # Decades of daily rain fit in this. Spark compares it with the measured size, and shuffles a larger table instead.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
     # Split a hot join key even where the next step could have kept the join's partitioning.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.functions import csv_fields
-from rainroute.functions.columns import first_label, named
+from rainroute.functions.columns import named_sql
 from rainroute.operators.relational import computed_once
 from rainroute.schemas import FLIGHT
 from rainroute.sources.line_archive import entry_name, first_lines
@@ -25,6 +25,11 @@ _PARSERS = {
     "double": csv_fields.parse_decimal,
 }
 
+# The filled fields of unknown columns as sorted name=value pairs. They still tell two flights apart.
+_FILLED_OTHERS = "filter(other_places, place -> get(fields, place) <> '')"
+_OTHER_FIELDS = f"""if(size({_FILLED_OTHERS}) > 0,
+    array_join(sort_array(transform({_FILLED_OTHERS}, place -> names[place] || '=' || fields[place])), ';'), NULL)"""
+
 
 def ingest_flight_csv(
     spark: SparkSession, source: str, landing: str, quarantine: str, mode: WriteMode = "overwrite"
@@ -35,9 +40,8 @@ def ingest_flight_csv(
     ``landing``, so that later steps scan only the columns they need.
     """
     parsed = land(parse_lines(read_headed_lines(spark, source)), landing)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "reason", "column_name", "line_text")
-    rejected.write.parquet(quarantine, mode=mode)
-    return parsed.where(F.col("reason").isNull()).select("file_name", *FLIGHT, "other_fields")
+    parsed.where("fault IS NOT NULL").select("file_name", "fault.*").write.parquet(quarantine, mode=mode)
+    return parsed.where("fault IS NULL").drop("fault")
 
 
 def read_headed_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -69,28 +73,25 @@ def headed_lines(archive: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type each data line by its header. A bad line has a ``reason`` and keeps its ``line_text``."""
-    split = computed_once(_data_lines(lines), fields=csv_fields.split_fields(F.col("line_text")))
-    texts = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(FLIGHT)}
-    typed = split.withColumns({name: _PARSERS[sql_type](texts[name]) for name, sql_type in FLIGHT.items()})
-    misfit = first_label({name: F.col(name).isNull() & (text != "") for name, text in texts.items()})
-    reason = first_label(
-        {
-            "bad_header": F.col("names").isNull(),
-            "broken_quoting": F.col("fields").isNull(),
-            "field_count": F.size("fields") != F.size("names"),
-            "bad_value": F.col("column_name").isNotNull(),
-        }
-    )
-    judged = typed.withColumn("column_name", misfit).withColumn("reason", reason)
-    return judged.select(
-        "file_name",
-        *FLIGHT,
-        _other_fields().alias("other_fields"),
-        "reason",
-        F.when(F.col("reason") == "bad_value", F.col("column_name")).alias("column_name"),
-        F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-    )
+    """Type each data line by its header. A bad line has a ``fault`` with ``reason``, ``column_name`` and its text.
+
+    All of this is one projection, within which Spark converts each field once however often the result is used.
+    """
+    texts = {name: f"get(fields, get(places, {index}))" for index, name in enumerate(FLIGHT)}
+    values = {name: _PARSERS[FLIGHT[name]](text) for name, text in texts.items()}
+    typed = [name for name, sql_type in FLIGHT.items() if sql_type != "string"]
+    misfits = {name: f"{values[name]} IS NULL AND {texts[name]} <> ''" for name in typed}
+    first_misfit = " ".join(f"WHEN {misfit} THEN '{name}'" for name, misfit in misfits.items())
+    fault = f"""CASE
+        WHEN array_position(array({", ".join(misfits.values())}), true) = 0 AND size(fields) = size(names) THEN NULL
+        WHEN names IS NULL THEN {_fault("bad_header")}
+        WHEN fields IS NULL THEN {_fault("broken_quoting")}
+        WHEN size(fields) <> size(names) THEN {_fault("field_count")}
+        ELSE {_fault("bad_value", f"CASE {first_misfit} END")}
+        END"""
+    data = lines.where("line_text <> '' AND line_text <> header")
+    split = computed_once(data, fields=F.expr(csv_fields.split_fields("line_text")))
+    return split.select("file_name", *named_sql(values | {"other_fields": _OTHER_FIELDS, "fault": fault}))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -98,32 +99,34 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     The header line stands in as a row without values, so that a file without data still lists its columns.
     """
-    is_header = F.col("line_text") == F.col("header")
-    fields = F.when(is_header, F.array_repeat(F.lit(""), F.size("names")))
-    split = computed_once(lines, fields=fields.otherwise(csv_fields.split_fields(F.col("line_text"))))
-    values = split.where(F.size("fields") == F.size("names")).select(
-        "file_name", "names", F.posexplode("fields").alias("place", "text")
-    )
-    text = F.col("text")
-    parsed = {
-        "bigint": csv_fields.parse_integer(text, "bigint"),
-        "double": csv_fields.parse_decimal(text),
-        "date": csv_fields.parse_date(text),
-    }
-    counts = values.groupBy("file_name", "place", F.col("names")[F.col("place")].alias("column_name")).agg(
-        F.count_if(text != "").alias("filled"),
-        *named({sql_type: F.count(value) for sql_type, value in parsed.items()}),
+    fields = f"if(line_text = header, array_repeat('', size(names)), {csv_fields.split_fields('line_text')})"
+    values = (
+        computed_once(lines, fields=F.expr(fields))
+        .where("size(fields) = size(names)")
+        .selectExpr("file_name", "names", "posexplode(fields) AS (place, text)")
     )
-    filled = F.col("filled")
-    fitting = first_label({sql_type: (F.col(sql_type) == filled) & (filled > 0) for sql_type in parsed})
-    return counts.select(
-        "file_name",
-        (F.col("place") + 1).alias("position"),
-        "column_name",
-        F.col("column_name").isin(*FLIGHT).alias("known"),
-        F.coalesce(fitting, F.lit("string")).alias("data_type"),
-        "filled",
+    # The kinds are numbered so that a column's lowest and highest tell its type.
+    kind = f"""CASE
+        WHEN text = '' THEN NULL
+        WHEN NOT contains(text, '.') AND {csv_fields.parse_integer("text", "bigint")} IS NOT NULL THEN 1
+        WHEN {csv_fields.is_decimal("text")} THEN 2
+        WHEN {csv_fields.parse_date("text")} IS NULL THEN 3
+        ELSE 4
+        END"""
+    data_type = """CASE
+        WHEN max(kind) = 1 THEN 'bigint' WHEN max(kind) = 2 THEN 'double' WHEN min(kind) = 4 THEN 'date' ELSE 'string'
+        END"""
+    columns = (
+        values.selectExpr("file_name", "place + 1 AS position", "names[place] AS column_name", f"{kind} AS kind")
+        .groupBy("file_name", "position", "column_name")
+        .agg(*named_sql({"data_type": data_type, "filled": "count(kind)"}))
     )
+    known = F.col("column_name").isin(*FLIGHT).alias("known")
+    return columns.select("file_name", "position", "column_name", known, "data_type", "filled")
+
+
+def _fault(reason: str, column_name: str = "string(NULL)") -> str:
+    return f"named_struct('reason', '{reason}', 'column_name', {column_name}, 'line_text', line_text)"
 
 
 def _describe(headers: DataFrame) -> DataFrame:
@@ -137,19 +140,7 @@ def _describe(headers: DataFrame) -> DataFrame:
     def places_of(wanted: Column) -> Column:
         return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
-    lowered = F.transform(csv_fields.split_fields(F.col("header")), lambda name: F.lower(name))
+    lowered = F.expr(f"transform({csv_fields.split_fields('header')}, name -> lower(name))")
     return headers.withColumn("names", lowered).withColumns(
         {"places": places_of(known), "other_places": places_of(F.array_except(names, known))}
     )
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_text") != "") & (F.col("line_text") != F.col("header")))
-
-
-def _other_fields() -> Column:
-    """The filled fields of unknown columns as sorted ``name=value`` pairs. They still tell two flights apart."""
-    names, fields = F.col("names"), F.col("fields")
-    filled = F.filter("other_places", lambda place: F.get(fields, place) != "")
-    pairs = F.transform(filled, lambda place: F.concat(names[place], F.lit("="), fields[place]))
-    return F.nullif(F.array_join(F.sort_array(pairs), ";"), F.lit(""))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.operators.relational import join_matching
+from rainroute.operators.relational import deal_out, join_matching
 
 _FOLDER_PREFIX = "file_name="
 
@@ -23,10 +23,9 @@ def restore_headed_files(archive: DataFrame, folder: str, lines_per_part: int =
     lines = archive.select("file_name", "line_no", "line_text").withColumn("part", part)
     parts = lines.select("file_name", "part").distinct()
     repeated_headers = join_matching(parts, first_lines(archive), ["file_name"]).where(F.col("part") != part)
+    headed_parts = lines.unionByName(repeated_headers).withColumn("file_name", F.url_encode("file_name"))
     (
-        lines.unionByName(repeated_headers)
-        .withColumn("file_name", F.url_encode("file_name"))
-        .repartition("file_name", "part")
+        deal_out(headed_parts, "file_name", "part")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
         .write.partitionBy("file_name")

@@ -17,7 +17,8 @@ def ingest_flight_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_flight_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight file's columns, with the type that all their values fit."""
-    return flight_csv.infer_column_types(flight_csv.headed_lines(Dataset(spark, folder).flight_csv_lines))
+    archive = Dataset(spark, folder).spread("flight_csv_lines", "file_name", "line_no")
+    return flight_csv.infer_column_types(flight_csv.headed_lines(archive))
 
 
 def scan_station_json(spark: SparkSession, folder: str) -> DataFrame:

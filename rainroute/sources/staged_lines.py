@@ -1,70 +1,103 @@
 """Headerless CSV that earlier runs left for loading, as rows of ``run_id``, ``target_table`` and ``line_text``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.functions import csv_fields
-from rainroute.functions.columns import named
-from rainroute.operators.relational import computed_once
-from rainroute.schemas import WAREHOUSE, Schema, max_length
+from rainroute.functions.columns import named_sql
+from rainroute.operators.relational import computed_once, empty_table
+from rainroute.schemas import WAREHOUSE, Schema, ddl, max_length, without_lengths
+from rainroute.storage import files
 
-_PARSERS = {"date": csv_fields.parse_date, "int": csv_fields.parse_integer, "float": csv_fields.parse_float}
+# Values that fit their type beyond doubt. Nearly every line holds only such, and is accepted by a single match.
+_PLAIN_VALUES = {
+    "date": r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])",
+    "int": r"-?\d{1,9}+",
+    "float": r"-?\d{1,30}+(?:\.\d++)?+",
+    "string": r'[^",]++',
+}
 
 
 def write_staged_runs(lines: DataFrame, folder: str) -> None:
     """Lay the lines out as one folder per run and table."""
     keys = ["run_id", "target_table"]
-    lines.select(*keys, "line_text").write.partitionBy(*keys).text(folder)
+    lines.select(*keys, "line_text").hint("rebalance", *keys).write.partitionBy(*keys).text(folder)
 
 
 def read_staged_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in ``folder/run_id=<number>/target_table=<name>``."""
-    text = spark.read.schema("value string, run_id bigint, target_table string").text(folder, lineSep="\n")
-    return text.withColumnRenamed("value", "line_text")
+    schema = {"line_text": "string", "run_id": "bigint", "target_table": "string"}
+    if files.exists(spark, folder) and not files.list_names(spark, folder):
+        return empty_table(spark, schema)
+    return spark.read.schema(ddl(schema)).text(folder, lineSep="\n")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add the line's ``fields`` and, if its table would refuse it, the ``reason`` and the first misfit's name."""
-    fields = F.col("fields")
-    verdict = F.when(F.lit(False), None)
-    for table, schema in WAREHOUSE.items():
-        verdict = verdict.when(F.col("target_table") == table, _first_fault(fields, schema))
-    split = computed_once(lines, fields=csv_fields.split_fields(F.col("line_text")))
-    judged = computed_once(split, _fault=verdict.otherwise(_fault("unknown_table")))
-    return judged.select(*split.columns, "_fault.reason", "_fault.column_name")
+    """Add the ``reason`` for which a line's table would refuse it, and the ``column_name`` of its first misfit."""
+    fields, columns = csv_fields.split_fields("line_text"), _by_table(_column_list)
+    field_fault = f"""CASE
+        WHEN text = '' THEN NULL
+        WHEN length(text) > spec.max_length THEN 'too_long'
+        WHEN spec.type = 'date' AND {csv_fields.parse_date("text")} IS NULL THEN 'bad_date'
+        WHEN spec.type = 'int' AND {csv_fields.parse_integer("text")} IS NULL THEN 'bad_int'
+        WHEN spec.type = 'float' AND {csv_fields.parse_float("text")} IS NULL THEN 'bad_float'
+        END"""
+    line_fault = f"""CASE
+        WHEN {_by_table(_is_plain)} THEN NULL
+        WHEN {columns} IS NULL THEN {_fault("'unknown_table'")}
+        WHEN NOT array_size({fields}) <=> array_size({columns}) THEN {_fault("'field_count'")}
+        ELSE get(filter(
+            zip_with({fields}, {columns}, (text, spec) -> {_fault(field_fault, "spec.name")}),
+            fault -> fault.reason IS NOT NULL), 0)
+        END"""
+    return computed_once(lines, _fault=F.expr(line_fault)).select(*lines.columns, "_fault.*")
 
 
 def is_accepted() -> Column:
-    return F.col("reason").isNull()
+    return F.expr("reason IS NULL")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    return checked.where(~is_accepted()).drop("fields")
+    return checked.where(~is_accepted())
+
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", F.expr(csv_fields.split_fields("line_text")))
 
-def typed_fields(table: str) -> dict[str, Column]:
-    """The fields of an accepted line under the names and types of the table's columns."""
+
+def typed_fields(table: str) -> dict[str, str]:
+    """SQL for the ``fields`` of an accepted line, under the names and types of the table's columns."""
     return {
-        name: csv_fields.parse_text(F.get("fields", place)).try_cast("string" if max_length(sql_type) else sql_type)
-        for place, (name, sql_type) in enumerate(WAREHOUSE[table].items())
+        name: f"try_cast({csv_fields.parse_text(f'get(fields, {place})')} AS {sql_type})"
+        for place, (name, sql_type) in enumerate(without_lengths(WAREHOUSE[table]).items())
     }
 
 
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
     """The checked lines that fit ``table``, as its rows."""
-    return checked.where((F.col("target_table") == table) & is_accepted()).select(*named(typed_fields(table)))
+    lines = checked.where(F.col("target_table") == table).where(is_accepted())
+    return with_fields(lines).select(*named_sql(typed_fields(table)))
+
+
+def _by_table(expression: Callable[[Schema], str]) -> str:
+    cases = " ".join(f"WHEN '{table}' THEN {expression(schema)}" for table, schema in WAREHOUSE.items())
+    return f"CASE target_table {cases} END"
+
+
+def _is_plain(schema: Schema) -> str:
+    values = (_PLAIN_VALUES.get(sql_type) or f'[^",]{{1,{max_length(sql_type)}}}+' for sql_type in schema.values())
+    return csv_fields.matches("line_text", ",".join(f"(?:{value})?+" for value in values))
 
 
-def _first_fault(fields: Column, schema: Schema) -> Column:
-    fault = F.when(~F.size(fields).eqNullSafe(len(schema)), _fault("field_count"))
-    for place, (name, sql_type) in enumerate(schema.items()):
-        text = F.get(fields, place)
-        if limit := max_length(sql_type):
-            fault = fault.when(F.length(text) > limit, _fault("too_long", name))
-        elif parse := _PARSERS.get(sql_type):
-            fault = fault.when((text != "") & parse(text).isNull(), _fault(f"bad_{sql_type}", name))
-    return fault
+def _column_list(schema: Schema) -> str:
+    specs = (
+        f"struct('{name}' AS name, '{sql_type}' AS type, int({max_length(sql_type) or 'NULL'}) AS max_length)"
+        for name, sql_type in schema.items()
+    )
+    return f"array({', '.join(specs)})"
 
 
-def _fault(reason: str, column_name: str | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _fault(reason: str, column_name: str = "string(NULL)") -> str:
+    return f"named_struct('reason', {reason}, 'column_name', {column_name})"

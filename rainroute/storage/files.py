@@ -13,6 +13,11 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder that Spark would read; none if the folder is absent."""
     system, location = resolve(spark, folder)
@@ -56,5 +61,5 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a URI, with the session's settings."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainroute.operators.relational import deal_out
 from rainroute.schemas import AIRPORT, ddl
 from rainroute.storage.staging import WriteMode
 
@@ -19,8 +20,8 @@ _FOLDERS = ("year", "faa")
 
 
 def write_observations(observations: DataFrame, destination: str, mode: WriteMode = "overwrite") -> None:
-    """Rebalancing gives each folder one file, or several from several tasks if it is large."""
-    writer = observations.select(*OBSERVATION).hint("rebalance", *_FOLDERS).write
+    """Tasks take whole station-years. An airport thus gets one file a year, or more if many stations share its code."""
+    writer = deal_out(observations.select(*OBSERVATION), "year", "uid").write
     writer.option("partitionOverwriteMode", "static").partitionBy(*_FOLDERS).parquet(destination, mode=mode)
 
 

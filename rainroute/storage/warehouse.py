@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainroute.functions.columns import rows_of
+from rainroute.functions.columns import quoted, rows_of, text_literal
 from rainroute.schemas import WAREHOUSE, ddl
 from rainroute.storage import files
 from rainroute.storage.scratch import new_folder
@@ -40,15 +40,15 @@ class Warehouse:
 
         A session without a metastore forgets its tables when it ends. Their files are then attached again.
         """
-        place = f"LOCATION {_text(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {place}")
+        place = f"LOCATION {text_literal(self.location)}" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {place}")
         for table, folder in self._folders(tables).items():
             clauses = [f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({ddl(WAREHOUSE[table])}) USING parquet"]
             if self.by_run:
                 clauses.append("PARTITIONED BY (run_id bigint)")
             attach = files.list_names(self.spark, folder) and not self.spark.catalog.tableExists(self._name(table))
             if attach:
-                clauses.append(f"LOCATION {_text(folder)}")
+                clauses.append(f"LOCATION {text_literal(folder)}")
             self.spark.sql(" ".join(clauses))
             if attach and self.by_run:
                 self.spark.catalog.recoverPartitions(self._name(table))
@@ -94,16 +94,8 @@ class Warehouse:
         return filled.select(F.lit(table).alias("table_name"), rows_of(*records))
 
     def _folders(self, tables: Iterable[str]) -> dict[str, str]:
-        root = self.location or self.spark.catalog.getDatabase(_identifier(self.database)).locationUri
+        root = self.location or self.spark.catalog.getDatabase(quoted(self.database)).locationUri
         return {table: f"{root}/{table}" for table in tables}
 
     def _name(self, table: str) -> str:
-        return f"{_identifier(self.database)}.{_identifier(table)}"
-
-
-def _identifier(name: str) -> str:
-    return "`{}`".format(name.replace("`", "``"))
-
-
-def _text(value: str) -> str:
-    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
+        return f"{quoted(self.database)}.{quoted(table)}"

@@ -1,10 +1,11 @@
 """Starting streams, and feeding them from stored tables."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rainroute.plans.concurrency import side_by_side
@@ -24,23 +25,30 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
 def replay(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], batches: int = 3) -> None:
     """Put stored tables through a streaming job, which is given one stream for each.
 
-    The rows are dealt into batches regardless of their dates, so most of them arrive late or early. The job stops
-    after each batch and resumes from its checkpoint for the next, as it does when a scheduler starts it.
+    The rows arrive in batches in their stored order, whatever their dates. The job stops after each batch and resumes
+    from its checkpoint for the next, as it does when a scheduler starts it.
     """
     spark = tables[0].sparkSession
     with temporary_folder(spark, "replay") as scratch:
-        feeds = [f"{scratch}/feed{number}" for number in range(len(tables))]
-        streams = side_by_side(spark, (partial(_open_feed, rows, feed, batches) for rows, feed in zip(tables, feeds)))
+        openers = (partial(_Feed, rows, f"{scratch}/feed{number}", batches) for number, rows in enumerate(tables))
+        feeds = side_by_side(spark, openers)
+        writer = job(*(feed.stream for feed in feeds))
         for batch in range(batches):
             for feed in feeds:
-                if files.exists(spark, f"{feed}/held/_batch={batch}"):
-                    files.move(spark, f"{feed}/held/_batch={batch}", f"{feed}/inbox/{batch}")
-            catch_up(job(*streams), f"{scratch}/checkpoint")
+                feed.release(batch)
+            catch_up(writer, f"{scratch}/checkpoint")
 
 
-def _open_feed(rows: DataFrame, feed: str, batches: int) -> DataFrame:
-    """Hold the rows back in one folder per batch, and return the stream of the still empty inbox."""
-    dealt = rows.withColumn("_batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
-    dealt.write.partitionBy("_batch").parquet(f"{feed}/held")
-    files.make_folder(rows.sparkSession, f"{feed}/inbox")
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{feed}/inbox", recursiveFileLookup=True)
+class _Feed:
+    """A table's rows in files that are held back, and a stream of the inbox to which they are released."""
+
+    def __init__(self, rows: DataFrame, folder: str, batches: int):
+        self._spark, self._held, self._inbox = rows.sparkSession, f"{folder}/held", f"{folder}/inbox"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (2 * batches))).parquet(self._held)
+        self._batches = np.array_split(files.list_names(self._spark, self._held), batches)
+        files.make_folder(self._spark, self._inbox)
+        self.stream = self._spark.readStream.schema(rows.schema).parquet(self._inbox)
+
+    def release(self, batch: int) -> None:
+        for name in self._batches[batch]:
+            files.move(self._spark, f"{self._held}/{name}", f"{self._inbox}/{name}")

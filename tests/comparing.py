@@ -8,14 +8,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "flight_records",
-    "flight_deliveries",
-    "flight_csv_lines",
-    "station_responses",
-    "station_archive",
-    "staged_csv_lines",
-)
+from rainroute import expected_sql
+from rainroute.dataset import INPUT_TABLES
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -27,10 +22,16 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def expected_records(folder: str, name: str) -> list[dict]:
+    """The rows of one of the library's SQL statements, as input for a brute-force check."""
+    return run_sql(folder, expected_sql.statement(name)).to_arrow_table().to_pylist()
+
+
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     """The same columns, types and rows, in any order of rows."""
     expected = run_sql(folder, statement)
-    assert actual.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
+    columns = [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
+    assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
     found = duckdb.connect().from_arrow(actual.toArrow()).order("ALL").to_arrow_table()
     wanted = expected.order("ALL").to_arrow_table()
     if not found.equals(wanted):
