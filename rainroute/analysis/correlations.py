@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainroute.functions.columns import rows_of
 from rainroute.functions.stats import correlation, slope, total
 from rainroute.operators.ranking import with_centred_rank
-from rainroute.storage.scratch import checkpoint
+from rainroute.runtime.scratch import checkpoint
 
 
 def by_airport(facts: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from rainroute.functions.dates import month_start
 from rainroute.functions.flights import is_late
 from rainroute.functions.stats import ratio_of_sums
 from rainroute.operators.dimensions import with_schedule_key
+from rainroute.runtime.scratch import checkpoint
 from rainroute.schemas import FLIGHT, ROUTE, SCHEDULE_KEY
-from rainroute.storage.scratch import checkpoint
 
 # A quantile's rank is off by at most the group's size over this.
 _QUANTILE_ACCURACY = 1000

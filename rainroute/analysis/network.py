@@ -8,8 +8,8 @@ from rainroute.functions.flights import is_weather_cancellation
 from rainroute.operators.dimensions import airport_codes
 from rainroute.operators.graph import label_components, page_rank, shortest_paths
 from rainroute.operators.relational import join_matching
+from rainroute.runtime.scratch import checkpoint
 from rainroute.schemas import ROUTE, ROUTE_DAY
-from rainroute.storage.scratch import checkpoint
 
 
 def airport_importance(flights: DataFrame) -> DataFrame:
@@ -21,9 +21,8 @@ def airport_importance(flights: DataFrame) -> DataFrame:
 def reach_from_hub(flights: DataFrame) -> DataFrame:
     """The fewest legs and the fewest scheduled minutes from the busiest origin to every airport."""
     duration = F.col("crs_elapsed_time")
-    routes = checkpoint(
-        flights.groupBy(*ROUTE).agg(F.count("*").alias("flights"), F.min(F.when(duration > 0, duration)).alias("length"))
-    )
+    shortest = F.min(F.when(duration > 0, duration))
+    routes = checkpoint(flights.groupBy(*ROUTE).agg(F.count("*").alias("flights"), shortest.alias("length")))
     origins = routes.groupBy(F.col("origin").alias("node")).agg(F.sum("flights").alias("flights"))
     hub = checkpoint(origins.orderBy(F.desc("flights"), "node").limit(1).select("node"))
     legs = routes.where(F.isnotnull("length")).withColumnsRenamed({"origin": "source", "dest": "target"})

@@ -14,7 +14,7 @@ from rainroute.functions.stats import total
 from rainroute.operators.graph import label_components
 from rainroute.operators.relational import with_run_start
 from rainroute.operators.weather import unfold_series
-from rainroute.storage.scratch import checkpoint
+from rainroute.runtime.scratch import checkpoint
 
 
 def monthly_totals(stations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainroute.analysis import airports, correlations, estimates, network, precipitation, rain_effects, routes
 from rainroute.dataset import Dataset
 from rainroute.plans.star import build_star, run_sql
-from rainroute.storage.scratch import land, new_folder
+from rainroute.runtime.scratch import land, new_folder
 
 WEEKLY_STATE_REPORT = """
 WITH states AS (

@@ -12,7 +12,7 @@ from rainroute.functions.rain import STORM_INCHES, rain_band
 from rainroute.functions.stats import ratio_of_sums, total
 from rainroute.operators.cleaning import drop_null_keys
 from rainroute.operators.ranking import exact_percentiles
-from rainroute.operators.relational import join_matching, subtotals
+from rainroute.operators.relational import subtotals
 
 WET_AND_DRY = ("wet", "dry")
 

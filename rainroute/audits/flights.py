@@ -1,6 +1,5 @@
 """What is repeated, missing, impossible or contradictory in the flight reports."""
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rainroute.date_window import DateWindow
-from rainroute.functions.columns import all_of, any_of, column, first_label, named, rows_of
+from rainroute.functions.columns import all_of, any_of, column, first_label, named, named_sql, rows_of
 from rainroute.functions.dates import is_clock_time
 from rainroute.functions.flights import CANCELLATION_CODES, DELAY_CAUSES, is_cancelled
 from rainroute.functions.stats import ratio_of_sums, total, varies
@@ -113,26 +112,34 @@ def conflicting_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+def file_outcomes(parsed_lines: DataFrame) -> DataFrame:
+    """Per flight file, how many data lines are accepted, and how many are refused for each reason and column."""
+    outcome = F.expr("coalesce(fault.reason, 'accepted') AS outcome")
+    return parsed_lines.groupBy("file_name", outcome, "fault.column_name").agg(F.count("*").alias("lines"))
+
+
 def reconcile_counts(reports: DataFrame, rain: DataFrame, window: DateWindow) -> DataFrame:
     """Account for every report: it is ``counted`` in the fact table, or lost at the first step that drops it."""
-    grouped = reports.groupBy(*reports.columns).agg(F.count("*").alias("copies"))
-    rows = route_days_with_coverage(grouped, rain)
-    unusable = {"missing_key": _lacks_key(), "outside_window": ~window.contains("fl_date")}
-    usable = {
-        "no_origin_weather": F.col("weather_rows").isin("dest_only", "neither"),
-        "no_dest_weather": F.col("weather_rows") == "origin_only",
-        "no_flight_number": F.isnull("op_carrier_fl_num"),
-        "counted": F.lit(True),
-    }
-    outcome, copies = F.col("outcome"), F.col("copies")
-    counts = {
-        **{name: total(F.when(outcome == name, copies)) for name in unusable},
-        "duplicate": total(F.when(outcome.isin(*usable), copies - 1)),
-        **{name: F.count_if(outcome == name) for name in usable},
+    route_days = (
+        reports.groupBy(*reports.columns)
+        .count()
+        .groupBy(*ROUTE_DAY)
+        .agg(*named_sql({"reports": "sum(count)", "flights": "count(*)", "numbered": "count(op_carrier_fl_num)"}))
+    )
+    fate = first_label({"missing_key": _lacks_key(), "outside_window": ~window.contains("fl_date")})
+    judged = route_days_with_coverage(route_days, rain).withColumn("fate", F.coalesce(fate, "weather_rows"))
+    outcomes = {
+        "missing_key": "sum(reports) FILTER (WHERE fate = 'missing_key')",
+        "outside_window": "sum(reports) FILTER (WHERE fate = 'outside_window')",
+        "duplicate": "sum(reports - flights) FILTER (WHERE fate NOT IN ('missing_key', 'outside_window'))",
+        "no_origin_weather": "sum(flights) FILTER (WHERE fate IN ('dest_only', 'neither'))",
+        "no_dest_weather": "sum(flights) FILTER (WHERE fate = 'origin_only')",
+        "no_flight_number": "sum(flights - numbered) FILTER (WHERE fate = 'both')",
+        "counted": "sum(numbered) FILTER (WHERE fate = 'both')",
     }
-    totals = rows.withColumn("outcome", first_label(unusable | usable)).agg(*named(counts))
-    return totals.select(rows_of(*({"outcome": name, "row_count": F.col(name)} for name in counts)))
+    totals = judged.agg(*named_sql(outcomes)).fillna(0)
+    return totals.select(rows_of(*({"outcome": name, "row_count": F.col(name)} for name in outcomes)))
 
 
-def _lacks_key(keys: Sequence[str] = ROUTE_DAY) -> Column:
-    return any_of(F.isnull(key) for key in keys)
+def _lacks_key() -> Column:
+    return any_of(F.isnull(key) for key in ROUTE_DAY)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.audits import flights, staged, weather
 from rainroute.dataset import Dataset
+from rainroute.operators.weather import airport_readings
+from rainroute.sources.flight_csv import headed_lines, parse_lines
 from rainroute.sources.staged_lines import check_lines, rejected_lines
 
 
@@ -32,6 +34,12 @@ def audit_conflicting_flights(spark: SparkSession, folder: str) -> DataFrame:
     return flights.conflicting_flights(Dataset(spark, folder).usable_flights)
 
 
+def audit_flight_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each raw flight file would be accepted, and why the others would not."""
+    archive = Dataset(spark, folder).spread("flight_csv_lines", "file_name", "line_no")
+    return flights.file_outcomes(parse_lines(headed_lines(archive)))
+
+
 def reconcile_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw reports the fact table counts, and how many are lost at each step."""
     data = Dataset(spark, folder)
@@ -49,6 +57,22 @@ def audit_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return weather.weather_coverage(data.observations, data.airport_codes, data.window)
 
 
+def audit_unmatched_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport codes of flights that no weather station has, with the code that is probably meant."""
+    data = Dataset(spark, folder)
+    return weather.unmatched_airports(data.flights, data.current_airports)
+
+
+def audit_multi_day_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain that was measured over several days at once, and that the daily precipitation therefore lacks."""
+    return weather.multi_day_totals(Dataset(spark, folder).observations)
+
+
+def audit_reading_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the weather service revised a reading, by its age when it was first fetched."""
+    return weather.revisions_by_age(airport_readings(Dataset(spark, folder).stations))
+
+
 def plan_missing_weather_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The date ranges to request again for airports whose precipitation is missing."""
     data = Dataset(spark, folder)

@@ -1,16 +1,17 @@
 """How far the weather responses can be trusted, and where precipitation is missing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainroute.date_window import DateWindow
 from rainroute.functions.columns import first_label
-from rainroute.functions.rain import MISSING, TRACE, reading_hundredths
+from rainroute.functions.rain import ACCUMULATED, DEFERRED, MISSING, TRACE, reading_hundredths, to_inches
 from rainroute.functions.stations import airport_code
-from rainroute.functions.stats import total
+from rainroute.functions.stats import total, varies
 from rainroute.operators.cleaning import drop_repeats, within_window
 from rainroute.operators.dimensions import airport_codes
-from rainroute.operators.relational import join_matching, with_run_start
+from rainroute.operators.relational import with_run_start
+from rainroute.operators.weather import REVISION
 from rainroute.schemas import ROUTE
 from rainroute.sources.station_json import parse_bodies
 
@@ -65,9 +66,7 @@ def weather_coverage(observations: DataFrame, codes: DataFrame, window: DateWind
 def missing_weather(flights: DataFrame, observations: DataFrame, window: DateWindow) -> DataFrame:
     """The runs of days to ask for again at each airport, with the number of distinct flights that they concern."""
     covered = within_window(observations, window, "date").where(F.col("pcpn") != MISSING)
-    traffic = drop_repeats(flights).select(
-        F.explode(F.array_distinct(F.array(*ROUTE))).alias("code"), F.col("fl_date").alias("date"), F.lit("flight")
-    )
+    traffic = drop_repeats(flights).select(_each_airport(), "fl_date", F.lit("flight"))
     days = (
         airport_codes(flights)
         .select("code", F.explode(window.dates()).alias("date"), F.lit("day").alias("kind"))
@@ -82,5 +81,58 @@ def missing_weather(flights: DataFrame, observations: DataFrame, window: DateWin
     )
 
 
+def unmatched_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The codes that no station has, whose flights the fact table loses.
+
+    ``likely_code`` names the airport that is meant if only case or padding is wrong.
+    """
+    known = airports.select("faa")
+    traffic = flights.select(_each_airport().alias("code")).groupBy("code").agg(F.count("*").alias("flights"))
+    unmatched = traffic.join(known, F.expr("faa = code"), "left_anti")
+    return unmatched.join(known.toDF("likely_code"), F.expr("likely_code = upper(trim(code))"), "left")
+
+
+def multi_day_totals(observations: DataFrame) -> DataFrame:
+    """Rain that a station measured over several days at once. It belongs to no one day, so the daily totals lack it."""
+    text = F.col("pcpn")
+    amount = F.when(text.endswith(ACCUMULATED), reading_hundredths(F.left(text, F.length(text) - 1)))
+    flagged = observations.withColumn("amount", amount).where((text == DEFERRED) | F.isnotnull("amount"))
+    # A total ends its period, so the number of totals before a day tells the periods of one run of days apart.
+    earlier_days = Window.partitionBy("uid").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    periods = with_run_start(flagged, ["uid"], "date").withColumn("period", F.count("amount").over(earlier_days))
+    return (
+        periods.groupBy("uid", "run_start", "period")
+        .agg(
+            F.max_by("faa", "date").alias("faa"),
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").cast("int").alias("days"),
+            to_inches(F.max("amount")).alias("total_pcpn"),
+        )
+        .where(F.isnotnull("total_pcpn"))
+        .drop("run_start", "period")
+    )
+
+
+def revisions_by_age(readings: DataFrame) -> DataFrame:
+    """How often a reading was revised, by how old it was when first fetched. It shows how far back to ask again."""
+    station_days = readings.groupBy("uid", "date").agg(
+        F.datediff(F.min("fetched_at").cast("date"), "date").alias("age_days"),
+        varies("request_id").alias("fetched_again"),
+        F.min_by("pcpn", F.struct("fetched_at", "request_id", -F.col("entry"))).alias("first"),
+        F.max_by("pcpn", F.struct(*REVISION)).alias("last"),
+    )
+    return station_days.groupBy("age_days").agg(
+        F.count("*").alias("readings"),
+        F.count_if("fetched_again").alias("fetched_again"),
+        F.count_if(F.expr("fetched_again AND NOT first <=> last")).alias("revised"),
+    )
+
+
+def _each_airport() -> Column:
+    """A flight's origin and destination, once only if they are the same."""
+    return F.explode(F.array_distinct(F.array(*ROUTE)))
+
+
 def _length(series: Column) -> Column:
     return F.coalesce(F.array_size(series), F.lit(0))

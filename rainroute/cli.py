@@ -16,7 +16,7 @@ from rainroute.plans.backfill import Backfill
 from rainroute.plans.etl import EtlSettings, run_etl
 from rainroute.plans.incremental import append_new_days
 from rainroute.plans.star import Destinations, load_folders
-from rainroute.session import open_session
+from rainroute.runtime.session import open_session
 from rainroute.sources.station_json import read_response_files
 from rainroute.sources.weather_service import WeatherService, http_service
 from rainroute.storage import tables

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rainroute import schemas
 from rainroute.date_window import DateWindow
 from rainroute.operators import cleaning, dimensions, facts, weather
+from rainroute.runtime import files
 from rainroute.sources.station_json import listed_stations
-from rainroute.storage import files
 
 # The twelve months that the ready-made queries report on: four whole seasons, from the start of a winter.
 STUDY_WINDOW = DateWindow(date(2016, 12, 1), date(2017, 11, 30))

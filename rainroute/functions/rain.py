@@ -6,9 +6,11 @@ Amounts are added as whole hundredths of an inch, which keeps every total exact
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Flags that the weather service sends in place of an amount.
+# The weather service's flags: too little to measure, no reading, counted on a later day, and the mark on that total.
 TRACE = "T"
 MISSING = "M"
+DEFERRED = "S"
+ACCUMULATED = "A"
 
 # Inches a day from which rain is moderate, heavy, or a storm.
 MODERATE_INCHES = 0.10

@@ -11,7 +11,7 @@ from rainroute.analysis.correlations import with_delay_and_rain
 from rainroute.analysis.rain_effects import comparable_flights, wet_and_dry_totals
 from rainroute.functions.columns import named
 from rainroute.functions.stats import correlation, varies
-from rainroute.storage.scratch import checkpoint
+from rainroute.runtime.scratch import checkpoint
 
 # Beyond this correlation of the rain at the two ends, their effects cannot be told apart.
 _COLLINEAR = 0.999
@@ -26,15 +26,16 @@ def fit_rain_models(flight_weather: DataFrame, min_flights: int = 30) -> DataFra
     flights are ever gathered.
     """
     dep, arr, delay = F.col("pcpn_dep"), F.col("pcpn_arr"), F.col("arr_delay")
-    between, dep_delay, arr_delay = F.covar_pop(dep, arr), F.covar_pop(dep, delay), F.covar_pop(arr, delay)
+    between, with_dep, with_arr = F.covar_pop(dep, arr), F.covar_pop(dep, delay), F.covar_pop(arr, delay)
     determinant = F.var_pop(dep) * F.var_pop(arr) - between * between
-    per_inch_dep = F.try_divide(F.var_pop(arr) * dep_delay - between * arr_delay, determinant)
-    per_inch_arr = F.try_divide(F.var_pop(dep) * arr_delay - between * dep_delay, determinant)
+    per_inch_dep = F.try_divide(F.var_pop(arr) * with_dep - between * with_arr, determinant)
+    per_inch_arr = F.try_divide(F.var_pop(dep) * with_arr - between * with_dep, determinant)
+    explained = per_inch_dep * with_dep + per_inch_arr * with_arr
     fit = {
         "intercept": F.avg(delay) - per_inch_dep * F.avg(dep) - per_inch_arr * F.avg(arr),
         "per_inch_dep": per_inch_dep,
         "per_inch_arr": per_inch_arr,
-        "r2": F.when(varies(delay), F.try_divide(per_inch_dep * dep_delay + per_inch_arr * arr_delay, F.var_pop(delay))),
+        "r2": F.when(varies(delay), F.try_divide(explained, F.var_pop(delay))),
     }
     determined = F.abs(correlation(dep, arr)) <= _COLLINEAR
     return (

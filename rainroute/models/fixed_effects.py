@@ -1,34 +1,30 @@
 """Minutes of delay per inch of rain, with a free effect for every route, carrier and date.
 
 Route effects are removed exactly, by measuring everything from its route's mean. What remains is a regression whose
-terms are the two rain columns and one indicator per carrier and per date. Its normal equations are a weighted sum of
-outer products of sparse vectors:
+terms are the two rain columns and one indicator per carrier and per date. Its normal equations are the sum of:
 
-    + for each carrier and date, the totals of the terms, weighted by 1 / flights
-    - for each route, the totals of the terms, weighted by 1 / flights
-    + the scatter of rain and delay within each carrier and date
+- for each carrier and date, the outer product of the terms' totals, over its number of flights
+- for each route the same, negated
+- the scatter of rain and delay within each carrier and date
 
-Spark computes the vectors and their products. Only arrays whose size is set by the number of terms leave the cluster.
+All of these come from one aggregation of the flights.
 """
 
-from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.functions.columns import rows_of
+from rainroute.functions.columns import named_sql, rows_of
+from rainroute.models.outer_products import DENSE_TERMS, OuterProducts
 from rainroute.operators.cleaning import drop_null_keys
+from rainroute.runtime.scratch import checkpoint
 from rainroute.schemas import ROUTE
-from rainroute.storage.scratch import checkpoint, persisted
 
 _RAIN = ("pcpn_dep", "pcpn_arr")
 _MEASURED = (*_RAIN, "arr_delay")
-
-# Up to this many terms the equations are solved as a matrix (128 MB), and beyond it without ever forming one.
-DENSE_TERMS = 4096
+_PAIRS = tuple(product(_RAIN, _MEASURED))
 
 # A share of a sum of squares below this is rounding error.
 _NEGLIGIBLE = 1e-10
@@ -36,133 +32,66 @@ _NEGLIGIBLE = 1e-10
 
 def controlled_rain_effect(flight_weather: DataFrame, dense_terms: int = DENSE_TERMS) -> DataFrame:
     """One row per rain ``term``, with its ``minutes_per_inch``. Both are null if the data do not determine them."""
-    flights = drop_null_keys(flight_weather, ["op_carrier", *_MEASURED]).select(
-        *ROUTE,
-        F.concat(F.lit("carrier:"), "op_carrier").alias("carrier"),
-        F.concat(F.lit("date:"), F.unix_date("fl_date").cast("string")).alias("date"),
-        *_MEASURED,
-    )
-    flights = checkpoint(flights)
-    products = [F.sum(F.col(left) * F.col(right)) for left in _MEASURED for right in _MEASURED]
-    with persisted(flights.groupBy("carrier", "date").agg(*_totals(), F.array(*products).alias("products"))) as cells:
-        size, squares, scatter = _measured_moments(cells)
-        slopes = None
-        if size and np.isfinite(scatter).all():
-            terms = [*_MEASURED, *_indicator_terms(cells)]
-            with persisted(_cell_vectors(cells).union(_route_vectors(flights))) as vectors:
-                solve = _eliminate_dense if len(terms) <= dense_terms else _eliminate_iteratively
-                slopes = _rain_slopes(solve(vectors, terms) + scatter, squares)
-        elif size:
-            slopes = [float("nan")] * len(_RAIN)
+    totals = checkpoint(_totals(drop_null_keys(flight_weather, ["op_carrier", *_MEASURED])))
+    cells, routes = totals.where("origin IS NULL"), totals.where("origin IS NOT NULL")
+    scatter = (F.expr(f"sum({left}_{right} - {left} * {right} / flights)") for left, right in _PAIRS)
+    overall = cells.agg(
+        F.expr("coalesce(sum(flights), 0) AS flights"),
+        F.expr("sort_array(collect_set(carrier) || collect_set(date)) AS indicators"),
+        F.array(*(F.sum(f"{name}_{name}") for name in _RAIN)).alias("squares"),
+        F.array(*scatter).alias("scatter"),
+    ).first()
+
+    slopes = [None] * len(_RAIN)
+    if all(overall.squares):
+        vectors = checkpoint(_cell_vectors(cells).union(_route_vectors(routes)))
+        equations = OuterProducts(vectors, [*_MEASURED, *overall.indicators]).eliminate(len(_MEASURED), dense_terms)
+        rain_rows = equations[: len(_RAIN)] + np.reshape(overall.scatter, (len(_RAIN), -1))
+        slopes = _solve(rain_rows[:, :-1], rain_rows[:, -1], np.sqrt(overall.squares))
     records = (
-        {"term": term, "minutes_per_inch": F.lit(slope).cast("double"), "flights": F.lit(size).cast("bigint")}
-        for term, slope in zip(_RAIN, slopes or [None] * len(_RAIN))
+        {"term": term, "minutes_per_inch": F.lit(slope).cast("double"), "flights": F.lit(overall.flights).cast("long")}
+        for term, slope in zip(_RAIN, slopes)
+    )
+    return totals.sparkSession.range(1, numPartitions=1).select(rows_of(*records))
+
+
+def _totals(flights: DataFrame) -> DataFrame:
+    """Counts, sums and sums of products per carrier and date, per route and carrier, and per route and date."""
+    indicators = {"carrier": "'carrier ' || op_carrier", "date": "'date ' || unix_date(fl_date)"}
+    sums = {name: f"sum({name})" for name in _MEASURED}
+    products = {f"{left}_{right}": f"sum({left} * {right})" for left, right in _PAIRS}
+    return (
+        flights.select(*ROUTE, *named_sql(indicators), *_MEASURED)
+        .groupingSets([["carrier", "date"], [*ROUTE, "carrier"], [*ROUTE, "date"]], *ROUTE, "carrier", "date")
+        .agg(*named_sql({"flights": "count(*)"} | sums | products))
     )
-    return flights.sparkSession.range(1, numPartitions=1).select(rows_of(*records))
-
-
-def _totals() -> list[Column]:
-    return [F.count("*").alias("flights"), *(F.sum(name).alias(name) for name in _MEASURED)]
-
-
-def _measured_moments(cells: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of flights, each measured column's sum of squares, and their scatter within the cells."""
-    pairs = [(left, right) for left in _MEASURED for right in _MEASURED]
-    raw = [F.col("products")[place] for place in range(len(pairs))]
-    within = [product - F.col(left) * F.col(right) / F.col("flights") for product, (left, right) in zip(raw, pairs)]
-    size, *sums = cells.agg(F.sum("flights"), *(F.sum(value) for value in (*raw, *within))).first()
-    products, scatter = np.array(sums, dtype=float).reshape(2, len(_MEASURED), len(_MEASURED))
-    return size or 0, products.diagonal(), scatter
-
-
-def _indicator_terms(cells: DataFrame) -> list[str]:
-    terms = cells.select(F.explode(F.array("carrier", "date")).alias("term")).distinct()
-    return sorted(row.term for row in terms.collect())
 
 
 def _cell_vectors(cells: DataFrame) -> DataFrame:
     return cells.select(
         (1 / F.col("flights")).alias("weight"),
         F.array(*map(F.lit, _MEASURED), "carrier", "date").alias("terms"),
-        F.array(*_MEASURED, "flights", "flights").alias("totals"),
+        F.array(*_MEASURED, "flights", "flights").alias("values"),
     )
 
 
-def _route_vectors(flights: DataFrame) -> DataFrame:
-    """A route is totalled per term first, so its list is bounded by the number of terms and not by its flights."""
-    values = rows_of(
-        *({"term": name, "value": F.col(name)} for name in _MEASURED),
-        *({"term": F.col(factor), "value": 1.0} for factor in ("carrier", "date")),
+def _route_vectors(routes: DataFrame) -> DataFrame:
+    """A route has one row per carrier and one per date, so its list is bounded by the terms and not by its flights."""
+    sums = {name: f"sum({name}) FILTER (WHERE date IS NULL)" for name in ("flights", *_MEASURED)}
+    entries = {"entries": "collect_list(struct(coalesce(carrier, date) AS term, double(flights) AS value))"}
+    return (
+        routes.groupBy(*ROUTE)
+        .agg(*named_sql(sums | entries))
+        .select(
+            -1 / F.col("flights"),
+            F.concat(F.lit(list(_MEASURED)), "entries.term"),
+            F.concat(F.array(*_MEASURED), "entries.value"),
+        )
     )
-    totals = flights.select(*ROUTE, values).groupBy(*ROUTE, "term").agg(F.sum("value"), F.count("*"))
-    routes = (
-        totals.toDF(*ROUTE, "term", "total", "flights")
-        .groupBy(*ROUTE)
-        .agg(F.max("flights").alias("flights"), F.collect_list(F.struct("term", "total")).alias("entries"))
-    )
-    return routes.select(-1 / F.col("flights"), "entries.term", "entries.total")
-
-
-def _sum_over_vectors(vectors: DataFrame, terms: list[str], width: int, contribution: Callable) -> np.ndarray:
-    """Add up ``contribution(matrix, weights)``, an array of ``width`` columns, over dense blocks of the vectors."""
-    block_rows = max(1, 2**22 // len(terms))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        result, known_terms = None, pa.array(terms)
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                block = batch.slice(start, block_rows)
-                rows = np.repeat(np.arange(block.num_rows), block["terms"].value_lengths().to_numpy())
-                matrix = np.zeros((block.num_rows, len(terms)))
-                matrix[rows, pc.index_in(block["terms"].flatten(), known_terms).to_numpy()] = block["totals"].flatten()
-                part = contribution(matrix, block["weight"].to_numpy()[:, None])
-                result = part if result is None else result + part
-        if result is not None:
-            yield pa.record_batch({"place": np.arange(len(terms)), "sums": pa.array(list(result))})
-
-    parts = vectors.mapInArrow(add_up, "place bigint, sums array<double>")
-    cells = parts.select("place", F.posexplode("sums")).where(F.col("col") != 0).groupBy("place", "pos").sum("col")
-    places, columns, sums = cells.toArrow().columns
-    result = np.zeros((len(terms), width))
-    result[places.to_numpy(), columns.to_numpy()] = sums
-    return result
-
-
-def _eliminate_dense(vectors: DataFrame, terms: list[str]) -> np.ndarray:
-    """The measured columns' block of the equations, after the indicators have explained all they can."""
-    split = len(_MEASURED)
-    equations = _sum_over_vectors(vectors, terms, len(terms), lambda matrix, weights: matrix.T @ (weights * matrix))
-    indicators, mixed = equations[split:, split:], equations[split:, :split]
-    sizes, directions = np.linalg.eigh(indicators)
-    real = sizes > max(sizes[-1], 1.0) * 1e-12
-    explained = directions[:, real].T @ mixed / np.sqrt(sizes[real])[:, None]
-    return equations[:split, :split] - explained.T @ explained
-
-
-def _eliminate_iteratively(vectors: DataFrame, terms: list[str]) -> np.ndarray:
-    """The same by conjugate gradients, which only needs the equations multiplied with a few vectors at a time."""
-    split = len(_MEASURED)
-
-    def multiply(measured: np.ndarray, indicators: np.ndarray) -> np.ndarray:
-        factor = np.vstack([measured, indicators])
-        return _sum_over_vectors(vectors, terms, split, lambda matrix, weights: matrix.T @ (weights * (matrix @ factor)))
-
-    effects = np.zeros((len(terms) - split, split))
-    own, mixed = np.split(multiply(np.eye(split), effects), [split])
-    flights = _sum_over_vectors(vectors, terms, 1, lambda matrix, weights: (matrix**2).T @ weights.clip(0))[split:]
-    residual, direction, progress = mixed, effects, np.ones(split)
-    floor = _NEGLIGIBLE**2 * np.maximum((mixed**2 / flights).sum(axis=0), 1.0)
-    while (open_columns := (remaining := (residual**2 / flights).sum(axis=0)) > floor).any():
-        direction = (residual / flights + direction * remaining / progress) * open_columns
-        image = multiply(np.zeros((split, split)), direction)[split:]
-        step = np.divide(remaining, (direction * image).sum(axis=0), out=np.zeros(split), where=open_columns)
-        effects, residual, progress = effects + step * direction, residual - step * image, np.maximum(remaining, floor)
-    return own - mixed.T @ effects
-
-
-def _rain_slopes(unexplained: np.ndarray, squares: np.ndarray) -> list[float] | None:
-    """None if the effects explain a rain column, or a mix of the two, completely."""
-    rain, scale = unexplained[:2, :2], np.sqrt(squares[:2])
-    if not scale.all() or np.linalg.eigvalsh(rain / np.outer(scale, scale))[0] < _NEGLIGIBLE:
-        return None
-    return np.linalg.solve(rain, unexplained[:2, 2]).tolist()
+
+
+def _solve(rain: np.ndarray, delay: np.ndarray, scale: np.ndarray) -> list[float | None]:
+    """There is no solution if the effects explain a rain column, or a mix of the two, completely."""
+    if np.linalg.eigvalsh(rain / np.outer(scale, scale))[0] < _NEGLIGIBLE:
+        return [None] * len(delay)
+    return np.linalg.solve(rain, delay).tolist()

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from rainroute.functions.columns import named, rows_of
 from rainroute.functions.dates import clock_hour
 from rainroute.functions.flights import is_late
+from rainroute.runtime.scratch import checkpoint
 from rainroute.schemas import FLIGHT_IDENTITY, ROUTE_DAY
-from rainroute.storage.scratch import checkpoint
 
 # Hashing fixes the model's size whatever the number of categories, and accepts ones that it has never seen.
 _HASHED_FEATURES = 2**12
@@ -47,7 +47,8 @@ class RateModel:
         should therefore take few values each.
         """
         features = {f"_{name}": value for name, value in features.items()}
-        cells = rows.groupBy(*named(features)).agg(F.sum(events).alias("events"), F.sum(trials - events).alias("others"))
+        counts = {"events": F.sum(events), "others": F.sum(trials - events)}
+        cells = rows.groupBy(*named(features)).agg(*named(counts))
         outcomes = rows_of({"label": 1, "weight": F.col("events")}, {"label": 0, "weight": F.col("others")})
         cases = checkpoint(cells.select(*features, outcomes).where(F.col("weight") > 0))
         # Half a case of each outcome keeps the fit defined when the rows hold only one outcome, or none.

@@ -1,12 +1,14 @@
 """From reported flight rows to the flights that count."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.date_window import DateWindow
-from rainroute.functions.columns import column, quoted
+from rainroute.functions.columns import quoted
+from rainroute.runtime.scratch import checkpoint
 from rainroute.schemas import ROUTE_DAY
 
 
@@ -21,11 +23,7 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str] = ROUTE_DAY) -> DataFram
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in every column. Works on batches and on streams."""
-    if rows.isStreaming:
-        # A stream's state compares bytes, so the two zeros and the many NaNs must each be given one spelling.
-        doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
-        rows = rows.withColumns({name: F.nanvl(column(name) + 0.0, F.lit(float("nan"))) for name in doubles})
-    return rows.dropDuplicates()
+    return (_prepare_stream(rows) if rows.isStreaming else rows).dropDuplicates()
 
 
 def usable_flights(reports: DataFrame, window: DateWindow) -> DataFrame:
@@ -42,3 +40,26 @@ def clean_flights(reports: DataFrame, window: DateWindow) -> DataFrame:
     Every column takes part, also those that no later step reads: two flights may differ in nothing else.
     """
     return drop_repeats(usable_flights(reports, window))
+
+
+def preview_flights(reports: DataFrame, window: DateWindow, count: int = 5) -> DataFrame:
+    """Any ``count`` clean flights. The whole table is only searched if its first rows hold too few different ones."""
+    flights = usable_flights(reports, window)
+    glimpse = checkpoint(drop_repeats(flights.limit(20 * count)).limit(count))
+    return glimpse if glimpse.count() == count else drop_repeats(flights).limit(count)
+
+
+def _prepare_stream(rows: DataFrame) -> DataFrame:
+    """Make up for two things that ``dropDuplicates`` does for a batch but not for a stream.
+
+    A stream's state compares bytes, so the two zeros and the many NaNs each get one spelling. And a stream shuffles
+    every copy of a row to the same task, so copies are thinned out beforehand, one Arrow batch at a time.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
+    spelled = {name: F.expr(f"nanvl({quoted(name)} + 0D, double('NaN'))") for name in doubles}
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).withColumns(spelled)

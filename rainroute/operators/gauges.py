@@ -6,36 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.date_window import DateWindow
-from rainroute.functions.columns import first_label
+from rainroute.functions.columns import first_label, rows_of
 from rainroute.functions.geo import cartesian_km, great_circle_km, is_on_earth
 from rainroute.functions.rain import reading_hundredths, to_inches
 from rainroute.functions.stats import ratio_of_sums
-from rainroute.operators.relational import join_matching, top_per_group
+from rainroute.operators.relational import top_per_group
 from rainroute.operators.weather import locate, unfold_series
+from rainroute.runtime.scratch import broadcast_if_small
+
+# Each level divides the search radius by the zoom, so a reach of 100 km comes down to 400 m.
+_ZOOM = 4
+_LEVELS = 5
 
 
 def nearest_gauges(airports: DataFrame, stations: DataFrame, count: int = 3, reach_km: float = 100.0) -> DataFrame:
     """The ``count`` nearest stations within reach of each airport, other than its own. Ties go to the lower id.
 
-    Space is cut into cubes twice the reach wide. All that is within reach of an airport then lies in the eight cubes
-    around the nearest corner, so an equi-join on the cube finds every candidate.
+    Space is cut into cubes twice the search radius wide. All that is within that radius of an airport then lies in
+    the eight cubes around the nearest corner, so an equi-join on the cube finds every candidate. Amid dense gauges an
+    airport uses a shorter radius, which keeps its candidates few however many gauges are within reach.
     """
     on_earth = is_on_earth(F.col("long"), F.col("lat"))
-    place = [axis / (2 * reach_km) for axis in cartesian_km(F.col("long"), F.col("lat"))]
-    corner = [F.floor(axis + 0.5) for axis in place]
-    around = [_cube([line - step for line, step in zip(corner, steps)]) for steps in product((0, 1), repeat=3)]
-    searches = airports.where(on_earth).select("faa", "long", "lat", F.explode(F.array(*around)).alias("cube"))
-    gauges = _thin_shared_spots(locate(stations).where(on_earth).select("uid", "faa", "long", "lat"), count).select(
-        "uid",
-        F.col("faa").alias("gauge_faa"),
-        F.col("long").alias("gauge_long"),
-        F.col("lat").alias("gauge_lat"),
-        _cube([F.floor(axis) for axis in place]).alias("cube"),
+    airports = airports.where(on_earth).select("faa", "long", "lat")
+    gauges = _thin_shared_spots(locate(stations).where(on_earth).select("uid", "faa", "long", "lat"), count)
+    gauges = _on_each_level(gauges, reach_km)
+    around = (_cube(*shifts) for shifts in product((-0.5, 0.5), repeat=3))
+    searches = _on_finest_level(_on_each_level(airports, reach_km), gauges, count).select(
+        "faa", "long", "lat", F.explode(F.array(*around)).alias("cube")
+    )
+    targets = gauges.withColumn("cube", _cube(0, 0, 0)).selectExpr(
+        "uid", "faa AS gauge_faa", "long AS gauge_long", "lat AS gauge_lat", "cube"
     )
     distance = great_circle_km(F.col("long"), F.col("lat"), F.col("gauge_long"), F.col("gauge_lat"))
     candidates = (
-        gauges.join(searches, "cube")
-        .where(~F.col("faa").eqNullSafe(F.col("gauge_faa")))
+        targets.join(searches, "cube")
+        .where("NOT faa <=> gauge_faa")
         .select("faa", "uid", distance.alias("distance_km"))
         .where(F.col("distance_km") <= reach_km)
     )
@@ -52,7 +57,7 @@ def fill_from_gauges(airports: DataFrame, rain: DataFrame, stations: DataFrame,
     weights = nearest_gauges(airports, stations).select(
         "faa", "uid", F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight")
     )
-    readings = unfold_series(stations.select("uid", "sdate", "data").join(weights, "uid"))
+    readings = unfold_series(stations.select("uid", "sdate", "data").join(broadcast_if_small(weights), "uid"))
     estimates = (
         readings.where(window.contains("date"))
         .select("faa", "date", "weight", to_inches(reading_hundredths(F.col("pcpn"))).alias("inches"))
@@ -81,8 +86,28 @@ def fill_from_gauges(airports: DataFrame, rain: DataFrame, stations: DataFrame,
     )
 
 
-def _cube(lines: list[Column]) -> Column:
-    return F.struct(*(line.alias(axis) for line, axis in zip(lines, "xyz")))
+def _on_each_level(places: DataFrame, reach_km: float) -> DataFrame:
+    """One row per ``level``, with the position as ``x``, ``y`` and ``z`` in widths of that level's cubes."""
+    placed = places.withColumns(dict(zip("xyz", cartesian_km(F.col("long"), F.col("lat")))))
+    levels = rows_of(*({"level": level, "width": 2.0 * reach_km / _ZOOM**level} for level in range(_LEVELS)))
+    return placed.select("*", levels).withColumns({axis: F.expr(f"{axis} / width") for axis in "xyz"})
+
+
+def _on_finest_level(airports: DataFrame, gauges: DataFrame, count: int) -> DataFrame:
+    """Each airport on the finest level whose radius is sure to hold enough gauges, or else on level 0.
+
+    A cell is a quarter of a cube wide, so that its diagonal is shorter than the radius. Only gauges that belong to
+    no airport are counted, because every airport may use those.
+    """
+    cell = F.expr("struct(level, floor(4 * x), floor(4 * y), floor(4 * z))")
+    crowds = gauges.where("faa IS NULL").groupBy(cell.alias("cell")).count().where(F.col("count") >= count)
+    sufficient = airports.withColumn("cell", cell).join(crowds, "cell", "left").where("level = 0 OR count IS NOT NULL")
+    return top_per_group(sufficient, ["faa"], [F.desc("level")], 1)
+
+
+def _cube(*shifts: float) -> Column:
+    lines = ", ".join(f"floor({axis} + {shift}D) AS {axis}" for axis, shift in zip("xyz", shifts))
+    return F.expr(f"struct(level, {lines})")
 
 
 def _thin_shared_spots(gauges: DataFrame, count: int) -> DataFrame:

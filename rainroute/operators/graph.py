@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rainroute.functions.columns import rows_of
 from rainroute.functions.stats import total
 from rainroute.operators.relational import join_matching
-from rainroute.storage.scratch import checkpoint
+from rainroute.runtime.scratch import checkpoint
 
 EDGES_PER_BLOCK = 1_000_000
 

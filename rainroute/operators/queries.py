@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.dataset import Dataset
-from rainroute.operators import dimensions, facts, gauges, weather
-from rainroute.operators.cleaning import within_window
+from rainroute.operators import cleaning, dimensions, facts, gauges, weather
 from rainroute.operators.nested import flatten_structs
 from rainroute.sources.station_json import parse_bodies
 
@@ -16,7 +15,8 @@ def clean_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_flights(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """A few clean flights for a quick look."""
-    return Dataset(spark, folder).flights.limit(count)
+    data = Dataset(spark, folder)
+    return cleaning.preview_flights(data.flight_records, data.window, count)
 
 
 def airport_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,8 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
 def dim_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The station descriptions of the airports that have flights."""
     data = Dataset(spark, folder)
-    return dimensions.airport_dimension(within_window(data.observations, data.window, "date"), data.airport_codes)
+    observations = cleaning.within_window(data.observations, data.window, "date")
+    return dimensions.airport_dimension(observations, data.airport_codes)
 
 
 def station_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +61,12 @@ def route_day_weather(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).facts
 
 
+def route_day_weather_from_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table with both rain columns taken at the origin, for comparing with tables that were built so."""
+    data = Dataset(spark, folder)
+    return facts.route_day_weather(data.route_days, data.rain_in_window, arrival_key="origin")
+
+
 def route_day_weather_keep_all(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table together with the route-days that lack weather, saying which end lacks it."""
     data = Dataset(spark, folder)

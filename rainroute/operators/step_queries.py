@@ -45,7 +45,8 @@ def distinct_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last date of each route."""
-    return relational.first_last_seen(Dataset(spark, folder).usable_flights, ROUTE, "fl_date", "first_seen", "last_seen")
+    flights = Dataset(spark, folder).usable_flights
+    return relational.first_last_seen(flights, ROUTE, "fl_date", "first_seen", "last_seen")
 
 
 def row_ratio_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +173,8 @@ def explode_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_from_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Every airport reading of every response with its date, before newer ones replace older ones."""
-    return weather.airport_readings(Dataset(spark, folder).stations).select("request_id", "entry", "uid", "date", "pcpn")
+    readings = weather.airport_readings(Dataset(spark, folder).stations)
+    return readings.select("request_id", "entry", "uid", "date", "pcpn")
 
 
 def date_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,10 @@ from rainroute.functions.dates import month_start
 from rainroute.operators.cleaning import usable_flights, within_window
 from rainroute.operators.dimensions import airport_codes, airport_dimension, merge_schedules
 from rainroute.operators.relational import distinct_projection
-from rainroute.plans.concurrency import side_by_side
 from rainroute.plans.star import build_star
+from rainroute.runtime.concurrency import side_by_side
+from rainroute.runtime.scratch import land, temporary_folder
 from rainroute.storage.ledger import Ledger
-from rainroute.storage.scratch import land, temporary_folder
 
 log = logging.getLogger(__name__)
 

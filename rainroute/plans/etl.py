@@ -10,10 +10,10 @@ from rainroute.operators.dimensions import airport_codes
 from rainroute.operators.facts import RouteEnd
 from rainroute.operators.weather import station_observations
 from rainroute.plans.star import Destinations, build_star, load_star, stage_star
+from rainroute.runtime.scratch import persisted, temporary_folder
 from rainroute.sources.flight_csv import ingest_flight_csv
 from rainroute.sources.station_json import listed_stations
 from rainroute.sources.weather_service import WeatherService, fetch_responses, plan_requests
-from rainroute.storage.scratch import persisted, temporary_folder
 from rainroute.storage.staging import Staged, WriteMode
 from rainroute.storage.warehouse import Warehouse
 

@@ -9,9 +9,9 @@ from rainroute.functions.columns import any_of, first_label
 from rainroute.operators.facts import route_day_weather
 from rainroute.operators.relational import join_matching
 from rainroute.operators.weather import airport_readings, daily_precipitation, newest_readings
+from rainroute.runtime.scratch import checkpoint, persisted
 from rainroute.schemas import ROUTE_DAY
 from rainroute.storage import tables
-from rainroute.storage.scratch import checkpoint, persisted
 
 _RAIN_COLUMNS = ("pcpn_dep", "pcpn_arr")
 

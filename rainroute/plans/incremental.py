@@ -17,8 +17,8 @@ from rainroute.operators.dimensions import merge_schedules, schedule_dimension
 from rainroute.operators.facts import route_day_metrics, route_day_weather
 from rainroute.operators.relational import join_matching, latest_per_key
 from rainroute.operators.weather import current_airports, newest_descriptions
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint, persisted
 from rainroute.schemas import FACT, FLIGHT, FLIGHT_IDENTITY, ROUTE_DAY, SCHEDULE, SCHEDULE_KEY
-from rainroute.storage.scratch import broadcast_if_small, checkpoint, persisted
 from rainroute.storage.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ def upsert_late_flights(
     touched = broadcast_if_small(delivered.select(*ROUTE_DAY).distinct())
     first, last = touched.agg(F.min("fl_date"), F.max("fl_date")).first()
     span = DateWindow(first or window.start, last or window.start)
-    known = reports.select(*FLIGHT).unionByName(late_flights.read())
+    known = reports.select(*FLIGHT).unionByName(late_flights.read(late_flights.partitions_of(touched)))
     known = join_matching(within_window(known, span), touched, ROUTE_DAY, "left_semi")
     copies = known.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
     flights = checkpoint(copies.groupBy(*FLIGHT).agg(F.every("is_new").alias("is_new")))
@@ -93,7 +93,7 @@ def upsert_late_flights(
     measures = [*delay_measures(), F.count_if("is_new").alias("new_flights")]
     route_days = flights.groupBy(*ROUTE_DAY).agg(*measures).where(F.col("new_flights") > 0)
     renewed = route_day_weather(route_days, within_window(rain, span, "date"))
-    stored = within_window(facts.read(), span).select(*ROUTE_DAY, F.lit("updated").alias("action"))
+    stored = facts.read(facts.partitions_of(touched)).select(*ROUTE_DAY, F.lit("updated").alias("action"))
     action = F.coalesce("action", F.lit("inserted")).alias("action")
     changes = checkpoint(join_matching(renewed, stored, ROUTE_DAY, "left").select(*FACT, "new_flights", action))
     facts.upsert(changes)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import first_label, named, rows_of
-from rainroute.plans.concurrency import side_by_side
+from rainroute.runtime.concurrency import side_by_side
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land, persisted, temporary_folder
 from rainroute.schemas import WAREHOUSE
 from rainroute.sources.staged_lines import accepted_rows, check_lines, is_accepted, rejected_lines
 from rainroute.storage.ledger import Ledger
-from rainroute.storage.scratch import broadcast_if_small, checkpoint, land, persisted, temporary_folder
 from rainroute.storage.warehouse import Warehouse
 
 # Stands for every target that is none of the warehouse's tables.

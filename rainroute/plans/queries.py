@@ -15,18 +15,19 @@ from rainroute.operators.dimensions import schedule_dimension
 from rainroute.operators.relational import join_matching
 from rainroute.plans import incremental
 from rainroute.plans.backfill import Backfill
-from rainroute.plans.concurrency import side_by_side
 from rainroute.plans.etl import EtlSettings, run_etl
 from rainroute.plans.fact_store import FactStore
 from rainroute.plans.loading import ResumableLoad, Unit, load_accepted_lines, load_all_or_nothing
 from rainroute.plans.star import Destinations, build_star, load_star, stage_star
+from rainroute.runtime import files
+from rainroute.runtime.concurrency import side_by_side
+from rainroute.runtime.scratch import new_folder, persisted
 from rainroute.schemas import AIRPORT, ROUTE_DAY, SCHEDULE_KEY, WAREHOUSE
 from rainroute.sources.line_archive import restore_headed_files
 from rainroute.sources.staged_lines import check_lines, read_staged_runs, write_staged_runs
 from rainroute.sources.station_json import listed_stations
-from rainroute.storage import files, tables
+from rainroute.storage import tables
 from rainroute.storage.observations import read_observations, write_observations
-from rainroute.storage.scratch import new_folder, persisted
 from rainroute.storage.staging import read_staged
 from rainroute.storage.warehouse import Warehouse
 
@@ -59,10 +60,9 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     reports = []
     for staged in stage_star(build_star(data.flight_records, data.observations, data.window), destinations):
         texts = read_staged(spark, staged.paths, dict.fromkeys(WAREHOUSE[staged.table], "string"))
-        null_fields = F.count("*") * len(texts.columns) - sum(map(F.count, texts.columns))
-        reports.append(
-            _report(texts, table_name=staged.table, status=staged.status, row_count=F.count("*"), null_fields=null_fields)
-        )
+        rows = F.count("*")
+        counts = {"row_count": rows, "null_fields": rows * len(texts.columns) - sum(map(F.count, texts.columns))}
+        reports.append(_report(texts, table_name=staged.table, status=staged.status, **counts))
     return reduce(DataFrame.union, reports)
 
 
@@ -88,7 +88,8 @@ def rerun_with_empty_window(spark: SparkSession, folder: str) -> DataFrame:
         staged = read_staged(spark, [staged_folder] if files.exists(spark, staged_folder) else [], WAREHOUSE[table])
         rows = staged.select(F.lit(True).alias("staged")).union(warehouse.read(table).select(F.lit(False)))
         counts = {"staged_rows": F.count_if("staged"), "loaded_rows": F.count_if(~F.col("staged"))}
-        reports.append(_report(rows, table_name=table, first_status=first.status, second_status=second.status, **counts))
+        statuses = {"first_status": first.status, "second_status": second.status}
+        reports.append(_report(rows, table_name=table, **statuses, **counts))
     return reduce(DataFrame.union, reports)
 
 

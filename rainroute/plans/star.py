@@ -13,10 +13,10 @@ from rainroute.operators.cleaning import drop_repeats, usable_flights, within_wi
 from rainroute.operators.dimensions import airport_codes, airport_dimension, date_dimension, schedule_dimension
 from rainroute.operators.facts import RouteEnd, route_day_metrics, route_day_weather
 from rainroute.operators.weather import daily_precipitation
-from rainroute.plans.concurrency import side_by_side
+from rainroute.runtime import files
+from rainroute.runtime.concurrency import side_by_side
 from rainroute.schemas import WAREHOUSE
-from rainroute.storage import files
-from rainroute.storage.staging import Staged, WriteMode, read_staged, stage_table
+from rainroute.storage.staging import Staged, WriteMode, read_staged, require_fit, stage_table
 from rainroute.storage.warehouse import Warehouse
 
 Star = Mapping[str, DataFrame]
@@ -77,13 +77,23 @@ def load_star(staged: Sequence[Staged], warehouse: Warehouse, mode: WriteMode =
 
 
 def load_folders(destinations: Destinations, warehouse: Warehouse, mode: WriteMode = "overwrite") -> list[str]:
-    """Load all files in the staging folders, whichever run wrote them, and return the tables that had any."""
+    """Load all files in the staging folders, whichever run wrote them, and return the tables that had any.
+
+    Nothing is known about these files, so all are read once on trial before the first table is touched.
+    """
     spark = warehouse.spark
+    folders = {table: destinations.folder(table) for table in WAREHOUSE}
+    present = {
+        table: read_staged(spark, [folder], WAREHOUSE[table])
+        for table, folder in folders.items()
+        if files.list_names(spark, folder)
+    }
+    for table, rows in present.items():
+        require_fit(table, rows)
     warehouse.create_tables()
-    present = [table for table in WAREHOUSE if files.list_names(spark, destinations.folder(table))]
-    for table in present:
-        warehouse.insert(table, read_staged(spark, [destinations.folder(table)], WAREHOUSE[table]), mode)
-    return present
+    for table, rows in present.items():
+        warehouse.insert(table, rows, mode)
+    return list(present)
 
 
 def run_sql(star: Star, statement: str) -> DataFrame:

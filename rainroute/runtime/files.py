@@ -8,9 +8,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    system, location = resolve(spark, pattern)
-    return bool(system.globStatus(location))
+def absolute(spark: SparkSession, path: str) -> str:
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainroute.storage import files
+from rainroute.runtime import files
 
 BROADCAST_BYTES = 64 * 2**20
 

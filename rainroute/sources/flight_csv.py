@@ -4,16 +4,19 @@ Spark's CSV reader applies one header to a whole folder. Here the files are read
 large files over many tasks, and each line is bound to the header of its own file by a join.
 """
 
+import re
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.functions import csv_fields
 from rainroute.functions.columns import named_sql
 from rainroute.operators.relational import computed_once
+from rainroute.runtime import files
+from rainroute.runtime.scratch import broadcast_if_small, land
 from rainroute.schemas import FLIGHT
 from rainroute.sources.line_archive import entry_name, first_lines
-from rainroute.storage import files
-from rainroute.storage.scratch import broadcast_if_small, land
 from rainroute.storage.staging import WriteMode
 
 SUFFIX = ".csv"
@@ -49,19 +52,18 @@ def read_headed_lines(spark: SparkSession, source: str) -> DataFrame:
 
     A subfolder named ``*.csv`` counts as one file in parts, each with a header of its own, as Spark writes them.
     """
-    pattern = f"{source}/*{SUFFIX}"
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    text = reader.text(pattern) if files.has_match(spark, pattern) else reader.text(source).where(F.lit(False))
-    line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        line.alias("line_text"),
+    depth = len(re.findall("[^/]+", files.absolute(spark, source)))
+    csv_entry = rf"^(?:[^/]+/+){{{depth}}}([^/]*\{SUFFIX})(?:/[^/]+)?$"
+    # Spark applies a filter on the path to its list of files, so other files are never opened.
+    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where(F.col("_metadata.file_path").rlike(csv_entry)).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
-    first_splits = lines.where(F.col("split_start") == 0).withColumn("place", F.monotonically_increasing_id())
+    first_splits = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
     headers = first_splits.groupBy("path").agg(F.min_by("line_text", "place").alias("header"))
-    entry = F.regexp_extract("path", rf"([^/]*\{SUFFIX})(?:/[^/]*(?<!\{SUFFIX}))?$", 1)
-    headers = _describe(headers.withColumn("file_name", entry_name(entry)))
+    headers = _describe(headers.withColumn("file_name", entry_name(F.regexp_extract("path", csv_entry, 1))))
     return lines.join(broadcast_if_small(headers), "path").drop("path", "split_start")
 
 
@@ -140,7 +142,9 @@ def _describe(headers: DataFrame) -> DataFrame:
     def places_of(wanted: Column) -> Column:
         return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
-    lowered = F.expr(f"transform({csv_fields.split_fields('header')}, name -> lower(name))")
+    # The first call of lower() in a JVM spends seconds on Unicode tables, which ASCII names can do without.
+    lower = rf"if(name RLIKE r'\P{{ASCII}}', lower(name), translate(name, '{ascii_uppercase}', '{ascii_lowercase}'))"
+    lowered = F.expr(f"transform({csv_fields.split_fields('header')}, name -> {lower})")
     return headers.withColumn("names", lowered).withColumns(
         {"places": places_of(known), "other_places": places_of(F.array_except(names, known))}
     )

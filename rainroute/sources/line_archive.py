@@ -14,7 +14,7 @@ def first_lines(archive: DataFrame) -> DataFrame:
     )
 
 
-def restore_headed_files(archive: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
+def restore_headed_files(archive: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
     """Write each archived file to a subfolder of its own, in parts that each begin with the file's first line.
 
     Parts are written by different tasks, so the size of the largest file does not matter.

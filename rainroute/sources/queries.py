@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.dataset import Dataset
+from rainroute.runtime.scratch import new_folder
 from rainroute.sources import flight_csv
 from rainroute.sources.line_archive import restore_headed_files
-from rainroute.storage.scratch import new_folder
 
 
 def ingest_flight_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,5 @@ FROM (
     FROM flight_file_values
     WHERE is_data AND is_first
     GROUP BY file_name, line_no
-    HAVING bool_and(value IS NULL OR CASE wanted_type
-        WHEN 'date' THEN is_date
-        WHEN 'double' THEN is_decimal
-        WHEN 'int' THEN is_decimal AND NOT regexp_matches(value, '\.\d*[1-9]')
-            AND try_cast(value AS DOUBLE) BETWEEN -2147483648 AND 2147483647
-        ELSE true END)
+    HAVING bool_and(fits)
 )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rainroute.functions import csv_fields
 from rainroute.functions.columns import named_sql
 from rainroute.operators.relational import computed_once, empty_table
+from rainroute.runtime import files
 from rainroute.schemas import WAREHOUSE, Schema, ddl, max_length, without_lengths
-from rainroute.storage import files
 
 # Values that fit their type beyond doubt. Nearly every line holds only such, and is accepted by a single match.
 _PLAIN_VALUES = {

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rainroute.date_window import DateWindow
 from rainroute.operators.cleaning import within_window
 from rainroute.operators.weather import restrict_to_airports, station_observations
+from rainroute.runtime.scratch import land, new_folder
 from rainroute.schemas import STATION_REQUEST, STATION_RESPONSE, ddl
 from rainroute.sources.station_json import listed_stations
-from rainroute.storage.scratch import land, new_folder
 
 # Turns request rows into response rows. A request may be answered by several rows.
 WeatherService = Callable[[DataFrame], DataFrame]
@@ -57,7 +57,9 @@ def fetch_responses(requests: DataFrame, service: WeatherService, folder: str |
     return land(answers, folder or new_folder(requests.sparkSession, "responses"))
 
 
-def fetch_observations(codes: DataFrame, window: DateWindow, service: WeatherService, **request_sizes: int) -> DataFrame:
+def fetch_observations(
+    codes: DataFrame, window: DateWindow, service: WeatherService, **request_sizes: int
+) -> DataFrame:
     """The observations of the given airports in the window, as the service has them now."""
     responses = fetch_responses(plan_requests(codes, window, **request_sizes), service)
     observations = within_window(station_observations(listed_stations(responses)), window, "date")

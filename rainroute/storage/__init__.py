@@ -1 +1 @@
-"""Where results go: staged CSV, warehouse tables, Parquet tables that take upserts, and shared scratch space."""
+"""Where results go: staged CSV, warehouse tables, and Parquet tables that take upserts."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from rainroute.storage import files
+from rainroute.runtime import files
 
 
 class Ledger:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rainroute.functions.columns import first_label
 from rainroute.operators.relational import empty_table
+from rainroute.runtime import files
+from rainroute.runtime.scratch import persisted
 from rainroute.schemas import WAREHOUSE, Schema, ddl, max_length, without_lengths
-from rainroute.storage import files
-from rainroute.storage.scratch import persisted
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,7 @@ def stage_table(
         fits = F.col("misfit_column").isNull()
         if set_aside:
             log.warning("%s: %d rows misfit the table and go to %s", table, set_aside, quarantine)
+        if set_aside or (quarantine and files.exists(spark, quarantine)):
             checked.where(~fits).write.parquet(quarantine, mode=mode)
         if total == set_aside:
             log.warning("%s: no rows, nothing staged", table)
@@ -78,6 +79,13 @@ def read_staged(spark: SparkSession, paths: Sequence[str], schema: Schema) -> Da
     return reader.csv(list(paths))
 
 
+def require_fit(table: str, rows: DataFrame) -> None:
+    """Read every field, and raise if the warehouse table would refuse a row."""
+    misfit, *_ = rows.agg(F.min(first_misfit(WAREHOUSE[table])), *map(F.count, rows.columns)).first()
+    if misfit:
+        raise ValueError(f"A value does not fit {table}.{misfit}")
+
+
 def first_misfit(schema: Schema) -> Column:
     """The name of the first column whose value is too long or too large for its type; null if the row fits."""
     misfits = {}

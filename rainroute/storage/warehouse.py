@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import quoted, rows_of, text_literal
+from rainroute.runtime import files
+from rainroute.runtime.scratch import new_folder
 from rainroute.schemas import WAREHOUSE, ddl
-from rainroute.storage import files
-from rainroute.storage.scratch import new_folder
 from rainroute.storage.staging import Staged, WriteMode, read_staged
 
 
@@ -40,7 +40,7 @@ class Warehouse:
 
         A session without a metastore forgets its tables when it ends. Their files are then attached again.
         """
-        place = f"LOCATION {text_literal(self.location)}" if self.location else ""
+        place = f"LOCATION {text_literal(files.absolute(self.spark, self.location))}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {place}")
         for table, folder in self._folders(tables).items():
             clauses = [f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({ddl(WAREHOUSE[table])}) USING parquet"]
@@ -94,7 +94,7 @@ class Warehouse:
         return filled.select(F.lit(table).alias("table_name"), rows_of(*records))
 
     def _folders(self, tables: Iterable[str]) -> dict[str, str]:
-        root = self.location or self.spark.catalog.getDatabase(quoted(self.database)).locationUri
+        root = self.spark.catalog.getDatabase(quoted(self.database)).locationUri
         return {table: f"{root}/{table}" for table in tables}
 
     def _name(self, table: str) -> str:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.dataset import Dataset
 from rainroute.plans.fact_store import FactStore, RainStore
+from rainroute.runtime.scratch import new_folder
 from rainroute.schemas import FLIGHT, ddl
 from rainroute.storage import tables
-from rainroute.storage.scratch import new_folder
 from rainroute.streaming import jobs
 from rainroute.streaming.running import replay
 

@@ -5,17 +5,33 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rainroute.plans.concurrency import side_by_side
-from rainroute.storage import files
-from rainroute.storage.scratch import temporary_folder
+from rainroute.runtime import files
+from rainroute.runtime.concurrency import side_by_side
+from rainroute.runtime.scratch import temporary_folder
+from rainroute.runtime.session import defaults
 
+# The jobs remember every distinct report of the date window, which belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
-    """Resume a job from its checkpoint, work off all input that has arrived, and stop."""
-    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start or resume a job. Unless the session says otherwise, its state is kept in RocksDB, one store per core."""
+    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, _STATE_ON_DISK | stores):
+        return job.option("checkpointLocation", checkpoint).start()
+
+
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
+    """Resume a job, work off all input that has arrived, and stop."""
+    query = start(spark, job.trigger(availableNow=True), checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -36,7 +52,7 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], ba
         for batch in range(batches):
             for feed in feeds:
                 feed.release(batch)
-            catch_up(writer, f"{scratch}/checkpoint")
+            catch_up(spark, writer, f"{scratch}/checkpoint")
 
 
 class _Feed:

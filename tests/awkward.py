@@ -4,7 +4,7 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from rainroute.schemas import FLIGHT
+from rainroute.schemas import FLIGHT, STAGED_LINE
 
 NAN = float("nan")
 
@@ -134,7 +134,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             for number, line in enumerate(lines, start=2)
         ][::-1],
         "staged_csv_lines": [
-            {"file_name": f"{run}/{target}", "line_no": number, "run_id": run, "target_table": target, "line_text": line}
+            dict(zip(STAGED_LINE, (f"{run}/{target}", number, run, target, line)))
             for run, targets in STAGED_RUNS.items()
             for target, lines in targets.items()
             for number, line in enumerate(lines, start=1)
@@ -192,7 +192,8 @@ def _description(random: Random, uid: int) -> dict:
 
 
 def _series(random: Random, length: int) -> list | None:
-    readings = [_mostly(random, [[_mostly(random, AMOUNTS, ODD_AMOUNTS)]], [None, [], ["0.30", "9"]]) for _ in range(length)]
+    odd = [None, [], ["0.30", "9"], ["S"], ["S"], ["1.20A"]]
+    readings = [_mostly(random, [[_mostly(random, AMOUNTS, ODD_AMOUNTS)]], odd) for _ in range(length)]
     return _mostly(random, [readings], [None, [], readings[:2]])
 
 
@@ -200,10 +201,13 @@ def _responses(random: Random) -> list[dict]:
     requests = []
     for first, length in SPANS * 4:
         uids = random.choices([*range(10), None], k=7)
-        stations = [{"meta": {"uid": uid, **_description(random, uid or 0)}, "data": _series(random, length)} for uid in uids]
+        stations = [
+            {"meta": {"uid": uid, **_description(random, uid or 0)}, "data": _series(random, length)} for uid in uids
+        ]
         requests.append((first, length, json.dumps({"closed": 1, "corrupt": "no", "data": stations}, indent=1)))
     requests += [(date(2017, 1, 1), 1, body) for body in BROKEN_BODIES]
-    moments = [datetime(2017, 8, 31, 23, 59, 59), datetime(2017, 9, 1), datetime(2017, 9, 1, 3), datetime(2017, 3, 12, 2, 30)]
+    moments = [datetime(2017, 8, 31, 23, 59, 59), datetime(2017, 9, 1), datetime(2017, 9, 1, 3)]
+    moments += [datetime(2017, 3, 12, 2, 30)]
     return [
         {
             "request_id": request_id,

@@ -48,8 +48,8 @@ def delivery(delivery_id: int, received_on: int, report: dict) -> dict:
 
 
 def station(uid: int, code: str, *readings: str | None, **meta) -> dict:
-    description = {"uid": uid, "name": f"FIELD {uid}", "state": "XS", "ll": [-90.0, 40.0], "sids": [f"{code} 3"], **meta}
-    return {"meta": description, "data": [[reading] for reading in readings]}
+    usual = {"uid": uid, "name": f"FIELD {uid}", "state": "XS", "ll": [-90.0, 40.0], "sids": [f"{code} 3"]}
+    return {"meta": usual | meta, "data": [[reading] for reading in readings]}
 
 
 def response(request_id: int, *stations: dict, first: int = 1, fetched_on: int = 100) -> dict:

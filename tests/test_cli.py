@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 
 from rainroute import cli
-from rainroute.session import RECOMMENDED, open_session
+from rainroute.runtime.session import RECOMMENDED, open_session
 from tests.builders import flight, steady_weather, write_tables
 
 DATES = ["--start", "2017-01-01", "--end", "2017-02-28"]
@@ -32,7 +32,8 @@ def data(tmp_path) -> str:
 def test_build_query_drop_and_reload(run, tmp_path):
     (tmp_path / "flights.csv").write_text("fl_date,origin,dest,arr_delay\n2017-01-05,AAA,BBB,42\n")
     (tmp_path / "weather.json").write_text(steady_weather()["body"])
-    (tmp_path / "settings").write_text(f"# The warehouse\n--database d{uuid4().hex}\n--location '{tmp_path}/the tables'")
+    settings = f"# The warehouse\n--database d{uuid4().hex}\n--location '{tmp_path}/the tables'"
+    (tmp_path / "settings").write_text(settings)
     warehouse, staging = f"@{tmp_path}/settings", ["--staging", tmp_path / "staged", "--staging-dates", tmp_path / "d"]
     statement = "SELECT sum_delays_arrival, pcpn_arr FROM final_dataset JOIN dates USING (fl_date)"
 

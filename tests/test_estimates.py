@@ -45,7 +45,7 @@ def test_schedule_counts_are_within_a_few_percent(spark, folder):
     found = queries.approx_distinct_schedules(spark, folder).collect()
     assert {(row.origin, row.month_start): row.flights for row in found} == flights
     for row in found:
-        so_far = [seen for (origin, month), seen in schedules.items() if origin == row.origin and month <= row.month_start]
+        so_far = [schedules[key] for key in flights if key[0] == row.origin and key[1] <= row.month_start]
         assert row.schedules == pytest.approx(len(schedules[row.origin, row.month_start]), rel=0.05, abs=2)
         assert row.schedules_to_date == pytest.approx(len(set().union(*so_far)), rel=0.05, abs=2)
 

@@ -25,7 +25,8 @@ def assert_maps(spark, sql_type, expression, expected: dict):
 
 
 def test_only_plain_amounts_are_numeric_readings(spark):
-    amounts = {"0.00": 0, "0.25": 25, " 1 ": 100, "+.5": 50, "0.005": 1, "-0.005": -1, "0.0049": 0, "9999999.999": 10**9}
+    amounts = {"0.00": 0, "0.25": 25, " 1 ": 100, "+.5": 50}
+    amounts |= {"0.005": 1, "-0.005": -1, "0.0049": 0, "9999999.999": 10**9}
     flags = dict.fromkeys(["T", "M", "S", "0.45A", "", "1e2", "NaN", "10000000", "1\n", "\t1", ".", None])
     assert_maps(spark, "string", rain.reading_hundredths(F.col(X)), amounts | flags)
 
@@ -64,7 +65,8 @@ def test_fields_are_typed_strictly(spark, parse, accepted, refused):
 
 
 def test_broken_quoting_gives_no_fields(spark):
-    assert_maps(spark, "string", F.expr(csv_fields.split_fields(X)), dict.fromkeys(['"', 'a"b', '"a"b', '"a""', ' "a"']))
+    broken = ['"', 'a"b', '"a"b', '"a""', ' "a"']
+    assert_maps(spark, "string", F.expr(csv_fields.split_fields(X)), dict.fromkeys(broken))
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -63,11 +63,13 @@ def test_airport_pagerank(spark, folder):
     routes = Counter((row["origin"], row["dest"]) for row in expected_records(folder, "clean_flights"))
     departures = Counter(origin for origin, _ in routes.elements())
     scores = brute_force.page_rank([(*route, flights) for route, flights in routes.items()])
-    assert_same_rows(queries.airport_pagerank(spark, folder), [(code, departures[code], scores[code]) for code in scores])
+    expected = [(code, departures[code], score) for code, score in scores.items()]
+    assert_same_rows(queries.airport_pagerank(spark, folder), expected)
 
 
 def test_route_reach_from_hub(spark, folder):
-    flights = [(row["origin"], row["dest"], row["crs_elapsed_time"]) for row in expected_records(folder, "clean_flights")]
+    rows = expected_records(folder, "clean_flights")
+    flights = [(row["origin"], row["dest"], row["crs_elapsed_time"]) for row in rows]
     departures = Counter(origin for origin, _, _ in flights)
     hub = min(departures, key=lambda code: (-departures[code], code), default=None)
     legs = {leg for leg in flights if (leg[2] or 0) > 0}

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rainroute import schemas
 from rainroute.date_window import DateWindow
@@ -14,7 +15,7 @@ from rainroute.plans.backfill import Backfill
 from rainroute.plans.etl import EtlSettings, run_etl
 from rainroute.plans.fact_store import FactStore
 from rainroute.plans.loading import ResumableLoad, load_all_or_nothing
-from rainroute.plans.star import Destinations, build_star
+from rainroute.plans.star import Destinations, build_star, load_folders
 from rainroute.storage import tables
 from rainroute.storage.warehouse import Warehouse
 from tests import builders
@@ -61,6 +62,23 @@ def test_the_whole_job_can_be_repeated_and_appended_to(spark, tmp_path):
     assert_same_rows(warehouse.read("final_dataset").select("fl_date", "qty_flights"), [(day(1), 2), (day(32), 1)])
 
 
+# These lines are corrupted on purpose.
+@pytest.mark.parametrize(("bad_line", "error"), [("B,LONG,,,,", ValueError), ("B,BBB", Py4JJavaError)])
+def test_a_bad_staged_file_leaves_the_whole_warehouse_as_it_was(spark, tmp_path, bad_line, error):
+    def stage(table: str, *lines: str) -> None:
+        (tmp_path / f"{table}.csv").mkdir(exist_ok=True)
+        (tmp_path / f"{table}.csv" / "part").write_text("\n".join(lines))
+
+    destinations, warehouse = Destinations.all_in(str(tmp_path)), Warehouse.in_scratch(spark)
+    stage("airports", "A,AAA,,,,")
+    assert load_folders(destinations, warehouse) == ["airports"]
+    stage("dates", DATE_LINE)
+    stage("airports", "A,AAA,,,,", bad_line)
+    with pytest.raises(error):
+        load_folders(destinations, warehouse)
+    assert row_counts(warehouse) == [0, 0, 1, 0]
+
+
 def test_one_bad_line_fails_its_table_and_skips_the_rest_of_its_run(spark):
     good_run = [("flights", SCHEDULE_LINE), ("dates", DATE_LINE), ("dates", DATE_LINE), ("airports", "A,AAA,,,,")]
     lines = staged_lines(spark, *((run, *line) for run in (1, 2) for line in good_run), (2, "dates", "corrupted"))
@@ -73,7 +91,7 @@ def test_one_bad_line_fails_its_table_and_skips_the_rest_of_its_run(spark):
 
 
 def test_a_stopped_load_redoes_only_its_unfinished_units(spark, tmp_path):
-    run = [("flights", SCHEDULE_LINE), ("dates", DATE_LINE), ("dates", DATE_LINE), ("dates", "corrupted"), ("other", "")]
+    run = [("flights", SCHEDULE_LINE), *[("dates", DATE_LINE)] * 2, ("dates", "corrupted"), ("other", "")]
     lines = staged_lines(spark, *((run_id, *line) for run_id in (1, 2, 3) for line in run))
     warehouse = Warehouse.in_scratch(spark, by_run=True)
 
@@ -158,7 +176,8 @@ def test_late_flights_add_up_over_several_deliveries(spark, tmp_path, rain):
 
 def test_an_older_correction_never_replaces_a_newer_one(spark, tmp_path):
     flights = tables.flight_table(spark, str(tmp_path))
-    flights.append(deliveries_of(spark, flight(arr_delay=1), flight(arr_delay=2), flight(crs_dep_time=None, arr_delay=3)))
+    stored = [flight(arr_delay=1), flight(arr_delay=2), flight(crs_dep_time=None, arr_delay=3)]
+    flights.append(deliveries_of(spark, *stored))
     newer, older = delivery(1, 9, flight(arr_delay=None)), delivery(2, 8, flight(arr_delay=50))
     for report in (newer, older, newer):
         incremental.apply_corrections(flights, deliveries_of(spark, report), WINDOW)
@@ -183,7 +202,8 @@ def test_revised_weather_inserts_updates_and_deletes_facts(spark, tmp_path):
         return sorted_rows(changes.select("dest", "action", "old_pcpn_arr", "pcpn_arr"))
 
     store = FactStore(spark, str(tmp_path))
-    store.route_days.append(route_day_metrics(flights_of(spark, *(flight(dest=code) for code in ("AAA", "B", "C", "D")))))
+    flights = flights_of(spark, *(flight(dest=code) for code in ("AAA", "B", "C", "D")))
+    store.route_days.append(route_day_metrics(flights))
     revise(response(1, station(1, "AAA", "0.10"), station(2, "B", "0.20"), station(3, "C", "0.30")))
     revision = response(2, station(2, "B", "M"), station(3, "D", "0.40"))
     assert revise(revision) == [("B", "updated", 0.2, None), ("C", "deleted", 0.3, None), ("D", "inserted", None, 0.4)]

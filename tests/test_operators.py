@@ -77,7 +77,8 @@ def test_nearest_gauges_equal_a_search_of_all_pairs(spark):
     centres = [(0.0, 0.0), (179.8, -30.0), (45.0, 89.7), (-90.0, 40.0)]
 
     def near(centre):
-        return [(centre[0] + random.uniform(-1.5, 1.5) + 180) % 360 - 180, min(centre[1] + random.uniform(-1.5, 1.5), 90)]
+        long, lat = (degrees + random.uniform(-1.5, 1.5) for degrees in centre)
+        return [(long + 180) % 360 - 180, min(lat, 90)]
 
     def kilometres(*places):
         a, b = ([math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)] for x, y in np.radians(places))
@@ -85,16 +86,22 @@ def test_nearest_gauges_equal_a_search_of_all_pairs(spark):
 
     airports = {f"A{number}": near(centre) for number, centre in enumerate(centres * 10)}
     # Many gauges share one airport's very spot, and those with the lowest ids are its own.
-    gauges = [(code, airports["A0"]) for code in ["A0"] * 8 + ["X"] * 8] + [("X", near(centre)) for centre in centres * 8]
+    gauges = [(code, airports["A0"]) for code in ["A0"] * 8 + ["X"] * 8]
+    gauges += [("X", near(centre)) for centre in centres * 8]
+    # Other airports lie amid crowds of gauges, from tens of metres to tens of kilometres across.
+    for number, degrees in ((3, 0.0003), (4, 0.003), (7, 0.03), (8, 0.3)):
+        long, lat = airports[f"A{number}"]
+        gauges += [(None, [random.gauss(long, degrees), random.gauss(lat, degrees)]) for _ in range(150)]
     expected = []
     for faa, place in airports.items():
         others = [(kilometres(place, spot), uid) for uid, (code, spot) in enumerate(gauges) if code != faa]
         nearest = sorted(others, key=lambda gauge: (round(gauge[0], 6), gauge[1]))[:3]
         expected += [(faa, round(km, 6)) for km, _ in nearest if km <= 100]
 
-    archive = [{"uid": uid, "meta": {"ll": spot, "sids": [f"{code} 3"]}} for uid, (code, spot) in enumerate(gauges)]
+    archive = [(uid, None, {"ll": spot, "sids": [code and f"{code} 3"]}) for uid, (code, spot) in enumerate(gauges)]
+    places = [(faa, *place) for faa, place in airports.items()]
     found = nearest_gauges(
-        table(spark, {"faa": "string", "long": "double", "lat": "double"}, [(faa, *ll) for faa, ll in airports.items()]),
+        table(spark, {"faa": "string", "long": "double", "lat": "double"}, places),
         archived_stations(table(spark, schemas.ARCHIVED_STATION, archive)),
     )
     assert_same_rows(found.select("faa", F.round("distance_km", 6)), expected)

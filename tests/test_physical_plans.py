@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rainroute import catalog
 from rainroute.operators.facts import flight_weather
-from rainroute.storage.scratch import broadcast_if_small
+from rainroute.runtime.scratch import broadcast_if_small
 from tests.builders import rain_of, steady_weather
 
 QUERIES = catalog.queries()

@@ -19,11 +19,9 @@ def comparisons(request, spark) -> dict[tuple[str, str], Future]:
         assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, expected_sql.statement(name))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {kind: request.getfixturevalue(f"{kind}_folder") for kind in KINDS}
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["kind"]): pool.submit(compare, case["name"], request.getfixturevalue(f"{case['kind']}_folder"))
-        for case in selected
-    }
+    yield {(case["name"], case["kind"]): pool.submit(compare, case["name"], folders[case["kind"]]) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException, PythonException
 from rainroute import schemas
 from rainroute.date_window import DateWindow
 from rainroute.operators.weather import station_observations
-from rainroute.sources.flight_csv import ingest_flight_csv, read_headed_lines
+from rainroute.sources.flight_csv import infer_column_types, ingest_flight_csv, read_headed_lines
 from rainroute.sources.line_archive import restore_headed_files
 from rainroute.sources.station_json import listed_stations, read_response_files
 from rainroute.sources.weather_service import fetch_observations, http_service, plan_requests
@@ -36,13 +36,15 @@ def write_source(work: Path, contents: dict[str, str]) -> None:
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    header = "FL_DATE,ORIGIN,crs_dep_time\r\n"
     write_source(
         tmp_path,
         {
-            "a b+c.csv": "\ufeffFL_DATE,ORIGIN,crs_dep_time\r\n2017-01-01,AAA,905.0\r\n\r\nFL_DATE,ORIGIN,crs_dep_time\r\n",
+            "a b+c.csv": f"\ufeff{header}2017-01-01,AAA,905.0\r\n\r\n{header}",
             "other.csv": 'Tail,origin,Gate,fl_date\nN1," B,B",7,2017-01-02',
             "empty.csv": "",
             "notes.txt": "fl_date\n2017-01-03\n",
+            "unreadable.gz": "corrupted on purpose: opening this would fail",
         },
     )
     assert_same_rows(
@@ -81,6 +83,12 @@ def test_a_folder_of_compressed_parts_counts_as_one_file(spark, tmp_path):
     assert_same_rows(ingest(spark, tmp_path).select("file_name", "origin"), [("year.csv", "AAA"), ("year.csv", "BBB")])
 
 
+def test_column_types_are_inferred_from_files(spark, tmp_path):
+    write_source(tmp_path, {"a.csv": "FL_DATE,Gate\n2017-01-01,7\n,7.5\n"})
+    found = infer_column_types(read_headed_lines(spark, f"{tmp_path}/source/"))
+    assert_same_rows(found, [("a.csv", 1, "fl_date", True, "date", 1), ("a.csv", 2, "gate", False, "double", 2)])
+
+
 def test_a_missing_source_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ingest(spark, tmp_path)

@@ -7,7 +7,7 @@ import pytest
 from rainroute import schemas
 from rainroute.date_window import DateWindow
 from rainroute.functions.flights import Thresholds
-from rainroute.operators.cleaning import clean_flights
+from rainroute.operators.cleaning import clean_flights, preview_flights
 from rainroute.operators.facts import route_day_metrics
 from rainroute.plans.star import build_star, run_sql
 from tests.builders import day, flight, flights_of, observations_of, rain_of, response, station
@@ -67,7 +67,8 @@ def test_facts(star):
 
 
 def test_dimensions(star):
-    assert_same_rows(star["dates"], [(day(1), 2017, 1, 1, 52, 6), (day(2), 2017, 1, 2, 1, 0), (day(3), 2017, 1, 3, 1, 1)])
+    dates = [(day(1), 2017, 1, 1, 52, 6), (day(2), 2017, 1, 2, 1, 0), (day(3), 2017, 1, 3, 1, 1)]
+    assert_same_rows(star["dates"], dates)
     assert_same_rows(star["airports"].select("faa", "long"), [("AAA", -90), ("BBB", -90), ("CCC", None)])
     assert star["flights"].count() == 7
 
@@ -90,6 +91,11 @@ def test_repeating_reordering_and_cleaning_again_change_nothing(reports):
     assert_same_rows(clean_flights(reports.union(reports).repartition(5), THREE_DAYS), clean)
 
 
+def test_a_preview_looks_past_a_long_run_of_copies(spark):
+    reports = flights_of(spark, *[flight()] * 500, flight(2), flight(3), flight(9)).coalesce(1)
+    assert_same_rows(preview_flights(reports, THREE_DAYS).select("fl_date"), [(day(1),), (day(2),), (day(3),)])
+
+
 def test_not_a_number_is_one_value_above_all_others(spark):
     reports = flights_of(spark, flight(arr_delay=math.nan), flight(arr_delay=-math.nan), flight(arr_delay=1))
     metrics = route_day_metrics(clean_flights(reports, THREE_DAYS))

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rainroute import schemas
-from rainroute.storage import files, scratch
+from rainroute.runtime import files, scratch
 from rainroute.storage.observations import read_observations, write_observations
 from rainroute.storage.staging import Staged, read_staged, stage_table
 from rainroute.storage.stored_table import StoredTable

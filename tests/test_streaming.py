@@ -12,7 +12,7 @@ from rainroute import schemas
 from rainroute.plans.fact_store import FactStore
 from rainroute.storage import tables
 from rainroute.streaming import jobs
-from rainroute.streaming.running import catch_up
+from rainroute.streaming.running import catch_up, start
 from tests.builders import WINDOW, day, flight, response, station, write_file
 from tests.comparing import assert_same_rows
 
@@ -38,10 +38,10 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def send(flights, tmp_path):
+def send(spark, flights, tmp_path):
     def send(job, *rows: dict, inbox: Inbox = flights) -> None:
         inbox.put(*rows)
-        catch_up(job, str(tmp_path / "checkpoint"))
+        catch_up(spark, job, str(tmp_path / "checkpoint"))
 
     return send
 
@@ -54,6 +54,22 @@ def test_a_report_sent_again_is_appended_once(spark, flights, output, send):
     assert_same_rows(found, [(day(1), 0.0), (day(1), 5.0), (day(90), math.nan)])
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, flights, output, send):
+    settings = spark.conf.getAll
+    send(jobs.append_clean_flights(flights.stream, output, WINDOW), flight())
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, flights, output):
+    flights.put(*[flight()] * 30_000)
+    job = jobs.append_clean_flights(flights.stream, output, WINDOW).trigger(availableNow=True)
+    query = start(spark, job, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert spark.read.parquet(output).count() == 1
+
+
 def test_a_batch_that_fails_after_its_write_counts_once(spark, flights, output, send, monkeypatch):
     table = tables.route_day_table(spark, output)
     job, upsert = jobs.maintain_route_days(flights.stream, table, WINDOW), table.upsert
