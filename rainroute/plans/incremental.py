@@ -93,7 +93,8 @@ def upsert_late_flights(
     measures = [*delay_measures(), F.count_if("is_new").alias("new_flights")]
     route_days = flights.groupBy(*ROUTE_DAY).agg(*measures).where(F.col("new_flights") > 0)
     renewed = route_day_weather(route_days, within_window(rain, span, "date"))
-    stored = facts.read(facts.partitions_of(touched)).select(*ROUTE_DAY, F.lit("updated").alias("action"))
+    stored = join_matching(facts.read(facts.partitions_of(touched)), touched, ROUTE_DAY, "left_semi")
+    stored = stored.select(*ROUTE_DAY, F.lit("updated").alias("action"))
     action = F.coalesce("action", F.lit("inserted")).alias("action")
     changes = checkpoint(join_matching(renewed, stored, ROUTE_DAY, "left").select(*FACT, "new_flights", action))
     facts.upsert(changes)

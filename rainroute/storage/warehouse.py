@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +95,7 @@ class Warehouse:
         return filled.select(F.lit(table).alias("table_name"), rows_of(*records))
 
     def _folders(self, tables: Iterable[str]) -> dict[str, str]:
-        root = self.spark.catalog.getDatabase(quoted(self.database)).locationUri
+        root = unquote(self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
         return {table: f"{root}/{table}" for table in tables}
 
     def _name(self, table: str) -> str:
