@@ -9,6 +9,7 @@ from rainroute.functions.flights import is_cancelled, is_late, is_weather_cancel
 from rainroute.functions.rain import to_hundredths, to_inches
 from rainroute.functions.stats import ratio_of_sums, total
 from rainroute.operators.relational import join_matching, subtotals
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint
 from rainroute.schemas import ROUTE_DAY
 
 
@@ -24,6 +25,16 @@ def departure_days(flights: DataFrame) -> DataFrame:
     )
 
 
+def departures_on(flights: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the totals of ``departure_days`` to rows with ``origin`` and ``fl_date``; null where there is no flight.
+
+    If the days are few enough to broadcast, Spark discards the other flights before it shuffles any to clean them.
+    """
+    keys, days = ["origin", "fl_date"], checkpoint(days)
+    wanted = flights.join(broadcast_if_small(days.select(*keys)), keys, "left_semi")
+    return days.join(departure_days(wanted), keys, "left")
+
+
 def day_summary(flights: DataFrame, rain: DataFrame) -> DataFrame:
     """Departures, arrivals, delays, weather cancellations and precipitation per airport and day."""
     routes = flights.groupBy(*ROUTE_DAY).agg(

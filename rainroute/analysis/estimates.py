@@ -79,8 +79,10 @@ def sample_by_rain(
     flight_weather: DataFrame, wet_chance: float = 0.25, other_chance: float = 0.05, seed: int = 0
 ) -> DataFrame:
     """A sample that favours the rarer wet flights. Its ``weight`` says how many flights a drawn one stands for."""
-    chance = F.when(F.col("rain") == "wet", wet_chance).otherwise(other_chance)
-    return flight_weather.where(row_chance(FLIGHT, seed) < chance).withColumn("weight", 1 / chance)
+    draw, chance = row_chance(FLIGHT, seed), F.when(F.col("rain") == "wet", wet_chance).otherwise(other_chance)
+    # The first filter follows from the second, but needs no weather. Spark moves it ahead of every shuffle.
+    candidates = flight_weather.where(draw < max(wet_chance, other_chance))
+    return candidates.where(draw < chance).withColumn("weight", 1 / chance)
 
 
 def rain_effect_interval(

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.analysis.airports import departure_days
+from rainroute.analysis.airports import departures_on
 from rainroute.functions.dates import month_start
 from rainroute.functions.geo import grid_line, is_on_earth
 from rainroute.functions.rain import STORM_INCHES, TRACE, reading_hundredths, to_hundredths, to_inches
@@ -36,12 +36,11 @@ def monthly_totals(stations: DataFrame) -> DataFrame:
 def wet_spells(rain: DataFrame, flights: DataFrame) -> DataFrame:
     """Each airport's runs of consecutive wet days, with what happened to its departures meanwhile."""
     wet_days = with_run_start(rain.where(F.col("pcpn") > 0), ["faa"], "date")
-    departures = departure_days(flights).withColumnsRenamed({"origin": "faa", "fl_date": "date"})
     return (
-        wet_days.join(departures, ["faa", "date"], "left")
-        .groupBy("faa", F.col("run_start").alias("start_date"))
+        departures_on(flights, wet_days.withColumnsRenamed({"faa": "origin", "date": "fl_date"}))
+        .groupBy(F.col("origin").alias("faa"), F.col("run_start").alias("start_date"))
         .agg(
-            F.max("date").alias("end_date"),
+            F.max("fl_date").alias("end_date"),
             F.count("*").cast("int").alias("days"),
             to_inches(F.sum(to_hundredths(F.col("pcpn")))).alias("total_pcpn"),
             *(total(name).alias(name) for name in ("flights", "late_flights", "weather_cancellations")),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.analysis import airports, correlations, estimates, network, precipitation, rain_effects, routes
 from rainroute.dataset import Dataset
+from rainroute.operators.weather import archived_stations
 from rainroute.plans.star import build_star, run_sql
 from rainroute.runtime.scratch import land, new_folder
 
@@ -155,7 +156,7 @@ def schedule_retimings(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_station_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived station's precipitation by month."""
-    return precipitation.monthly_totals(Dataset(spark, folder).archived_stations)
+    return precipitation.monthly_totals(archived_stations(Dataset(spark, folder).spread("station_archive", "uid")))
 
 
 def wet_spells(spark: SparkSession, folder: str) -> DataFrame:

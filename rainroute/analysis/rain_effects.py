@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.analysis.airports import departure_days
+from rainroute.analysis.airports import departures_on
 from rainroute.functions.columns import named, rows_of
 from rainroute.functions.dates import clock_hour
 from rainroute.functions.flights import CANCELLATION_CODES, DELAY_CAUSES, is_cancelled, is_late
@@ -149,12 +149,11 @@ def storm_recovery(flights: DataFrame, rain: DataFrame, days: int = 3, inches: f
     )
     every_offset = flights.sparkSession.range(1, numPartitions=1).select(offsets)
     return (
-        departure_days(flights)
-        .join(around_storms, ["origin", "fl_date"])
+        departures_on(flights, around_storms)
         .unionByName(every_offset, allowMissingColumns=True)
         .groupBy("offset_days")
         .agg(
-            F.count("origin").alias("events"),
+            F.count("flights").alias("events"),
             total("flights").alias("flights"),
             ratio_of_sums("delay_minutes", "known_delays").alias("mean_delay"),
             ratio_of_sums("late_flights", "flights").alias("late_share"),

@@ -7,11 +7,12 @@ from rainroute.date_window import DateWindow
 from rainroute.functions.columns import first_label
 from rainroute.functions.rain import ACCUMULATED, DEFERRED, MISSING, TRACE, reading_hundredths, to_inches
 from rainroute.functions.stations import airport_code
-from rainroute.functions.stats import total, varies
+from rainroute.functions.stats import varies
 from rainroute.operators.cleaning import drop_repeats, within_window
 from rainroute.operators.dimensions import airport_codes
 from rainroute.operators.relational import with_run_start
 from rainroute.operators.weather import REVISION
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint
 from rainroute.schemas import ROUTE
 from rainroute.sources.station_json import parse_bodies
 
@@ -64,20 +65,27 @@ def weather_coverage(observations: DataFrame, codes: DataFrame, window: DateWind
 
 
 def missing_weather(flights: DataFrame, observations: DataFrame, window: DateWindow) -> DataFrame:
-    """The runs of days to ask for again at each airport, with the number of distinct flights that they concern."""
-    covered = within_window(observations, window, "date").where(F.col("pcpn") != MISSING)
-    traffic = drop_repeats(flights).select(_each_airport(), "fl_date", F.lit("flight"))
-    days = (
-        airport_codes(flights)
-        .select("code", F.explode(window.dates()).alias("date"), F.lit("day").alias("kind"))
-        .union(covered.select("faa", "date", F.lit("reading")))
-        .union(traffic)
-        .groupBy("code", "date")
-        .agg(F.count_if(F.col("kind") == "reading").alias("readings"), F.count_if(F.col("kind") == "flight").alias("n"))
-    )
-    gaps = with_run_start(days.where(F.col("readings") == 0), ["code"], "date")
-    return gaps.groupBy("code", F.col("run_start").alias("sdate")).agg(
-        F.max("date").alias("edate"), F.count("*").cast("int").alias("days"), total("n").alias("flights")
+    """The runs of days to ask for again at each airport, with the number of distinct flights that they concern.
+
+    Repeats are removed among those flights only.
+    """
+    covered = observations.where(F.col("pcpn") != MISSING).selectExpr("faa AS code", "date AS fl_date")
+    calendar = airport_codes(flights).withColumn("fl_date", F.explode(window.dates()))
+    gaps = checkpoint(with_run_start(calendar.join(covered, ["code", "fl_date"], "left_anti"), ["code"], "fl_date"))
+
+    lookup, marked = broadcast_if_small(gaps), flights
+    for end in ROUTE:
+        marked = marked.join(lookup.toDF(end, "fl_date", f"{end}_run"), [end, "fl_date"], "left")
+    ends = F.array_distinct(F.array(*(F.expr(f"struct({end} AS code, {end}_run AS run_start)") for end in ROUTE)))
+    concerned = drop_repeats(marked.where("origin_run IS NOT NULL OR dest_run IS NOT NULL")).select(F.inline(ends))
+    return (
+        gaps.unionByName(concerned.where("run_start IS NOT NULL"), allowMissingColumns=True)
+        .groupBy("code", F.col("run_start").alias("sdate"))
+        .agg(
+            F.max("fl_date").alias("edate"),
+            F.count("fl_date").cast("int").alias("days"),
+            F.count_if(F.isnull("fl_date")).alias("flights"),
+        )
     )
 
 
@@ -87,7 +95,8 @@ def unmatched_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     ``likely_code`` names the airport that is meant if only case or padding is wrong.
     """
     known = airports.select("faa")
-    traffic = flights.select(_each_airport().alias("code")).groupBy("code").agg(F.count("*").alias("flights"))
+    ends = flights.select(F.explode(F.array_distinct(F.array(*ROUTE))).alias("code"))
+    traffic = ends.groupBy("code").agg(F.count("*").alias("flights"))
     unmatched = traffic.join(known, F.expr("faa = code"), "left_anti")
     return unmatched.join(known.toDF("likely_code"), F.expr("likely_code = upper(trim(code))"), "left")
 
@@ -129,10 +138,5 @@ def revisions_by_age(readings: DataFrame) -> DataFrame:
     )
 
 
-def _each_airport() -> Column:
-    """A flight's origin and destination, once only if they are the same."""
-    return F.explode(F.array_distinct(F.array(*ROUTE)))
-
-
 def _length(series: Column) -> Column:
     return F.coalesce(F.array_size(series), F.lit(0))

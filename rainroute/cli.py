@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rainroute import catalog, schemas
-from rainroute.dataset import Dataset
+from rainroute.dataset import WINDOW_SETTINGS, Dataset
 from rainroute.date_window import DateWindow
 from rainroute.plans.backfill import Backfill
 from rainroute.plans.etl import EtlSettings, run_etl
+from rainroute.plans.fact_store import FactStore
 from rainroute.plans.incremental import append_new_days
 from rainroute.plans.star import Destinations, load_folders
 from rainroute.runtime.session import open_session
@@ -21,6 +22,8 @@ from rainroute.sources.station_json import read_response_files
 from rainroute.sources.weather_service import WeatherService, http_service
 from rainroute.storage import tables
 from rainroute.storage.warehouse import Warehouse
+from rainroute.streaming.jobs import maintain_facts
+from rainroute.streaming.running import catch_up, start
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,12 +74,32 @@ def _backfill(options: argparse.Namespace) -> None:
 def _daily(options: argparse.Namespace) -> None:
     """Append to a stored fact table the days that it does not have yet."""
     data = Dataset(open_session(), options.data, _window(options))
-    append_new_days(tables.fact_table(data.spark, options.into), data.flight_records, data.rain, data.window)
+    facts = tables.fact_table(data.spark, options.into, options.period)
+    append_new_days(facts, data.flight_records, data.rain, data.window)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Bring a stored fact table up to date with the flight and weather files that have arrived."""
+    spark = open_session()
+    reports, responses = (
+        spark.readStream.load(inbox, "parquet", schemas.ddl(schema), maxFilesPerTrigger=options.files_per_batch)
+        for schema, inbox in ((schemas.FLIGHT, options.flights), (schemas.STATION_RESPONSE, options.responses))
+    )
+    job = maintain_facts(reports, responses, FactStore(spark, options.into, options.period), _window(options))
+    checkpoint = f"{options.into}/checkpoint"
+    if options.follow:
+        start(spark, job, checkpoint).awaitTermination()
+    else:
+        catch_up(spark, job, checkpoint)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    _deliver(catalog.queries()[options.name](open_session(), options.data), options)
+    spark = open_session()
+    for setting, day in zip(WINDOW_SETTINGS, (options.start, options.end)):
+        if day:
+            spark.conf.set(setting, str(day))
+    _deliver(catalog.queries()[options.name](spark, options.data), options)
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -118,7 +141,7 @@ class _Parser(argparse.ArgumentParser):
 
 
 def _parser() -> argparse.ArgumentParser:
-    window, staging, warehouse, data, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    window, staging, warehouse, data, stored, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     window.add_argument("--start", type=date.fromisoformat, required=True, help="first day, as yyyy-mm-dd")
     window.add_argument("--end", type=date.fromisoformat, required=True, help="last day, included")
     staging.add_argument("--staging", required=True, help="folder for the staged CSV")
@@ -128,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--database", default="rainroute", help="catalog database of the tables")
     warehouse.add_argument("--location", help="folder of that database, if it has to be created")
     data.add_argument("--data", required=True, help="folder of the Parquet input tables")
+    stored.add_argument("--into", required=True, help="folder of the stored facts")
+    stored.add_argument("--period", choices=("month", "day"), default="month", help="their partitions; never change it")
     result.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
 
@@ -151,7 +176,15 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, staging, warehouse)
     command("sql", _sql, warehouse, result).add_argument("statement")
     command("backfill", _backfill, data, window).add_argument("--into", required=True, help="folder of the build")
-    command("daily", _daily, data, window).add_argument("--into", required=True, help="folder of the fact table")
-    command("query", _query, data, result).add_argument("name", choices=catalog.queries(), metavar="NAME")
+    command("daily", _daily, data, window, stored)
+    stream = command("stream", _stream, window, stored)
+    stream.add_argument("--flights", required=True, help="folder in which Parquet files of flight reports arrive")
+    stream.add_argument("--responses", required=True, help="folder in which Parquet files of weather responses arrive")
+    stream.add_argument("--files-per-batch", type=int, default=1000, metavar="FILES", help="from each folder")
+    stream.add_argument("--follow", action="store_true", help="keep waiting for new files")
+    query = command("query", _query, data, result)
+    query.add_argument("name", choices=catalog.queries(), metavar="NAME")
+    for option, default in zip(("--start", "--end"), WINDOW_SETTINGS.values()):
+        query.add_argument(option, type=date.fromisoformat, help=f"instead of {default}")
     command("list", _list)
     return parser

@@ -1,7 +1,5 @@
 """A folder of input tables, and the tables that most queries derive from it."""
 
-from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +10,8 @@ from rainroute.operators import cleaning, dimensions, facts, weather
 from rainroute.runtime import files
 from rainroute.sources.station_json import listed_stations
 
-# The twelve months that the ready-made queries report on: four whole seasons, from the start of a winter.
-STUDY_WINDOW = DateWindow(date(2016, 12, 1), date(2017, 11, 30))
+# Session settings that name the first and last day to report on, and their defaults: four whole seasons.
+WINDOW_SETTINGS = {"spark.rainroute.window.start": "2016-12-01", "spark.rainroute.window.end": "2017-11-30"}
 
 INPUT_TABLES = {
     "flight_records": schemas.FLIGHT,
@@ -29,13 +27,13 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _DENSE_BYTES_PER_TASK = 192 * 2**10
 
 
-@dataclass(frozen=True)
 class Dataset:
     """The Parquet tables ``<folder>/<name>.parquet``. Every property is a lazy DataFrame."""
 
-    spark: SparkSession
-    folder: str
-    window: DateWindow = STUDY_WINDOW
+    def __init__(self, spark: SparkSession, folder: str, window: DateWindow | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.window = window or DateWindow.parse(*(spark.conf.get(*setting) for setting in WINDOW_SETTINGS.items()))
 
     @cached_property
     def flight_records(self) -> DataFrame:

@@ -48,5 +48,10 @@ class DateWindow:
             first = following
         return months
 
+    def last_quarter(self) -> DateWindow:
+        """The last quarter of the window's months, and at least one of them."""
+        months = self.months()
+        return DateWindow(months[len(months) * 3 // 4].start, self.end) if months else self
+
     def __str__(self) -> str:
         return f"{self.start}_{self.end}"

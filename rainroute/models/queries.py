@@ -1,15 +1,10 @@
 """The models, fitted on a folder of input tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.dataset import Dataset
 from rainroute.models import airport_models, fixed_effects, predictions
 
-# Predictions are learned from the first three seasons of the study window, and given for the fourth.
-TRAINING_CUTOFF = date(2017, 9, 1)
-
 
 def controlled_rain_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes of delay per inch of rain at each end, controlling for route, carrier and date at once."""
@@ -27,10 +22,12 @@ def cluster_airports_by_rain_response(spark: SparkSession, folder: str) -> DataF
 
 
 def predict_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each autumn flight arrives late, from its schedule and the day's rain."""
-    return predictions.predict_late_arrivals(Dataset(spark, folder).flight_weather, TRAINING_CUTOFF)
+    """The chance that each flight of the window's last quarter arrives late, learned from the flights before."""
+    data = Dataset(spark, folder)
+    return predictions.predict_late_arrivals(data.flight_weather, data.window.last_quarter().start)
 
 
 def predict_weather_cancellations(spark: SparkSession, folder: str) -> DataFrame:
-    """How many flights each route is expected to lose to weather on each autumn day."""
-    return predictions.predict_weather_cancellations(Dataset(spark, folder).facts, TRAINING_CUTOFF)
+    """The weather cancellations to expect on each route-day of the window's last quarter, learned from those before."""
+    data = Dataset(spark, folder)
+    return predictions.predict_weather_cancellations(data.facts, data.window.last_quarter().start)

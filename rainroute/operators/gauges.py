@@ -12,7 +12,7 @@ from rainroute.functions.rain import reading_hundredths, to_inches
 from rainroute.functions.stats import ratio_of_sums
 from rainroute.operators.relational import top_per_group
 from rainroute.operators.weather import locate, unfold_series
-from rainroute.runtime.scratch import broadcast_if_small
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint
 
 # Each level divides the search radius by the zoom, so a reach of 100 km comes down to 400 m.
 _ZOOM = 4
@@ -57,9 +57,10 @@ def fill_from_gauges(airports: DataFrame, rain: DataFrame, stations: DataFrame,
     weights = nearest_gauges(airports, stations).select(
         "faa", "uid", F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight")
     )
-    readings = unfold_series(stations.select("uid", "sdate", "data").join(broadcast_if_small(weights), "uid"))
+    series = stations.select("uid", "sdate", "data").join(broadcast_if_small(checkpoint(weights)), "uid")
     estimates = (
-        readings.where(window.contains("date"))
+        unfold_series(series)
+        .where(window.contains("date"))
         .select("faa", "date", "weight", to_inches(reading_hundredths(F.col("pcpn"))).alias("inches"))
         .where(F.col("inches").isNotNull())
     )

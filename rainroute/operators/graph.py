@@ -130,7 +130,8 @@ def _block_count(edges: DataFrame, edges_per_block: int) -> int:
 
 
 def _block(blocks: int, *keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(blocks))
+    """With a constant for a single block, Spark sees that no edge crosses a border and drops those joins."""
+    return F.pmod(F.xxhash64(*keys) if blocks > 1 else F.lit(0), F.lit(blocks))
 
 
 def _contract_blocks(pairs: DataFrame, edges_per_block: int) -> DataFrame:

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rainroute.date_window import DateWindow
-from rainroute.operators.cleaning import usable_flights, within_window
+from rainroute.operators.cleaning import usable_flights
 from rainroute.operators.dimensions import airport_codes
 from rainroute.operators.facts import RouteEnd
 from rainroute.operators.weather import station_observations
 from rainroute.plans.star import Destinations, build_star, load_star, stage_star
-from rainroute.runtime.scratch import persisted, temporary_folder
+from rainroute.runtime.scratch import temporary_folder
 from rainroute.sources.flight_csv import ingest_flight_csv
 from rainroute.sources.station_json import listed_stations
 from rainroute.sources.weather_service import WeatherService, fetch_responses, plan_requests
@@ -44,8 +44,7 @@ def run_etl(settings: EtlSettings, weather: DataFrame | WeatherService, warehous
         if not isinstance(weather, DataFrame):
             requests = plan_requests(airport_codes(usable_flights(reports, window)), window)
             weather = fetch_responses(requests, weather, f"{scratch}/responses")
-        with persisted(within_window(station_observations(listed_stations(weather)), window, "date")) as observations:
-            star = build_star(reports, observations, window, settings.arrival_key)
-            staged = stage_star(star, settings.destinations, settings.mode, settings.quarantine)
+        star = build_star(reports, station_observations(listed_stations(weather)), window, settings.arrival_key)
+        staged = stage_star(star, settings.destinations, settings.mode, settings.quarantine)
     load_star(staged, warehouse, settings.mode)
     return staged

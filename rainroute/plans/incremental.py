@@ -82,7 +82,7 @@ def upsert_late_flights(
     last of all, so a job that dies before that finds them new again and writes the same facts.
     """
     delivered = usable_flights(deliveries.select(*FLIGHT), window)
-    touched = broadcast_if_small(delivered.select(*ROUTE_DAY).distinct())
+    touched = broadcast_if_small(checkpoint(delivered.select(*ROUTE_DAY).distinct()))
     first, last = touched.agg(F.min("fl_date"), F.max("fl_date")).first()
     span = DateWindow(first or window.start, last or window.start)
     known = reports.select(*FLIGHT).unionByName(late_flights.read(late_flights.partitions_of(touched)))

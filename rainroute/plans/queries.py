@@ -31,9 +31,6 @@ from rainroute.storage.observations import read_observations, write_observations
 from rainroute.storage.staging import read_staged
 from rainroute.storage.warehouse import Warehouse
 
-# Jobs that take the weather responses in two loads divide them at the start of this day.
-SECOND_LOAD = date(2017, 9, 1)
-
 # A window that lies ahead of all data, as a mistyped date would give.
 FUTURE_WINDOW = DateWindow(date(2030, 1, 1), date(2030, 1, 31))
 
@@ -152,16 +149,16 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the star schema month by month, with a stop inside the sixth. Returns the merged schedules."""
+    """Build the star schema month by month, with a stop inside the middle one. Returns the merged schedules."""
     data, work = Dataset(spark, folder), new_folder(spark, "backfill")
-    sixth = data.window.months()[5]
+    months = data.window.months()
 
-    def stop_in_sixth(month: DateWindow, _table: str) -> None:
-        if month == sixth:
+    def stop_half_way(month: DateWindow, _table: str) -> None:
+        if month == months[(len(months) - 1) // 2]:
             raise Stopped
 
     with suppress(Stopped):
-        Backfill(spark, work, data.window).run(data.flight_records, data.observations, stop_in_sixth)
+        Backfill(spark, work, data.window).run(data.flight_records, data.observations, stop_half_way)
     restarted = Backfill(spark, work, data.window)
     restarted.run(data.flight_records, data.observations)
     return restarted.read("flights")
@@ -225,7 +222,8 @@ def current_airports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _two_loads(data: Dataset) -> list[DataFrame]:
-    earlier = F.col("fetched_at") < F.lit(SECOND_LOAD).cast("timestamp_ntz")
+    """The stations of the responses fetched before the window's last quarter, and those of the others."""
+    earlier = F.col("fetched_at") < F.lit(data.window.last_quarter().start).cast("timestamp_ntz")
     return [listed_stations(data.station_responses.where(part)) for part in (earlier, ~earlier)]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.runtime import files
+from rainroute.runtime.session import overridden
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -59,17 +60,20 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # Without this, Spark keeps even a tiny table in as many partitions as any shuffle has, and writes a file for each.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure one side of a join, and broadcast it if it fits. Else the join shuffles, as it would have.
+    """Measure one side of a join, and broadcast it if it fits. Else the join shuffles, as it would have.
 
     This is for a join straight after a large scan, where Spark would start shuffling before it learns the size.
+    Measuring reads the rows, so they should come from a ``checkpoint``.
     """
-    lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge")

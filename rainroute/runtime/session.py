@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -10,31 +11,36 @@ RECOMMENDED = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
     # Split a hot join key even where the next step could have kept the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Size the partitions of persisted tables by their data too, so that a small table is not staged as many files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_overriding = RLock()
+
 
 def open_session(name: str = "rainroute", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. What ``settings`` or the cluster has set wins over the recommended values."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    _fill_in(spark, RECOMMENDED)
+    for key, value in not_chosen(spark, RECOMMENDED).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use these values for the settings that nobody has chosen."""
-    filled = _fill_in(spark, settings)
-    try:
-        yield
-    finally:
-        for key in filled:
-            spark.conf.unset(key)
-
-
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for one short call that reads them only once, and then restore the session."""
+    with _overriding:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

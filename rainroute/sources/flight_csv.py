@@ -14,7 +14,7 @@ from rainroute.functions import csv_fields
 from rainroute.functions.columns import named_sql
 from rainroute.operators.relational import computed_once
 from rainroute.runtime import files
-from rainroute.runtime.scratch import broadcast_if_small, land
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land
 from rainroute.schemas import FLIGHT
 from rainroute.sources.line_archive import entry_name, first_lines
 from rainroute.storage.staging import WriteMode
@@ -64,14 +64,14 @@ def read_headed_lines(spark: SparkSession, source: str) -> DataFrame:
     first_splits = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
     headers = first_splits.groupBy("path").agg(F.min_by("line_text", "place").alias("header"))
     headers = _describe(headers.withColumn("file_name", entry_name(F.regexp_extract("path", csv_entry, 1))))
-    return lines.join(broadcast_if_small(headers), "path").drop("path", "split_start")
+    return lines.join(broadcast_if_small(checkpoint(headers)), "path").drop("path", "split_start")
 
 
 def headed_lines(archive: DataFrame) -> DataFrame:
     """The same as ``read_headed_lines``, for files that are kept as a table of numbered lines."""
     lines = archive.where(F.col("file_name").endswith(SUFFIX))
     headers = _describe(first_lines(lines).select("file_name", F.col("line_text").alias("header")))
-    return lines.select("file_name", "line_text").join(broadcast_if_small(headers), "file_name")
+    return lines.select("file_name", "line_text").join(broadcast_if_small(checkpoint(headers)), "file_name")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

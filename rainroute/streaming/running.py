@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rainroute.runtime import files
 from rainroute.runtime.concurrency import side_by_side
 from rainroute.runtime.scratch import temporary_folder
-from rainroute.runtime.session import defaults
+from rainroute.runtime.session import not_chosen, overridden
 
 # The jobs remember every distinct report of the date window, which belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -22,16 +22,19 @@ _STATE_ON_DISK = {
 }
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start or resume a job. Unless the session says otherwise, its state is kept in RocksDB, one store per core."""
-    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with defaults(spark, _STATE_ON_DISK | stores):
+def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, stores: int | None = None) -> StreamingQuery:
+    """Start or resume a job, with its state in RocksDB unless the session names another store.
+
+    The first start fixes the number of ``stores`` for the life of the checkpoint. The default is one per core.
+    """
+    partitions = {"spark.sql.shuffle.partitions": str(stores or spark.sparkContext.defaultParallelism)}
+    with overridden(spark, not_chosen(spark, _STATE_ON_DISK) | partitions):
         return job.option("checkpointLocation", checkpoint).start()
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str, stores: int | None = None) -> None:
     """Resume a job, work off all input that has arrived, and stop."""
-    query = start(spark, job.trigger(availableNow=True), checkpoint)
+    query = start(spark, job.trigger(availableNow=True), checkpoint, stores)
     try:
         query.awaitTermination()
     finally:

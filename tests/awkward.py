@@ -1,13 +1,12 @@
 """Input tables full of values that sit on a boundary or are deliberately corrupted. All of it is made up for tests."""
 
 import json
+import math
 from datetime import date, datetime, timedelta
 from random import Random
 
 from rainroute.schemas import FLIGHT, STAGED_LINE
 
-NAN = float("nan")
-
 AIRPORTS = ["AAA", "BBB", "007", "1E5", "aaa", "LONGER"]
 ODD_AIRPORTS = [" AAA", "AA ", "AAA ", "", 'A,"', "ÅÄÖ", "😀😀A", "ＡＢＣ", "A\nB", "\\", None]
 CARRIERS = ["XA", "XB"]
@@ -142,6 +141,21 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def extreme_tables() -> dict[str, list[dict]]:
+    """The awkward tables with some numbers that are huge, infinite or not a number."""
+    tables, random = awkward_tables(), Random(1)
+    extremes = [math.nan, math.inf, -math.inf, 1e308, 1e39]
+    tables["flight_records"] = [
+        {name: _mostly(random, [row[name]], extremes, 0.003 * (kind == "double")) for name, kind in FLIGHT.items()}
+        for row in tables["flight_records"]
+    ]
+    for archived in tables["station_archive"][::5]:
+        archived["meta"] = {"sids": ["AAA 3"], "elev": math.nan, "ll": random.choices([*extremes, 4.0], k=2)}
+    for response in tables["station_responses"][:24:3]:
+        response["body"] = response["body"].replace('"2.35"', '"9999999.999"').replace("999.5", "1e300")
+    return tables
+
+
 def _mostly(random: Random, usual: list, odd: list, odd_share: float = 0.1):
     return random.choice(odd if random.random() < odd_share else usual)
 
@@ -149,7 +163,7 @@ def _mostly(random: Random, usual: list, odd: list, odd_share: float = 0.1):
 def _flight(random: Random) -> dict:
     causes = [name for name in FLIGHT if name.endswith("_delay")]
     return {
-        **{name: _mostly(random, [0.0, 0.0, 10.0, 0.5, None], [-3.0, NAN], 0.002) for name in causes},
+        **{name: _mostly(random, [0.0, 0.0, 10.0, 0.5, None], [-3.0, math.nan], 0.002) for name in causes},
         "fl_date": _mostly(random, DAYS, [None, date(1999, 1, 1)], 0.02),
         "op_carrier": _mostly(random, CARRIERS, ODD_CARRIERS),
         "op_carrier_fl_num": _mostly(random, [1, 2], [0, -1, None]),
@@ -163,7 +177,7 @@ def _flight(random: Random) -> dict:
         "diverted": _mostly(random, [0.0], [1.0, None], 0.05),
         "crs_elapsed_time": _mostly(random, [100.0, 60.0, 250.0], [0.0, -0.0, -100.0, None]),
         "actual_elapsed_time": _mostly(random, [100.0, 115.0, 116.0, 69.0], [0.0, -200.0, None]),
-        "distance": _mostly(random, [500.0], [NAN, None]),
+        "distance": _mostly(random, [500.0], [math.nan, None]),
     }
 
 

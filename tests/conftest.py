@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, extreme_tables
 from tests.builders import write_tables
 
 
@@ -38,6 +38,11 @@ def awkward_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -45,5 +50,5 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def folder(request) -> str:
-    """Each of the three folders of input tables in turn."""
+    """Realistic, awkward and empty input tables in turn."""
     return request.getfixturevalue(f"{request.param}_folder")

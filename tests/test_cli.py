@@ -4,9 +4,9 @@ from uuid import uuid4
 
 import pytest
 
-from rainroute import cli
+from rainroute import cli, schemas
 from rainroute.runtime.session import RECOMMENDED, open_session
-from tests.builders import flight, steady_weather, write_tables
+from tests.builders import flight, steady_weather, write_file, write_tables
 
 DATES = ["--start", "2017-01-01", "--end", "2017-02-28"]
 
@@ -47,9 +47,20 @@ def test_build_query_drop_and_reload(run, tmp_path):
     assert "42.0" in run("sql", statement, warehouse)
 
 
-def test_a_query_is_written_as_parquet(spark, run, data, tmp_path):
-    run("query", "route_day_weather", "--data", data, "--output", tmp_path / "facts")
-    assert spark.read.parquet(str(tmp_path / "facts")).count() == 2
+def test_a_query_covers_the_chosen_window(spark, run, data, tmp_path):
+    run("query", "route_day_weather", "--data", data, "--output", tmp_path / "all")
+    run("query", "route_day_weather", "--data", data, "--output", tmp_path / "january", "--end", "2017-01-31")
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("all", "january")] == [2, 1]
+
+
+def test_a_stream_works_off_its_inboxes_in_batches(spark, run, tmp_path):
+    for on in (1, 36):
+        write_file(tmp_path / "flights" / f"{on}.parquet", schemas.FLIGHT, [flight(on), flight(2)])
+    write_file(tmp_path / "weather" / "1.parquet", schemas.STATION_RESPONSE, [steady_weather()])
+    inboxes = ["--flights", tmp_path / "flights", "--responses", tmp_path / "weather"]
+    run("stream", *inboxes, *DATES, "--into", tmp_path, "--files-per-batch", 1)
+    assert (tmp_path / "checkpoint" / "commits" / "1").exists()
+    assert [row.qty_flights for row in spark.read.parquet(str(tmp_path / "facts" / "data")).collect()] == [1, 1, 1]
 
 
 def test_daily_and_backfill(spark, run, data, tmp_path):

@@ -1,5 +1,6 @@
 """The models against dense linear algebra, and on held-out days."""
 
+from datetime import date
 from random import Random
 
 import numpy as np
@@ -14,6 +15,7 @@ from tests.builders import day, flight, table
 from tests.comparing import assert_same_rows, expected_records
 
 FLIGHT_WEATHER = {**schemas.FLIGHT, "pcpn_dep": "double", "pcpn_arr": "double"}
+CUTOFF = date(2017, 9, 1)
 TRAITS = ["wet_share", "dry_delay", "extra_minutes"]
 BOTH_SOLVERS = pytest.mark.parametrize("dense_terms", [fixed_effects.DENSE_TERMS, 0])
 
@@ -93,7 +95,7 @@ def test_there_are_no_more_clusters_than_distinct_airports(spark, distinct_point
 
 def test_late_arrivals_are_predicted_better_than_by_their_share(spark, sample_folder):
     flights = pd.DataFrame(expected_records(sample_folder, "flight_weather")).dropna(subset="arr_delay")
-    past = flights["fl_date"] < queries.TRAINING_CUTOFF
+    past = flights["fl_date"] < CUTOFF
     found = queries.predict_late_arrivals(spark, sample_folder).toPandas()
     late = found["late"]
     assert (len(found), late.sum()) == ((~past).sum(), (flights["arr_delay"][~past] > 30).sum())
@@ -108,7 +110,7 @@ def test_late_arrivals_are_predicted_better_than_by_their_share(spark, sample_fo
 
 def test_cancellations_are_predicted_better_than_by_their_rate(spark, sample_folder):
     facts = pd.DataFrame(expected_records(sample_folder, "route_day_weather")).query("qty_flights > 0")
-    past = facts[facts["fl_date"] < queries.TRAINING_CUTOFF]
+    past = facts[facts["fl_date"] < CUTOFF]
     found = queries.predict_weather_cancellations(spark, sample_folder).toPandas()
     assert len(found) == len(facts) - len(past)
     assert found["expected_canc"].between(0, found["qty_flights"]).all()
@@ -118,16 +120,16 @@ def test_cancellations_are_predicted_better_than_by_their_rate(spark, sample_fol
 
 
 def test_outcomes_after_the_cutoff_change_no_prediction(spark, awkward_folder):
-    data, cutoff = Dataset(spark, awkward_folder), queries.TRAINING_CUTOFF
+    data = Dataset(spark, awkward_folder)
     cases = [
         (predictions.predict_late_arrivals, data.flight_weather, "arr_delay", "late"),
         (predictions.predict_weather_cancellations, data.facts, "count_weather_canc", "count_weather_canc"),
     ]
     for predict, rows, outcome, shown in cases:
-        worse = rows.withColumn(outcome, F.col(outcome) + F.when(F.col("fl_date") >= cutoff, 100).otherwise(0))
-        predicted = predict(rows, cutoff).drop(shown)
+        worse = rows.withColumn(outcome, F.col(outcome) + F.when(F.col("fl_date") >= CUTOFF, 100).otherwise(0))
+        predicted = predict(rows, CUTOFF).drop(shown)
         assert all(0 <= row[-1] < 1000 for row in predicted.collect())
-        assert_same_rows(predict(worse, cutoff).drop(shown), predicted)
+        assert_same_rows(predict(worse, CUTOFF).drop(shown), predicted)
 
 
 @pytest.mark.parametrize(("history", "lowest", "highest"), [(0, 0.49, 0.51), (50, 0.0, 0.05)])

@@ -48,6 +48,16 @@ def test_both_ends_of_a_route_share_one_parse_of_the_weather(spark, sample_folde
     assert (plan.count("from_json"), plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2, 1)
 
 
+@pytest.mark.parametrize(
+    ("name", "narrowing"),
+    [("wet_spells", "LeftSemi"), ("heavy_rain_recovery", "LeftSemi"), ("sample_flights_by_rain", "xxhash64")],
+)
+def test_unwanted_flights_are_dropped_before_whole_rows_are_shuffled(spark, sample_folder, name, narrowing):
+    plan = plan_of(QUERIES[name](spark, sample_folder))
+    below_shuffle = re.search(r"Exchange [^\n]*security_delay(.*?)FileScan", plan, re.DOTALL)[1]
+    assert narrowing in below_shuffle
+
+
 def test_dating_the_readings_needs_no_shuffle(spark, sample_folder):
     assert "Exchange" not in plan_of(QUERIES["number_readings"](spark, sample_folder))
 

@@ -1,5 +1,6 @@
-"""Every ready-made query against its SQL, on realistic, awkward and empty tables."""
+"""Every ready-made query against its SQL, on realistic, awkward, empty and extreme tables."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,19 @@ from rainroute import catalog, expected_sql
 from tests.comparing import assert_matches_sql, expected_records, sorted_rows
 
 QUERIES = catalog.queries()
-KINDS = ("sample", "awkward", "empty")
+NUMERIC_MODULES = r"(operators|audits|analysis|models)\.queries"
+KINDS = ("sample", "awkward", "empty", "extreme")
+
+
+def _cases() -> list[tuple[str, str]]:
+    """Extreme numbers are only put to the queries that compute with them or narrow their types."""
+    return [
+        (name, kind)
+        for name, query in QUERIES.items()
+        for kind in KINDS
+        if expected_sql.exists(name)
+        and (kind != "extreme" or name == "rerun_with_empty_window" or re.search(NUMERIC_MODULES, query.__module__))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +38,7 @@ def comparisons(request, spark) -> dict[tuple[str, str], Future]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("kind", KINDS)
-@pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql.exists(name)])
+@pytest.mark.parametrize(("name", "kind"), _cases())
 def test_query_matches_its_sql(comparisons, name, kind):
     comparisons[name, kind].result()
 
