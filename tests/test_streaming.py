@@ -70,6 +70,14 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, fli
     assert spark.read.parquet(output).count() == 1
 
 
+def test_an_upsert_runs_the_stateful_steps_once(spark, tmp_path, flights, output):
+    flights.put(*(flight(op_carrier_fl_num=number, cancelled=1) for number in range(5)))
+    job = jobs.maintain_disruption_alerts(flights.stream, tables.alert_table(spark, output), WINDOW)
+    query = start(spark, job.trigger(availableNow=True), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [operator.numRowsUpdated for operator in query.lastProgress.stateOperators] == [3, 5]
+
+
 def test_a_batch_that_fails_after_its_write_counts_once(spark, flights, output, send, monkeypatch):
     table = tables.route_day_table(spark, output)
     job, upsert = jobs.maintain_route_days(flights.stream, table, WINDOW), table.upsert
