@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainroute.date_window import DateWindow
-from rainroute.functions.columns import first_label
+from rainroute.functions.columns import first_label, named
 from rainroute.functions.rain import ACCUMULATED, DEFERRED, MISSING, TRACE, reading_hundredths, to_inches
 from rainroute.functions.stations import airport_code
 from rainroute.functions.stats import varies
@@ -43,13 +43,12 @@ def check_responses(responses: DataFrame) -> DataFrame:
 def weather_coverage(observations: DataFrame, codes: DataFrame, window: DateWindow) -> DataFrame:
     """Per airport, its days by the best reading they have, and the days on which stations are added together."""
     seen = within_window(observations, window, "date").withColumnRenamed("faa", "code")
-    days = seen.groupBy("code", "date").agg(
-        F.count(reading_hundredths(F.col("pcpn"))).alias("numbers"), F.count_if(F.col("pcpn") == TRACE).alias("traces")
-    )
-    numbers, traces = F.col("numbers"), F.col("traces")
+    # One row per airport and day, with the readings counted, and one per airport and station.
+    counts = {"numbers": F.count(reading_hundredths(F.col("pcpn"))), "traces": F.count_if(F.col("pcpn") == TRACE)}
+    grouped = seen.groupingSets([["code", "date"], ["code", "uid"]], "code", "date", "uid").agg(*named(counts))
+    numbers, traces = F.when(F.isnotnull("date"), F.col("numbers")), F.col("traces")
     coverage = (
-        days.unionByName(seen.select("code", "uid").distinct(), allowMissingColumns=True)
-        .unionByName(codes.withColumn("flown", F.lit(True)), allowMissingColumns=True)
+        grouped.unionByName(codes.withColumn("flown", F.lit(True)), allowMissingColumns=True)
         .groupBy("code")
         .agg(
             F.max("flown").alias("flown"),

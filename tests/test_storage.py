@@ -136,19 +136,36 @@ def test_a_partition_can_lose_all_its_rows(spark, open_table):
 
 
 def test_an_upsert_that_dies_while_overwriting_is_finished_by_the_next_use(spark, tmp_path, open_table, monkeypatch):
-    def lose_partition_and_die(_rows):
+    stored = open_table()
+    stored.append(table(spark, PAIRS, [(1, "old"), (2, "stays")]))
+    overwrite = stored._overwrite
+
+    def lose_partition_and_die(rows, root, scope):
+        if root != str(tmp_path / "data"):
+            return overwrite(rows, root, scope)
         for part in tmp_path.glob("data/part=0/*"):
             part.unlink()
         raise ConnectionError
 
-    stored = open_table()
-    stored.append(table(spark, PAIRS, [(1, "old"), (2, "stays")]))
-    monkeypatch.setattr(stored, "_overwrite_partitions", lose_partition_and_die)
+    monkeypatch.setattr(stored, "_overwrite", lose_partition_and_die)
     with pytest.raises(ConnectionError):
         stored.upsert(table(spark, PAIRS, [(1, "new")]))
     assert_same_rows(open_table().read(), [(1, "new"), (2, "stays")])
 
 
+def test_an_append_that_dies_after_its_first_file_is_finished_by_the_next_use(spark, open_table, monkeypatch):
+    rows, move = [(1, "a"), (11, "b"), (21, "c")], files.move
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "move", move_and_die)
+        open_table().append(table(spark, PAIRS, rows))
+    assert_same_rows(open_table().read(), rows)
+
+
 def test_a_temporary_folder_is_the_only_thing_removed(spark):
     with scratch.temporary_folder(spark, "outer") as outer:
         with pytest.raises(KeyError), scratch.temporary_folder(spark, "inner") as inner:
