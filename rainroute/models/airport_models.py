@@ -1,7 +1,5 @@
 """How rain delays the flights of each airport, and which airports are alike in that."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -18,6 +16,9 @@ _COLLINEAR = 0.999
 
 _TRAITS = ("wet_share", "dry_delay", "extra_minutes")
 
+# On rare occasions a cluster loses all its members on the way. Another start cures that.
+_STARTS = 25
+
 
 def fit_rain_models(flight_weather: DataFrame, min_flights: int = 30) -> DataFrame:
     """Per origin, the least-squares fit of arrival delay on the rain at both ends.
@@ -67,19 +68,22 @@ def cluster_responses(responses: DataFrame, clusters: int = 4, seed: int = 0) ->
     if clusters < 2:
         return responses.withColumn("cluster", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.col("point")))
-    # On rare occasions a cluster loses all its members on the way. Another start cures that.
-    for attempt in count(seed):
-        model = KMeans(k=clusters, seed=attempt, tol=0.0, maxIter=1000, predictionCol="cluster").fit(points)
+    for start in range(seed, seed + _STARTS):
+        model = KMeans(k=clusters, seed=start, tol=1e-12, maxIter=1000, predictionCol="cluster").fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points).select(*responses.columns, "cluster")
+    raise RuntimeError(f"k-means left a cluster empty from each of {_STARTS} starts")
 
 
 def _standardise(responses: DataFrame) -> DataFrame:
-    """Add ``point``, the traits in standard deviations from their means. A constant or non-finite trait is 0."""
+    """Add ``point``, the traits in standard deviations from their means. A constant or non-finite trait is 0.
+
+    Rounding keeps airports that differ only by floating-point error from counting as distinct.
+    """
     finite = {name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in _TRAITS}
     moments = {
         name: F.struct(F.avg(value), F.when(varies(value), F.stddev_pop(value))) for name, value in finite.items()
     }
     scales = responses.agg(*named(moments)).first()
     scaled = (F.try_divide(value - F.lit(scales[name][0]), F.lit(scales[name][1])) for name, value in finite.items())
-    return responses.withColumn("point", F.array(*(F.coalesce(value, F.lit(0.0)) for value in scaled)))
+    return responses.withColumn("point", F.array(*(F.coalesce(F.round(value, 9), F.lit(0.0)) for value in scaled)))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rainroute.functions.columns import first_label, named, rows_of
 from rainroute.runtime.concurrency import side_by_side
-from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land, persisted, temporary_folder
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land, temporary_folder
 from rainroute.schemas import WAREHOUSE
-from rainroute.sources.staged_lines import accepted_rows, check_lines, is_accepted, rejected_lines
+from rainroute.sources.staged_lines import accepted_rows, check_lines, is_accepted, rejected_lines, typed_rows
 from rainroute.storage.ledger import Ledger
 from rainroute.storage.warehouse import Warehouse
 
@@ -33,12 +33,11 @@ def load_all_or_nothing(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     One bad line fails its unit, and the run's later tables are skipped. Every line is checked before any is written,
     so each table takes the good units of all runs in a single commit, however many runs there are.
     """
-    with persisted(check_lines(lines).select("run_id", "target_table", "line_text", "reason")) as checked:
-        outcomes = checkpoint(unit_outcomes(checked))
-        good_units = broadcast_if_small(outcomes.where(F.col("status") == "loaded").select("run_id", "target_table"))
-        loadable = checked.join(good_units, ["run_id", "target_table"], "left_semi")
-        for table in WAREHOUSE:
-            warehouse.insert(table, accepted_rows(loadable, table))
+    outcomes = checkpoint(unit_outcomes(check_lines(lines)))
+    good_units = outcomes.where(F.col("status") == "loaded").select("run_id", "target_table")
+    loadable = lines.join(broadcast_if_small(good_units), good_units.columns, "left_semi")
+    for table in WAREHOUSE:
+        warehouse.insert(table, typed_rows(loadable, table))
     return outcomes
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.functions import csv_fields
-from rainroute.functions.columns import named_sql
+from rainroute.functions.columns import named_sql, text_literal
 from rainroute.operators.relational import computed_once
 from rainroute.runtime import files
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land
@@ -82,14 +82,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     texts = {name: f"get(fields, get(places, {index}))" for index, name in enumerate(FLIGHT)}
     values = {name: _PARSERS[FLIGHT[name]](text) for name, text in texts.items()}
     typed = [name for name, sql_type in FLIGHT.items() if sql_type != "string"]
-    misfits = {name: f"{values[name]} IS NULL AND {texts[name]} <> ''" for name in typed}
-    first_misfit = " ".join(f"WHEN {misfit} THEN '{name}'" for name, misfit in misfits.items())
+    misfits = "array({})".format(", ".join(f"{values[name]} IS NULL AND {texts[name]} <> ''" for name in typed))
+    names = "array({})".format(", ".join(map(text_literal, typed)))
+    first_misfit = f"get(array_compact(zip_with({names}, {misfits}, (name, bad) -> if(bad, name, NULL))), 0)"
     fault = f"""CASE
-        WHEN array_position(array({", ".join(misfits.values())}), true) = 0 AND size(fields) = size(names) THEN NULL
+        WHEN array_position({misfits}, true) = 0 AND array_size(fields) = array_size(names) THEN NULL
         WHEN names IS NULL THEN {_fault("bad_header")}
         WHEN fields IS NULL THEN {_fault("broken_quoting")}
         WHEN size(fields) <> size(names) THEN {_fault("field_count")}
-        ELSE {_fault("bad_value", f"CASE {first_misfit} END")}
+        ELSE {_fault("bad_value", first_misfit)}
         END"""
     data = lines.where("line_text <> '' AND line_text <> header")
     split = computed_once(data, fields=F.expr(csv_fields.split_fields("line_text")))

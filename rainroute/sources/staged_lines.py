@@ -75,10 +75,13 @@ def typed_fields(table: str) -> dict[str, str]:
     }
 
 
+def typed_rows(lines: DataFrame, table: str) -> DataFrame:
+    """The lines for ``table``, all of which must fit it, as its rows."""
+    return with_fields(lines.where(F.col("target_table") == table)).select(*named_sql(typed_fields(table)))
+
+
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
-    """The checked lines that fit ``table``, as its rows."""
-    lines = checked.where(F.col("target_table") == table).where(is_accepted())
-    return with_fields(lines).select(*named_sql(typed_fields(table)))
+    return typed_rows(checked.where(is_accepted()), table)
 
 
 def _by_table(expression: Callable[[Schema], str]) -> str:
