@@ -31,7 +31,7 @@ def departures_on(flights: DataFrame, days: DataFrame) -> DataFrame:
     If the days are few enough to broadcast, Spark discards the other flights before it shuffles any to clean them.
     """
     keys, days = ["origin", "fl_date"], checkpoint(days)
-    wanted = flights.join(broadcast_if_small(days.select(*keys)), keys, "left_semi")
+    wanted = join_matching(flights, broadcast_if_small(days.select(*keys)), keys, "left_semi")
     return days.join(departure_days(wanted), keys, "left")
 
 

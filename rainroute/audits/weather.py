@@ -10,7 +10,7 @@ from rainroute.functions.stations import airport_code
 from rainroute.functions.stats import varies
 from rainroute.operators.cleaning import drop_repeats, within_window
 from rainroute.operators.dimensions import airport_codes
-from rainroute.operators.relational import with_run_start
+from rainroute.operators.relational import join_matching, with_run_start
 from rainroute.operators.weather import REVISION
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint
 from rainroute.schemas import ROUTE
@@ -74,7 +74,7 @@ def missing_weather(flights: DataFrame, observations: DataFrame, window: DateWin
 
     lookup, marked = broadcast_if_small(gaps), flights
     for end in ROUTE:
-        marked = marked.join(lookup.toDF(end, "fl_date", f"{end}_run"), [end, "fl_date"], "left")
+        marked = join_matching(marked, lookup.toDF(end, "fl_date", f"{end}_run"), [end, "fl_date"], "left")
     ends = F.array_distinct(F.array(*(F.expr(f"struct({end} AS code, {end}_run AS run_start)") for end in ROUTE)))
     concerned = drop_repeats(marked.where("origin_run IS NOT NULL OR dest_run IS NOT NULL")).select(F.inline(ends))
     return (

@@ -30,7 +30,7 @@ _MERGED_SCHEMAS = {"flights": {**schemas.SCHEDULE, "batches": "int"}, "airports"
 
 
 class Backfill:
-    """A build in ``folder`` that can be stopped at any moment and started again.
+    """A build of the Parquet tables ``folder/<table>`` that can be stopped at any moment and started again.
 
     A month overwrites its own subfolder of each table, and is recorded once all four are written. Dates and facts
     simply accumulate. Schedules and airports recur from month to month; they are merged in one pass at the end, which
@@ -118,4 +118,5 @@ class Backfill:
         return self._spark.read.schema(schemas.ddl(_BATCH_SCHEMAS[table])).parquet(*folders)
 
     def _batch_folder(self, table: str, month: DateWindow) -> str:
-        return f"{self._folder}/batches/{table}/batch={month}"
+        root = f"{self._folder}/unmerged" if table in _MERGED_SCHEMAS else self._folder
+        return f"{root}/{table}/batch={month.start:%Y%m}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rainroute.functions import csv_fields
 from rainroute.functions.columns import named_sql, text_literal
-from rainroute.operators.relational import computed_once
+from rainroute.operators.relational import computed_once, join_matching
 from rainroute.runtime import files
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land
 from rainroute.schemas import FLIGHT
@@ -21,6 +21,9 @@ from rainroute.storage.staging import WriteMode
 
 SUFFIX = ".csv"
 
+# Room to broadcast the headers of over half a million files. It is generous because the other way shuffles every line.
+_HEADER_BYTES = 512 * 2**20
+
 _PARSERS = {
     "string": csv_fields.parse_text,
     "date": csv_fields.parse_date,
@@ -63,15 +66,15 @@ def read_headed_lines(spark: SparkSession, source: str) -> DataFrame:
     )
     first_splits = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
     headers = first_splits.groupBy("path").agg(F.min_by("line_text", "place").alias("header"))
-    headers = _describe(headers.withColumn("file_name", entry_name(F.regexp_extract("path", csv_entry, 1))))
-    return lines.join(broadcast_if_small(checkpoint(headers)), "path").drop("path", "split_start")
+    headers = headers.withColumn("file_name", entry_name(F.regexp_extract("path", csv_entry, 1)))
+    return _with_headers(lines, headers, "path").drop("path", "split_start")
 
 
 def headed_lines(archive: DataFrame) -> DataFrame:
     """The same as ``read_headed_lines``, for files that are kept as a table of numbered lines."""
     lines = archive.where(F.col("file_name").endswith(SUFFIX))
-    headers = _describe(first_lines(lines).select("file_name", F.col("line_text").alias("header")))
-    return lines.select("file_name", "line_text").join(broadcast_if_small(checkpoint(headers)), "file_name")
+    headers = first_lines(lines).select("file_name", F.col("line_text").alias("header"))
+    return _with_headers(lines.select("file_name", "line_text"), headers, "file_name")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -132,6 +135,10 @@ def _fault(reason: str, column_name: str = "string(NULL)") -> str:
     return f"named_struct('reason', '{reason}', 'column_name', {column_name}, 'line_text', line_text)"
 
 
+def _with_headers(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
+    return join_matching(lines, broadcast_if_small(checkpoint(_describe(headers)), _HEADER_BYTES), [file_key])
+
+
 def _describe(headers: DataFrame) -> DataFrame:
     """Add the header's ``names``, the ``places`` of the flight columns (-1 if absent) and the ``other_places``.
 

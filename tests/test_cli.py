@@ -1,12 +1,14 @@
 """The command line, end to end."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 import pytest
 
 from rainroute import cli, schemas
 from rainroute.runtime.session import RECOMMENDED, open_session
-from tests.builders import flight, steady_weather, write_file, write_tables
+from tests.builders import flight, response, station, steady_weather, write_file, write_tables
 
 DATES = ["--start", "2017-01-01", "--end", "2017-02-28"]
 
@@ -63,11 +65,35 @@ def test_a_stream_works_off_its_inboxes_in_batches(spark, run, tmp_path):
     assert [row.qty_flights for row in spark.read.parquet(str(tmp_path / "facts" / "data")).collect()] == [1, 1, 1]
 
 
+def test_a_following_stream_picks_up_new_files(run, tmp_path):
+    def wait_for(batch: int) -> None:
+        deadline = time.monotonic() + 180
+        while not (tmp_path / "checkpoint" / "commits" / str(batch)).exists():
+            assert time.monotonic() < deadline and not command.done()
+            time.sleep(0.2)
+
+    one_day = response(1, station(1, "AAA", "0.10"), station(2, "BBB", "0.20"))
+    (tmp_path / "flights").mkdir()
+    write_file(tmp_path / "weather" / "1.parquet", schemas.STATION_RESPONSE, [one_day])
+    write_file(tmp_path / "next.parquet", schemas.FLIGHT, [flight()])
+    inboxes = ["--flights", tmp_path / "flights", "--responses", tmp_path / "weather"]
+    with ThreadPoolExecutor() as pool:
+        command = pool.submit(run, "stream", *inboxes, *DATES, "--into", tmp_path, "--period", "day", "--follow")
+        try:
+            wait_for(0)
+            (tmp_path / "next.parquet").rename(tmp_path / "flights" / "1.parquet")
+            wait_for(1)
+        finally:
+            for query in cli.open_session().streams.active:
+                query.stop()
+    assert [path.name for path in tmp_path.glob("facts/data/part=*")] == ["part=20170101"]
+
+
 def test_daily_and_backfill(spark, run, data, tmp_path):
-    for command, table, rows in (("daily", "data", 2), ("backfill", "flights", 1)):
-        for _ in range(2):
-            run(command, "--data", data, *DATES, "--into", tmp_path / command)
-        assert spark.read.parquet(str(tmp_path / command / table)).count() == rows
+    for command in ("daily", "backfill") * 2:
+        run(command, "--data", data, *DATES, "--into", tmp_path / command)
+    expected = {"daily/data": 2, "backfill/final_dataset": 2, "backfill/flights": 1}
+    assert {table: spark.read.parquet(str(tmp_path / table)).count() for table in expected} == expected
 
 
 def test_queries_are_listed_with_their_purpose(run):

@@ -62,6 +62,20 @@ def test_the_whole_job_can_be_repeated_and_appended_to(spark, tmp_path):
     assert_same_rows(warehouse.read("final_dataset").select("fl_date", "qty_flights"), [(day(1), 2), (day(32), 1)])
 
 
+def test_the_whole_job_asks_a_service_about_its_own_airports(spark, tmp_path):
+    (tmp_path / "2017.csv").write_text("fl_date,origin,dest\n2017-01-02,AAA,BBB\n2019-01-01,OLD,BBB\n")
+    asked = []
+
+    def service(requests):
+        asked.extend(code for row in requests.collect() for code in row.sids.split(","))
+        return builders.responses_of(spark, steady_weather())
+
+    warehouse, work = Warehouse.in_scratch(spark), str(tmp_path / "work")
+    run_etl(EtlSettings(str(tmp_path), Destinations.all_in(work), f"{work}/quarantine", WINDOW), service, warehouse)
+    assert sorted(asked) == ["AAA", "BBB"]
+    assert_same_rows(warehouse.read("final_dataset").selectExpr("fl_date", "string(pcpn_arr)"), [(day(2), "0.2")])
+
+
 # These lines are corrupted on purpose.
 @pytest.mark.parametrize(("bad_line", "error"), [("B,LONG,,,,", ValueError), ("B,BBB", Py4JJavaError)])
 def test_a_bad_staged_file_leaves_the_whole_warehouse_as_it_was(spark, tmp_path, bad_line, error):
@@ -102,6 +116,8 @@ def test_a_stopped_load_redoes_only_its_unfinished_units(spark, tmp_path):
     with pytest.raises(InterruptedError):
         ResumableLoad(warehouse, str(tmp_path)).run(lines, stop)
     assert row_counts(warehouse) == [3, 4, 0, 0]
+    # The restart finds the files, but a catalog that does not know them.
+    warehouse = replace(warehouse, database=f"{warehouse.database}_later")
     load = ResumableLoad(warehouse, str(tmp_path))
     assert [(unit.run_id, unit.table) for unit in load.run(lines)] == [(2, "dates"), (3, "dates")]
     assert load.run(lines) == []
