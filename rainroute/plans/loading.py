@@ -11,13 +11,18 @@ from rainroute.functions.columns import first_label, named, rows_of
 from rainroute.runtime.concurrency import side_by_side
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land, temporary_folder
 from rainroute.schemas import WAREHOUSE
-from rainroute.sources.staged_lines import accepted_rows, check_lines, is_accepted, rejected_lines, typed_rows
+from rainroute.sources.staged_lines import (
+    UNKNOWN_TABLE,
+    accepted_rows,
+    check_lines,
+    is_accepted,
+    known_target,
+    rejected_lines,
+    typed_rows,
+)
 from rainroute.storage.ledger import Ledger
 from rainroute.storage.warehouse import Warehouse
 
-# Stands for every target that is none of the warehouse's tables.
-UNKNOWN_TABLE = "unknown"
-
 _UNIT = ("run_id", "table")
 
 
@@ -97,7 +102,7 @@ class ResumableLoad:
         """
         spark = self.warehouse.spark
         self.warehouse.create_tables()
-        table = F.when(F.col("target_table").isin(*WAREHOUSE), F.col("target_table")).otherwise(UNKNOWN_TABLE)
+        table = known_target()
         unit_name = F.concat(F.lit("run"), F.col("run_id").cast("string"), F.lit("-"), table)
         unfinished = lines.where(~unit_name.isin(sorted(self._ledger.finished()))).withColumn("table", table)
         if unfinished.isEmpty():

@@ -7,6 +7,10 @@ from rainroute.operators.relational import deal_out, join_matching
 
 _FOLDER_PREFIX = "file_name="
 
+# A name that is not safe on every file system becomes "~", its URL-safe Base64 and its extension.
+_FOLDER_NAME = r"""if(file_name RLIKE r'\A[\w.-]+\z', file_name,
+    '~' || translate(base64(binary(file_name)), '+/=\r\n', '-_') || regexp_extract(file_name, r'\.\w{1,8}\z', 0))"""
+
 
 def first_lines(archive: DataFrame) -> DataFrame:
     return archive.groupBy("file_name").agg(
@@ -23,7 +27,7 @@ def restore_headed_files(archive: DataFrame, folder: str, lines_per_part: int =
     lines = archive.select("file_name", "line_no", "line_text").withColumn("part", part)
     parts = lines.select("file_name", "part").distinct()
     repeated_headers = join_matching(parts, first_lines(archive), ["file_name"]).where(F.col("part") != part)
-    headed_parts = lines.unionByName(repeated_headers).withColumn("file_name", F.url_encode("file_name"))
+    headed_parts = lines.unionByName(repeated_headers).withColumn("file_name", F.expr(_FOLDER_NAME))
     (
         deal_out(headed_parts, "file_name", "part")
         .sortWithinPartitions("file_name", "line_no")
@@ -36,11 +40,9 @@ def restore_headed_files(archive: DataFrame, folder: str, lines_per_part: int =
 
 def entry_name(path_segment: Column) -> Column:
     """The name behind a segment of a file's URI. For a restored file that is its name in the archive."""
-    name = _percent_decode(path_segment)
-    archived = F.url_decode(_percent_decode(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1))))
-    return F.when(name.startswith(_FOLDER_PREFIX), archived).otherwise(name)
-
-
-def _percent_decode(text: Column) -> Column:
-    """Unlike in a form, a plus sign in a path is not a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    # Unlike in a form, a plus sign in a path is not a space.
+    name = F.url_decode(F.replace(path_segment, F.lit("+"), F.lit("%2B")))
+    encoded = F.regexp_extract(name, rf"\A{_FOLDER_PREFIX}~([\w-]*)", 1)
+    decoded = F.unbase64(F.translate(encoded, "-_", "+/")).cast("string")
+    plain = F.regexp_replace(name, rf"\A{_FOLDER_PREFIX}", "")
+    return F.when(name.startswith(f"{_FOLDER_PREFIX}~"), decoded).otherwise(plain)

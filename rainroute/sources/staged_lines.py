@@ -11,6 +11,8 @@ from rainroute.operators.relational import computed_once, empty_table
 from rainroute.runtime import files
 from rainroute.schemas import WAREHOUSE, Schema, ddl, max_length, without_lengths
 
+UNKNOWN_TABLE = "unknown"
+
 # Values that fit their type beyond doubt. Nearly every line holds only such, and is accepted by a single match.
 _PLAIN_VALUES = {
     "date": r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])",
@@ -20,10 +22,16 @@ _PLAIN_VALUES = {
 }
 
 
+def known_target() -> Column:
+    """A line's table, with one name for all targets that are none of the warehouse's. It is safe as a folder name."""
+    return F.when(F.col("target_table").isin(*WAREHOUSE), F.col("target_table")).otherwise(UNKNOWN_TABLE)
+
+
 def write_staged_runs(lines: DataFrame, folder: str) -> None:
     """Lay the lines out as one folder per run and table."""
     keys = ["run_id", "target_table"]
-    lines.select(*keys, "line_text").hint("rebalance", *keys).write.partitionBy(*keys).text(folder)
+    units = lines.withColumn("target_table", known_target()).select(*keys, "line_text")
+    units.hint("rebalance", *keys).write.partitionBy(*keys).text(folder)
 
 
 def read_staged_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,9 @@ FLIGHT_FILES = {
         "2017-01-02,AAA,BBB,1,5d,,,,,",
         "2017-02-29,AAA,BBB,1,0,,,,,",
         "2017-1-2,AAA,BBB,1,0,,,,,",
+        "0001-01-01,AAA,BBB,1,0,,,,,",
+        "1582-10-10,AAA,BBB,1,0,,,,,",
+        "9999-12-31,AAA,BBB,1,0,,,,,",
         "0000-01-01,AAA,BBB,1,0,,,,,",
         '2017-01-02,AA"A,BBB,1,0,,,,,',
         '2017-01-02,"AAA"x,BBB,1,0,,,,,',
@@ -75,6 +78,7 @@ FLIGHT_FILES = {
         "+1,9223372036854775807,1,2016-02-29,1,",
         "-007,9223372036854775808,2.50,2017-12-31,2017-01-01,",
     ],
+    "рейсы за январь две тысячи семнадцатого года.csv": ["origin", "AAA"],
     "single.csv": ["origin", "AAA", "", '""'],
     "header only.csv": ["fl_date,origin"],
     "empty header.csv": ["", "x", "x,y"],
@@ -92,6 +96,7 @@ _GOOD_RUN = {
         _FACT.format(*fields)
         for fields in [("2016-08-01", "AAA", "BBB", 0)] * 2
         + [("2016-08-31", "BBB", "AAA", "1E-60"), ("", "", "BBB", ""), ("", "", "BBB", "-5.")]
+        + [("1582-10-10", "A\r", "BBB", "0")]
     ],
 }
 STAGED_RUNS = {
@@ -110,7 +115,7 @@ STAGED_RUNS = {
         ],
         "airports": ["A,AAA ,XS,1,1,1", "A,AAA,XS,1e39,1,1", "A,AAA,XS,1,NaN,1", "A,AAA,XS,1,1,1f", 'A"B,AAA,XS,1,1,1'],
     },
-    4: {"Flights": _GOOD_RUN["flights"], "": ["x"], "a/b": [""]},
+    4: {"Flights": _GOOD_RUN["flights"], "": ["x"], "a/b": [""], "täble 😀": ["x"], "long" * 100: ["x"]},
     2**40: {"flights": ["XYZ,1,LONGER,BBB,,,,,", "XA,1"], "final_dataset": [_FACT.format("2016-08-01", "A", "B", "T")]},
 }
 
