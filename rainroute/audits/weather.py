@@ -77,6 +77,7 @@ def missing_weather(flights: DataFrame, observations: DataFrame, window: DateWin
         marked = join_matching(marked, lookup.toDF(end, "fl_date", f"{end}_run"), [end, "fl_date"], "left")
     ends = F.array_distinct(F.array(*(F.expr(f"struct({end} AS code, {end}_run AS run_start)") for end in ROUTE)))
     concerned = drop_repeats(marked.where("origin_run IS NOT NULL OR dest_run IS NOT NULL")).select(F.inline(ends))
+    # In the union, a row with a date is a day of the run, and a row without one is a flight.
     return (
         gaps.unionByName(concerned.where("run_start IS NOT NULL"), allowMissingColumns=True)
         .groupBy("code", F.col("run_start").alias("sdate"))

@@ -36,7 +36,7 @@ def page_rank(
     blocks = _block_count(links, edges_per_block)
     ends = rows_of({"node": F.col("source"), "weight": F.col("weight")}, {"node": F.col("target"), "weight": 0})
     nodes = links.select(ends).groupBy("node").agg(F.sum("weight").alias("outflow"))
-    is_inner = _block(blocks, "source") == _block(blocks, "target")
+    is_inner = _block(blocks, "source") == _block(blocks, "target") if blocks > 1 else F.lit(True)
     inner_links = links.where(is_inner).withColumn("block", _block(blocks, "target"))
     sweeps = math.ceil(math.log(tolerance / 1000, damping))
 
@@ -130,8 +130,7 @@ def _block_count(edges: DataFrame, edges_per_block: int) -> int:
 
 
 def _block(blocks: int, *keys: str) -> Column:
-    """With a constant for a single block, Spark sees that no edge crosses a border and drops those joins."""
-    return F.pmod(F.xxhash64(*keys) if blocks > 1 else F.lit(0), F.lit(blocks))
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks))
 
 
 def _contract_blocks(pairs: DataFrame, edges_per_block: int) -> DataFrame:

@@ -82,18 +82,19 @@ def upsert_late_flights(
     last of all, so a job that dies before that finds them new again and writes the same facts.
     """
     delivered = usable_flights(deliveries.select(*FLIGHT), window)
-    touched = broadcast_if_small(checkpoint(delivered.select(*ROUTE_DAY).distinct()))
+    touched = checkpoint(delivered.select(*ROUTE_DAY).distinct())
+    lookup = broadcast_if_small(touched)
     first, last = touched.agg(F.min("fl_date"), F.max("fl_date")).first()
     span = DateWindow(first or window.start, last or window.start)
     known = reports.select(*FLIGHT).unionByName(late_flights.read(late_flights.partitions_of(touched)))
-    known = join_matching(within_window(known, span), touched, ROUTE_DAY, "left_semi")
+    known = join_matching(within_window(known, span), lookup, ROUTE_DAY, "left_semi")
     copies = known.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
     flights = checkpoint(copies.groupBy(*FLIGHT).agg(F.every("is_new").alias("is_new")))
 
     measures = [*delay_measures(), F.count_if("is_new").alias("new_flights")]
     route_days = flights.groupBy(*ROUTE_DAY).agg(*measures).where(F.col("new_flights") > 0)
     renewed = route_day_weather(route_days, within_window(rain, span, "date"))
-    stored = join_matching(facts.read(facts.partitions_of(touched)), touched, ROUTE_DAY, "left_semi")
+    stored = join_matching(facts.read(facts.partitions_of(touched)), lookup, ROUTE_DAY, "left_semi")
     stored = stored.select(*ROUTE_DAY, F.lit("updated").alias("action"))
     action = F.coalesce("action", F.lit("inserted")).alias("action")
     changes = checkpoint(join_matching(renewed, stored, ROUTE_DAY, "left").select(*FACT, "new_flights", action))
