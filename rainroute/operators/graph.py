@@ -20,6 +20,7 @@ from rainroute.functions.columns import rows_of
 from rainroute.functions.stats import total
 from rainroute.operators.relational import join_matching
 from rainroute.runtime.scratch import checkpoint
+from rainroute.runtime.shipping import ship_package
 
 EDGES_PER_BLOCK = 1_000_000
 
@@ -125,6 +126,17 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given the lowest place that each place is connected with, connect two rows of places pair by pair as well."""
+    roots = roots.copy()
+    while (ends := roots[ends]).size:
+        ends = ends[:, ends[0] != ends[1]]
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, higher_up := roots[roots]):
+            roots = higher_up
+    return roots
+
+
 def _block_count(edges: DataFrame, edges_per_block: int) -> int:
     return max(math.ceil(edges.count() / edges_per_block), 1)
 
@@ -139,14 +151,7 @@ def _contract_blocks(pairs: DataFrame, edges_per_block: int) -> DataFrame:
     def contract(block: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.stack([side.to_numpy() for side in pa.Table.from_batches(block).columns])
         nodes, places = np.unique(ends, return_inverse=True)
-        places = places.reshape(ends.shape)
-        roots = np.arange(len(nodes))
-        while places.size:
-            np.minimum.at(roots, places.max(axis=0), places.min(axis=0))
-            while not np.array_equal(roots, higher_up := roots[roots]):
-                roots = higher_up
-            places = roots[places]
-            places = places[:, places[0] != places[1]]
+        roots = merge_roots(np.arange(len(nodes)), places.reshape(ends.shape))
         return pa.record_batch({"node": nodes, "root": nodes[roots]})
 
     def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,4 +166,5 @@ def _contract_blocks(pairs: DataFrame, edges_per_block: int) -> DataFrame:
         if block:
             yield contract(block)
 
+    ship_package(pairs.sparkSession)
     return pairs.mapInArrow(contract_all, "node bigint, root bigint")

@@ -9,16 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rainroute import expected_sql
-from rainroute.dataset import INPUT_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(folder, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(statement)
 
 
