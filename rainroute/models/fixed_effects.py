@@ -1,13 +1,12 @@
 """Minutes of delay per inch of rain, with a free effect for every route, carrier and date.
 
 Route effects are removed exactly, by measuring everything from its route's mean. What remains is a regression whose
-terms are the two rain columns and one indicator per carrier and per date. Its normal equations are the sum of:
+terms are the two rain columns and one indicator per carrier and per date. The indicators' products are the sum of:
 
-- for each carrier and date, the outer product of the terms' totals, over its number of flights
-- for each route the same, negated
-- the scatter of rain and delay within each carrier and date
+- for each carrier and date, the outer product of their two indicators, times their number of flights
+- for each route, the outer product of the terms' totals over its number of flights, negated
 
-All of these come from one aggregation of the flights.
+All of these come from one aggregation of the flights. The indicators are then eliminated iteratively, as a table.
 """
 
 from itertools import product
@@ -17,77 +16,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import named_sql, rows_of
-from rainroute.models.outer_products import DENSE_TERMS, OuterProducts
+from rainroute.models.outer_products import MAX_PASSES, explained_products
 from rainroute.operators.cleaning import drop_null_keys
-from rainroute.runtime.scratch import checkpoint
+from rainroute.operators.relational import join_matching
+from rainroute.runtime.scratch import land, temporary_folder
 from rainroute.schemas import ROUTE
 
 _RAIN = ("pcpn_dep", "pcpn_arr")
 _MEASURED = (*_RAIN, "arr_delay")
-_PAIRS = tuple(product(_RAIN, _MEASURED))
+_PAIRS = tuple(product(_MEASURED, repeat=2))
 
-# A share of a sum of squares below this is rounding error.
+# A share of a sum of squares below the first is rounding error. The second is how much of one may be left unsolved.
 _NEGLIGIBLE = 1e-10
+_TOLERANCE = 1e-16
 
 
-def controlled_rain_effect(flight_weather: DataFrame, dense_terms: int = DENSE_TERMS) -> DataFrame:
+def controlled_rain_effect(flight_weather: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """One row per rain ``term``, with its ``minutes_per_inch``. Both are null if the data do not determine them."""
-    totals = checkpoint(_totals(drop_null_keys(flight_weather, ["op_carrier", *_MEASURED])))
-    cells, routes = totals.where("origin IS NULL"), totals.where("origin IS NOT NULL")
-    scatter = (F.expr(f"sum({left}_{right} - {left} * {right} / flights)") for left, right in _PAIRS)
-    overall = cells.agg(
-        F.expr("coalesce(sum(flights), 0) AS flights"),
-        F.expr("sort_array(collect_set(carrier) || collect_set(date)) AS indicators"),
-        F.array(*(F.sum(f"{name}_{name}") for name in _RAIN)).alias("squares"),
-        F.array(*scatter).alias("scatter"),
-    ).first()
-
-    slopes = [None] * len(_RAIN)
-    if all(overall.squares):
-        vectors = checkpoint(_cell_vectors(cells).union(_route_vectors(routes)))
-        equations = OuterProducts(vectors, [*_MEASURED, *overall.indicators]).eliminate(len(_MEASURED), dense_terms)
-        rain_rows = equations[: len(_RAIN)] + np.reshape(overall.scatter, (len(_RAIN), -1))
-        slopes = _solve(rain_rows[:, :-1], rain_rows[:, -1], np.sqrt(overall.squares))
+    spark, slopes = flight_weather.sparkSession, [None] * len(_RAIN)
+    with temporary_folder(spark, "regression") as scratch:
+        totals = land(_totals(drop_null_keys(flight_weather, ["op_carrier", *_MEASURED])), f"{scratch}/totals")
+        routes = totals.where("carrier IS NULL AND date IS NULL")
+        scatter = (F.expr(f"sum({left}_{right} - {left} * {right} / flights)") for left, right in _PAIRS)
+        overall = routes.agg(
+            F.expr("coalesce(sum(flights), 0) AS flights"),
+            F.array(*(F.sum(f"{name}_{name}") for name in _MEASURED)).alias("squares"),
+            F.array(*scatter).alias("scatter"),
+        ).first()
+        if all(rain_squares := overall.squares[: len(_RAIN)]):
+            entries = land(_entries(totals, routes), f"{scratch}/entries")
+            sums = {name: f"sum({name})" for name in _MEASURED} | {"scale": "sum(value) FILTER (WHERE weight < 0)"}
+            terms = entries.groupBy("term").agg(*named_sql(sums))
+            tolerances = {name: _TOLERANCE * square for name, square in zip(_MEASURED, overall.squares)}
+            explained = explained_products(entries.drop(*_MEASURED), terms, tolerances, max_passes)
+            rain_rows = (np.reshape(overall.scatter, explained.shape) - explained)[: len(_RAIN)]
+            slopes = _solve(rain_rows[:, :-1], rain_rows[:, -1], np.sqrt(rain_squares))
     records = (
         {"term": term, "minutes_per_inch": F.lit(slope).cast("double"), "flights": F.lit(overall.flights).cast("long")}
         for term, slope in zip(_RAIN, slopes)
     )
-    return totals.sparkSession.range(1, numPartitions=1).select(rows_of(*records))
+    return spark.range(1, numPartitions=1).select(rows_of(*records))
 
 
 def _totals(flights: DataFrame) -> DataFrame:
-    """Counts, sums and sums of products per carrier and date, per route and carrier, and per route and date."""
+    """Counts, sums and sums of products per carrier and date, and per route with its carriers, its dates or neither."""
     indicators = {"carrier": "'carrier ' || op_carrier", "date": "'date ' || unix_date(fl_date)"}
     sums = {name: f"sum({name})" for name in _MEASURED}
     products = {f"{left}_{right}": f"sum({left} * {right})" for left, right in _PAIRS}
     return (
         flights.select(*ROUTE, *named_sql(indicators), *_MEASURED)
-        .groupingSets([["carrier", "date"], [*ROUTE, "carrier"], [*ROUTE, "date"]], *ROUTE, "carrier", "date")
+        .groupingSets([[*indicators], [*ROUTE, "carrier"], [*ROUTE, "date"], [*ROUTE]], *ROUTE, *indicators)
         .agg(*named_sql({"flights": "count(*)"} | sums | products))
     )
 
 
-def _cell_vectors(cells: DataFrame) -> DataFrame:
-    return cells.select(
-        (1 / F.col("flights")).alias("weight"),
-        F.array(*map(F.lit, _MEASURED), "carrier", "date").alias("terms"),
-        F.array(*_MEASURED, "flights", "flights").alias("values"),
+def _entries(totals: DataFrame, routes: DataFrame) -> DataFrame:
+    """The vectors whose outer products are summed. A route's entries also hold their term's centred measures."""
+    cells = totals.where("origin IS NULL").selectExpr(
+        "struct(false AS is_route, carrier AS one, date AS other) AS vector",
+        "double(flights) AS weight",
+        "explode(array(carrier, date)) AS term",
+        "1D AS value",
     )
-
-
-def _route_vectors(routes: DataFrame) -> DataFrame:
-    """A route has one row per carrier and one per date, so its list is bounded by the terms and not by its flights."""
-    sums = {name: f"sum({name}) FILTER (WHERE date IS NULL)" for name in ("flights", *_MEASURED)}
-    entries = {"entries": "collect_list(struct(coalesce(carrier, date) AS term, double(flights) AS value))"}
-    return (
-        routes.groupBy(*ROUTE)
-        .agg(*named_sql(sums | entries))
-        .select(
-            -1 / F.col("flights"),
-            F.concat(F.lit(list(_MEASURED)), "entries.term"),
-            F.concat(F.array(*_MEASURED), "entries.value"),
-        )
+    parts = totals.where("origin IS NOT NULL AND coalesce(carrier, date) IS NOT NULL")
+    of_routes = join_matching(parts, routes.select(*ROUTE, F.struct("flights", *_MEASURED).alias("route")), ROUTE)
+    centred = of_routes.selectExpr(
+        "struct(true AS is_route, origin AS one, dest AS other) AS vector",
+        "-1 / route.flights AS weight",
+        "coalesce(carrier, date) AS term",
+        "double(flights) AS value",
+        *(f"{name} - flights * route.{name} / route.flights AS {name}" for name in _MEASURED),
     )
+    return centred.unionByName(cells, allowMissingColumns=True)
 
 
 def _solve(rain: np.ndarray, delay: np.ndarray, scale: np.ndarray) -> list[float | None]:

@@ -1,82 +1,76 @@
-"""A symmetric matrix that is held as a table of sparse vectors, and is the weighted sum of their outer products.
+"""Solving with a symmetric matrix that is held as a table of sparse vectors: the weighted sum of their outer products.
 
-The normal equations of a regression have this form. The vectors stay on the executors, and only arrays whose size is
-set by the number of terms come back.
+The normal equations of a regression have this form. Matrix and unknowns both stay tables, however many terms there
+are; a few sums per pass are all that comes back from the executors.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Mapping
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-# Up to this many terms the matrix is formed (32 MB) and solved directly. Beyond it, it is only ever multiplied.
-DENSE_TERMS = 2048
-
-_CELLS_PER_BLOCK = 2**22
-
-
-@dataclass(frozen=True)
-class OuterProducts:
-    """Each row of ``vectors`` has a ``weight`` and the parallel arrays ``terms`` and ``values``."""
-
-    vectors: DataFrame
-    terms: list[str]
-
-    def eliminate(self, kept: int, dense_terms: int = DENSE_TERMS) -> np.ndarray:
-        """The block of the first ``kept`` terms, after the others have explained all they can.
-
-        This is the Schur complement. The other terms may well be redundant, as a full set of indicators is.
-        """
-        return self._eliminate_directly(kept) if len(self.terms) <= dense_terms else self._eliminate_iteratively(kept)
-
-    def _eliminate_directly(self, kept: int) -> np.ndarray:
-        matrix = self._add_up(len(self.terms), lambda block, weights: block.T @ (weights * block))
-        sizes, directions = np.linalg.eigh(matrix[kept:, kept:])
-        real = sizes > max(sizes[-1], 1.0) * 1e-12
-        explained = directions[:, real].T @ matrix[kept:, :kept] / np.sqrt(sizes[real])[:, None]
-        return matrix[:kept, :kept] - explained.T @ explained
-
-    def _eliminate_iteratively(self, kept: int) -> np.ndarray:
-        """Preconditioned conjugate gradients, for all kept terms at once. Each step is one pass over the vectors."""
-        own, mixed = np.split(self._multiply(np.eye(len(self.terms), kept)), [kept])
-        scale = self._add_up(1, lambda block, weights: (block**2).T @ weights.clip(0))[kept:]
-        effects, direction, residual = np.zeros_like(mixed), mixed / scale, mixed
-        error = (residual**2 / scale).sum(axis=0)
-        good_enough = 1e-20 * np.maximum(error, 1.0)
-        while (unsolved := error > good_enough).any():
-            image = self._multiply(np.vstack([np.zeros((kept, kept)), direction]))[kept:]
-            step = np.divide(error, (direction * image).sum(axis=0), out=np.zeros(kept), where=unsolved)
-            effects, residual = effects + step * direction, residual - step * image
-            error, previous = (residual**2 / scale).sum(axis=0), np.maximum(error, good_enough)
-            direction = residual / scale + direction * error / previous
-        return own - mixed.T @ effects
-
-    def _multiply(self, factor: np.ndarray) -> np.ndarray:
-        return self._add_up(factor.shape[1], lambda block, weights: block.T @ (weights * (block @ factor)))
-
-    def _add_up(self, width: int, contribution: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Sum ``contribution(block, weights)``, which has ``width`` columns, over dense blocks of the vectors."""
-        terms = self.terms
-        block_rows = max(1, _CELLS_PER_BLOCK // len(terms))
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known_terms, sums = pa.array(terms), np.zeros((len(terms), width))
-            for batch in batches:
-                for start in range(0, batch.num_rows, block_rows):
-                    vectors = batch.slice(start, block_rows)
-                    rows = np.repeat(np.arange(vectors.num_rows), vectors["terms"].value_lengths().to_numpy())
-                    columns = pc.index_in(vectors["terms"].flatten(), known_terms).to_numpy()
-                    block = np.zeros((vectors.num_rows, len(terms)))
-                    block[rows, columns] = vectors["values"].flatten().to_numpy()
-                    sums += contribution(block, vectors["weight"].to_numpy()[:, None])
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
-
-        parts = self.vectors.mapInArrow(add_up, "cell bigint, value double")
-        cells, values = parts.groupBy("cell").sum("value").toArrow().columns
-        result = np.zeros((len(terms), width))
-        result.flat[cells.to_numpy()] = values.to_numpy()
-        return result
+from pyspark.sql import functions as F
+
+from rainroute.functions.columns import named_sql
+from rainroute.operators.relational import join_matching
+from rainroute.runtime.scratch import NotConverged, loop_state
+
+MAX_PASSES = 1000
+
+# The columns of the iteration, with # for a variable's name. The image and the change are the matrix's products with
+# the scaled residual and with the direction.
+_START = {"#_residual": "#", "#_effect": "0D", "#_direction": "0D", "#_change": "0D"}
+_SUMS = {"#_error": "sum(pow(#_residual, 2) / scale)", "#_bend": "sum(#_image * #_residual / scale)"}
+_TURN = {"#_direction": "#_residual / scale + {turn} * #_direction", "#_change": "#_image + {turn} * #_change"}
+_STEP = {"#_effect": "#_effect + {step} * #_direction", "#_residual": "#_residual - {step} * #_change"}
+
+
+def explained_products(
+    entries: DataFrame, terms: DataFrame, tolerances: Mapping[str, float], max_passes: int = MAX_PASSES
+) -> np.ndarray:
+    """``B' inverse(M) B``: how much of the products of some variables with each other the terms explain.
+
+    ``entries`` holds ``M``, as the ``value`` of a ``term`` in a ``vector`` that has a ``weight``. ``terms`` holds
+    ``B``, in one column per key of ``tolerances``, and a positive ``scale`` near the diagonal of ``M``. The terms may
+    well be redundant, as a full set of indicators is.
+
+    All columns are solved at once by preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989)
+    that needs one round of sums per pass. It ends when every scaled squared residual is within its tolerance.
+    """
+    names, limits = list(tolerances), np.array(list(tolerances.values()))
+
+    def each(formulas: Mapping[str, str], **numbers: np.ndarray) -> dict[str, str]:
+        """The formulas once per variable, with its name in place of ``#`` and its own element of each array."""
+        return {
+            column.replace("#", name): sql.replace("#", name).format(
+                **{key: f"double('{values[place]}')" for key, values in numbers.items()}
+            )
+            for column, sql in formulas.items()
+            for place, name in enumerate(names)
+        }
+
+    def updated(rows: DataFrame, formulas: Mapping[str, str], **numbers: np.ndarray) -> DataFrame:
+        return rows.withColumns({column: F.expr(sql) for column, sql in each(formulas, **numbers).items()})
+
+    def with_image(rows: DataFrame) -> DataFrame:
+        """Multiply the scaled residuals by the matrix."""
+        along = join_matching(entries, rows, ["term"]).groupBy("vector")
+        lengths = along.agg(*named_sql(each({"#_length": "sum(weight * value * #_residual / scale)"})))
+        back = join_matching(entries, lengths, ["vector"]).groupBy("term")
+        images = back.agg(*named_sql(each({"#_image": "sum(value * #_length)"})))
+        return rows.drop(*images.columns[1:]).join(images, "term")
+
+    state = updated(terms, _START)
+    previous, step = np.full(len(names), np.inf), np.ones(len(names))
+    with loop_state(terms.sparkSession, "effects") as save:
+        for _ in range(max_passes):
+            state, totals = save(with_image(state), *named_sql(each(_SUMS)))
+            error, bend = np.reshape(list(totals.values()), (2, -1))
+            if not (unsolved := error > limits).any():
+                # With the second product, what is left of the residuals enters only squared.
+                products = (f"sum({a} * {b}_effect + {a}_effect * {b}_residual)" for a, b in product(names, repeat=2))
+                return np.reshape(state.selectExpr(*products).first(), (len(names), -1))
+            turn = np.divide(error, previous, out=np.zeros(len(names)), where=unsolved)
+            step = np.divide(error, bend - turn * error / step, out=np.ones(len(names)), where=unsolved)
+            state, previous = updated(updated(state, _TURN, turn=turn), _STEP, step=step * unsolved), error
+    raise NotConverged(f"The effects have not settled after {max_passes} passes")

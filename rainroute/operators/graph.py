@@ -1,10 +1,7 @@
 """Graph algorithms on tables of edges from ``source`` to ``target``.
 
-Stepping along one edge per Spark job takes as many jobs as the longest chain has links. Here Spark cuts the graph into
-blocks of bounded size, each task runs its block to a fixed point with NumPy, and joins carry the results across the
-borders. The number of blocks grows with the graph, and the state between passes is checkpointed.
-
-The task functions are nested so that they travel to the executors by value, which need not have this package.
+PageRank and shortest paths step along the edges by a join and an aggregate, several steps to a job, and save their
+state in the shared folder between jobs. They run to convergence, or raise.
 """
 
 import math
@@ -12,91 +9,88 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.functions.columns import rows_of
-from rainroute.functions.stats import total
-from rainroute.operators.relational import join_matching
-from rainroute.runtime.scratch import checkpoint
+from rainroute.functions.columns import named_sql, rows_of
+from rainroute.operators.relational import join_matching, latest_per_key
+from rainroute.runtime.scratch import NotConverged, checkpoint, land, loop_state, temporary_folder
 from rainroute.runtime.shipping import ship_package
 
 EDGES_PER_BLOCK = 1_000_000
+STEPS_PER_PASS = 6
 
 
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_passes: int | None = None
 ) -> DataFrame:
-    """Each ``node``'s ``outflow`` and PageRank ``score``, from distinct links with a ``weight``.
+    """Each ``node``'s ``outflow`` and PageRank ``score``, from distinct links with a positive ``weight``.
 
-    The scores add up to 1, and their errors to about ``tolerance``. A node without links out always jumps. As jumps
-    reach all nodes alike, it is enough to give each a constant inflow of 1 and to scale the result at the end.
+    The scores add up to 1, and their errors to about ``tolerance``. A node without links out always jumps. What the
+    jumps bring to each node is the same for all, and is brought up to date once per pass.
     """
-    links = checkpoint(links)
-    blocks = _block_count(links, edges_per_block)
-    ends = rows_of({"node": F.col("source"), "weight": F.col("weight")}, {"node": F.col("target"), "weight": 0})
-    nodes = links.select(ends).groupBy("node").agg(F.sum("weight").alias("outflow"))
-    is_inner = _block(blocks, "source") == _block(blocks, "target") if blocks > 1 else F.lit(True)
-    inner_links = links.where(is_inner).withColumn("block", _block(blocks, "target"))
-    sweeps = math.ceil(math.log(tolerance / 1000, damping))
-
-    def settle(members: pa.Table, inner: pa.Table) -> pa.Table:
-        source, target = (pc.index_in(inner[end], members["node"]).to_numpy() for end in ("source", "target"))
-        share = inner["weight"].to_numpy() / members["outflow"].to_numpy()[source]
-        score = constant = 1 + damping * members["inflow"].to_numpy()
-        for _ in range(sweeps):
-            score = constant + damping * np.bincount(target, share * score[source], members.num_rows)
-        return members.select(["node", "outflow", "previous"]).append_column("score", pa.array(score))
-
-    state = nodes.withColumns({"previous": F.lit(0.0), "score": F.lit(1 / (1 - damping))})
-    schema = state.schema.toNullable()
-    while True:
-        crossing = join_matching(links.where(~is_inner), state.withColumnRenamed("node", "source"), ["source"])
-        inflows = crossing.selectExpr("target AS node", "score * weight / outflow AS inflow")
-        members = (
-            state.unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node", _block(blocks, "node").alias("block"))
-            .agg(F.max("outflow").alias("outflow"), F.max("score").alias("previous"), total("inflow").alias("inflow"))
-        )
-        state = checkpoint(members.groupBy("block").cogroup(inner_links.groupBy("block")).applyInArrow(settle, schema))
-        mass, change = state.agg(total("score"), total(F.abs(F.col("score") - F.col("previous")))).first()
-        if blocks == 1 or change <= tolerance * (1 - damping) * mass:
-            return state.select("node", "outflow", (F.col("score") / mass).alias("score"))
-
-
-def shortest_paths(edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    spark = links.sparkSession
+    max_passes = max_passes or 2 * math.ceil(math.log(tolerance / 100, damping) / STEPS_PER_PASS)
+    sums = {
+        "nodes": "count(*)",
+        "mass": "sum(score)",
+        "stranded": "sum(if(outflow = 0, score, 0))",
+        "change": "sum(abs(score - previous))",
+    }
+    with temporary_folder(spark, "links") as scratch, loop_state(spark, "ranks") as save:
+        links = land(links, f"{scratch}/links")
+        ends = rows_of({"node": F.col("source"), "weight": F.col("weight")}, {"node": F.col("target"), "weight": 0})
+        nodes = links.select(ends).groupBy("node").agg(F.sum("weight").alias("outflow"))
+        state, totals = save(nodes.withColumns({"previous": F.lit(0.0), "score": F.lit(1.0)}), *named_sql(sums))
+        shares = _leaving(links, state).selectExpr("source", "target", "weight / outflow AS share")
+        # A link to itself that carries nothing keeps a node without links in from dropping out.
+        shares = land(shares.union(state.selectExpr("node", "node", "0D")), f"{scratch}/shares")
+        for _ in range(max_passes):
+            if not totals["nodes"] or totals["change"] <= tolerance * (1 - damping**STEPS_PER_PASS) * totals["mass"]:
+                return checkpoint(state.select("node", "outflow", (F.col("score") / totals["mass"]).alias("score")))
+            jumps = ((1 - damping) * totals["mass"] + damping * totals["stranded"]) / totals["nodes"]
+            scores = state
+            for _ in range(STEPS_PER_PASS):
+                arriving = _leaving(shares, scores).groupBy(F.col("target").alias("node"))
+                scores = arriving.agg((jumps + damping * F.expr("sum(score * share)")).alias("score"))
+            before = state.selectExpr("node", "outflow", "score AS previous")
+            state, totals = save(before.join(scores, "node"), *named_sql(sums))
+    raise NotConverged(f"PageRank has not settled after {max_passes} passes")
+
+
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``hops`` and the least ``distance`` to each ``node`` that can be reached from one in ``starts``.
 
-    Edges have a positive ``length``. The two minima may come from different paths.
+    Edges have a positive ``length``. The two minima may come from different paths. Besides its edges, each node has one
+    shortcut in, along the shortest edges that lead to it. Shortcuts double in every pass, which makes short work of
+    long chains.
     """
-    blocks = _block_count(edges, edges_per_block)
-    edges = edges.select("source", "target", "length", _block(blocks, "source", "target").alias("block"))
-
-    def relax(block: pa.Table) -> pa.Table:
-        nodes = pc.unique(pa.chunked_array(block["source"].chunks + block["target"].chunks))
-        source, target = (pc.index_in(block[end], nodes).to_numpy() for end in ("source", "target"))
-        steps = np.column_stack([np.ones(block.num_rows), block["length"].to_numpy()])
-        # NaN stands for "not reached", and fmin prefers any number to it.
-        best, before = np.full((len(nodes), 2), np.nan), None
-        best[source] = np.column_stack([block["hops"].to_numpy(), block["distance"].to_numpy()])
-        while before is None or not np.array_equal(best, before, equal_nan=True):
-            before = best.copy()
-            np.fmin.at(best, target, before[source] + steps)
-        reached = ~np.isnan(best[:, 0])
-        hops, distance = best[reached].T
-        return pa.table({"node": nodes.filter(reached), "hops": hops.astype(np.int32), "distance": distance})
-
-    state = starts.select("node", F.lit(0).alias("hops"), F.lit(0.0).alias("distance"))
-    schema = state.schema.toNullable()
-    while True:
-        sent = join_matching(edges, state.withColumnRenamed("node", "source"), ["source"], "left")
-        known = state.withColumns({"old_hops": F.col("hops"), "old_distance": F.col("distance")})
-        offers = known.unionByName(sent.groupBy("block").applyInArrow(relax, schema), allowMissingColumns=True)
-        best = checkpoint(offers.groupBy("node").agg(*(F.min(name).alias(name) for name in offers.columns[1:])))
-        state = best.select(*schema.names)
-        if blocks == 1 or best.where("NOT (hops <=> old_hops AND distance <=> old_distance)").isEmpty():
-            return state
+    spark, best = edges.sparkSession, {"hops": "min(hops + legs)", "distance": "min(distance + length)"}
+    with (
+        temporary_folder(spark, "edges") as scratch,
+        loop_state(spark, "paths") as save,
+        loop_state(spark, "shortcuts") as save_shortcuts,
+    ):
+        edges = edges.selectExpr("source", "target", "1 AS legs", "double(length) AS length")
+        nodes = edges.select("target").union(starts.select("node")).distinct()
+        edges = land(edges.union(nodes.selectExpr("target", "target", "0", "0D")), f"{scratch}/edges")
+        size = edges.where("legs = 0").count()
+        shortcuts = latest_per_key(edges.where("source != target"), ["target"], [-F.col("length"), "source"])
+        state = starts.selectExpr("node", "0 AS hops", "0D AS distance").distinct()
+        for _ in range(size // STEPS_PER_PASS + 2):
+            shortcuts, reached = save_shortcuts(shortcuts.where(F.col("legs") < size))[0], state
+            for _ in range(STEPS_PER_PASS):
+                arriving = _leaving(edges.union(shortcuts), reached).groupBy(F.col("target").alias("node"))
+                reached = arriving.agg(*named_sql(best))
+            compared = reached.join(state.selectExpr("node", "struct(hops, distance) AS before"), "node", "left")
+            saved, totals = save(compared, F.expr("count_if(NOT before <=> struct(hops, distance)) AS improved"))
+            state = saved.drop("before")
+            if not totals["improved"]:
+                return checkpoint(state)
+            doubled = _leaving(shortcuts, shortcuts.toDF("origin", "node", "first_legs", "first_length"))
+            shortcuts = doubled.selectExpr("origin", "target", "first_legs + legs", "first_length + length")
+            shortcuts = shortcuts.toDF(*edges.columns)
+    raise NotConverged("Paths keep getting shorter, so some lengths are negative")
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -137,12 +131,9 @@ def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _block_count(edges: DataFrame, edges_per_block: int) -> int:
-    return max(math.ceil(edges.count() / edges_per_block), 1)
-
-
-def _block(blocks: int, *keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(blocks))
+def _leaving(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges that leave these nodes, with the other columns of their ``node``."""
+    return join_matching(edges, nodes.withColumnRenamed("node", "source"), ["source"])
 
 
 def _contract_blocks(pairs: DataFrame, edges_per_block: int) -> DataFrame:

@@ -1,11 +1,12 @@
 """Intermediate results that outlive any executor, in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import cycle
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.runtime import files
@@ -14,6 +15,10 @@ from rainroute.runtime.session import overridden
 BROADCAST_BYTES = 64 * 2**20
 
 
+class NotConverged(RuntimeError):
+    """A loop has reached its limit of passes. It gives no partial answer."""
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may fall back to a local one."""
     context = spark.sparkContext
@@ -48,8 +53,29 @@ def land(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def loop_state(spark: SparkSession, label: str) -> Iterator[Callable[..., tuple[DataFrame, dict]]]:
+    """Give a function that saves a loop's state, and returns the saved rows with any aggregates of them.
+
+    Only the last two states take up space, and both go when the block ends.
+    """
+    turns = cycle(range(2))
+
+    def save(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+        place = f"{folder}/{next(turns)}"
+        rows.write.parquet(place, mode="overwrite")
+        saved = spark.read.schema(rows.schema).parquet(place)
+        return saved, saved.agg(*aggregates).first().asDict() if aggregates else {}
+
+    with temporary_folder(spark, label) as folder:
+        yield save
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage."""
+    """Compute the rows now and cut their lineage.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes the files when nothing refers to them.
+    """
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 

@@ -13,12 +13,15 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# This one takes effect only when the application starts.
+_AT_START = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 _overriding = RLock()
 
 
 def open_session(name: str = "rainroute", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. What ``settings`` or the cluster has set wins over the recommended values."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=_AT_START | dict(settings or {})).getOrCreate()
     for key, value in not_chosen(spark, RECOMMENDED).items():
         spark.conf.set(key, value)
     return spark

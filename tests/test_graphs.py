@@ -1,4 +1,4 @@
-"""The graph operators, also with blocks so small that most edges cross a border, and the queries built on them."""
+"""The graph operators against textbook versions, and the queries built on them."""
 
 import math
 from collections import Counter, defaultdict
@@ -10,6 +10,7 @@ import pytest
 
 from rainroute.analysis import queries
 from rainroute.operators.graph import EDGES_PER_BLOCK, connected_components, page_rank, shortest_paths
+from rainroute.runtime.scratch import NotConverged
 from tests import brute_force
 from tests.builders import table
 from tests.comparing import assert_same_rows, expected_records
@@ -21,25 +22,31 @@ def random_edges(nodes: int, count: int) -> list[tuple[str, str, int]]:
     return [(f"n{source}", f"n{target}", random.randint(1, 50)) for source, target in pairs]
 
 
-@pytest.mark.parametrize(("edges_per_block", "damping", "tolerance"), [(EDGES_PER_BLOCK, 0.85, 1e-10), (15, 0.5, 1e-4)])
-def test_page_rank(spark, edges_per_block, damping, tolerance):
-    links = [*random_edges(20, 40), ("to", "fro", 1), ("fro", "to", 1), ("loop", "loop", 3)]
+def test_page_rank_converges_or_raises(spark):
+    links = [*random_edges(20, 40), ("n0", "to", 9), ("to", "fro", 1), ("fro", "to", 1), ("loop", "loop", 3)]
     edges = table(spark, {"source": "string", "target": "string", "weight": "bigint"}, links)
-    found = {row.node: row.score for row in page_rank(edges, damping, tolerance, edges_per_block).collect()}
-    expected = brute_force.page_rank(links, damping)
+    found = {row.node: row.score for row in page_rank(edges).collect()}
+    expected = brute_force.page_rank(links, damping=0.85)
     assert found.keys() == expected.keys()
-    assert sum(abs(found[node] - expected[node]) for node in found) < tolerance
+    assert sum(abs(found[node] - expected[node]) for node in found) < 1e-10
+    with pytest.raises(NotConverged):
+        page_rank(edges, max_passes=1)
 
 
-@pytest.mark.parametrize(("edges_per_block", "chain"), [(EDGES_PER_BLOCK, 300), (15, 4)])
-def test_shortest_paths(spark, edges_per_block, chain):
-    legs = random_edges(20, 45) + [(*pair, 2) for pair in pairwise(["n0", *map(str, range(chain))])]
+def test_shortest_paths_along_a_long_chain(spark):
+    legs = random_edges(20, 45) + [(*pair, 2) for pair in pairwise(["n0", *map(str, range(300))])]
     edges = table(spark, {"source": "string", "target": "string", "length": "double"}, legs)
-    found = shortest_paths(edges, table(spark, {"node": "string"}, [("n0",)]), edges_per_block)
+    found = shortest_paths(edges, table(spark, {"node": "string"}, [("n0",)]))
     hops = brute_force.distances([(source, target, 1) for source, target, _ in legs], "n0")
     assert_same_rows(found, [(node, hops[node], length) for node, length in brute_force.distances(legs, "n0").items()])
 
 
+def test_a_negative_cycle_raises(spark):
+    edges = table(spark, {"source": "string", "target": "string", "length": "double"}, [("a", "b", 1), ("b", "a", -2)])
+    with pytest.raises(NotConverged):
+        shortest_paths(edges, table(spark, {"node": "string"}, [("a",)]))
+
+
 def test_a_length_that_is_not_a_number_is_the_longest(spark):
     legs = [("a", "b", math.nan), ("a", "c", math.nan), ("a", "d", 1), ("d", "c", 1), ("b", "e", 1)]
     edges = table(spark, {"source": "string", "target": "string", "length": "double"}, legs)

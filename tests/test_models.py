@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from rainroute import schemas
 from rainroute.dataset import Dataset
 from rainroute.models import airport_models, fixed_effects, predictions, queries
+from rainroute.runtime.scratch import NotConverged
 from tests.builders import day, flight, table
 from tests.comparing import assert_same_rows, expected_records
 
 FLIGHT_WEATHER = {**schemas.FLIGHT, "pcpn_dep": "double", "pcpn_arr": "double"}
 CUTOFF = date(2017, 9, 1)
 TRAITS = ["wet_share", "dry_delay", "extra_minutes"]
-BOTH_SOLVERS = pytest.mark.parametrize("dense_terms", [fixed_effects.DENSE_TERMS, 0])
 
 
 def dummy_regression(rows: list[dict]) -> list[float]:
@@ -50,20 +50,32 @@ def test_controlled_effect_equals_a_regression_on_dummies(spark, folder):
     assert [row.minutes_per_inch for row in found] == slopes
 
 
-@BOTH_SOLVERS
-def test_a_constant_added_to_a_route_changes_no_slope(spark, dense_terms):
+def test_a_constant_added_to_a_route_changes_no_slope(spark):
     rows = rainy_flights(lambda on, origin, dest: {"pcpn_dep": scattered(on, origin), "pcpn_arr": scattered(on, dest)})
     shifted = [{**row, "arr_delay": row["arr_delay"] + 1000 * (row["origin"] == "A")} for row in rows]
-    found = fixed_effects.controlled_rain_effect(table(spark, FLIGHT_WEATHER, shifted), dense_terms)
+    found = fixed_effects.controlled_rain_effect(table(spark, FLIGHT_WEATHER, shifted))
     assert [row.minutes_per_inch for row in found.collect()] == pytest.approx(dummy_regression(rows), rel=1e-6)
 
 
-@BOTH_SOLVERS
-def test_rain_that_route_and_date_explain_has_no_slope(spark, dense_terms):
+def test_thousands_of_dates_are_solved_or_raise(spark):
+    random = Random(6)
+    rows = [
+        flight(on, *random.sample("ABCD", 2), op_carrier=random.choice("XYZ"), arr_delay=random.gauss(on % 7, 9))
+        | {"pcpn_dep": random.random(), "pcpn_arr": random.random()}
+        for on in [*range(2100)] * 4
+    ]
+    flights = table(spark, FLIGHT_WEATHER, rows)
+    found = fixed_effects.controlled_rain_effect(flights).collect()
+    assert [row.minutes_per_inch for row in found] == pytest.approx(dummy_regression(rows), rel=1e-7)
+    with pytest.raises(NotConverged):
+        fixed_effects.controlled_rain_effect(flights, max_passes=1)
+
+
+def test_rain_that_route_and_date_explain_has_no_slope(spark):
     rows = rainy_flights(
         lambda on, origin, dest: {"pcpn_dep": scattered(on) + scattered(origin), "pcpn_arr": scattered(on, dest)}
     )
-    found = fixed_effects.controlled_rain_effect(table(spark, FLIGHT_WEATHER, rows), dense_terms)
+    found = fixed_effects.controlled_rain_effect(table(spark, FLIGHT_WEATHER, rows))
     assert [row.minutes_per_inch for row in found.collect()] == [None, None]
 
 
