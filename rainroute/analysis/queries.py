@@ -35,7 +35,7 @@ GROUP BY ALL
 def star_sql_report(spark: SparkSession, folder: str, statement: str = WEEKLY_STATE_REPORT) -> DataFrame:
     """SQL over the four star tables by their names; by default a weekly report per state."""
     data = Dataset(spark, folder)
-    return run_sql(build_star(data.flight_records, data.observations, data.window), statement)
+    return run_sql(build_star(data.flight_records, data.observations_in_window, data.window), statement)
 
 
 # Correlations

@@ -54,7 +54,7 @@ def audit_station_responses(spark: SparkSession, folder: str) -> DataFrame:
 def audit_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each airport's precipitation is, and where several stations are added together."""
     data = Dataset(spark, folder)
-    return weather.weather_coverage(data.observations, data.airport_codes, data.window)
+    return weather.weather_coverage(data.observations_in_window, data.airport_codes, data.window)
 
 
 def audit_unmatched_airports(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def audit_reading_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def plan_missing_weather_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The date ranges to request again for airports whose precipitation is missing."""
     data = Dataset(spark, folder)
-    return weather.missing_weather(data.usable_flights, data.observations, data.window)
+    return weather.missing_weather(data.usable_flights, data.observations_in_window, data.window)
 
 
 def audit_staged_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """How far the weather responses can be trusted, and where precipitation is missing."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.date_window import DateWindow
 from rainroute.functions.columns import first_label, named
-from rainroute.functions.rain import ACCUMULATED, DEFERRED, MISSING, TRACE, reading_hundredths, to_inches
+from rainroute.functions.rain import MISSING, TRACE, reading_hundredths, to_inches
 from rainroute.functions.stations import airport_code
 from rainroute.functions.stats import varies
+from rainroute.operators.accumulations import PERIOD, period_days
 from rainroute.operators.cleaning import drop_repeats, within_window
 from rainroute.operators.dimensions import airport_codes
 from rainroute.operators.relational import join_matching, with_run_start
@@ -63,15 +64,24 @@ def weather_coverage(observations: DataFrame, codes: DataFrame, window: DateWind
     return coverage.where("flown").drop("flown")
 
 
+def is_covered() -> Column:
+    """Whether an observation says anything about its day. Every flag but that for a missing reading does."""
+    return F.col("pcpn") != MISSING
+
+
+def uncovered_days(codes: DataFrame, observations: DataFrame, window: DateWindow) -> DataFrame:
+    """Each ``code`` and ``fl_date`` of the window that no observation covers, with the ``run_start`` of its gap."""
+    covered = observations.where(is_covered()).selectExpr("faa AS code", "date AS fl_date")
+    calendar = codes.withColumn("fl_date", F.explode(window.dates()))
+    return with_run_start(calendar.join(covered, ["code", "fl_date"], "left_anti"), ["code"], "fl_date")
+
+
 def missing_weather(flights: DataFrame, observations: DataFrame, window: DateWindow) -> DataFrame:
     """The runs of days to ask for again at each airport, with the number of distinct flights that they concern.
 
     Repeats are removed among those flights only.
     """
-    covered = observations.where(F.col("pcpn") != MISSING).selectExpr("faa AS code", "date AS fl_date")
-    calendar = airport_codes(flights).withColumn("fl_date", F.explode(window.dates()))
-    gaps = checkpoint(with_run_start(calendar.join(covered, ["code", "fl_date"], "left_anti"), ["code"], "fl_date"))
-
+    gaps = checkpoint(uncovered_days(airport_codes(flights), observations, window))
     lookup, marked = broadcast_if_small(gaps), flights
     for end in ROUTE:
         marked = join_matching(marked, lookup.toDF(end, "fl_date", f"{end}_run"), [end, "fl_date"], "left")
@@ -103,14 +113,9 @@ def unmatched_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def multi_day_totals(observations: DataFrame) -> DataFrame:
     """Rain that a station measured over several days at once. It belongs to no one day, so the daily totals lack it."""
-    text = F.col("pcpn")
-    amount = F.when(text.endswith(ACCUMULATED), reading_hundredths(F.left(text, F.length(text) - 1)))
-    flagged = observations.withColumn("amount", amount).where((text == DEFERRED) | F.isnotnull("amount"))
-    # A total ends its period, so the number of totals before a day tells the periods of one run of days apart.
-    earlier_days = Window.partitionBy("uid").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    periods = with_run_start(flagged, ["uid"], "date").withColumn("period", F.count("amount").over(earlier_days))
     return (
-        periods.groupBy("uid", "run_start", "period")
+        period_days(observations)
+        .groupBy(*PERIOD)
         .agg(
             F.max_by("faa", "date").alias("faa"),
             F.min("date").alias("start_date"),

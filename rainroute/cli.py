@@ -13,14 +13,19 @@ from rainroute import catalog, schemas
 from rainroute.dataset import WINDOW_SETTINGS, Dataset
 from rainroute.date_window import DateWindow
 from rainroute.plans.backfill import Backfill
+from rainroute.plans.consolidation import consolidate
+from rainroute.plans.daily_etl import DailyEtl
 from rainroute.plans.etl import EtlSettings, run_etl
-from rainroute.plans.fact_store import FactStore
+from rainroute.plans.fact_store import FactStore, RainStore
 from rainroute.plans.incremental import append_new_days
 from rainroute.plans.star import Destinations, load_folders
+from rainroute.plans.weather_gaps import refetch_gaps
 from rainroute.runtime.session import open_session
-from rainroute.sources.station_json import read_response_files
+from rainroute.sources.station_json import reaching, read_response_files
 from rainroute.sources.weather_service import WeatherService, http_service
 from rainroute.storage import tables
+from rainroute.storage.staging import Staged
+from rainroute.storage.stored_table import read_stored
 from rainroute.storage.warehouse import Warehouse
 from rainroute.streaming.jobs import maintain_facts
 from rainroute.streaming.running import catch_up, start
@@ -36,11 +41,37 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _etl(options: argparse.Namespace) -> None:
     """Read flight CSV files and weather, then build, stage and load the four tables."""
     spark = open_session()
-    settings = EtlSettings(
-        options.source, _destinations(options), options.quarantine, _window(options), options.mode, options.arrival_key
-    )
-    for staged in run_etl(settings, _weather(spark, options), _warehouse(options)):
-        print(f"{staged.table}: {staged.status}, {staged.rows} rows, {staged.set_aside} set aside")
+    folders = options.source, _destinations(options), options.quarantine
+    settings = EtlSettings(*folders, _window(options), options.mode, options.arrival_key, options.answers)
+    _report(run_etl(settings, _weather(spark, options), _warehouse(options)))
+
+
+def _daily_etl(options: argparse.Namespace) -> None:
+    """Take new flight CSV files and weather responses into all four tables."""
+    warehouse = _warehouse(options)
+    job = DailyEtl(options.source, options.staging, warehouse, _window(options))
+    _report(job.run(_responses(warehouse.spark, options.responses)))
+
+
+def _consolidate(options: argparse.Namespace) -> None:
+    """Remove the repeats from a warehouse that was loaded run by run."""
+    consolidate(Warehouse(open_session(), options.database, options.location, by_run=True))
+
+
+def _refetch(options: argparse.Namespace) -> None:
+    """Ask the weather service again for the days that a stored table of observations lacks."""
+    data = Dataset(open_session(), options.data, _window(options))
+    observations = tables.observation_table(data.spark, options.into, options.period)
+    if not observations.partitions():
+        observations.append(data.observations)
+    service = http_service(options.service_url)
+    days = refetch_gaps(observations, data.airport_codes, data.window, service, options.answers)
+    days.groupBy("outcome").count().show()
+
+
+def _read(options: argparse.Namespace) -> None:
+    """Show or export the present rows of a stored table."""
+    _deliver(read_stored(open_session(), options.folder), options)
 
 
 def _create_tables(options: argparse.Namespace) -> None:
@@ -75,7 +106,9 @@ def _daily(options: argparse.Namespace) -> None:
     """Append to a stored fact table the days that it does not have yet."""
     data = Dataset(open_session(), options.data, _window(options))
     facts = tables.fact_table(data.spark, options.into, options.period)
-    append_new_days(facts, data.flight_records, data.rain, data.window)
+    rain = RainStore(data.spark, f"{options.into}/rain", options.period)
+    rain.catch_up(reaching(data.station_responses, data.window))
+    append_new_days(facts, data.flight_records, rain.daily.read(), data.window)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -88,9 +121,9 @@ def _stream(options: argparse.Namespace) -> None:
     job = maintain_facts(reports, responses, FactStore(spark, options.into, options.period), _window(options))
     checkpoint = f"{options.into}/checkpoint"
     if options.follow:
-        start(spark, job, checkpoint).awaitTermination()
+        start(spark, job, checkpoint, options.stores).awaitTermination()
     else:
-        catch_up(spark, job, checkpoint)
+        catch_up(spark, job, checkpoint, options.stores)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -108,6 +141,11 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query)}")
 
 
+def _report(tables_staged: Sequence[Staged]) -> None:
+    lines = (f"{one.table}: {one.status}, {one.rows} rows, {one.set_aside} set aside" for one in tables_staged)
+    print("\n".join(lines) or "nothing to add")
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -132,7 +170,11 @@ def _weather(spark: SparkSession, options: argparse.Namespace) -> DataFrame | We
         return http_service(options.service_url)
     if options.documents:
         return read_response_files(spark, options.documents, options.start)
-    return spark.read.schema(schemas.ddl(schemas.STATION_RESPONSE)).parquet(options.responses)
+    return _responses(spark, options.responses)
+
+
+def _responses(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.ddl(schemas.STATION_RESPONSE)).parquet(path)
 
 
 class _Parser(argparse.ArgumentParser):
@@ -151,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--database", default="rainroute", help="catalog database of the tables")
     warehouse.add_argument("--location", help="folder of that database, if it has to be created")
     data.add_argument("--data", required=True, help="folder of the Parquet input tables")
-    stored.add_argument("--into", required=True, help="folder of the stored facts")
+    stored.add_argument("--into", required=True, help="folder of the stored table")
     stored.add_argument("--period", choices=("month", "day"), default="month", help="their partitions; never change it")
     result.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
@@ -172,6 +214,16 @@ def _parser() -> argparse.ArgumentParser:
     weather.add_argument("--service-url", help="address of the weather service's multi-station endpoint")
     weather.add_argument("--responses", help="Parquet table of stored weather responses")
     weather.add_argument("--documents", help="folder of *.json answers whose series begin on the first day")
+    etl.add_argument("--answers", help="folder to keep the service's answers in, instead of beside the staged facts")
+    daily_etl = command("daily-etl", _daily_etl, window, warehouse)
+    daily_etl.add_argument("--source", required=True, help="folder in which the flight *.csv files arrive")
+    daily_etl.add_argument("--responses", required=True, help="Parquet table of stored weather responses")
+    daily_etl.add_argument("--staging", required=True, help="folder for the job's state, staged CSV and quarantine")
+    refetch = command("refetch", _refetch, data, window, stored)
+    refetch.add_argument("--service-url", required=True, help="address of the weather service's multi-station endpoint")
+    refetch.add_argument("--answers", required=True, help="new folder to keep the requests and answers in")
+    command("consolidate", _consolidate, warehouse)
+    command("read", _read, result).add_argument("folder")
     command("create-tables", _create_tables, warehouse).add_argument("--drop", action="store_true", help="drop first")
     command("load", _load, staging, warehouse)
     command("sql", _sql, warehouse, result).add_argument("statement")
@@ -181,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--flights", required=True, help="folder in which Parquet files of flight reports arrive")
     stream.add_argument("--responses", required=True, help="folder in which Parquet files of weather responses arrive")
     stream.add_argument("--files-per-batch", type=int, default=1000, metavar="FILES", help="from each folder")
+    stream.add_argument("--stores", type=int, help="tasks that hold the state; fixed by the first start")
     stream.add_argument("--follow", action="store_true", help="keep waiting for new files")
     query = command("query", _query, data, result)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")

@@ -8,7 +8,7 @@ from rainroute import schemas
 from rainroute.date_window import DateWindow
 from rainroute.operators import cleaning, dimensions, facts, weather
 from rainroute.runtime import files
-from rainroute.sources.station_json import listed_stations
+from rainroute.sources.station_json import listed_stations, reaching
 
 # Session settings that name the first and last day to report on, and their defaults: four whole seasons.
 WINDOW_SETTINGS = {"spark.rainroute.window.start": "2016-12-01", "spark.rainroute.window.end": "2017-11-30"}
@@ -28,7 +28,7 @@ _DENSE_BYTES_PER_TASK = 192 * 2**10
 
 
 class Dataset:
-    """The Parquet tables ``<folder>/<name>.parquet``. Every property is a lazy DataFrame."""
+    """The Parquet tables ``<folder>/<name>.parquet``. Every property is a DataFrame, made when first used."""
 
     def __init__(self, spark: SparkSession, folder: str, window: DateWindow | None = None):
         self.spark = spark
@@ -98,9 +98,14 @@ class Dataset:
         """Precipitation per airport and day, also outside the window."""
         return weather.daily_precipitation(self.observations)
 
+    @cached_property
+    def observations_in_window(self) -> DataFrame:
+        stations = listed_stations(reaching(self.spread("station_responses", "request_id"), self.window))
+        return cleaning.within_window(weather.station_observations(stations), self.window, "date")
+
     @cached_property
     def rain_in_window(self) -> DataFrame:
-        return cleaning.within_window(self.rain, self.window, "date")
+        return weather.daily_precipitation(self.observations_in_window)
 
     @cached_property
     def route_days(self) -> DataFrame:

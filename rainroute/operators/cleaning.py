@@ -21,9 +21,9 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str] = ROUTE_DAY) -> DataFram
     return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
-def drop_repeats(rows: DataFrame) -> DataFrame:
-    """Keep one of the rows that are equal in every column. Works on batches and on streams."""
-    return (_prepare_stream(rows) if rows.isStreaming else rows).dropDuplicates()
+def drop_repeats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Keep one of the rows that are equal in the keys, by default in every column. Works on batches and on streams."""
+    return (_prepare_stream(rows) if rows.isStreaming else rows).dropDuplicates(keys)
 
 
 def usable_flights(reports: DataFrame, window: DateWindow) -> DataFrame:

@@ -9,6 +9,7 @@ from rainroute.functions.columns import first_label, named_sql
 from rainroute.functions.flights import STANDARD_THRESHOLDS, Thresholds, delay_measures
 from rainroute.functions.rain import wetness
 from rainroute.operators.relational import join_matching
+from rainroute.runtime.scratch import BROADCAST_BYTES, broadcast_if_small, checkpoint
 from rainroute.schemas import ROUTE_DAY
 
 JoinType = Literal["inner", "left"]
@@ -50,17 +51,29 @@ def route_days_with_coverage(route_days: DataFrame, rain: DataFrame) -> DataFram
     return joined.withColumn("weather_rows", first_label(coverage)).drop("origin_day", "dest_day")
 
 
-def departure_weather(flights: DataFrame, rain: DataFrame) -> DataFrame:
-    """Every flight with ``pcpn_dep``, and with ``rain`` saying whether its origin was wet, dry or unknown."""
-    return with_departure_rain(flights, rain, "left").withColumn("rain", wetness(F.col("pcpn_dep")))
+def departure_weather(flights: DataFrame, rain: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Every flight with ``pcpn_dep``, and with ``rain`` saying whether its origin was wet, dry or unknown.
+
+    The rain is computed and measured first. Unless it exceeds ``broadcast_bytes``, the flights are not shuffled.
+    """
+    return _with_wetness(flights, _measured(rain, broadcast_bytes))
 
 
-def flight_weather(flights: DataFrame, rain: DataFrame) -> DataFrame:
+def flight_weather(flights: DataFrame, rain: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Like ``departure_weather``, with ``pcpn_arr`` too."""
-    both_ends = with_arrival_rain(departure_weather(flights, rain), rain, "left")
+    rain = _measured(rain, broadcast_bytes)
+    both_ends = with_arrival_rain(_with_wetness(flights, rain), rain, "left")
     return both_ends.select(*flights.columns, "pcpn_dep", "pcpn_arr", "rain")
 
 
+def _measured(rain: DataFrame, broadcast_bytes: int) -> DataFrame:
+    return broadcast_if_small(checkpoint(rain.select("faa", "date", "pcpn")), broadcast_bytes)
+
+
+def _with_wetness(flights: DataFrame, rain: DataFrame) -> DataFrame:
+    return with_departure_rain(flights, rain, "left").withColumn("rain", wetness(F.col("pcpn_dep")))
+
+
 def _look_up(rows: DataFrame, rain: DataFrame, end: RouteEnd, how: JoinType, **wanted: str) -> DataFrame:
     """Join the daily rain at one end of the route, taking the ``wanted`` columns under new names."""
     renamed = rain.select(*named_sql({end: "faa", "fl_date": "date", **wanted}))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.dataset import Dataset
-from rainroute.operators import cleaning, dimensions, facts, gauges, weather
+from rainroute.operators import accumulations, cleaning, dimensions, facts, gauges, weather
 from rainroute.operators.nested import flatten_structs
 from rainroute.sources.station_json import parse_bodies
 
@@ -37,8 +37,7 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
 def dim_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The station descriptions of the airports that have flights."""
     data = Dataset(spark, folder)
-    observations = cleaning.within_window(data.observations, data.window, "date")
-    return dimensions.airport_dimension(observations, data.airport_codes)
+    return dimensions.airport_dimension(data.observations_in_window, data.airport_codes)
 
 
 def station_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +50,11 @@ def daily_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).rain
 
 
+def spread_multi_day_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Precipitation per airport and day, with each total of several days shared among the days that it covers."""
+    return accumulations.spread_totals(Dataset(spark, folder).observations)
+
+
 def route_day_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Delays, durations, cancellations and diversions per route and day."""
     return Dataset(spark, folder).route_days
@@ -104,4 +108,4 @@ def nearest_gauges(spark: SparkSession, folder: str) -> DataFrame:
 def fill_missing_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     """Each airport's precipitation on every day of the window, estimated from nearby gauges where it has none."""
     data = Dataset(spark, folder)
-    return gauges.fill_from_gauges(data.current_airports, data.rain, data.archived_stations, data.window)
+    return gauges.fill_from_gauges(data.current_airports, data.rain_in_window, data.archived_stations, data.window)

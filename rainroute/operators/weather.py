@@ -73,8 +73,12 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 
 def station_observations(stations: DataFrame) -> DataFrame:
     """One row per airport station and day, described as in the response that the reading came from."""
+    return as_observations(airport_readings(stations))
+
+
+def as_observations(readings: DataFrame) -> DataFrame:
     calendar = {**calendar_parts("date"), "day_of_year": F.dayofyear("date")}
-    return newest_readings(airport_readings(stations)).select("uid", *AIRPORT, "date", *named(calendar), "pcpn")
+    return newest_readings(readings).select("uid", *AIRPORT, "date", *named(calendar), "pcpn")
 
 
 def daily_precipitation(observations: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from rainroute import schemas
 from rainroute.date_window import DateWindow
 from rainroute.functions.dates import month_start
-from rainroute.operators.cleaning import usable_flights, within_window
+from rainroute.operators.cleaning import drop_repeats, usable_flights, within_window
 from rainroute.operators.dimensions import airport_codes, airport_dimension, merge_schedules
+from rainroute.operators.facts import route_day_metrics
 from rainroute.operators.relational import distinct_projection
-from rainroute.plans.star import build_star
+from rainroute.plans.star import star_of
 from rainroute.runtime.concurrency import side_by_side
 from rainroute.runtime.scratch import land, temporary_folder
 from rainroute.storage.ledger import Ledger
@@ -94,7 +95,7 @@ class Backfill:
         flights, observations = flights.where(in_month).drop("_month"), observations.where(in_month)
         # An airport may have flights in other months only, so stations are not limited to airports until the merge.
         descriptions = distinct_projection(observations, list(schemas.AIRPORT))
-        star = {**build_star(flights, observations, month), "airports": descriptions}
+        star = {**star_of(flights, route_day_metrics(drop_repeats(flights)), observations), "airports": descriptions}
 
         def write(table: str) -> None:
             star[table].write.parquet(self._batch_folder(table, month), mode="overwrite")

@@ -1,6 +1,7 @@
 """The whole job: flight CSV files and weather in, four loaded warehouse tables out."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +13,18 @@ from rainroute.operators.weather import station_observations
 from rainroute.plans.star import Destinations, build_star, load_star, stage_star
 from rainroute.runtime.scratch import temporary_folder
 from rainroute.sources.flight_csv import ingest_flight_csv
-from rainroute.sources.station_json import listed_stations
-from rainroute.sources.weather_service import WeatherService, fetch_responses, plan_requests
+from rainroute.sources.station_json import listed_stations, reaching
+from rainroute.sources.weather_service import Patience, WeatherService, fetch_responses, plan_requests
 from rainroute.storage.staging import Staged, WriteMode
 from rainroute.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class EtlSettings:
-    """``mode`` applies to the staged files, the warehouse tables and the quarantine alike."""
+    """``mode`` applies to the staged files, the warehouse tables and the quarantine alike.
+
+    What a weather service answers is kept in a subfolder of ``answers``, by default beside the staged facts.
+    """
 
     source: str
     destinations: Destinations
@@ -28,6 +32,8 @@ class EtlSettings:
     window: DateWindow
     mode: WriteMode = "overwrite"
     arrival_key: RouteEnd = "dest"
+    answers: str | None = None
+    patience: Patience = Patience()
 
 
 def run_etl(settings: EtlSettings, weather: DataFrame | WeatherService, warehouse: Warehouse) -> list[Staged]:
@@ -43,8 +49,10 @@ def run_etl(settings: EtlSettings, weather: DataFrame | WeatherService, warehous
         ).drop("file_name")
         if not isinstance(weather, DataFrame):
             requests = plan_requests(airport_codes(usable_flights(reports, window)), window)
-            weather = fetch_responses(requests, weather, f"{scratch}/responses")
-        star = build_star(reports, station_observations(listed_stations(weather)), window, settings.arrival_key)
+            answers = settings.answers or f"{settings.destinations.final_dataset}/weather"
+            weather = fetch_responses(requests, weather, f"{answers}/{window}-{uuid4().hex}", settings.patience)
+        observations = station_observations(listed_stations(reaching(weather, window)))
+        star = build_star(reports, observations, window, settings.arrival_key)
         staged = stage_star(star, settings.destinations, settings.mode, settings.quarantine)
     load_star(staged, warehouse, settings.mode)
     return staged

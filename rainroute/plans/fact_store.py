@@ -11,6 +11,7 @@ from rainroute.operators.relational import join_matching
 from rainroute.operators.weather import airport_readings, daily_precipitation, newest_readings
 from rainroute.runtime.scratch import checkpoint, persisted
 from rainroute.schemas import ROUTE_DAY
+from rainroute.sources.station_json import listed_stations, unseen_responses
 from rainroute.storage import tables
 
 _RAIN_COLUMNS = ("pcpn_dep", "pcpn_arr")
@@ -22,6 +23,14 @@ class RainStore:
     def __init__(self, spark: SparkSession, folder: str, period: tables.Period = "month"):
         self.readings = tables.reading_table(spark, f"{folder}/readings", period)
         self.daily = tables.daily_rain_table(spark, f"{folder}/daily", period)
+        self._seen = tables.request_table(spark, f"{folder}/seen")
+
+    def catch_up(self, responses: DataFrame) -> None:
+        """Merge in those of the stored responses that no earlier call has. The others are not parsed."""
+        new = unseen_responses(responses, self._seen.read())
+        if not new.isEmpty():
+            self.add(listed_stations(new))
+            self._seen.append(new)
 
     def add(self, stations: DataFrame) -> list[int]:
         """Merge in the stations of some responses, and return the partitions touched.

@@ -28,7 +28,8 @@ _UNIT = ("run_id", "table")
 
 def load_accepted_lines(checked: DataFrame, warehouse: Warehouse) -> None:
     """Append every checked line that fits its table."""
-    actions = (partial(warehouse.insert, table, accepted_rows(checked, table)) for table in WAREHOUSE)
+    further = ["run_id"] if warehouse.by_run else []
+    actions = (partial(warehouse.insert, table, accepted_rows(checked, table, *further)) for table in WAREHOUSE)
     side_by_side(warehouse.spark, actions)
 
 
@@ -104,7 +105,8 @@ class ResumableLoad:
         self.warehouse.create_tables()
         table = known_target()
         unit_name = F.concat(F.lit("run"), F.col("run_id").cast("string"), F.lit("-"), table)
-        unfinished = lines.where(~unit_name.isin(sorted(self._ledger.finished()))).withColumn("table", table)
+        finished = broadcast_if_small(checkpoint(self._ledger.table()))
+        unfinished = lines.join(finished, unit_name == F.col("unit"), "left_anti").withColumn("table", table)
         if unfinished.isEmpty():
             return []
         with temporary_folder(spark, "load") as scratch:

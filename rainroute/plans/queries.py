@@ -1,31 +1,35 @@
 """The jobs that write, run from a folder of input tables into fresh scratch space. Each returns what it stored."""
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.dataset import Dataset
 from rainroute.date_window import DateWindow
-from rainroute.functions.columns import named
+from rainroute.functions.columns import named, rows_of
 from rainroute.operators.dimensions import schedule_dimension
 from rainroute.operators.relational import join_matching
 from rainroute.plans import incremental
 from rainroute.plans.backfill import Backfill
+from rainroute.plans.consolidation import consolidate
+from rainroute.plans.daily_etl import DailyEtl
 from rainroute.plans.etl import EtlSettings, run_etl
-from rainroute.plans.fact_store import FactStore
+from rainroute.plans.fact_store import FactStore, RainStore
 from rainroute.plans.loading import ResumableLoad, Unit, load_accepted_lines, load_all_or_nothing
-from rainroute.plans.star import Destinations, build_star, load_star, stage_star
+from rainroute.plans.star import Destinations, Star, build_star, load_star, stage_star
 from rainroute.runtime import files
 from rainroute.runtime.concurrency import side_by_side
 from rainroute.runtime.scratch import new_folder, persisted
 from rainroute.schemas import AIRPORT, ROUTE_DAY, SCHEDULE_KEY, WAREHOUSE
+from rainroute.sources.flight_csv import SUFFIX
 from rainroute.sources.line_archive import restore_headed_files
-from rainroute.sources.staged_lines import check_lines, read_staged_runs, write_staged_runs
-from rainroute.sources.station_json import listed_stations
+from rainroute.sources.staged_lines import check_lines, read_staged_runs, rejected_lines, write_staged_runs
+from rainroute.sources.station_json import listed_stations, reaching
 from rainroute.storage import tables
 from rainroute.storage.observations import read_observations, write_observations
 from rainroute.storage.staging import read_staged
@@ -51,11 +55,29 @@ def run_full_etl(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("final_dataset")
 
 
+def run_daily_etl(spark: SparkSession, folder: str, arrivals: int = 3) -> DataFrame:
+    """Take the flight files into the warehouse in three runs and an idle one. Returns all rows with their first run."""
+    data, work, warehouse = Dataset(spark, folder), new_folder(spark, "daily"), Warehouse.in_scratch(spark)
+    job, name = DailyEtl(f"{work}/source", f"{work}/staging", warehouse, data.window), F.col("file_name")
+    lines = data.flight_csv_lines.where(name.endswith(SUFFIX))
+    listing = sorted(row.file_name for row in lines.select(name).distinct().collect())
+    history = {table: read_staged(spark, [], {**schema, "run_no": "int"}) for table, schema in WAREHOUSE.items()}
+    for run_no in range(1, arrivals + 2):
+        if due := [file for place, file in enumerate(listing) if 1 + arrivals * place // len(listing) == run_no]:
+            restore_headed_files(lines.where(name.between(due[0], due[-1])), f"{work}/source")
+        for staged in job.run(data.station_responses):
+            rows = read_staged(spark, staged.paths, WAREHOUSE[staged.table]).withColumn("run_no", F.lit(run_no))
+            history[staged.table] = history[staged.table].union(rows)
+    keys = {"flights": SCHEDULE_KEY, "dates": ("fl_date",), "airports": tuple(AIRPORT), "final_dataset": ROUTE_DAY}
+    firsts = {table: history[table].groupBy(*key).agg(F.min("run_no").alias("run_no")) for table, key in keys.items()}
+    return _stacked({table: join_matching(warehouse.read(table), firsts[table], keys[table]) for table in keys})
+
+
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the four tables as CSV, and count the rows and empty fields that read back."""
     data, destinations = Dataset(spark, folder), Destinations.all_in(new_folder(spark, "staged"))
     reports = []
-    for staged in stage_star(build_star(data.flight_records, data.observations, data.window), destinations):
+    for staged in stage_star(build_star(data.flight_records, data.observations_in_window, data.window), destinations):
         texts = read_staged(spark, staged.paths, dict.fromkeys(WAREHOUSE[staged.table], "string"))
         rows = F.count("*")
         counts = {"row_count": rows, "null_fields": rows * len(texts.columns) - sum(map(F.count, texts.columns))}
@@ -76,7 +98,7 @@ def rerun_with_empty_window(spark: SparkSession, folder: str) -> DataFrame:
     data, work, warehouse = Dataset(spark, folder), new_folder(spark, "rerun"), Warehouse.in_scratch(spark)
     destinations, runs = Destinations.all_in(work), []
     for window in (data.window, FUTURE_WINDOW):
-        star = build_star(data.flight_records, data.observations, window)
+        star = build_star(data.flight_records, Dataset(spark, folder, window).observations_in_window, window)
         runs.append(stage_star(star, destinations, quarantine=f"{work}/quarantine"))
         load_star(runs[-1], warehouse, "append")
     reports = []
@@ -120,6 +142,48 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.describe()
 
 
+def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, create, drop and reload as jobs that share only files, and count the rows after each.
+
+    The rejected lines lie in the same location, in a folder that is not the warehouse's and must not change.
+    """
+    location, staged = new_folder(spark, "warehouse"), new_folder(spark, "staged-runs")
+    lines = Dataset(spark, folder).staged_csv_lines
+    write_staged_runs(lines, staged)
+    rejected_lines(check_lines(lines)).write.parquet(f"{location}/rejected_lines")
+
+    def job(drop: bool = False, load: bool = False) -> dict[str, int]:
+        warehouse = replace(Warehouse.in_scratch(spark), location=location)
+        if drop:
+            warehouse.drop_tables()
+        warehouse.create_tables()
+        if load:
+            load_accepted_lines(check_lines(read_staged_runs(spark, staged)), warehouse)
+        stored = {table: warehouse.read(table) for table in WAREHOUSE}
+        stored["rejected_lines"] = spark.read.parquet(f"{location}/rejected_lines")
+        return dict(_stacked(stored).groupBy("table_name").count().collect())
+
+    counts = {
+        "rows_loaded": job(load=True),
+        "rows_after_create": job(),
+        "rows_after_drop": job(drop=True),
+        "rows_after_reload": job(load=True),
+    }
+    records = (
+        {"table_name": table, **{step: F.lit(rows.get(table, 0)).cast("long") for step, rows in counts.items()}}
+        for table in (*WAREHOUSE, "rejected_lines")
+    )
+    return spark.range(1, numPartitions=1).select(rows_of(*records))
+
+
+def consolidate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lines of all runs, then merge the dimensions and keep each route-day's latest load. Returns all rows."""
+    warehouse = Warehouse.in_scratch(spark, by_run=True)
+    warehouse.create_tables()
+    load_accepted_lines(check_lines(Dataset(spark, folder).staged_csv_lines), warehouse)
+    return _stacked(consolidate(warehouse))
+
+
 def load_staged_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load each run's staged folders, every table all or nothing, and report the outcomes."""
     staged, warehouse = new_folder(spark, "staged-runs"), Warehouse.in_scratch(spark)
@@ -158,19 +222,20 @@ def backfill_by_month(spark: SparkSession, folder: str) -> DataFrame:
             raise Stopped
 
     with suppress(Stopped):
-        Backfill(spark, work, data.window).run(data.flight_records, data.observations, stop_half_way)
+        Backfill(spark, work, data.window).run(data.flight_records, data.observations_in_window, stop_half_way)
     restarted = Backfill(spark, work, data.window)
-    restarted.run(data.flight_records, data.observations)
+    restarted.run(data.flight_records, data.observations_in_window)
     return restarted.read("flights")
 
 
 def daily_append_run(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the fact table up to three days short of the window, then run daily: on time, again, and a day late."""
     data, facts = Dataset(spark, folder), tables.fact_table(spark, new_folder(spark, "facts"), run_no="int")
-    with persisted(data.rain_in_window) as rain:
-        for run_no, days_short in enumerate((3, 2, 2, 0)):
-            window = DateWindow(data.window.start, data.window.end - timedelta(days=days_short))
-            incremental.append_new_days(facts, data.flight_records, rain, window, run_no=F.lit(run_no))
+    rain = RainStore(spark, new_folder(spark, "rain"))
+    for run_no, days_short in enumerate((3, 2, 2, 0)):
+        window = DateWindow(data.window.start, data.window.end - timedelta(days=days_short))
+        rain.catch_up(reaching(data.station_responses, window))
+        incremental.append_new_days(facts, data.flight_records, rain.daily.read(), window, run_no=F.lit(run_no))
     return facts.read()
 
 
@@ -227,6 +292,13 @@ def _two_loads(data: Dataset) -> list[DataFrame]:
     return [listed_stations(data.station_responses.where(part)) for part in (earlier, ~earlier)]
 
 
+def _stacked(star: Star) -> DataFrame:
+    """The rows of several tables under their ``table_name``. The warehouse's columns come first, then any others."""
+    labelled = (rows.withColumn("table_name", F.lit(table)) for table, rows in star.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return stacked.select(*dict.fromkeys(chain(["table_name"], *WAREHOUSE.values(), stacked.columns)))
+
+
 def _report(rows: DataFrame, **fields: Column | str) -> DataFrame:
     """One row of labels and aggregates."""
     return rows.agg(*named({name: F.lit(value) for name, value in fields.items()}))

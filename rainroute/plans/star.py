@@ -15,6 +15,7 @@ from rainroute.operators.facts import RouteEnd, route_day_metrics, route_day_wea
 from rainroute.operators.weather import daily_precipitation
 from rainroute.runtime import files
 from rainroute.runtime.concurrency import side_by_side
+from rainroute.runtime.scratch import checkpoint
 from rainroute.schemas import WAREHOUSE
 from rainroute.storage.staging import Staged, WriteMode, read_staged, require_fit, stage_table
 from rainroute.storage.warehouse import Warehouse
@@ -40,14 +41,22 @@ class Destinations:
 
 
 def build_star(reports: DataFrame, observations: DataFrame, window: DateWindow, arrival_key: RouteEnd = "dest") -> Star:
-    """The four tables for a window, from uncleaned flight reports and station observations. Nothing runs yet."""
+    """The four tables for a window, from uncleaned flight reports and station observations.
+
+    Route-days and observations, which three of the tables share, are computed now and once.
+    """
     flights = usable_flights(reports, window)
-    observations = within_window(observations, window, "date")
-    route_days = route_day_metrics(drop_repeats(flights))
+    shared = route_day_metrics(drop_repeats(flights)), within_window(observations, window, "date")
+    route_days, observations = side_by_side(reports.sparkSession, (partial(checkpoint, rows) for rows in shared))
+    return star_of(flights, route_days, observations, arrival_key)
+
+
+def star_of(flights: DataFrame, route_days: DataFrame, observations: DataFrame, arrival_key: RouteEnd = "dest") -> Star:
+    """The four tables from the usable flights, route-days and observations of one window. Nothing runs yet."""
     return {
         "flights": schedule_dimension(flights),
-        "dates": date_dimension(flights),
-        "airports": airport_dimension(observations, airport_codes(flights)),
+        "dates": date_dimension(route_days),
+        "airports": airport_dimension(observations, airport_codes(route_days)),
         "final_dataset": route_day_weather(route_days, daily_precipitation(observations), arrival_key=arrival_key),
     }
 

@@ -32,12 +32,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = resolve(spark, source)
-    if not system.rename(location, resolve(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if the file is absent."""
     system, location = resolve(spark, path)

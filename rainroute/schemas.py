@@ -32,6 +32,7 @@ FLIGHT = {
     "security_delay": "double",
     "late_aircraft_delay": "double",
 }
+FILED_FLIGHT = {**FLIGHT, "other_fields": "string"}
 DELIVERY = {"delivery_id": "bigint", "received_at": "timestamp_ntz", **FLIGHT}
 
 STATION_META = "struct<name: string, state: string, ll: array<double>, elev: double, sids: array<string>>"

@@ -5,6 +5,7 @@ large files over many tasks, and each line is bound to the header of its own fil
 """
 
 import re
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +17,12 @@ from rainroute.operators.relational import computed_once, join_matching
 from rainroute.runtime import files
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land
 from rainroute.schemas import FLIGHT
+from rainroute.sources.headers import file_headers
 from rainroute.sources.line_archive import entry_name, first_lines
 from rainroute.storage.staging import WriteMode
 
 SUFFIX = ".csv"
 
-# Room to broadcast the headers of over half a million files. It is generous because the other way shuffles every line.
-_HEADER_BYTES = 512 * 2**20
-
 _PARSERS = {
     "string": csv_fields.parse_text,
     "date": csv_fields.parse_date,
@@ -38,42 +37,53 @@ _OTHER_FIELDS = f"""if(size({_FILLED_OTHERS}) > 0,
 
 
 def ingest_flight_csv(
-    spark: SparkSession, source: str, landing: str, quarantine: str, mode: WriteMode = "overwrite"
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    quarantine: str,
+    mode: WriteMode = "overwrite",
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """The good lines of the ``*.csv`` files in ``source`` as ``file_name``, the flight columns and ``other_fields``.
 
     Bad lines are written to ``quarantine`` with a reason. The text is parsed once, into Parquet in the new folder
-    ``landing``, so that later steps scan only the columns they need.
+    ``landing``, so that later steps scan only the columns they need. ``names`` limits the job to some of the files.
     """
-    parsed = land(parse_lines(read_headed_lines(spark, source)), landing)
+    parsed = land(parse_lines(read_headed_lines(spark, source, names)), landing)
     parsed.where("fault IS NOT NULL").select("file_name", "fault.*").write.parquet(quarantine, mode=mode)
     return parsed.where("fault IS NULL").drop("fault")
 
 
-def read_headed_lines(spark: SparkSession, source: str) -> DataFrame:
+def list_flight_files(spark: SparkSession, source: str) -> list[str]:
+    return [name for name in files.list_names(spark, source) if name.endswith(SUFFIX)]
+
+
+def read_headed_lines(spark: SparkSession, source: str, names: Sequence[str] | None = None) -> DataFrame:
     """Every line of the folder's ``*.csv`` files, next to its file's header.
 
     A subfolder named ``*.csv`` counts as one file in parts, each with a header of its own, as Spark writes them.
     """
     depth = len(re.findall("[^/]+", files.absolute(spark, source)))
     csv_entry = rf"^(?:[^/]+/+){{{depth}}}([^/]*\{SUFFIX})(?:/[^/]+)?$"
+    paths = source if names is None else [f"{source}/{_without_wildcards(name)}" for name in names]
     # Spark applies a filter on the path to its list of files, so other files are never opened.
-    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
-    lines = text.where(F.col("_metadata.file_path").rlike(csv_entry)).selectExpr(
+    is_csv = F.col("_metadata.file_path").rlike(csv_entry)
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where(is_csv)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_csv)
+    lines = text.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
-    first_splits = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
-    headers = first_splits.groupBy("path").agg(F.min_by("line_text", "place").alias("header"))
-    headers = headers.withColumn("file_name", entry_name(F.regexp_extract("path", csv_entry, 1)))
+    file_name = entry_name(F.regexp_extract("path", csv_entry, 1))
+    headers = file_headers(listing.selectExpr("_metadata.file_path AS path"), lines).withColumn("file_name", file_name)
     return _with_headers(lines, headers, "path").drop("path", "split_start")
 
 
 def headed_lines(archive: DataFrame) -> DataFrame:
     """The same as ``read_headed_lines``, for files that are kept as a table of numbered lines."""
     lines = archive.where(F.col("file_name").endswith(SUFFIX))
-    headers = first_lines(lines).select("file_name", F.col("line_text").alias("header"))
+    headers = checkpoint(first_lines(lines).select("file_name", F.col("line_text").alias("header")))
     return _with_headers(lines.select("file_name", "line_text"), headers, "file_name")
 
 
@@ -136,7 +146,15 @@ def _fault(reason: str, column_name: str = "string(NULL)") -> str:
 
 
 def _with_headers(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
-    return join_matching(lines, broadcast_if_small(checkpoint(_describe(headers)), _HEADER_BYTES), [file_key])
+    """Many files have the same header, so each different one is described once and found by its hash."""
+    headers = headers.withColumn("layout", F.xxhash64("header"))
+    layouts = _describe(headers.select("layout", "header").distinct())
+    named = join_matching(lines, broadcast_if_small(headers.drop("header")), [file_key])
+    return join_matching(named, broadcast_if_small(layouts), ["layout"]).drop("layout")
+
+
+def _without_wildcards(name: str) -> str:
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", name)
 
 
 def _describe(headers: DataFrame) -> DataFrame:

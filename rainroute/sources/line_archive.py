@@ -21,7 +21,7 @@ def first_lines(archive: DataFrame) -> DataFrame:
 def restore_headed_files(archive: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
     """Write each archived file to a subfolder of its own, in parts that each begin with the file's first line.
 
-    Parts are written by different tasks, so the size of the largest file does not matter.
+    Parts are written by different tasks, so the size of the largest file does not matter. Earlier files stay.
     """
     part = F.floor(F.col("line_no") / lines_per_part)
     lines = archive.select("file_name", "line_no", "line_text").withColumn("part", part)
@@ -32,7 +32,8 @@ def restore_headed_files(archive: DataFrame, folder: str, lines_per_part: int =
         deal_out(headed_parts, "file_name", "part")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        .write.mode("append")
+        .partitionBy("file_name")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )

@@ -13,6 +13,9 @@ SELECT * EXCLUDE document, CASE WHEN NOT EXISTS (
         WHEN '$.data[].meta.elev' THEN ['BIGINT', 'UBIGINT', 'DOUBLE']
         WHEN '$.data[].meta.sids' THEN ['ARRAY']
         ELSE [type] END, type)
+        OR type IN ('OBJECT', 'ARRAY') AND regexp_replace(fullkey, '\d+\]', ']', 'g')
+            IN ('$.data[].meta.name', '$.data[].meta.state', '$.data[].meta.sids[]', '$.data[].data[][]')
+        OR type = 'DOUBLE' AND NOT isfinite(try_cast(atom::VARCHAR AS DOUBLE))
 ) THEN from_json(document, '{"data": [{
     "meta": {"uid": "BIGINT", "name": "VARCHAR", "state": "VARCHAR", "ll": ["DOUBLE"], "elev": "DOUBLE",
              "sids": ["VARCHAR"]},

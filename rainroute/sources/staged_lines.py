@@ -83,13 +83,13 @@ def typed_fields(table: str) -> dict[str, str]:
     }
 
 
-def typed_rows(lines: DataFrame, table: str) -> DataFrame:
-    """The lines for ``table``, all of which must fit it, as its rows."""
-    return with_fields(lines.where(F.col("target_table") == table)).select(*named_sql(typed_fields(table)))
+def typed_rows(lines: DataFrame, table: str, *further: str) -> DataFrame:
+    """The lines for ``table``, all of which must fit it, as its rows followed by any ``further`` columns."""
+    return with_fields(lines.where(F.col("target_table") == table)).select(*named_sql(typed_fields(table)), *further)
 
 
-def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
-    return typed_rows(checked.where(is_accepted()), table)
+def accepted_rows(checked: DataFrame, table: str, *further: str) -> DataFrame:
+    return typed_rows(checked.where(is_accepted()), table, *further)
 
 
 def _by_table(expression: Callable[[Schema], str]) -> str:

@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainroute.date_window import DateWindow
 from rainroute.operators.nested import flatten_structs
 from rainroute.operators.relational import computed_once
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint
 from rainroute.schemas import STATION_DOCUMENT
 
-_ENVELOPE = f"document {STATION_DOCUMENT}, closed boolean, corrupt string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_ENVELOPE = f"sealed_documents array<{STATION_DOCUMENT}>, corrupt string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+# The places where a document holds text, with whatever is really there.
+_TEXT_LEAVES = """struct<data: array<struct<
+    meta: struct<name: variant, state: variant, sids: array<variant>>, data: array<array<variant>>>>>"""
 
 
 def read_response_files(spark: SparkSession, folder: str, sdate: date) -> DataFrame:
@@ -32,13 +38,24 @@ def read_response_files(spark: SparkSession, folder: str, sdate: date) -> DataFr
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``document``, the parsed ``body``. It is null unless the body is complete JSON of the expected shape.
 
-    ``from_json`` stops reading after the first value. Each body is therefore parsed inside an envelope whose last
-    field is only reached if nothing follows the document.
+    ``from_json`` stops reading after the first value. Each body is therefore parsed in a list with a seal, a document
+    that holds the body's hash, and that comes second only if the body is exactly one value. And where text is expected,
+    ``from_json`` takes an object or array for its source; so the rare body with such a text gets a second look.
     """
-    wrapped = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"closed":true}'))
+    seal = F.format_string('{"data":[{"meta":{"uid":%d}}]}', F.xxhash64("body"))
+    wrapped = F.concat(F.lit('{"sealed_documents":['), F.col("body"), F.lit(","), seal, F.lit("]}"))
     parsed = computed_once(responses, _envelope=F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    intact = F.col("_envelope.closed") & F.col("_envelope.corrupt").isNull()
-    return parsed.withColumn("document", F.when(intact, F.col("_envelope.document"))).drop("_envelope")
+    documents = "_envelope.sealed_documents"
+    looks_nested = _any_text(f"{documents}[0]", "startswith(leaf, '[') OR startswith(leaf, '{')")
+    is_nested = _any_text(f"try_cast(try_parse_json(body) AS {_TEXT_LEAVES})", "left(to_json(leaf), 1) IN ('[', '{')")
+    intact = f"""CASE
+        WHEN _envelope.corrupt IS NOT NULL OR NOT array_size({documents}) <=> 2 THEN false
+        WHEN NOT get({documents}[1].data, 0).meta.uid <=> xxhash64(body) THEN false
+        WHEN {looks_nested} THEN {is_nested} IS NOT TRUE
+        ELSE true
+        END"""
+    judged = computed_once(parsed, _intact=F.expr(intact))
+    return judged.withColumn("document", F.expr(f"if(_intact, {documents}[0], NULL)")).drop("_envelope", "_intact")
 
 
 def listed_stations(responses: DataFrame) -> DataFrame:
@@ -50,3 +67,23 @@ def listed_stations(responses: DataFrame) -> DataFrame:
         "request_id", "sdate", "fetched_at", F.posexplode("document.data").alias("entry", "station")
     )
     return flatten_structs(entries)
+
+
+def reaching(responses: DataFrame, window: DateWindow) -> DataFrame:
+    """The responses that can hold a reading of the window. A series may run on past the ``edate`` of its request."""
+    return responses.where(F.col("sdate") <= F.lit(window.end))
+
+
+def unseen_responses(responses: DataFrame, seen: DataFrame) -> DataFrame:
+    """The responses whose ``request_id`` is not in ``seen`` now. Bodies below the lowest new id are not even read."""
+    new = checkpoint(responses.select("request_id").join(seen, "request_id", "left_anti"))
+    recent = responses.where(F.col("request_id") >= F.lit(new.agg(F.min("request_id")).first()[0]))
+    return recent.join(broadcast_if_small(new), "request_id", "left_semi")
+
+
+def _any_text(document: str, condition: str) -> str:
+    """SQL for whether the condition holds for any ``leaf`` of the document that should be text."""
+    readings = "flatten(array_compact(station.data))"
+    lists = ("array(station.meta.name, station.meta.state)", "station.meta.sids", readings)
+    found = " OR ".join(f"exists({leaves}, leaf -> {condition})" for leaves in lists)
+    return f"exists({document}.data, station -> {found})"

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.parse import urlencode
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from rainroute.date_window import DateWindow
 from rainroute.operators.cleaning import within_window
 from rainroute.operators.weather import restrict_to_airports, station_observations
-from rainroute.runtime.scratch import land, new_folder
+from rainroute.runtime.scratch import checkpoint, land, new_folder
 from rainroute.schemas import STATION_REQUEST, STATION_RESPONSE, ddl
-from rainroute.sources.station_json import listed_stations
+from rainroute.sources.station_json import listed_stations, parse_bodies
 
-# Turns request rows into response rows. A request may be answered by several rows.
+# Turns request rows into response rows. Every request needs an answer, which may take several rows.
 WeatherService = Callable[[DataFrame], DataFrame]
 
 # Query parameters that ask for precipitation, with the parts of a station's description that the tables need.
@@ -28,6 +29,18 @@ _WANTED = {"elems": "pcpn", "output": "json", "meta": "name,state,ll,uid,elev,si
 _LANES = 8
 
 
+@dataclass(frozen=True)
+class Patience:
+    """How often to ask in all, and the pause before the second time. Each further pause is twice as long."""
+
+    attempts: int = 4
+    pause_seconds: float = 1.0
+
+
+class UnansweredRequests(RuntimeError):
+    """The service has given no usable answer to some requests."""
+
+
 def plan_requests(
     codes: DataFrame, window: DateWindow, codes_per_request: int = 25, days_per_request: int = 92
 ) -> DataFrame:
@@ -48,20 +61,40 @@ def plan_requests(
     )
 
 
-def fetch_responses(requests: DataFrame, service: WeatherService, folder: str | None = None) -> DataFrame:
-    """The service's answers, each with the start date of its request.
+def fetch_responses(
+    requests: DataFrame, service: WeatherService, folder: str | None = None, patience: Patience = Patience()
+) -> DataFrame:
+    """A usable answer to every request, each with the start date of its request.
+
+    An answer is usable if it is a complete document with a list of stations, even an empty one. A request that gets
+    anything else, or nothing, is made again. If that lasts, the job fails: a gap in the weather would silently drop
+    route-days from the fact table.
 
-    They are saved in the new ``folder`` before anything reads them, so that no later step asks the service again.
+    The new ``folder`` keeps the ``requests`` and all ``answers``, also after a failure. No later step asks again.
     """
-    answers = service(requests).select(*STATION_RESPONSE)
-    return land(answers, folder or new_folder(requests.sparkSession, "responses"))
+    folder = folder or new_folder(requests.sparkSession, "responses")
+    pending, usable = land(requests.select(*STATION_REQUEST), f"{folder}/requests"), None
+    for attempt in range(1, patience.attempts + 1):
+        checked = parse_bodies(service(pending)).select(*STATION_RESPONSE, F.isnotnull("document.data").alias("usable"))
+        answers = land(checked, f"{folder}/answers/attempt={attempt}")
+        good = answers.where("usable").select(*STATION_RESPONSE)
+        usable = good if usable is None else usable.union(good)
+        settled = answers.groupBy("request_id").agg(F.every("usable").alias("whole")).where("whole")
+        pending = pending.join(settled, "request_id", "left_anti")
+        if pending.isEmpty():
+            return usable
+        if attempt < patience.attempts:
+            time.sleep(patience.pause_seconds * 2 ** (attempt - 1))
+    first = ("{} ({} to {}, {})".format(*request) for request in pending.sort("request_id").take(20))
+    raise UnansweredRequests(f"No usable answer to {pending.count()} requests kept in {folder}: {'; '.join(first)}")
 
 
 def fetch_observations(
-    codes: DataFrame, window: DateWindow, service: WeatherService, **request_sizes: int
+    codes: DataFrame, window: DateWindow, service: WeatherService, patience: Patience = Patience(), **request_sizes: int
 ) -> DataFrame:
     """The observations of the given airports in the window, as the service has them now."""
-    responses = fetch_responses(plan_requests(codes, window, **request_sizes), service)
+    codes = checkpoint(codes)
+    responses = fetch_responses(plan_requests(codes, window, **request_sizes), service, patience=patience)
     observations = within_window(station_observations(listed_stations(responses)), window, "date")
     return restrict_to_airports(observations, codes)
 
@@ -76,8 +109,7 @@ def http_service(
 ) -> WeatherService:
     """A service that the executors reach by HTTP GET, with at most ``connections`` requests under way.
 
-    A failed request is repeated after growing pauses. If it keeps failing, so does the job: a gap in the weather
-    would silently drop route-days from the fact table.
+    A request that does not get through is repeated after growing pauses. If it keeps failing, so does the job.
     """
 
     def download(request: dict) -> str:
@@ -85,7 +117,7 @@ def http_service(
         for attempt in range(1, attempts + 1):
             try:
                 with opener(f"{url}?{query}", timeout=timeout_seconds) as answer:
-                    return answer.read().decode("utf-8")
+                    return answer.read().decode("utf-8", errors="replace")
             except (OSError, HTTPException):
                 if attempt == attempts:
                     raise

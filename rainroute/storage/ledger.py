@@ -1,12 +1,12 @@
 """A durable record of the finished parts of a long job."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.runtime import files
 
 
 class Ledger:
-    """One empty marker file per finished unit. Having no content, a marker cannot be half written."""
+    """One marker file per finished unit. It is named after the unit, holds that name, and is written after the work."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -15,5 +15,10 @@ class Ledger:
     def finished(self) -> set[str]:
         return set(files.list_names(self._spark, self._folder))
 
+    def table(self) -> DataFrame:
+        """Every finished ``unit``, for a join."""
+        files.make_folder(self._spark, self._folder)
+        return self._spark.read.text(self._folder).toDF("unit")
+
     def record(self, unit: str) -> None:
-        files.write_text(self._spark, f"{self._folder}/{unit}")
+        files.write_text(self._spark, f"{self._folder}/{unit}", unit)

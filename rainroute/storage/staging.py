@@ -79,6 +79,16 @@ def read_staged(spark: SparkSession, paths: Sequence[str], schema: Schema) -> Da
     return reader.csv(list(paths))
 
 
+def as_loaded(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Rows that fit a table, as they come out of it after staging: in its types, and with null for empty text."""
+    return rows.select(
+        *(
+            (F.nullif(F.col(name), F.lit("")) if sql_type == "string" else F.col(name).cast(sql_type)).alias(name)
+            for name, sql_type in without_lengths(schema).items()
+        )
+    )
+
+
 def require_fit(table: str, rows: DataFrame) -> None:
     """Read every field, and raise if the warehouse table would refuse a row."""
     misfit, *_ = rows.agg(F.min(first_misfit(WAREHOUSE[table])), *map(F.count, rows.columns)).first()

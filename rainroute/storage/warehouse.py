@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import quoted, rows_of, text_literal
+from rainroute.operators.relational import empty_table
 from rainroute.runtime import files
 from rainroute.runtime.scratch import new_folder
-from rainroute.schemas import WAREHOUSE, ddl
+from rainroute.schemas import WAREHOUSE, Schema, ddl, without_lengths
 from rainroute.storage.staging import Staged, WriteMode, read_staged
 
 
@@ -39,29 +40,30 @@ class Warehouse:
     def create_tables(self, tables: Iterable[str] = WAREHOUSE) -> None:
         """Create the tables that are absent. They refuse text that is longer than its column.
 
-        A session without a metastore forgets its tables when it ends. Their files are then attached again.
+        A session without a metastore forgets its tables when it ends. So the warehouse notes beside the tables which
+        folders are its own, and attaches those again. Any other folder that is in the way is refused.
         """
         place = f"LOCATION {text_literal(files.absolute(self.spark, self.location))}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {place}")
-        for table, folder in self._folders(tables).items():
-            clauses = [f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({ddl(WAREHOUSE[table])}) USING parquet"]
-            if self.by_run:
-                clauses.append("PARTITIONED BY (run_id bigint)")
-            attach = files.list_names(self.spark, folder) and not self.spark.catalog.tableExists(self._name(table))
-            if attach:
-                clauses.append(f"LOCATION {text_literal(folder)}")
-            self.spark.sql(" ".join(clauses))
-            if attach and self.by_run:
-                self.spark.catalog.recoverPartitions(self._name(table))
+        for table in tables:
+            if not self.spark.catalog.tableExists(self._name(table)):
+                self._create(table)
+            self._finish_rewrite(table)
 
     def drop_tables(self, tables: Iterable[str] = WAREHOUSE) -> None:
-        """Drop the tables that are present. The catalog removes the files of a table only if it created them."""
+        """Drop the tables that are present, with their rows, whichever process created them.
+
+        The catalog would leave the rows of an attached table behind, so that is emptied first. A folder that merely has
+        a table's name is left alone.
+        """
         self.create_tables(())
-        folders = self._folders(tables)
-        for table in folders:
+        for table in tables:
+            if self._is(table, "owned"):
+                self.create_tables([table])
+                self.insert(table, empty_table(self.spark, self._columns(table)), "overwrite")
             self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
-        if remaining := [folder for folder in folders.values() if files.list_names(self.spark, folder)]:
-            raise FileExistsError(f"The catalog does not own these folders and has left them: {', '.join(remaining)}")
+            if not files.exists(self.spark, f"{self._root}/{table}"):
+                self._mark(table, "owned", False)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._name(table))
@@ -70,6 +72,16 @@ class Warehouse:
         """Bind the rows by position and write them in one commit. A failed append leaves none of them behind."""
         rows.write.insertInto(self._name(table), overwrite=mode == "overwrite")
 
+    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace all rows of a table by some that may be computed from it, and return those with any extra columns.
+
+        They are saved beside the table first. If the job stops after that, ``create_tables`` finishes the change.
+        """
+        rows.write.parquet(self._own_file(table, "next"), mode="overwrite")
+        self._mark(table, "rewriting", True)
+        self._finish_rewrite(table)
+        return self.spark.read.parquet(self._own_file(table, "next"))
+
     def load(self, staged: Staged, mode: WriteMode) -> None:
         """Load what one run staged. If it staged nothing, the table keeps its rows."""
         if staged.rows:
@@ -94,9 +106,43 @@ class Warehouse:
         filled = rows.agg(*(F.count(name).alias(name) for name in rows.columns))
         return filled.select(F.lit(table).alias("table_name"), rows_of(*records))
 
-    def _folders(self, tables: Iterable[str]) -> dict[str, str]:
-        root = unquote(self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
-        return {table: f"{root}/{table}" for table in tables}
+    def _create(self, table: str) -> None:
+        folder = f"{self._root}/{table}"
+        attach = files.exists(self.spark, folder) and files.total_bytes(self.spark, folder) > 0
+        if not self._is(table, "owned"):
+            if attach:
+                raise FileExistsError(f"{folder} holds files that this warehouse has not created")
+            self._mark(table, "owned", True)
+        clauses = [
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({ddl(WAREHOUSE[table])}) USING parquet",
+            "OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY (run_id bigint)" if self.by_run else "",
+            f"LOCATION {text_literal(folder)}" if files.exists(self.spark, folder) else "",
+        ]
+        self.spark.sql(" ".join(clauses))
+        if attach and self.by_run:
+            self.spark.catalog.recoverPartitions(self._name(table))
+
+    def _finish_rewrite(self, table: str) -> None:
+        if self._is(table, "rewriting"):
+            saved = self.spark.read.schema(ddl(self._columns(table))).parquet(self._own_file(table, "next"))
+            self.insert(table, saved, "overwrite")
+            self._mark(table, "rewriting", False)
+
+    def _columns(self, table: str) -> Schema:
+        return {**without_lengths(WAREHOUSE[table]), **({"run_id": "bigint"} if self.by_run else {})}
+
+    def _is(self, table: str, mark: str) -> bool:
+        return bool(files.read_text(self.spark, self._own_file(table, mark)))
+
+    def _mark(self, table: str, mark: str, value: bool) -> None:
+        files.write_text(self.spark, self._own_file(table, mark), "yes" if value else "")
+
+    def _own_file(self, table: str, name: str) -> str:
+        return f"{self._root}/_warehouse/{table}/{name}"
+
+    @cached_property
+    def _root(self) -> str:
+        return unquote(self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
 
     def _name(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"

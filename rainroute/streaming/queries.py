@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rainroute.dataset import Dataset
+from rainroute.plans.episode_store import EpisodeStore
 from rainroute.plans.fact_store import FactStore, RainStore
 from rainroute.runtime.scratch import new_folder
 from rainroute.schemas import FLIGHT, ddl
@@ -50,9 +51,9 @@ def stream_disruption_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cancellation_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each airport's weather cancellations, grouped into episodes as they stream in."""
-    data, table = Dataset(spark, folder), tables.episode_table(spark, new_folder(spark, "episodes"))
-    replay([data.flight_records], partial(jobs.maintain_cancellation_episodes, table=table, window=data.window))
-    return table.read()
+    data, store = Dataset(spark, folder), EpisodeStore(spark, new_folder(spark, "episodes"))
+    replay([data.flight_records], partial(jobs.maintain_cancellation_episodes, store=store, window=data.window))
+    return store.episodes.read()
 
 
 def stream_delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:

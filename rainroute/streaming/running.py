@@ -25,9 +25,10 @@ _STATE_ON_DISK = {
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, stores: int | None = None) -> StreamingQuery:
     """Start or resume a job, with its state in RocksDB unless the session names another store.
 
-    The first start fixes the number of ``stores`` for the life of the checkpoint. The default is one per core.
+    The first start fixes the number of ``stores`` for the life of the checkpoint. The default is the session's number
+    of shuffle partitions.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(stores or spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(stores)} if stores else {}
     with overridden(spark, not_chosen(spark, _STATE_ON_DISK) | partitions):
         return job.option("checkpointLocation", checkpoint).start()
 
@@ -69,5 +70,5 @@ class _Feed:
         self.stream = self._spark.readStream.schema(rows.schema).parquet(self._inbox)
 
     def release(self, batch: int) -> None:
-        for name in self._batches[batch]:
-            files.move(self._spark, f"{self._held}/{name}", f"{self._inbox}/{name}")
+        if paths := [f"{self._held}/{name}" for name in self._batches[batch]]:
+            self._spark.read.schema(self.stream.schema).parquet(*paths).write.parquet(self._inbox, mode="append")

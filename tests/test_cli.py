@@ -8,6 +8,7 @@ import pytest
 
 from rainroute import cli, schemas
 from rainroute.runtime.session import RECOMMENDED, open_session
+from rainroute.storage.stored_table import read_stored
 from tests.builders import flight, response, station, steady_weather, write_file, write_tables
 
 DATES = ["--start", "2017-01-01", "--end", "2017-02-28"]
@@ -34,19 +35,31 @@ def data(tmp_path) -> str:
 def test_build_query_drop_and_reload(run, tmp_path):
     (tmp_path / "flights.csv").write_text("fl_date,origin,dest,arr_delay\n2017-01-05,AAA,BBB,42\n")
     (tmp_path / "weather.json").write_text(steady_weather()["body"])
-    settings = f"# The warehouse\n--database d{uuid4().hex}\n--location '{tmp_path}/the tables'"
-    (tmp_path / "settings").write_text(settings)
-    warehouse, staging = f"@{tmp_path}/settings", ["--staging", tmp_path / "staged", "--staging-dates", tmp_path / "d"]
+    (tmp_path / "settings").write_text(f"# The warehouse\n--location '{tmp_path}/the tables'")
+
+    def warehouse() -> list[str]:
+        """A new database name each time, so that no command finds the tables in the catalog."""
+        return [f"@{tmp_path}/settings", "--database", f"d{uuid4().hex}"]
+
+    staging = ["--staging", tmp_path / "staged", "--staging-dates", tmp_path / "d"]
     statement = "SELECT sum_delays_arrival, pcpn_arr FROM final_dataset JOIN dates USING (fl_date)"
 
     sources = ["--source", tmp_path, "--documents", tmp_path, "--quarantine", tmp_path / "quarantine"]
-    assert "final_dataset: staged, 1 rows" in run("etl", *sources, *DATES, *staging, warehouse)
+    assert "final_dataset: staged, 1 rows" in run("etl", *sources, *DATES, *staging, *warehouse())
     assert (tmp_path / "d" / "dates.csv").is_dir()
-    assert "42.0" in run("sql", statement, warehouse)
-    run("create-tables", "--drop", warehouse)
-    assert "42.0" not in run("sql", statement, warehouse)
-    assert run("load", *staging, warehouse) == "loaded: flights, dates, airports, final_dataset\n"
-    assert "42.0" in run("sql", statement, warehouse)
+    assert "42.0" in run("sql", statement, *warehouse())
+    run("create-tables", "--drop", *warehouse())
+    assert "42.0" not in run("sql", statement, *warehouse())
+    assert run("load", *staging, *warehouse()) == "loaded: flights, dates, airports, final_dataset\n"
+    assert "42.0" in run("sql", statement, *warehouse())
+
+
+def test_a_daily_run_says_what_it_added(run, data, tmp_path):
+    (tmp_path / "flights.csv").write_text("fl_date,origin,dest\n2017-01-05,AAA,BBB\n")
+    inputs = ["--source", tmp_path, "--responses", f"{data}/station_responses.parquet", *DATES]
+    outputs = ["--staging", tmp_path / "staging", "--location", tmp_path / "tables", "--database"]
+    assert "final_dataset: staged, 1 rows" in run("daily-etl", *inputs, *outputs, f"d{uuid4().hex}")
+    assert run("daily-etl", *inputs, *outputs, f"d{uuid4().hex}") == "nothing to add\n"
 
 
 def test_a_query_covers_the_chosen_window(spark, run, data, tmp_path):
@@ -60,9 +73,10 @@ def test_a_stream_works_off_its_inboxes_in_batches(spark, run, tmp_path):
         write_file(tmp_path / "flights" / f"{on}.parquet", schemas.FLIGHT, [flight(on), flight(2)])
     write_file(tmp_path / "weather" / "1.parquet", schemas.STATION_RESPONSE, [steady_weather()])
     inboxes = ["--flights", tmp_path / "flights", "--responses", tmp_path / "weather"]
-    run("stream", *inboxes, *DATES, "--into", tmp_path, "--files-per-batch", 1)
+    run("stream", *inboxes, *DATES, "--into", tmp_path, "--files-per-batch", 1, "--stores", 3)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]"))) == 3
     assert (tmp_path / "checkpoint" / "commits" / "1").exists()
-    assert [row.qty_flights for row in spark.read.parquet(str(tmp_path / "facts" / "data")).collect()] == [1, 1, 1]
+    assert [row.qty_flights for row in read_stored(spark, str(tmp_path / "facts")).collect()] == [1, 1, 1]
 
 
 def test_a_following_stream_picks_up_new_files(run, tmp_path):
@@ -86,13 +100,14 @@ def test_a_following_stream_picks_up_new_files(run, tmp_path):
         finally:
             for query in cli.open_session().streams.active:
                 query.stop()
-    assert [path.name for path in tmp_path.glob("facts/data/part=*")] == ["part=20170101"]
+    assert [path.name for path in tmp_path.glob("facts/data/*/part=*")] == ["part=20170101"]
 
 
 def test_daily_and_backfill(spark, run, data, tmp_path):
     for command in ("daily", "backfill") * 2:
         run(command, "--data", data, *DATES, "--into", tmp_path / command)
-    expected = {"daily/data": 2, "backfill/final_dataset": 2, "backfill/flights": 1}
+    run("read", tmp_path / "daily", "--output", tmp_path / "exported")
+    expected = {"exported": 2, "backfill/final_dataset": 2, "backfill/flights": 1}
     assert {table: spark.read.parquet(str(tmp_path / table)).count() for table in expected} == expected
 
 

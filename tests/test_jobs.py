@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from rainroute import schemas
 from rainroute.date_window import DateWindow
@@ -12,10 +13,15 @@ from rainroute.operators.dimensions import schedule_dimension
 from rainroute.operators.facts import route_day_metrics, route_day_weather
 from rainroute.plans import incremental
 from rainroute.plans.backfill import Backfill
+from rainroute.plans.consolidation import consolidate
+from rainroute.plans.daily_etl import DailyEtl
 from rainroute.plans.etl import EtlSettings, run_etl
 from rainroute.plans.fact_store import FactStore
-from rainroute.plans.loading import ResumableLoad, load_all_or_nothing
+from rainroute.plans.loading import ResumableLoad, load_accepted_lines, load_all_or_nothing
 from rainroute.plans.star import Destinations, build_star, load_folders
+from rainroute.plans.weather_gaps import refetch_gaps
+from rainroute.sources.staged_lines import check_lines
+from rainroute.sources.weather_service import Patience, UnansweredRequests
 from rainroute.storage import tables
 from rainroute.storage.warehouse import Warehouse
 from tests import builders
@@ -62,20 +68,81 @@ def test_the_whole_job_can_be_repeated_and_appended_to(spark, tmp_path):
     assert_same_rows(warehouse.read("final_dataset").select("fl_date", "qty_flights"), [(day(1), 2), (day(32), 1)])
 
 
-def test_the_whole_job_asks_a_service_about_its_own_airports(spark, tmp_path):
-    (tmp_path / "2017.csv").write_text("fl_date,origin,dest\n2017-01-02,AAA,BBB\n2019-01-01,OLD,BBB\n")
-    asked = []
+def answering(body: str):
+    return lambda requests: requests.withColumns({"fetched_at": F.localtimestamp(), "body": F.lit(body)})
 
-    def service(requests):
-        asked.extend(code for row in requests.collect() for code in row.sids.split(","))
-        return builders.responses_of(spark, steady_weather())
 
+def test_the_whole_job_keeps_the_answers_about_its_airports_and_fails_without_them(spark, tmp_path):
+    (tmp_path / "2017.csv").write_text("fl_date,origin,dest\n2017-01-02,AAA,BBB\n2019-01-01,OLD,BBB\n")
     warehouse, work = Warehouse.in_scratch(spark), str(tmp_path / "work")
-    run_etl(EtlSettings(str(tmp_path), Destinations.all_in(work), f"{work}/quarantine", WINDOW), service, warehouse)
-    assert sorted(asked) == ["AAA", "BBB"]
+    settings = EtlSettings(str(tmp_path), Destinations.all_in(work), f"{work}/aside", WINDOW, patience=Patience(2, 0))
+    run_etl(settings, answering(steady_weather()["body"]), warehouse)
+    (answers,) = tmp_path.glob("work/weather/*/answers")
+    asked = spark.read.parquet(str(answers)).select(F.explode(F.split("sids", ",")))
+    assert_same_rows(asked, [("AAA",), ("BBB",)])
+    with pytest.raises(UnansweredRequests, match="2017-01-01 to 2017-03-31, AAA"):
+        run_etl(settings, answering('{"error": "made up"}'), warehouse)
     assert_same_rows(warehouse.read("final_dataset").selectExpr("fl_date", "string(pcpn_arr)"), [(day(2), "0.2")])
 
 
+def test_gaps_are_filled_from_usable_answers_only(spark, tmp_path):
+    def refetch(name: str, service):
+        codes = builders.table(spark, {"code": "string"}, [("AAA",), ("BBB",)])
+        return refetch_gaps(stored, codes, DateWindow(day(1), day(3)), service, str(tmp_path / name), Patience(1))
+
+    stored = tables.observation_table(spark, str(tmp_path / "stored"))
+    stored.append(builders.observations_of(spark, response(1, station(1, "AAA", "T", "M"))))
+    with pytest.raises(UnansweredRequests, match="BBB"):
+        refetch("silent", lambda requests: answering('{"data": []}')(requests.where("sids = 'AAA'")))
+    assert_same_rows(stored.read().select("pcpn"), [("T",), ("M",)])
+    days = refetch("working", answering(response(2, station(1, "AAA", "0.20", None, "9.99"))["body"]))
+    absent = [("BBB", day(on), None, "absent") for on in (1, 2, 3)]
+    assert_same_rows(days, [("AAA", day(2), 0.2, "covered"), ("AAA", day(3), None, "missing"), *absent])
+    assert_same_rows(stored.read().select("pcpn"), [("T",), ("0.20",), (None,)])
+
+
+def test_daily_runs_equal_one_full_run_even_if_interrupted(spark, tmp_path, monkeypatch):
+    def arrive(name: str, *lines: str) -> None:
+        (tmp_path / name).write_text("\n".join(["fl_date,op_carrier_fl_num,origin,dest,arr_delay", *lines]))
+
+    def die_before_the_facts(self, table, *arguments):
+        if table == "final_dataset":
+            raise InterruptedError
+        insert(self, table, *arguments)
+
+    daily, full, insert = Warehouse.in_scratch(spark), Warehouse.in_scratch(spark), Warehouse.insert
+    job = DailyEtl(str(tmp_path), str(tmp_path / "staging"), daily, WINDOW)
+    arrive("a[1].csv", "2017-01-02,1,AAA,BBB,5", "2017-03-01,2,BBB,AAA,0", "2017-01-02,3,CCC,LONG,0", "corrupted")
+    job.run(builders.responses_of(spark, steady_weather()))
+    assert [spark.read.parquet(f"{job.quarantine(1)}/{kind}").count() for kind in ("lines", "flights")] == [1, 1]
+
+    arrive("b.csv", "2017-01-02,1,AAA,BBB,5", "2017-01-02,4,AAA,BBB,40", "2017-02-06,1,AAA,BBB,0")
+    weather = builders.responses_of(spark, steady_weather(), response(2, station(2, "CCC", "0.50"), first=60))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "insert", die_before_the_facts)
+        job.run(weather)
+    assert job.run(weather)
+    assert job.run(weather) == []
+    work = str(tmp_path / "full")
+    run_etl(EtlSettings(str(tmp_path), Destinations.all_in(work), f"{work}/quarantine", WINDOW), weather, full)
+    assert row_counts(daily) == [3, 3, 3, 2]
+    for table in schemas.WAREHOUSE:
+        assert_same_rows(daily.read(table), full.read(table))
+
+
+def test_consolidating_again_changes_no_table(spark):
+    facts = [(run, "final_dataset", f"2017-01-02,AAA,,{delay}{',' * 12}") for run, delay in [(1, 5), (2, 6), (2, 7)]]
+    dimensions = [(1, "flights", SCHEDULE_LINE), (2, "flights", SCHEDULE_LINE[:-10]), *[(1, "dates", DATE_LINE)] * 2]
+    warehouse = Warehouse.in_scratch(spark, by_run=True)
+    warehouse.create_tables()
+    load_accepted_lines(check_lines(staged_lines(spark, *facts, *facts, *dimensions)), warehouse)
+    for _ in range(2):
+        consolidate(warehouse)
+        assert row_counts(warehouse) == [1, 1, 0, 2]
+        assert_same_rows(warehouse.read("flights").select("last_flight_in_ds", "run_id"), [(day(9), 2)])
+        assert_same_rows(warehouse.read("final_dataset").select("sum_delays_arrival", "run_id"), [(6, 2), (7, 2)])
+
+
 # These lines are corrupted on purpose.
 @pytest.mark.parametrize(("bad_line", "error"), [("B,LONG,,,,", ValueError), ("B,BBB", Py4JJavaError)])
 def test_a_bad_staged_file_leaves_the_whole_warehouse_as_it_was(spark, tmp_path, bad_line, error):

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainroute import catalog
+from rainroute.dataset import Dataset
 from rainroute.operators.facts import flight_weather
-from rainroute.runtime.scratch import broadcast_if_small
+from rainroute.plans import star
+from rainroute.runtime.scratch import broadcast_if_small, checkpoint
 from tests.builders import rain_of, steady_weather
 
 QUERIES = catalog.queries()
@@ -58,6 +60,30 @@ def test_unwanted_flights_are_dropped_before_whole_rows_are_shuffled(spark, samp
     assert narrowing in below_shuffle
 
 
+def test_flights_are_shuffled_once_on_their_way_to_the_rain(spark, sample_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(QUERIES["flight_weather"](session, sample_folder))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastHashJoin")) == (1, 2)
+
+
+@pytest.mark.parametrize("name", ["route_day_weather", "dim_airports", "audit_weather_coverage"])
+def test_responses_that_start_after_the_window_are_not_read(spark, sample_folder, name):
+    assert "LessThanOrEqual(sdate,2017-11-30)" in plan_of(QUERIES[name](spark, sample_folder), "formatted")
+
+
+def test_a_build_parses_the_weather_once_and_scans_the_flights_twice(spark, sample_folder, monkeypatch):
+    def noting(rows: DataFrame) -> DataFrame:
+        shared.append(rows)
+        return checkpoint(rows)
+
+    shared, data = [], Dataset(spark, sample_folder)
+    monkeypatch.setattr(star, "checkpoint", noting)
+    built = star.build_star(data.flight_records, data.observations, data.window)
+    everything = "".join(map(plan_of, [*shared, *built.values()]))
+    assert (everything.count("from_json"), everything.count("FileScan parquet [fl_date")) == (1, 2)
+
+
 def test_dating_the_readings_needs_no_shuffle(spark, sample_folder):
     assert "Exchange" not in plan_of(QUERIES["number_readings"](spark, sample_folder))
 
@@ -79,7 +105,7 @@ def test_a_hot_airport_day_is_split_when_the_rain_is_too_large_to_broadcast(spar
         "if(id % 3 = 0, 'AAA', string(id)) AS origin",
         "string(id) AS dest",
     )
-    joined = flight_weather(flights, rain_of(session, steady_weather()))
+    joined = flight_weather(flights, rain_of(session, steady_weather()), broadcast_bytes=100)
     assert "skew=true" in final_plan_of(joined.agg(F.sum("id"), F.count("pcpn_dep"), F.count("pcpn_arr")))
 
 

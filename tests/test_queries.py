@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL, on realistic, awkward, empty and extreme tables."""
 
 import re
+import shutil
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -43,6 +44,12 @@ def test_query_matches_its_sql(comparisons, name, kind):
     comparisons[name, kind].result()
 
 
+def test_files_edited_by_hand_are_ingested_by_the_same_rules(spark, sample_folder, tmp_path):
+    shutil.copyfile(f"{sample_folder}/edited_csv_lines.parquet", tmp_path / "flight_csv_lines.parquet")
+    for name in ("ingest_flight_csv", "audit_flight_files"):
+        assert_matches_sql(QUERIES[name](spark, str(tmp_path)), str(tmp_path), expected_sql.statement(name))
+
+
 def test_preview_gives_five_different_clean_flights(spark, sample_folder):
     rows = set(sorted_rows(QUERIES["preview_flights"](spark, sample_folder)))
     assert len(rows) == 5

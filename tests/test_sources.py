@@ -3,21 +3,25 @@
 import gzip
 import io
 import json
+import zlib
 from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
-from rainroute import schemas
+from rainroute import catalog, schemas
 from rainroute.date_window import DateWindow
 from rainroute.operators.weather import station_observations
 from rainroute.sources.flight_csv import infer_column_types, ingest_flight_csv, read_headed_lines
 from rainroute.sources.line_archive import restore_headed_files
 from rainroute.sources.station_json import listed_stations, read_response_files
-from rainroute.sources.weather_service import fetch_observations, http_service, plan_requests
-from tests.builders import day, response, station, table
+from rainroute.sources.weather_service import Patience, fetch_observations, http_service, plan_requests
+from tests.builders import day, response, station, table, write_tables
 from tests.comparing import assert_same_rows
 
 TEN_DAYS = DateWindow(day(1), day(10))
@@ -75,14 +79,26 @@ def test_a_large_file_is_split_over_tasks(spark, tmp_path):
     assert_same_rows(ingest(session, tmp_path).select("op_carrier_fl_num"), [(number,) for number in range(5000)])
 
 
-def test_a_folder_of_compressed_parts_counts_as_one_file(spark, tmp_path):
+@pytest.mark.parametrize(("ending", "compress"), [("gz", gzip.compress), ("deflate", zlib.compress)])
+def test_a_folder_of_compressed_parts_counts_as_one_file(spark, tmp_path, ending, compress):
     parts = tmp_path / "source" / "year.csv"
     parts.mkdir(parents=True)
     for code in ("AAA", "BBB"):
-        (parts / f"{code}.gz").write_bytes(gzip.compress(f"origin\n{code}\n".encode()))
+        (parts / f"{code}.{ending}").write_bytes(compress(f"origin\n{code}\n".encode()))
     assert_same_rows(ingest(spark, tmp_path).select("file_name", "origin"), [("year.csv", "AAA"), ("year.csv", "BBB")])
 
 
+def test_finding_the_header_reads_only_the_start_of_a_file(spark, tmp_path):
+    (tmp_path / "year.csv").mkdir()
+    whole = gzip.compress(("origin\n" + Random(1).randbytes(500_000).hex("\n", 50)).encode(), 1)
+    # The end is cut off on purpose, so a scan of the whole file fails.
+    (tmp_path / "year.csv" / "part.gz").write_bytes(whole[:-1000])
+    lines = read_headed_lines(spark, str(tmp_path))
+    assert lines.first().header == "origin"
+    with pytest.raises(Py4JJavaError):
+        lines.count()
+
+
 def test_column_types_are_inferred_from_files(spark, tmp_path):
     write_source(tmp_path, {"a.csv": "FL_DATE,Gate\n2017-01-01,7\n,7.5\n"})
     found = infer_column_types(read_headed_lines(spark, f"{tmp_path}/source/"))
@@ -110,6 +126,24 @@ def test_documents_are_read_from_files(spark, tmp_path):
     assert_same_rows(observations.select("faa", "date", "pcpn"), [("AAA", day(5), "0.10"), ("AAA", day(6), "T")])
 
 
+def test_bodies_that_only_look_like_the_document_are_unusable(spark, tmp_path):
+    good = '{"data": [{"meta": {"uid": 1, "name": "[A]", "elev": 5, "sids": ["AAA 3"]}, "data": [["0.10"]]}]}'
+    # These bodies are corrupted on purpose.
+    bad = [f'{good}, "error": "cut"', f"{good}, {good}", f'{good}], "more": [{good}', f"{good}, {good}]}}"]
+    bad += [good.replace("5", "NaN"), good.replace('"[A]"', '{"a": 1}'), good.replace('"0.10"', '["0.10"]')]
+    rows = [response(number) | {"body": body} for number, body in enumerate([good, *bad])]
+    folder, refused = write_tables(tmp_path, station_responses=rows), range(1, len(rows))
+
+    def found(query: str, *columns: str):
+        return catalog.queries()[query](spark, folder).select(*columns)
+
+    assert_same_rows(found("scan_station_json", "request_id", "name"), [(0, "[A]")])
+    assert_same_rows(found("station_observations", "name", "elev", "pcpn"), [("[A]", 5.0, "0.10")])
+    assert_same_rows(found("flatten_nested_fields", "request_id", "uid"), [(0, [1]), *((key, None) for key in refused)])
+    statuses = [(0, "ok"), *((key, "unusable") for key in refused)]
+    assert_same_rows(found("audit_station_responses", "request_id", "status"), statuses)
+
+
 def codes_of(spark, count: int):
     return table(spark, {"code": "string"}, [(f"A{number}",) for number in range(count)])
 
@@ -155,6 +189,21 @@ def test_fetching_survives_failures_however_it_is_split(spark, codes_per_request
     assert_same_rows(observations.select("faa", "date", "pcpn"), expected)
 
 
+def test_unusable_answers_are_asked_for_again(spark):
+    # Made-up failures: an error message, cut-off JSON and plain text.
+    failures, asked = ['{"error": "server busy"}', '{"data": [{"meta"', "Bad gateway"], []
+    working = http_service(SERVICE_URL, opener=unreliable_opener(failures=0))
+
+    def service(requests):
+        asked.append(requests.count())
+        failure = F.when(F.col("sdate") > day(1), failures.pop() if failures else None)
+        return working(requests).withColumn("body", F.coalesce(failure, "body"))
+
+    observations = fetch_observations(codes_of(spark, 1), TEN_DAYS, service, Patience(4, 0), days_per_request=5)
+    assert_same_rows(observations.select("date", "pcpn"), [(day(on), str(on)) for on in range(1, 11)])
+    assert asked == [2, 1, 1, 1]
+
+
 def test_a_service_that_stays_down_fails_the_job(spark):
     service = http_service(SERVICE_URL, attempts=2, pause_seconds=0, opener=unreliable_opener(failures=2))
     with pytest.raises(PythonException, match="No answer"):

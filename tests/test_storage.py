@@ -14,7 +14,7 @@ from rainroute import schemas
 from rainroute.runtime import files, scratch
 from rainroute.storage.observations import read_observations, write_observations
 from rainroute.storage.staging import Staged, read_staged, stage_table
-from rainroute.storage.stored_table import StoredTable
+from rainroute.storage.stored_table import StoredTable, read_stored
 from rainroute.storage.warehouse import Warehouse
 from tests.builders import observations_of, response, station, table
 from tests.comparing import assert_same_rows
@@ -98,14 +98,50 @@ def test_creating_again_keeps_rows_and_dropping_removes_them(spark, warehouse):
     assert warehouse.read("airports").isEmpty()
 
 
-def test_files_that_the_catalog_has_forgotten_are_attached_but_never_removed(spark, warehouse):
-    warehouse.insert("airports", airports_of(spark, {"faa": "AAA"}))
-    later = replace(warehouse, database=f"{warehouse.database}_later")
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same location under a catalog database that knows no tables, as in a new process."""
+    return replace(Warehouse.in_scratch(warehouse.spark, warehouse.by_run), location=warehouse.location)
+
+
+@pytest.mark.parametrize("by_run", [False, True])
+def test_tables_that_the_catalog_has_forgotten_are_attached_and_can_be_dropped(spark, by_run):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    first, rows = Warehouse.in_scratch(session, by_run), airports_of(session, {"faa": "AAA"})
+    first.create_tables()
+    first.insert("airports", rows.withColumn("run_id", F.lit(7)) if by_run else rows)
+    second, third, fourth = (reopened(first) for _ in range(3))
+    second.create_tables()
+    assert second.read("airports").count() == 1
+    third.drop_tables()
+    fourth.create_tables()
+    assert all(fourth.read(name).isEmpty() for name in schemas.WAREHOUSE)
+
+
+def test_a_folder_that_only_has_a_tables_name_is_never_touched(warehouse):
+    warehouse.drop_tables()
+    note = Path(warehouse.location, "dates", "_note")
+    note.parent.mkdir()
+    note.write_text("mine")
+    reopened(warehouse).drop_tables()
+    with pytest.raises(FileExistsError, match="dates"):
+        reopened(warehouse).create_tables()
+    assert note.read_text() == "mine"
+
+
+def test_a_rewrite_that_dies_with_the_table_emptied_is_finished_later(spark, warehouse, monkeypatch):
+    def empty_and_die(self, name, rows, mode):
+        insert(self, name, rows.limit(0), mode)
+        raise ConnectionError
+
+    insert = Warehouse.insert
+    warehouse.insert("airports", airports_of(spark, {"faa": "AAA"}, {"faa": "AAA"}))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "insert", empty_and_die)
+        warehouse.rewrite("airports", warehouse.read("airports").distinct())
+    later = reopened(warehouse)
     later.create_tables()
-    assert later.read("airports").count() == 1
-    with pytest.raises(FileExistsError, match="airports"):
-        later.drop_tables()
-    assert warehouse.read("airports").count() == 1
+    assert_same_rows(later.read("airports").select("faa"), [("AAA",)])
 
 
 def test_observations_read_back_as_they_were_written(spark, tmp_path):
@@ -121,10 +157,11 @@ def test_observations_read_back_as_they_were_written(spark, tmp_path):
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, open_table):
     stored = open_table()
     stored.append(table(spark, PAIRS, [(1, "old"), (1, "twin"), (2, "stays"), (None, "old"), (11, "untouched")]))
-    untouched = list(tmp_path.glob("data/part=1/*"))
+    untouched = list(tmp_path.glob("data/*/part=1/*"))
     assert stored.upsert(table(spark, PAIRS, [(1, "new"), (None, "new"), (21, "added")])) == [0, 2]
     assert_same_rows(stored.read(), [(1, "new"), (2, "stays"), (None, "new"), (11, "untouched"), (21, "added")])
-    assert list(tmp_path.glob("data/part=1/*")) == untouched
+    assert list(tmp_path.glob("data/*/part=1/*")) == untouched != []
+    assert len(list(tmp_path.rglob("part=2/*.parquet"))) == 1
 
 
 def test_a_partition_can_lose_all_its_rows(spark, open_table):
@@ -135,35 +172,29 @@ def test_a_partition_can_lose_all_its_rows(spark, open_table):
     assert_same_rows(stored.read(), [(22, "e"), (31, "d")])
 
 
-def test_an_upsert_that_dies_while_overwriting_is_finished_by_the_next_use(spark, tmp_path, open_table, monkeypatch):
-    stored = open_table()
-    stored.append(table(spark, PAIRS, [(1, "old"), (2, "stays")]))
-    overwrite = stored._overwrite
-
-    def lose_partition_and_die(rows, root, scope):
-        if root != str(tmp_path / "data"):
-            return overwrite(rows, root, scope)
-        for part in tmp_path.glob("data/part=0/*"):
-            part.unlink()
-        raise ConnectionError
-
-    monkeypatch.setattr(stored, "_overwrite", lose_partition_and_die)
-    with pytest.raises(ConnectionError):
-        stored.upsert(table(spark, PAIRS, [(1, "new")]))
-    assert_same_rows(open_table().read(), [(1, "new"), (2, "stays")])
-
-
-def test_an_append_that_dies_after_its_first_file_is_finished_by_the_next_use(spark, open_table, monkeypatch):
-    rows, move = [(1, "a"), (11, "b"), (21, "c")], files.move
-
-    def move_and_die(*arguments):
-        move(*arguments)
+@pytest.mark.parametrize("change", ["upsert", "append"])
+def test_a_change_that_dies_while_committing_leaves_the_table_as_it_was(spark, open_table, monkeypatch, change):
+    def write_half_and_die(session, path, text):
+        files.write_bytes(session, path, text[: len(text) // 2].encode())
         raise ConnectionError
 
+    before, added = [(1, "old"), (2, "stays")], [(3, "a"), (11, "b"), (21, "c")]
+    open_table().append(table(spark, PAIRS, before))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(files, "move", move_and_die)
-        open_table().append(table(spark, PAIRS, rows))
-    assert_same_rows(open_table().read(), rows)
+        patch.setattr(files, "write_text", write_half_and_die)
+        getattr(open_table(), change)(table(spark, PAIRS, added))
+    assert_same_rows(open_table().read(), before)
+    getattr(open_table(), change)(table(spark, PAIRS, added))
+    assert_same_rows(open_table().read(), before + added)
+
+
+def test_a_reader_outlasts_a_change_and_replaced_rows_do_not_pile_up(spark, tmp_path, open_table):
+    open_table().append(table(spark, PAIRS, [(1, "0")]))
+    for version in range(1, 4):
+        earlier = read_stored(spark, str(tmp_path))
+        open_table().upsert(table(spark, PAIRS, [(1, str(version))]))
+        assert_same_rows(earlier, [(1, str(version - 1))])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
 def test_a_temporary_folder_is_the_only_thing_removed(spark):

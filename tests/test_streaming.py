@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainroute import schemas
+from rainroute.plans.episode_store import EpisodeStore
 from rainroute.plans.fact_store import FactStore
 from rainroute.storage import tables
 from rainroute.streaming import jobs
@@ -59,6 +60,7 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, fli
     send(jobs.append_clean_flights(flights.stream, output, WINDOW), flight())
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.getAll == settings
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == int(settings["spark.sql.shuffle.partitions"])
 
 
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, flights, output):
@@ -125,8 +127,8 @@ def test_a_late_cancellation_unites_two_episodes(spark, flights, output, send):
     def cancellation(clock: int, carrier: str | None) -> dict:
         return flight(1, crs_dep_time=clock, op_carrier=carrier, cancellation_code="B")
 
-    table = tables.episode_table(spark, output)
-    job = jobs.maintain_cancellation_episodes(flights.stream, table, WINDOW)
+    store = EpisodeStore(spark, output)
+    job, table = jobs.maintain_cancellation_episodes(flights.stream, store, WINDOW), store.episodes
     send(job, cancellation(559, "XA"), cancellation(1200, "XA"), cancellation(2400, "XB"))
     assert table.read().count() == 3
     send(job, cancellation(1800, None), cancellation(1200, "XA"))
