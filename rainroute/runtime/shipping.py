@@ -3,7 +3,6 @@
 from io import BytesIO
 from pathlib import Path
 from threading import Lock
-from weakref import WeakSet
 from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
@@ -12,7 +11,7 @@ from rainroute.runtime import files
 from rainroute.runtime.scratch import new_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_served = WeakSet()
+_ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 _shipping = Lock()
 
 
@@ -22,13 +21,12 @@ def ship_package(spark: SparkSession) -> None:
     A package that was itself imported from an archive came by ``--py-files``, so the executors have it already.
     """
     with _shipping:
-        if spark.sparkContext in _served or not _PACKAGE.is_dir():
+        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             return
         content = BytesIO()
         with ZipFile(content, "w") as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = files.absolute(spark, f"{new_folder(spark, 'package')}/{_PACKAGE.name}-sources.zip")
+        path = files.absolute(spark, f"{new_folder(spark, 'package')}/{_ARCHIVE}")
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
-        _served.add(spark.sparkContext)
