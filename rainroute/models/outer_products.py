@@ -35,7 +35,7 @@ def explained_products(
     well be redundant, as a full set of indicators is.
 
     All columns are solved at once by preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989)
-    that needs one round of sums per pass. It ends when every scaled squared residual is within its tolerance.
+    that needs one aggregation per pass. It ends when every scaled squared residual is within its tolerance.
     """
     names, limits = list(tolerances), np.array(list(tolerances.values()))
 

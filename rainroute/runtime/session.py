@@ -34,7 +34,7 @@ def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for one short call that reads them only once, and then restore the session."""
+    """Apply settings for one call, and then restore the session. Other threads that want to do the same wait."""
     with _overriding:
         before = {key: spark.conf.get(key, None) for key in settings}
         try:

@@ -60,7 +60,7 @@ class Warehouse:
         for table in tables:
             if self._is(table, "owned"):
                 self.create_tables([table])
-                self.insert(table, empty_table(self.spark, self._columns(table)), "overwrite")
+                self.rewrite(table, empty_table(self.spark, self._columns(table)))
             self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
             if not files.exists(self.spark, f"{self._root}/{table}"):
                 self._mark(table, "owned", False)
