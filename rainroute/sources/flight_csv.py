@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.functions import csv_fields
-from rainroute.functions.columns import named_sql, text_literal
+from rainroute.functions.columns import named_sql
 from rainroute.operators.relational import computed_once, join_matching
 from rainroute.runtime import files
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint, land
@@ -90,14 +90,15 @@ def headed_lines(archive: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type each data line by its header. A bad line has a ``fault`` with ``reason``, ``column_name`` and its text.
 
-    All of this is one projection, within which Spark converts each field once however often the result is used.
+    Of several values that misfit, the leftmost is named. All of this is one projection, within which Spark converts
+    each field once however often the result is used.
     """
     texts = {name: f"get(fields, get(places, {index}))" for index, name in enumerate(FLIGHT)}
     values = {name: _PARSERS[FLIGHT[name]](text) for name, text in texts.items()}
     typed = [name for name, sql_type in FLIGHT.items() if sql_type != "string"]
     misfits = "array({})".format(", ".join(f"{values[name]} IS NULL AND {texts[name]} <> ''" for name in typed))
-    names = "array({})".format(", ".join(map(text_literal, typed)))
-    first_misfit = f"get(array_compact(zip_with({names}, {misfits}, (name, bad) -> if(bad, name, NULL))), 0)"
+    typed_places = "array({})".format(", ".join(f"get(places, {list(FLIGHT).index(name)})" for name in typed))
+    first_misfit = f"get(names, array_min(zip_with({typed_places}, {misfits}, (place, bad) -> if(bad, place, NULL))))"
     fault = f"""CASE
         WHEN array_position({misfits}, true) = 0 AND array_size(fields) = array_size(names) THEN NULL
         WHEN names IS NULL THEN {_fault("bad_header")}
