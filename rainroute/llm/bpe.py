@@ -11,7 +11,6 @@ tokens do not depend on the cut, so the result is the one that encoding the whol
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +23,7 @@ from xxhash import xxh3_128_digest
 from rainroute.functions.columns import column, row_hash
 from rainroute.llm.batches import list_array, map_slices, text_strings, with_computed
 from rainroute.llm.hashing import code_points, rolling_hashes
-from rainroute.llm.tables import Store, stored, unused_name, with_matches, workspace
+from rainroute.llm.tables import Store, distinct_matching, stored, unused_name, with_matches, workspace
 from rainroute.llm.vocabulary import WORD_START, Vocabulary, load_vocabulary, share_vocabulary
 from rainroute.operators.relational import join_matching
 
@@ -37,12 +36,15 @@ def encode_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     chunk_size: int = 512,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``: what the ``tokenizers`` library gives for the whole text, without added special tokens.
 
     The file's truncation and padding are not used. Null and empty texts give no ids. Every row is returned; the id only
     spreads copies over tasks, and may be null or repeated. ``chunk_size`` is the mean number of characters in a chunk,
     and does not change the result. No rows give no rows.
+
+    ``round_trip`` also adds ``decoded`` as ``decode_tokens`` would, but without a second Python worker in each task.
     """
     vocabulary = share_vocabulary(documents.sparkSession, tokenizer_file)
     key, known = row_hash([id_column, text_column]), unused_name(documents, "known")
@@ -50,9 +52,14 @@ def encode_texts(
         texts = documents.select(key.alias("key"), column(text_column).alias("text"))
         reusable = stored(shared_chunks(texts, vocabulary, chunk_size, store), "shared-chunks")
     supplied = with_matches(documents, key, reusable, known)
-    encode = partial(_encode_documents, vocabulary=vocabulary, chunk_size=chunk_size)
-    encoded = with_computed(supplied, encode, {"token_ids": "array<int>"}, text=column(text_column), known=F.col(known))
-    return encoded.drop(known)
+
+    def encode(rows: pa.RecordBatch) -> dict[str, pa.Array]:
+        loaded = load_vocabulary(vocabulary.value)
+        ids = _encode_documents(rows, loaded, chunk_size)
+        return {"token_ids": ids, "decoded": loaded.decode(ids) if round_trip else None}
+
+    outputs = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
+    return with_computed(supplied, encode, outputs, text=column(text_column), known=F.col(known)).drop(known)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids_column: str = "token_ids") -> DataFrame:
@@ -84,7 +91,7 @@ def shared_chunks(texts: DataFrame, vocabulary: Broadcast, chunk_size: int, stor
 
     def encode_owned(rows: pa.RecordBatch) -> pa.RecordBatch:
         encode, encoded = load_vocabulary(vocabulary.value).encode, {}
-        for text, owned in zip(text_strings(rows), rows["owned"].to_pylist()):
+        for text, owned in zip(text_strings(rows), rows["value"].to_pylist()):
             chunks = {_digest(chunk): chunk for chunk in content_defined_chunks(text, chunk_size)}
             encoded |= {digest: encode(chunks[digest]) for digest in chunks.keys() & owned}
         columns = [pa.array(values, pa.binary()) for values in (list(encoded), list(encoded.values()))]
@@ -94,8 +101,7 @@ def shared_chunks(texts: DataFrame, vocabulary: Broadcast, chunk_size: int, stor
     uses = listed.select("key", F.explode("digests").alias("digest"))
     owners = uses.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("uses")).where("uses > 1")
     duties = store(owners.groupBy("key").agg(F.collect_list("digest").alias("value")))
-    owning = with_matches(texts, F.col("key"), duties, "owned").where("owned IS NOT NULL")
-    tokens = store(map_slices(owning, encode_owned, "digest binary, ids binary").dropDuplicates(["digest"]))
+    tokens = store(map_slices(distinct_matching(texts, duties), encode_owned, "digest binary, ids binary"))
     wanted = listed.distinct().select("key", F.explode(F.array_distinct("digests")).alias("digest"))
     supplied = join_matching(wanted, tokens, ["digest"])
     return supplied.groupBy("key").agg(F.collect_list(F.struct("digest", "ids")).alias("value"))
@@ -120,15 +126,15 @@ def repaired(vocabulary: Vocabulary, encoded_chunks: Iterable[tuple[str, bytes]]
     yield encode("".join(unsettled))
 
 
-def _encode_documents(rows: pa.RecordBatch, vocabulary: Broadcast, chunk_size: int) -> dict[str, pa.Array]:
-    loaded, documents = load_vocabulary(vocabulary.value), []
+def _encode_documents(rows: pa.RecordBatch, vocabulary: Vocabulary, chunk_size: int) -> pa.ListArray:
+    documents = []
     for text, supplied in zip(text_strings(rows), rows["known"].to_pylist()):
         known = {entry["digest"]: entry["ids"] for entry in supplied or ()}
         chunks = content_defined_chunks(text, chunk_size)
-        encodings = (known.get(_digest(chunk)) or loaded.encode(chunk) for chunk in chunks)
-        documents.append(b"".join(repaired(loaded, zip(chunks, encodings))))
+        encodings = (known.get(_digest(chunk)) or vocabulary.encode(chunk) for chunk in chunks)
+        documents.append(b"".join(repaired(vocabulary, zip(chunks, encodings))))
     ids = np.frombuffer(b"".join(documents), np.int32)
-    return {"token_ids": list_array(ids, [len(document) // ids.itemsize for document in documents])}
+    return list_array(ids, [len(document) // ids.itemsize for document in documents])
 
 
 def _word_starts_backwards(chunk: str) -> Iterator[int]:

@@ -55,14 +55,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group under links of at most two bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
-    tokenizer_file = word_tokenizer_file()
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file)
-    return bpe.decode_tokens(encoded, tokenizer_file).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_texts(documents, word_tokenizer_file(), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

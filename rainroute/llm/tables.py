@@ -14,7 +14,7 @@ from rainroute.runtime.session import overridden
 
 Store = Callable[[DataFrame], DataFrame]
 
-# The size of the filter in ``with_matches``: at most 16 MiB of rows.
+# The Bloom filters are broadcast as at most this many rows of two longs, whatever the size of the data.
 _FILTER_WORDS = 2**20
 # What a written table was shuffled from is never read again, but would hold its disk until a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -95,7 +95,20 @@ def with_matches(rows: DataFrame, key: Column, matches: DataFrame, name: str) ->
     A Bloom filter of fixed size, made of the keys, lets rows that have no match skip the shuffle. With very many keys
     the filter lets all rows through, and this is a plain join. Null matches null. ``rows`` are read twice.
     """
-    word, bits, partner = (unused_name(rows, stem) for stem in ("word", "bits", "partner"))
+    partner = unused_name(rows, "partner")
+    likely, others = _sieved(rows, key, matches)
+    values = matches.select(F.col("key").alias(partner), F.col("value").alias(name))
+    joined = likely.join(values, key.eqNullSafe(F.col(partner)), "left").drop(partner)
+    return joined.union(others.withColumn(name, F.lit(None)))
+
+
+def distinct_matching(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """One of the rows for each ``key`` that a stored table has too, joined to that. Others skip the shuffle."""
+    return _sieved(rows, F.col("key"), matches)[0].dropDuplicates(["key"]).join(matches, "key")
+
+
+def _sieved(rows: DataFrame, key: Column, matches: DataFrame) -> list[DataFrame]:
+    """The rows that may have a match, and those that cannot. Each key sets two bits in one word of the filter."""
 
     def word_of(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(_FILTER_WORDS))
@@ -104,13 +117,11 @@ def with_matches(rows: DataFrame, key: Column, matches: DataFrame, name: str) ->
         first, second = (F.call_function("shiftleft", F.expr("1L"), F.hash(value, F.lit(seed))) for seed in (1, 2))
         return first.bitwiseOR(second)
 
+    word, bits = (unused_name(rows, stem) for stem in ("word", "bits"))
     words = matches.groupBy(word_of(F.col("key")).alias(word)).agg(F.bit_or(bits_of(F.col("key"))).alias(bits))
     probed = rows.join(F.broadcast(words), word_of(key) == F.col(word), "left")
     may_match = F.col(bits).bitwiseAND(bits_of(key)).eqNullSafe(bits_of(key))
-    values = matches.select(F.col("key").alias(partner), F.col("value").alias(name))
-    joined = probed.where(may_match).drop(word, bits).join(values, key.eqNullSafe(F.col(partner)), "left")
-    together = joined.unionByName(probed.where(~may_match).drop(word, bits), allowMissingColumns=True)
-    return together.select(*map(column, rows.columns), name)
+    return [probed.where(side).drop(word, bits) for side in (may_match, ~may_match)]
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:

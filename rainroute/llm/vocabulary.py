@@ -14,8 +14,12 @@ from tokenizers import Tokenizer
 # A space after a visible character. No token spans the place before it, and neither side changes the other's tokens.
 WORD_START = re.compile(r" (?<=\S )")
 
-_WORDS_PER_GENERATION = 250_000
-_PROBE = "It's  a Probe,\n 12 cafés \t and é ΣΑΣ !? "
+# A word also falls apart between a Latin letter and punctuation, and between a line feed and a Latin letter.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_LATIN_WORD = re.compile(f"[{_LATIN}]+")
+_INNER_BORDER = re.compile(rf"[{_LATIN}](?=[.,:;!?\n])|\S\n(?=[{_LATIN}])")
+
+_PROBE = "It's  a Probe,\n 12 cafés \t and e\u0301 ΣΑΣ !? one.\nTwo\nthree: a;b!c?d.e,f\n\ng "
 
 
 class Vocabulary:
@@ -25,7 +29,8 @@ class Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._openings, self._words = _RecentWords(self.tokenizer, ""), _RecentWords(self.tokenizer, " ")
+        self._openings = _RecentWords(self.tokenizer, "", 50_000)
+        self._words = _RecentWords(self.tokenizer, " ", 200_000, self._openings)
 
     def encode(self, text: str) -> bytes:
         opening, *words = WORD_START.split(text)
@@ -51,7 +56,7 @@ def share_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     vocabulary = load_vocabulary(definition)
     added = vocabulary.tokenizer.get_added_tokens_decoder().values()
-    spans_words = any(token.rstrip or WORD_START.search(f"x{token.content}") for token in added)
+    spans_words = any(token.lstrip or token.rstrip or not _is_unbroken(token.content) for token in added)
     if spans_words or vocabulary.encode(_PROBE) != _encoded(vocabulary.tokenizer, _PROBE):
         raise ValueError(f"The tokens of {tokenizer_file} depend on text beyond the next space")
     return spark.sparkContext.broadcast(definition)
@@ -63,22 +68,53 @@ def load_vocabulary(definition: str) -> Vocabulary:
 
 
 class _RecentWords(dict):
-    """The ids of words after a prefix. Words that are not used for a whole generation are forgotten."""
+    """The ids of words after a prefix. Words that are not used for a whole ``generation`` are forgotten."""
 
     _LONGEST = 64
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
-        self._tokenizer, self._prefix, self._older = tokenizer, prefix, {}
+    def __init__(self, tokenizer: Tokenizer, prefix: str, generation: int, remainders: dict | None = None):
+        self._tokenizer, self._prefix, self._generation, self._older = tokenizer, prefix, generation, {}
+        self._remainders = self if remainders is None else remainders
+        self._merge = tokenizer.model.tokenize
+        self._lead, self._spelling = _latin_spelling(tokenizer, prefix)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word) or _encoded(self._tokenizer, self._prefix + word)
-        if len(self) >= _WORDS_PER_GENERATION:
+        ids = self._older.get(word) or self._encode(word)
+        if len(self) >= self._generation:
             self._older = dict(self)
             self.clear()
         if len(word) <= self._LONGEST:
             self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        """Plain words go straight to the merges, which take a fraction of the time of the library's other steps."""
+        if self._spelling and _LATIN_WORD.fullmatch(word):
+            tokens = self._merge(self._lead + word.translate(self._spelling))
+            return array("i", [token.id for token in tokens]).tobytes()
+        if len(word) <= self._LONGEST and (border := _INNER_BORDER.search(word)):
+            return self[word[: border.end()]] + self._remainders[word[border.end() :]]
+        return _encoded(self._tokenizer, self._prefix + word)
+
+
+def _latin_spelling(tokenizer: Tokenizer, prefix: str) -> tuple[str, dict[int, str]]:
+    """How the prefix and each Latin letter reach the merges. No letters if more happens to a word than that."""
+    if tokenizer.pre_tokenizer is None:
+        return prefix, {}
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LATIN}
+    lead = "".join(pieces(f"{prefix}a")).removesuffix(spelling[ord("a")])
+    return lead, spelling if pieces(prefix + _LATIN) == [lead + _LATIN.translate(spelling)] else {}
+
+
+def _is_unbroken(added_token: str) -> bool:
+    """Whether the library gets to see the token whole, wherever it stands."""
+    return not (" " in added_token or _INNER_BORDER.search(added_token) or _LATIN_WORD.fullmatch(added_token))
+
 
 def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
     return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

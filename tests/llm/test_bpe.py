@@ -17,7 +17,7 @@ from rainroute.llm.vocabulary import Vocabulary, share_vocabulary
 from tests.llm.corpus import documents_of, odd_rows, prose, read_rows, rows_with_extras_intact
 
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-PIECES = [*"  \n\t'Σé.7́ \x1c\u0085😀", "the", "Ing", "'ll", "<|endoftext|>", "<|", "ᄀ", "ᅡ"]
+PIECES = [*"  \n\t'ΣéÜßµª.,!7\u0301\xa0\x1c\x85😀\u1100\u1161", "the", "Ing", "'ll", "<|endoftext|>", "<|"]
 
 
 def file_of(name: str) -> str:

@@ -10,7 +10,8 @@ from rainroute.llm.chat import Turn, format_conversations, instruction_template,
 
 PIECES = [*"ab &<[{\n😀", "</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "&amp;", "&lt;", "&#91;", "{0}"]
 tricky_texts = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
-conversations = st.lists(st.builds(Turn, st.sampled_from(["user", "assistant"]) | tricky_texts, tricky_texts), max_size=6)
+roles = st.sampled_from(["user", "assistant"]) | tricky_texts
+conversations = st.lists(st.builds(Turn, roles, tricky_texts), max_size=6)
 
 
 def turns_of(spark, rows):
