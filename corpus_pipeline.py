@@ -47,9 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, with a digest of the text that they decode to."""
-    tokenizer_file = word_tokenizer_file()
-    encoded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), tokenizer_file)
-    return bpe.decode_tokens(encoded, tokenizer_file).selectExpr(
+    rows = docs.select("doc_id", "lang", "source", "text")
+    return bpe.encode_texts(rows, word_tokenizer_file(), round_trip=True).selectExpr(
         "doc_id",
         "lang",
         "source",
