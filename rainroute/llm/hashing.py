@@ -1,4 +1,4 @@
-"""Rolling hashes and bit votes over whole arrays. Arithmetic wraps around at 64 bits."""
+"""Rolling hashes and bit votes over whole arrays. Arithmetic wraps around."""
 
 import unicodedata
 from functools import cache
@@ -9,8 +9,8 @@ SPACE = ord(" ")
 
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
-_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_BYTE_LIMIT = 255
+_LOWEST_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
+_LOW_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 # Unicode has no letters or digits beyond its first four planes.
 _LETTER_PLANES_END = 0x40000
 
@@ -41,10 +41,22 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def rolling_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
-    """The hash of each run of ``size`` consecutive symbols, by its first place."""
-    if len(symbols) < size:
-        return np.empty(0, np.uint64)
-    return scrambled(_polynomials(symbols.astype(np.uint64, copy=False), size))
+    """The 64-bit hash of each run of ``size`` consecutive symbols, by its first place."""
+    return scrambled(polynomials(symbols.astype(np.uint64, copy=False), size))
+
+
+def polynomials(symbols: np.ndarray, size: int) -> np.ndarray:
+    """The same, unscrambled and in the symbols' own unsigned type. A window is built from two of half its size."""
+    half, count = size // 2, max(len(symbols) - size + 1, 0)
+    if not half or not count:
+        return symbols[:count]
+    halves, modulus = polynomials(symbols, half), 2 ** (8 * symbols.itemsize)
+    result = halves[:count] * pow(_BASE, half, modulus)
+    result += halves[half : half + count]
+    if size % 2:
+        result *= _BASE % modulus
+        result += symbols[size - 1 :]
+    return result
 
 
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
@@ -52,44 +64,30 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def majority_bits(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The SimHash of each run of hashes: the bits that are set in over half of them. An empty run gives 0.
+def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The SimHash of each of the consecutive runs of hashes: the bits set in over half of them. An empty run gives 0.
 
-    Eight bit positions are counted at once, one in each byte of a word, in stretches too short to overflow a byte.
+    Many bit positions are counted at once: one in each nibble of a word for up to 15 hashes, and then one in each byte
+    for up to 17 such sums.
     """
-    result = np.zeros(len(starts), np.uint64)
+    result = np.zeros(len(lengths), np.uint64)
     filled = lengths > 0
     if not filled.any():
         return result
-    starts, lengths = starts[filled], lengths[filled]
-    stretches = -(-lengths // _BYTE_LIMIT)
-    firsts = np.repeat(starts, stretches) + places_in_runs(stretches) * _BYTE_LIMIT
-    stops = np.minimum(firsts + _BYTE_LIMIT, np.repeat(starts + lengths, stretches))
-    borders = np.column_stack([firsts, stops]).ravel()
-    lanes = np.zeros(len(hashes) + 1, np.uint64)
-    sums = np.empty((len(firsts), 8), "<u8")
-    for bit in range(8):
-        np.right_shift(hashes, bit, out=lanes[:-1])
-        lanes &= _LOWEST_BIT_OF_EACH_BYTE
-        sums[:, bit] = np.add.reduceat(lanes, borders)[::2]
-    votes = np.add.reduceat(sums.view(np.uint8).astype(np.int32), np.cumsum(stretches) - stretches)
-    won = (votes > lengths[:, None] // 2).reshape(-1, 8, 8).transpose(0, 2, 1)
+    starts, counts = _stretches(lengths[filled], 15)
+    nibbles = np.stack([np.add.reduceat((hashes >> bit) & _LOWEST_BIT_OF_EACH_NIBBLE, starts) for bit in range(4)])
+    starts, counts = _stretches(counts, 17)
+    sums = np.add.reduceat(np.vstack([nibbles, nibbles >> 4]) & _LOW_NIBBLES, starts, axis=1)
+    votes = np.add.reduceat(sums.T.astype("<u8", order="C").view(np.uint8).astype(np.int32), np.cumsum(counts) - counts)
+    won = (votes > lengths[filled, None] // 2).reshape(-1, 8, 8).transpose(0, 2, 1)
     result[filled] = np.packbits(won.ravel(), bitorder="little").view("<u8")
     return result
 
 
-def _polynomials(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Windows are built from two of half their size, so that long ones take few passes."""
-    if size == 1:
-        return symbols
-    half, count = size // 2, len(symbols) - size + 1
-    halves = _polynomials(symbols, half)
-    result = halves[:count] * np.uint64(pow(_BASE, half, 2**64))
-    result += halves[half : half + count]
-    if size % 2:
-        result *= np.uint64(_BASE)
-        result += symbols[size - 1 :]
-    return result
+def _stretches(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of at most ``limit`` start within consecutive runs, and how many each run has."""
+    counts = -(-lengths // limit)
+    return np.repeat(np.cumsum(lengths) - lengths, counts) + places_in_runs(counts) * limit, counts
 
 
 @cache

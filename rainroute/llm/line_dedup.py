@@ -1,84 +1,44 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 1. Every line is normalised and gets a 128-bit SimHash. Equal lines are reduced to one *form*; no text is shuffled.
-2. The SimHash is cut into blocks, and forms that agree in a block meet in a bucket. By the pigeonhole principle that
-   holds for all that differ in fewer bits than there are blocks, and by chance for many that differ in more.
-3. Only the forms that have a partner with close bits fetch their text. Each is verified against its bucket's first
-   form, which settles a crowd of near copies in linear time. The others are verified against the whole bucket, in
-   tiles of bounded size, so no link is lost.
+2. Forms are joined on pigeonhole blocks of their SimHash.
+3. Those that have a partner with close bits fetch their text, and the pairs are verified by their edit distance.
 4. Links are closed into connected groups, and all occurrences but the first of each group are cut out.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rainroute.functions.columns import column
-from rainroute.llm.batches import map_batches, map_slices, text_strings, with_computed
-from rainroute.llm.edit_distance import are_similar
-from rainroute.llm.hashing import code_points, folded, majority_bits, places_in_runs, rolling_hashes, scrambled
-from rainroute.llm.tables import Store, document_identity, stored, tiled, unused_name, with_matches, workspace
+from rainroute.llm.batches import map_slices, text_strings
+from rainroute.llm.hashing import places_in_runs
+from rainroute.llm.line_likeness import LineLikeness, normalised_lines
+from rainroute.llm.line_links import find_circles, verified_links
+from rainroute.llm.tables import (
+    Store,
+    distinct_matching,
+    document_identity,
+    stored,
+    unused_name,
+    with_matches,
+    workspace,
+)
 from rainroute.operators.graph import connected_components
 from rainroute.operators.relational import computed_once, join_matching
-from rainroute.runtime.scratch import broadcast_if_small
 
 _FORM = ["digest", "high", "low"]
 
 
-@dataclass(frozen=True)
-class LineLikeness:
-    """When two different normalised lines are linked.
-
-    Their SimHashes, made of runs of ``gram_size`` characters, agree in one of ``blocks`` blocks and differ in at most
-    ``max_bits``; and one minus their edit distance over the longer length is at least ``min_similarity``.
-    More blocks find more lines, and make fuller buckets: five keep them small up to some 10 ** 10 distinct lines.
-    """
-
-    min_similarity: float = 0.8
-    gram_size: int = 5
-    blocks: int = 5
-    max_bits: int = 24
-
-    def __post_init__(self):
-        if not 3 <= self.blocks <= 64:
-            raise ValueError("There must be 3 to 64 blocks")
-
-    def simhashes(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The high and the low 64 bits for each line. One n-gram starts at each character."""
-        padding = "\n" * (self.gram_size - 1)
-        lengths = np.array([len(line) for line in lines], int)
-        starts = np.cumsum(lengths + len(padding)) - lengths - len(padding)
-        hashes = rolling_hashes(code_points(padding.join(lines) + padding), self.gram_size)
-        return majority_bits(scrambled(hashes), starts, lengths), majority_bits(hashes, starts, lengths)
-
-    def buckets(self) -> Column:
-        """For each block of the bits in ``high`` and ``low``, one long made of its value and its number."""
-        keys = []
-        for block in range(self.blocks):
-            start, stop = 128 * block // self.blocks, 128 * (block + 1) // self.blocks
-            bits = F.shiftrightunsigned("low" if start < 64 else "high", start % 64)
-            if start < 64 < stop:
-                bits = bits.bitwiseOR(F.shiftleft("high", 64 - start))
-            keys.append(bits.bitwiseAND(2 ** (stop - start) - 1) * self.blocks + block)
-        return F.array(*keys)
-
-
-def normalised_lines(text: str) -> list[str]:
-    """The lines in lower case, as their runs of letters and digits with one space between."""
-    return [line.strip() for line in folded(text, "LMN").tobytes().decode("utf-32-le").split("\n")]
-
-
 def dedupe_lines(
     documents: DataFrame,
     likeness: LineLikeness = LineLikeness(),
     id_column: str = "doc_id",
     text_column: str = "text",
     tile_lines: int = 2000,
+    task_lines: int = 1_000_000,
 ) -> DataFrame:
     """Keep one occurrence of each connected group of equal or linked lines, and add the number of ``lines_removed``.
 
@@ -87,12 +47,22 @@ def dedupe_lines(
     digit always stay, so null and empty texts do too. A text that loses all its lines becomes empty.
 
     Every row is returned, with its other columns. Rows that are equal in id and text count as one document, and get the
-    same result. No rows give no rows. ``tile_lines`` bounds a task's memory and does not change the result.
+    same result. No rows give no rows. A task holds the texts of about twice ``tile_lines`` at a time, or the hashes of
+    ``task_lines``; neither changes the result.
     """
     identity = document_identity(id_column, text_column)
     texts = documents.select(identity.alias("document"), column(text_column).alias("text"))
     with workspace(documents.sparkSession, "lines") as store:
-        surplus = _surplus_lines(texts, likeness, tile_lines, store)
+        occurrences, place = store(_occurrences(texts, likeness)), F.struct("document", "line")
+        distinct = occurrences.groupBy(*_FORM).agg(F.min(place).alias("first"), (F.count("*") > 1).alias("repeats"))
+        forms = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+        circles = store(find_circles(forms, likeness, tile_lines, task_lines, store))
+        members = circles.selectExpr("node AS key").distinct()
+        suspects = store(distinct_matching(forms.withColumn("key", F.col("node")), members).drop("key"))
+        wordings = store(_wordings(texts, suspects, store))
+        groups = connected_components(store(verified_links(circles, wordings, likeness, tile_lines, store)))
+        keepers = _keepers(forms, store(suspects.join(groups, "node")))
+        surplus = occurrences.join(keepers, _FORM).where(~place.eqNullSafe(F.col("first")))
         by_document = surplus.groupBy(F.col("document").alias("key")).agg(F.collect_set("line").alias("value"))
         removals = stored(by_document, "repeated-lines")
     removed, lines, rest = (unused_name(documents, stem) for stem in ("removed", "lines", "rest"))
@@ -107,8 +77,8 @@ def dedupe_lines(
     return shortened.withColumns(results).drop(removed, lines, rest)
 
 
-def _surplus_lines(texts: DataFrame, likeness: LineLikeness, tile_lines: int, store: Store) -> DataFrame:
-    """The ``document`` and ``line`` of every occurrence that is not the first of its group."""
+def _occurrences(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The ``document``, ``line`` number and form of every line that has a letter or digit."""
 
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
         strings = text_strings(rows)
@@ -122,57 +92,10 @@ def _surplus_lines(texts: DataFrame, likeness: LineLikeness, tile_lines: int, st
         return described.filter(np.fromiter(map(bool, lines), bool))
 
     schema = f"document {texts.dtypes[0][1]}, line int, digest long, high long, low long"
-    occurrences = store(map_slices(texts, describe, schema))
-    place = F.struct("document", "line")
-    distinct = occurrences.groupBy(*_FORM).agg(F.min(place).alias("first"), (F.count("*") > 1).alias("repeats"))
-    forms = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-    suspects = store(_suspects(forms, likeness, tile_lines, store))
-    members = suspects.join(store(_wordings(texts, forms.join(suspects, "node", "left_semi"), store)), "node")
-    linked = store(forms.join(connected_components(store(_links(members, likeness, tile_lines, store))), "node"))
-    heads = linked.groupBy("component").agg(F.min("first").alias("first"))
-    keepers = (
-        join_matching(linked.drop("first"), heads, ["component"])
-        .select(*_FORM, "first")
-        .union(forms.where("repeats").select(*_FORM, "first"))
-    )
-    return occurrences.join(keepers, _FORM).where(~place.eqNullSafe(F.col("first")))
-
-
-def _suspects(forms: DataFrame, likeness: LineLikeness, tile_lines: int, store: Store) -> DataFrame:
-    """``bucket`` and ``node`` where a form may have a partner. Crowded buckets pass whole, without being gathered."""
-
-    def with_close_partner(rows: pa.RecordBatch) -> pa.RecordBatch:
-        bucket, high, low = (rows[name].to_numpy().view(np.uint64) for name in ("bucket", "high", "low"))
-        found, places, gap = np.zeros(len(bucket), bool), np.arange(len(bucket)), 0
-        while len(places):
-            gap += 1
-            places = places[places >= gap]
-            places = places[bucket[places] == bucket[places - gap]]
-            close = places[_bits_apart(high, low, places, places - gap) <= likeness.max_bits]
-            found[close] = found[close - gap] = True
-        return rows.select(["bucket", "node"]).filter(found)
-
-    entries = forms.select(F.explode(likeness.buckets()).alias("bucket"), "node", "high", "low")
-    crowded = broadcast_if_small(store(entries.groupBy("bucket").count().where(F.col("count") > tile_lines)))
-    gathered = entries.join(crowded, "bucket", "left_anti").repartition("bucket").sortWithinPartitions("bucket")
-    schema = "bucket long, node long"
-    screened = map_batches(gathered, lambda batches: map(with_close_partner, _whole_buckets(batches)), schema)
-    return screened.union(entries.join(crowded, "bucket", "left_semi").select("bucket", "node"))
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows anew, so that no bucket spans two batches."""
-    rest = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        buckets = rows["bucket"].to_numpy()
-        cut = np.searchsorted(buckets, buckets[-1])
-        rest = [rows.slice(cut)]
-        yield rows.slice(0, cut)
-    yield from rest
-
-
-def _wordings(texts: DataFrame, forms: DataFrame, store: Store) -> DataFrame:
+    return map_slices(texts, describe, schema)
+
+
+def _wordings(texts: DataFrame, suspects: DataFrame, store: Store) -> DataFrame:
     """The ``node``, bits and normalised ``text`` of some forms, read from where each first occurs."""
 
     def normalise(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -180,62 +103,16 @@ def _wordings(texts: DataFrame, forms: DataFrame, store: Store) -> DataFrame:
         return rows.drop_columns("text").append_column("text", normalised)
 
     wanted = F.collect_list(F.struct("first.line", "node", "high", "low")).alias("value")
-    requests = store(forms.groupBy(F.col("first.document").alias("key")).agg(wanted))
-    asked = with_matches(texts, F.col("document"), requests, "wanted").where("wanted IS NOT NULL")
+    requests = store(suspects.groupBy(F.col("first.document").alias("key")).agg(wanted))
+    asked = distinct_matching(texts.withColumnRenamed("document", "key"), requests)
     lines = computed_once(asked, lines=F.split("text", "\n")).selectExpr(
-        "inline(transform(wanted, form -> struct(form.node, form.high, form.low, lines[form.line] AS text)))"
+        "inline(transform(value, form -> struct(form.node, form.high, form.low, lines[form.line] AS text)))"
     )
     return map_slices(lines, normalise, "node long, high long, low long, text string")
 
 
-def _links(members: DataFrame, likeness: LineLikeness, tile_lines: int, store: Store) -> DataFrame:
-    """Enough verified links to connect whatever all the links within the buckets would."""
-
-    def verify(rows: pa.RecordBatch) -> dict[str, pa.Array]:
-        pairs = zip(rows["text"].to_pylist(), rows["other"].to_pylist())
-        verdicts = [other is not None and are_similar(text, other, likeness.min_similarity) for text, other in pairs]
-        return {"settled": pa.array(verdicts)}
-
-    def link_tile(open_forms: pa.Table, all_forms: pa.Table) -> pa.Table:
-        return _link_tile(open_forms, all_forms, likeness)
-
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("node", "high", "low", "text")).alias("leader"))
-    close = F.expr("bit_count(high ^ leader.high) + bit_count(low ^ leader.low)") <= likeness.max_bits
-    paired = join_matching(members, leaders, ["bucket"])
-    other = F.when(close, F.col("leader.text"))
-    verified = with_computed(paired, verify, {"settled": "boolean"}, text=F.col("text"), other=other)
-    tried = store(verified.withColumn("leader", F.col("leader.node")))
-    sizes = tried.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("settled")) / tile_lines).alias("rows"),
-        F.ceil(F.count("*") / tile_lines).alias("columns"),
-    )
-    unsettled = join_matching(tried, sizes.where("rows > 0"), ["bucket"])
-
-    def dealt(forms: DataFrame, own: str, other: str):
-        names = ["bucket", "row", "column", "node", "high", "low", "text"]
-        return tiled(forms, "node", own, other).select(*names).toDF(*names).groupBy(*names[:3])
-
-    tiles = dealt(unsettled.where("NOT settled"), "row", "column").cogroup(dealt(unsettled, "column", "row"))
-    stars = tried.where("settled AND node != leader").selectExpr("leader AS source", "node AS target")
-    return stars.union(tiles.applyInArrow(link_tile, "source long, target long"))
-
-
-def _link_tile(open_forms: pa.Table, all_forms: pa.Table, likeness: LineLikeness) -> pa.Table:
-    """A spanning forest of the links between two sets of forms. Pairs that are connected already are not verified."""
-    both = pa.concat_tables([open_forms, all_forms], promote_options="default")
-    nodes, texts = both["node"].to_numpy(), both["text"].to_pylist()
-    high, low = (both[half].to_numpy().view(np.uint64) for half in ("high", "low"))
-    groups, others = nodes.copy(), np.arange(open_forms.num_rows, both.num_rows)
-    for form in range(open_forms.num_rows):
-        apart = _bits_apart(high, low, form, others)
-        close = apart <= likeness.max_bits
-        partners = others[close][np.argsort(apart[close])]
-        while len(partners := partners[groups[partners] != groups[form]]):
-            if are_similar(texts[form], texts[partners[0]], likeness.min_similarity):
-                groups[groups == groups[form]] = groups[partners[0]]
-            partners = partners[1:]
-    return pa.table({"source": groups, "target": nodes}).filter(groups != nodes)
-
-
-def _bits_apart(high: np.ndarray, low: np.ndarray, first, second) -> np.ndarray:
-    return np.bitwise_count(high[first] ^ high[second]) + np.bitwise_count(low[first] ^ low[second])
+def _keepers(forms: DataFrame, linked: DataFrame) -> DataFrame:
+    """For the forms that repeat or are linked, a ``first`` occurrence that all their others yield to."""
+    heads = linked.groupBy("component").agg(F.min("first").alias("first"))
+    of_groups = join_matching(linked.drop("first"), heads, ["component"])
+    return of_groups.select(*_FORM, "first").union(forms.where("repeats").select(*_FORM, "first"))

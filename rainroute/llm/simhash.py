@@ -92,6 +92,5 @@ def _fingerprints(rows: pa.RecordBatch, shingle_words: int) -> dict[str, pa.Arra
         words = text.lower().split()
         shingles = map(b" ".join, zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
         hashes.append(np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64))
-    lengths = np.array([len(own) for own in hashes])
-    bits = majority_bits(np.concatenate(hashes), np.cumsum(lengths) - lengths, lengths)
+    bits = majority_bits(np.concatenate(hashes), np.array([len(own) for own in hashes]))
     return {"fingerprint": pa.array(bits.view(np.int64))}

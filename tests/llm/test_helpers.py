@@ -29,12 +29,13 @@ def test_rolling_hashes_are_equal_just_for_equal_windows(text, size):
 def test_majority_bits_need_over_half_of_the_votes():
     hashes = np.random.default_rng(1).integers(0, 2**64, 3000, np.uint64)
     hashes[2000:] |= np.uint64(0xFF00FF)
-    starts, lengths = np.array([0, 0, 1, 5, 300, 2000]), np.array([0, 1, 2, 255, 256, 1000])
+    lengths = np.array([0, 1, 2, 15, 16, 0, 255, 256, 1455, 1000, 0])
+    starts = np.cumsum(lengths) - lengths
     expected = [
         sum(1 << bit for bit in range(64) if 2 * sum(int(one) >> bit & 1 for one in hashes[start:][:length]) > length)
         for start, length in zip(starts, lengths)
     ]
-    assert majority_bits(hashes, starts, lengths).tolist() == expected
+    assert majority_bits(hashes, lengths).tolist() == expected
 
 
 @settings(deadline=None)

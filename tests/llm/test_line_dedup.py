@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from rainroute.llm.edit_distance import edit_distance
-from rainroute.llm.line_dedup import LineLikeness, dedupe_lines, normalised_lines
+from rainroute.llm.line_dedup import dedupe_lines
+from rainroute.llm.line_likeness import LineLikeness, normalised_lines
 from tests.llm.corpus import documents_of, groups_of, odd_rows, prose, rows_with_extras_intact
 
 
@@ -20,7 +21,7 @@ def brute_force(rows: list[tuple], likeness: LineLikeness) -> dict[int, str]:
         differing = bits[first] ^ bits[second]
         return (
             differing.bit_count() <= likeness.max_bits
-            and any(not differing & (2**stop - 2**start) for start, stop in zip(borders, borders[1:]))
+            and sum(not differing & (2**stop - 2**start) for start, stop in zip(borders, borders[1:])) >= 2
             and 1 - edit_distance(first, second) / max(len(first), len(second)) >= likeness.min_similarity - 1e-12
         )
 
@@ -50,11 +51,15 @@ def drifting_lines() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("likeness", "tile_lines"), [(LineLikeness(), 2000), (LineLikeness(min_similarity=0.95, blocks=9, max_bits=18), 8)]
+    ("likeness", "limits"),
+    [
+        (LineLikeness(), {}),
+        (LineLikeness(min_similarity=0.95, blocks=14, max_bits=18), {"tile_lines": 6, "task_lines": 11}),
+    ],
 )
-def test_groups_match_brute_force_however_buckets_are_split(spark, likeness, tile_lines):
+def test_groups_match_brute_force_however_buckets_are_split(spark, likeness, limits):
     rows = drifting_lines()
-    cleaned = dedupe_lines(documents_of(spark, rows), likeness, tile_lines=tile_lines).collect()
+    cleaned = dedupe_lines(documents_of(spark, rows), likeness, **limits).collect()
     assert {row.doc_id: row.text for row in cleaned} == brute_force(rows, likeness)
     assert sum(row.lines_removed for row in cleaned) > 100
 
@@ -74,5 +79,12 @@ def test_first_occurrences_stay_and_odd_rows_are_unharmed(spark):
     assert found == Counter([*((row[0], text) for row, text in changes), *(row[:2] for row in odd_rows())])
 
 
+def test_a_line_has_the_same_bits_in_any_company_and_long_unrelated_lines_stay_apart():
+    lines = ["", "a", prose(1, 5), prose(2, 100_000), prose(3, 100_000)]
+    together = list(zip(*LineLikeness().simhashes(lines)))
+    assert together == [next(zip(*LineLikeness().simhashes([line]))) for line in lines]
+    assert sum(int(one ^ other).bit_count() for one, other in zip(*together[-2:])) > 2 * LineLikeness().max_bits
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedupe_lines(documents_of(spark, [])).isEmpty()
