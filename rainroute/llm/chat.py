@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rainroute.llm.batches import SLICE_BYTES, map_batches, slices, text_strings
 

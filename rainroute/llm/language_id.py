@@ -6,7 +6,6 @@ n-gram. A text's masks are counted per language. A fuller filter says yes more o
 corrected by that filter's own rate of false positives before the highest wins.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial

@@ -47,6 +47,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(row.token_ids for row in encoded) == sorted(expected)
 
 
+def test_later_stages_take_rows_that_the_first_would_have_dropped(spark):
+    docs = corpus_of(spark, [(1, None), (1, None), (2, ""), (None, " ")])
+    kept = [stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES[1:]]
+    assert list(map(len, kept)) == [4, 1, 0, 4]
+    assert {row.n_tokens for row in kept[-1]} == {0}
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     corpus_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
