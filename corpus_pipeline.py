@@ -1,9 +1,15 @@
 """From raw documents to token ids for training: language filter, line dedup, near dedup, mixing and encoding.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return rows with the columns of ``documents``.
+the last return rows with the columns that they were given, extra ones included.
+
+Odd rows follow the operators' rules. Null and empty texts go in the first stage; a later stage that is given some keeps
+them (line dedup), keeps one (near dedup), never takes them (mixing) or gives them no tokens. Repeated rows stay until
+near dedup keeps one. Ties go to the smallest id, null ids last. A null source is a source. No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +17,7 @@ from rainroute.functions.columns import column
 from rainroute.llm import bpe, language_id, line_dedup, mixing, simhash
 from rainroute.llm.queries import SOURCE_WEIGHTS, read_table, word_tokenizer_file
 from rainroute.llm.tables import stored, workspace
+from rainroute.runtime.session import open_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.3
@@ -89,3 +96,11 @@ def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _shelter(name: str) -> str:
     return name if name in DOCUMENT_COLUMNS else f"kept_{name}"
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    options = parser.parse_args()
+    run(open_session("corpus"), options.data).write.parquet(options.output)
