@@ -77,7 +77,8 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         size = edges.where("legs = 0").count()
         shortcuts = latest_per_key(edges.where("source != target"), ["target"], [-F.col("length"), "source"])
         state = starts.selectExpr("node", "0 AS hops", "0D AS distance").distinct()
-        for _ in range(size // STEPS_PER_PASS + 2):
+        # A new shortcut adds lengths in another order, which can still gain a rounding error.
+        for _ in range(size.bit_length() + size // STEPS_PER_PASS + 2):
             shortcuts, reached = save_shortcuts(shortcuts.where(F.col("legs") < size))[0], state
             for _ in range(STEPS_PER_PASS):
                 arriving = _leaving(edges.union(shortcuts), reached).groupBy(F.col("target").alias("node"))

@@ -41,6 +41,13 @@ def test_shortest_paths_along_a_long_chain(spark):
     assert_same_rows(found, [(node, hops[node], length) for node, length in brute_force.distances(legs, "n0").items()])
 
 
+def test_rounding_is_not_taken_for_a_negative_cycle(spark):
+    legs = [("a", "b", 0.1), ("b", "c", 0.2), ("c", "d", 0.3)]
+    edges = table(spark, {"source": "string", "target": "string", "length": "double"}, legs)
+    found = shortest_paths(edges, table(spark, {"node": "string"}, [("a",)]))
+    assert_same_rows(found, [("a", 0, 0), ("b", 1, 0.1), ("c", 2, 0.3), ("d", 3, 0.6)])
+
+
 def test_a_negative_cycle_raises(spark):
     edges = table(spark, {"source": "string", "target": "string", "length": "double"}, [("a", "b", 1), ("b", "a", -2)])
     with pytest.raises(NotConverged):
