@@ -1,6 +1,6 @@
 """Handing texts to Python in slices whose working arrays fit a processor's cache."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -37,9 +37,10 @@ def slices(rows: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordB
         yield rows.slice(start, stop - start)
 
 
-def list_array(values: np.ndarray | pa.Array, lengths) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:
     """Consecutive runs of the values as lists."""
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
+    ends = np.cumsum(lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, int))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
 
 
 def map_batches(
@@ -50,15 +51,22 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Turn each slice of rows that have a ``text`` into any number of new rows."""
-    return map_batches(rows, lambda batches: (function(part) for batch in batches for part in slices(batch)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(part) for batch in batches for part in slices(batch, size))
+
+    return map_batches(rows, apply, schema)
 
 
 def with_computed(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], dict[str, pa.Array]],
     outputs: dict[str, str],
+    size: int = SLICE_BYTES,
     **inputs: Column,
 ) -> DataFrame:
     """Add the columns, named and typed in ``outputs``, that ``function`` makes from slices of the ``inputs``.
@@ -70,7 +78,7 @@ def with_computed(
 
     def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for arrays in batches:
-            for part in slices(pa.record_batch(list(arrays) if len(names) > 1 else [arrays], names)):
+            for part in slices(pa.record_batch(list(arrays) if len(names) > 1 else [arrays], names), size):
                 results = function(part)
                 yield pa.StructArray.from_arrays([results[name] for name in outputs], list(outputs))
 

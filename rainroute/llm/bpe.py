@@ -10,8 +10,8 @@ inwards from the cut until that agrees exactly with the chunks' own tokens at th
 tokens do not depend on the cut, so the result is the one that encoding the whole text gives.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,14 @@ from xxhash import xxh3_128_digest
 
 from rainroute.functions.columns import column, row_hash
 from rainroute.llm.batches import list_array, map_slices, text_strings, with_computed
-from rainroute.llm.hashing import code_points, rolling_hashes
+from rainroute.llm.hashing import code_points, polynomials
 from rainroute.llm.tables import Store, distinct_matching, stored, unused_name, with_matches, workspace
 from rainroute.llm.vocabulary import WORD_START, Vocabulary, load_vocabulary, share_vocabulary
 from rainroute.operators.relational import join_matching
 
 _WINDOW = 16
+# Words repeat enough within this much text for encoding each once to pay.
+_BATCH_BYTES = 2**21
 
 
 def encode_texts(
@@ -59,7 +61,8 @@ def encode_texts(
         return {"token_ids": ids, "decoded": loaded.decode(ids) if round_trip else None}
 
     outputs = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
-    return with_computed(supplied, encode, outputs, text=column(text_column), known=F.col(known)).drop(known)
+    encoded = with_computed(supplied, encode, outputs, _BATCH_BYTES, text=column(text_column), known=F.col(known))
+    return encoded.drop(known)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids_column: str = "token_ids") -> DataFrame:
@@ -77,7 +80,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids_column: str = "to
 
 def content_defined_chunks(text: str, chunk_size: int) -> list[str]:
     """Cut at the marks of the rolling hash, but not at one that closely follows another, as in a run of one letter."""
-    marks = np.flatnonzero(rolling_hashes(code_points(text), _WINDOW) <= (2**64 - 1) // chunk_size) + _WINDOW
+    marks = np.flatnonzero(polynomials(code_points(text), _WINDOW) <= (2**32 - 1) // chunk_size) + _WINDOW
     cuts = marks[np.diff(marks, prepend=0) >= _WINDOW].tolist()
     return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)]) if start < stop]
 
@@ -90,58 +93,74 @@ def shared_chunks(texts: DataFrame, vocabulary: Broadcast, chunk_size: int, stor
         return pa.record_batch({"key": rows["key"], "digests": pa.array(digests, pa.list_(pa.binary()))})
 
     def encode_owned(rows: pa.RecordBatch) -> pa.RecordBatch:
-        encode, encoded = load_vocabulary(vocabulary.value).encode, {}
+        chunks = {}
         for text, owned in zip(text_strings(rows), rows["value"].to_pylist()):
-            chunks = {_digest(chunk): chunk for chunk in content_defined_chunks(text, chunk_size)}
-            encoded |= {digest: encode(chunks[digest]) for digest in chunks.keys() & owned}
-        columns = [pa.array(values, pa.binary()) for values in (list(encoded), list(encoded.values()))]
-        return pa.record_batch(columns, ["digest", "ids"])
+            present = {_digest(chunk): chunk for chunk in content_defined_chunks(text, chunk_size)}
+            chunks |= {digest: present[digest] for digest in present.keys() & owned}
+        columns = list(chunks), load_vocabulary(vocabulary.value).encode(list(chunks.values()))
+        return pa.record_batch([pa.array(values, pa.binary()) for values in columns], ["digest", "ids"])
 
     listed = store(map_slices(texts, list_digests, "key long, digests array<binary>"))
     uses = listed.select("key", F.explode("digests").alias("digest"))
     owners = uses.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("uses")).where("uses > 1")
     duties = store(owners.groupBy("key").agg(F.collect_list("digest").alias("value")))
-    tokens = store(map_slices(distinct_matching(texts, duties), encode_owned, "digest binary, ids binary"))
+    owning = distinct_matching(texts, duties)
+    tokens = store(map_slices(owning, encode_owned, "digest binary, ids binary", _BATCH_BYTES))
     wanted = listed.distinct().select("key", F.explode(F.array_distinct("digests")).alias("digest"))
     supplied = join_matching(wanted, tokens, ["digest"])
     return supplied.groupBy("key").agg(F.collect_list(F.struct("digest", "ids")).alias("value"))
 
 
-def repaired(vocabulary: Vocabulary, encoded_chunks: Iterable[tuple[str, bytes]]) -> Iterator[bytes]:
-    """The ids of a text in pieces, from its chunks with the ids that each has on its own.
+def repaired(vocabulary: Vocabulary, documents: Sequence[Sequence[str]], encodings: dict[str, bytes]) -> list[bytes]:
+    """The ids of texts that are given as their chunks, from the ids that each chunk has on its own.
 
     A chunk that agrees nowhere, like one in the middle of a very long word, is encoded again with its neighbours.
     """
-    encode, unsettled = vocabulary.encode, []
-    for chunk, ids in encoded_chunks:
-        heads = ((match.start(), encode(chunk[: match.start()])) for match in WORD_START.finditer(chunk))
-        tails = ((place, encode(chunk[place:])) for place in _word_starts_backwards(chunk))
-        start, head = next(((place, head) for place, head in heads if ids.startswith(head)), (len(chunk), b""))
-        stop, tail = next(((place, tail) for place, tail in tails if ids.endswith(tail)), (0, b""))
-        unsettled.append(chunk[:start] if start <= stop else chunk)
-        if start <= stop:
-            yield encode("".join(unsettled))
-            yield ids[len(head) : len(ids) - len(tail)]
-            unsettled = [chunk[stop:]]
-    yield encode("".join(unsettled))
+    cores, layouts = _agreeing_cores(vocabulary, encodings), []
+    for chunks in documents:
+        layouts.append(layout := [])
+        unsettled = []
+        for chunk in chunks:
+            head, core, tail = cores.get(chunk, (chunk, None, None))
+            unsettled.append(head)
+            if core is not None:
+                layout.append(("".join(unsettled), core))
+                unsettled = [tail]
+        layout.append(("".join(unsettled), b""))
+    joins = iter(vocabulary.encode([join for layout in layouts for join, _ in layout]))
+    return [b"".join(next(joins) + core for _, core in layout) for layout in layouts]
+
+
+def _agreeing_cores(vocabulary: Vocabulary, encodings: dict[str, bytes]) -> dict[str, tuple[str, bytes, str]]:
+    """For each chunk, the shortest head and tail that encode to its own outermost ids, and the ids between them."""
+    cores, inner = {}, {chunk: (0, len(chunk)) for chunk in encodings}
+    while inner := {chunk: span for chunk, wider in inner.items() if (span := _outermost_word_starts(chunk, *wider))}:
+        outer = ((chunk[:start], chunk[stop:]) for chunk, (start, stop) in inner.items())
+        ends = vocabulary.encode(list(chain.from_iterable(outer)))
+        for chunk, head, tail in zip(list(inner), ends[::2], ends[1::2]):
+            if (ids := encodings[chunk]).startswith(head) and ids.endswith(tail):
+                start, stop = inner.pop(chunk)
+                cores[chunk] = chunk[:start], ids[len(head) : len(ids) - len(tail)], chunk[stop:]
+    return cores
+
+
+def _outermost_word_starts(chunk: str, after: int, before: int) -> tuple[int, int] | None:
+    if not (first := WORD_START.search(chunk, after + 1, before)):
+        return None
+    last = chunk.rfind(" ", 0, before)
+    while not WORD_START.match(chunk, last):
+        last = chunk.rfind(" ", 0, last)
+    return first.start(), last
 
 
 def _encode_documents(rows: pa.RecordBatch, vocabulary: Vocabulary, chunk_size: int) -> pa.ListArray:
-    documents = []
-    for text, supplied in zip(text_strings(rows), rows["known"].to_pylist()):
-        known = {entry["digest"]: entry["ids"] for entry in supplied or ()}
-        chunks = content_defined_chunks(text, chunk_size)
-        encodings = (known.get(_digest(chunk)) or vocabulary.encode(chunk) for chunk in chunks)
-        documents.append(b"".join(repaired(vocabulary, zip(chunks, encodings))))
-    ids = np.frombuffer(b"".join(documents), np.int32)
-    return list_array(ids, [len(document) // ids.itemsize for document in documents])
-
-
-def _word_starts_backwards(chunk: str) -> Iterator[int]:
-    place = len(chunk)
-    while (place := chunk.rfind(" ", 0, place)) > 0:
-        if WORD_START.match(chunk, place):
-            yield place
+    documents = [content_defined_chunks(text, chunk_size) for text in text_strings(rows)]
+    known = dict(zip(*(values.to_pylist() for values in rows["known"].flatten().flatten())))
+    encodings = {chunk: known.get(_digest(chunk)) if known else None for chunk in chain.from_iterable(documents)}
+    unknown = [chunk for chunk, ids in encodings.items() if ids is None]
+    texts = repaired(vocabulary, documents, encodings | dict(zip(unknown, vocabulary.encode(unknown))))
+    ids = np.frombuffer(b"".join(texts), np.int32)
+    return list_array(ids, [len(text) // ids.itemsize for text in texts])
 
 
 def _digest(chunk: str) -> bytes:

@@ -1,25 +1,37 @@
-"""A tokenizer file of the ``tokenizers`` library, loaded once per Python worker and applied word by word."""
+"""A BPE tokenizer file of the ``tokenizers`` library, loaded once per Python worker and applied to batches of texts.
 
+Texts are cut into pieces at places that no token spans, and each distinct piece of a batch is encoded once. Plain Latin
+words are merged all at once. Any other piece goes through the library, whose normalising costs several times as much.
+"""
+
+import json
 import re
-from array import array
+from collections.abc import Sequence
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+
+from rainroute.llm.batches import list_array
+from rainroute.llm.hashing import SPACE, code_points
+from rainroute.llm.merges import Merges
 
 # A space after a visible character. No token spans the place before it, and neither side changes the other's tokens.
 WORD_START = re.compile(r" (?<=\S )")
 
-# A word also falls apart between a Latin letter and punctuation, and between a line feed and a Latin letter.
+# The same holds between a Latin letter and one of these marks, and between a single line feed and a Latin letter.
+_MARKS = '\n!"#$%&()*,-./:;?@'
 _LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_LATIN_WORD = re.compile(f"[{_LATIN}]+")
-_INNER_BORDER = re.compile(rf"[{_LATIN}](?=[.,:;!?\n])|\S\n(?=[{_LATIN}])")
+_LETTER, _MARK, _BLANK = 1, 2, 4
 
-_PROBE = "It's  a Probe,\n 12 cafés \t and e\u0301 ΣΑΣ !? one.\nTwo\nthree: a;b!c?d.e,f\n\ng "
+_LONGEST_WORD = 24
+_PROBE = "It's  a Probe,\n 12 cafés \t and é ΣΑΣ !? one.\nTwo\n\nthree" + "x".join(_MARKS) + " "
 
 
 class Vocabulary:
@@ -29,12 +41,20 @@ class Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._openings = _RecentWords(self.tokenizer, "", 50_000)
-        self._words = _RecentWords(self.tokenizer, " ", 200_000, self._openings)
-
-    def encode(self, text: str) -> bytes:
-        opening, *words = WORD_START.split(text)
-        return self._openings[opening] + b"".join(map(self._words.__getitem__, words))
+        model = json.loads(definition)["model"]
+        if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
+            raise ValueError("Only plain BPE models are supported")
+        self._merges = Merges(model["vocab"], model["merges"])
+        self._spelling = self._spelling_table(model["vocab"], model["end_of_word_suffix"] or "")
+        self._remembered = lru_cache(maxsize=2**16)(self._by_library)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(map(_is_cut_or_missed, added)) or self._ids([_PROBE]).to_pylist() != [self._by_library(_PROBE)]:
+            raise ValueError("The tokens of a word depend on text beyond the next space or punctuation mark")
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        lists = self._ids(texts)
+        ids = lists.values.to_numpy()
+        return [ids[start:stop].tobytes() for start, stop in pairwise(lists.offsets.to_numpy().tolist())]
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """Without a decoder the library joins the tokens by spaces, which Arrow does for a whole column at once."""
@@ -46,19 +66,66 @@ class Vocabulary:
         usable = ([one for one in ids or () if one is not None and one >= 0] for ids in id_lists.to_pylist())
         return pa.array([self.tokenizer.decode(ids, skip_special_tokens=False) for ids in usable], pa.string())
 
+    def _ids(self, texts: Sequence[str]) -> pa.ListArray:
+        points, borders = code_points("".join(texts)), np.cumsum([0, *map(len, texts)])
+        cuts = _cuts(points, borders)
+        buffers = [None, pa.py_buffer(cuts * points.itemsize), pa.py_buffer(points)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        lists = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(lists.offsets.take(np.searchsorted(cuts, borders)), lists.values)
+
+    def _encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
+        """A piece is given by its code points. It is plain if those are Latin letters, perhaps after one space."""
+        offsets = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1) // 4
+        points, starts, lengths = np.frombuffer(pieces.buffers()[2], "<u4", offsets[-1]), offsets[:-1], np.diff(offsets)
+        letters = np.add.reduceat(_kinds(points) == _LETTER, starts, dtype=int)
+        plain = (letters > 0) & (letters <= _LONGEST_WORD) & (letters + (points[starts] == SPACE) == lengths)
+
+        characters, ends = points[np.repeat(plain, lengths)], np.cumsum(lengths[plain])
+        characters[ends - 1] += 0x100
+        spelled = self._spelling.take(characters, axis=0)
+        sizes = np.add.reduceat(spelled.ravel() >= 0, (ends - lengths[plain]) * spelled.shape[1], dtype=int)
+        merged = list_array(*self._merges.apply(spelled[spelled >= 0], sizes))
+
+        texts = (piece.decode("utf-32-le") for piece in pieces.filter(~plain).to_pylist())
+        others = [self._by_library(text) if len(text) > _LONGEST_WORD else self._remembered(text) for text in texts]
+        places = np.where(plain, np.cumsum(plain), len(merged) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([merged, pa.array(others, merged.type)]).take(places)
+
+    def _by_library(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _spelling_table(self, ids: dict[str, int], word_end: str) -> np.ndarray:
+        """The symbols that the merges get for a Latin letter or leading space, padded with -1.
+
+        The rows are by code point, and from 0x100 on again for the last letter of a word.
+        """
+
+        def spelled(text: str) -> str:
+            normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            text = normalizer.normalize_str(text) if normalizer else text
+            return "\n".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+        spelling = {ord(letter): spelled(letter) for letter in _LATIN}
+        spelling[SPACE] = spelled(" a").removesuffix(spelled("a"))
+        if spelled(f" {_LATIN}") != f" {_LATIN}".translate(spelling):
+            raise ValueError("The tokens of a word depend on more than its letters, or on text beyond the next space")
+        table = np.full((0x200, max(map(len, spelling.values()))), -1, np.int32)
+        for point, symbols in spelling.items():
+            table[[point, 0x100 + point], : len(symbols)] = [ids[symbol] for symbol in symbols]
+            if symbols:
+                table[0x100 + point, len(symbols) - 1] = ids[symbols[-1] + word_end]
+        return table
+
     @cached_property
     def _tokens(self) -> pa.Array:
         return pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.string())
 
 
 def share_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    """Send a tokenizer file to the executors. One that cannot be applied word by word is refused."""
+    """Send a tokenizer file to the executors. One that cannot be applied piece by piece is refused."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    vocabulary = load_vocabulary(definition)
-    added = vocabulary.tokenizer.get_added_tokens_decoder().values()
-    spans_words = any(token.lstrip or token.rstrip or not _is_unbroken(token.content) for token in added)
-    if spans_words or vocabulary.encode(_PROBE) != _encoded(vocabulary.tokenizer, _PROBE):
-        raise ValueError(f"The tokens of {tokenizer_file} depend on text beyond the next space")
+    load_vocabulary(definition)
     return spark.sparkContext.broadcast(definition)
 
 
@@ -67,54 +134,31 @@ def load_vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-class _RecentWords(dict):
-    """The ids of words after a prefix. Words that are not used for a whole ``generation`` are forgotten."""
-
-    _LONGEST = 64
-
-    def __init__(self, tokenizer: Tokenizer, prefix: str, generation: int, remainders: dict | None = None):
-        self._tokenizer, self._prefix, self._generation, self._older = tokenizer, prefix, generation, {}
-        self._remainders = self if remainders is None else remainders
-        self._merge = tokenizer.model.tokenize
-        self._lead, self._spelling = _latin_spelling(tokenizer, prefix)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word) or self._encode(word)
-        if len(self) >= self._generation:
-            self._older = dict(self)
-            self.clear()
-        if len(word) <= self._LONGEST:
-            self[word] = ids
-        return ids
+def _cuts(points: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The borders of the pieces of texts that are laid end to end, with these borders of their own."""
+    kinds, cut = _kinds(points), np.zeros(len(points) + 1, bool)
+    cut[borders] = True
+    after_visible = (kinds[:-1] < _BLANK) & ~cut[1:-1]
+    cut[1:-1] |= after_visible & (points[1:] == SPACE)
+    cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] & _MARK > 0)
+    cut[2:-1] |= after_visible[:-1] & (points[1:-1] == ord("\n")) & (kinds[2:] == _LETTER)
+    return np.flatnonzero(cut)
 
-    def _encode(self, word: str) -> bytes:
-        """Plain words go straight to the merges, which take a fraction of the time of the library's other steps."""
-        if self._spelling and _LATIN_WORD.fullmatch(word):
-            tokens = self._merge(self._lead + word.translate(self._spelling))
-            return array("i", [token.id for token in tokens]).tobytes()
-        if len(word) <= self._LONGEST and (border := _INNER_BORDER.search(word)):
-            return self[word[: border.end()]] + self._remainders[word[border.end() :]]
-        return _encoded(self._tokenizer, self._prefix + word)
 
+def _kinds(points: np.ndarray) -> np.ndarray:
+    return _kind_table().take(points, mode="clip")
 
-def _latin_spelling(tokenizer: Tokenizer, prefix: str) -> tuple[str, dict[int, str]]:
-    """How the prefix and each Latin letter reach the merges. No letters if more happens to a word than that."""
-    if tokenizer.pre_tokenizer is None:
-        return prefix, {}
 
-    def pieces(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LATIN}
-    lead = "".join(pieces(f"{prefix}a")).removesuffix(spelling[ord("a")])
-    return lead, spelling if pieces(prefix + _LATIN) == [lead + _LATIN.translate(spelling)] else {}
-
-
-def _is_unbroken(added_token: str) -> bool:
-    """Whether the library gets to see the token whole, wherever it stands."""
-    return not (" " in added_token or _INNER_BORDER.search(added_token) or _LATIN_WORD.fullmatch(added_token))
-
-
-def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+@lru_cache(maxsize=1)
+def _kind_table() -> np.ndarray:
+    """It ends just after the last white space of Unicode."""
+    characters = map(chr, range(0x3002))
+    kinds = (_LETTER * (one in _LATIN) + _MARK * (one in _MARKS) + _BLANK * one.isspace() for one in characters)
+    return np.fromiter(kinds, np.uint8)
+
+
+def _is_cut_or_missed(token: AddedToken) -> bool:
+    """Whether the library might not get to see an added token whole, with the white space that it takes along."""
+    points = code_points(token.content)
+    in_pieces = len(_cuts(points, np.array([0, len(points)]))) > 2 or any(map(str.isspace, token.content))
+    return in_pieces or token.lstrip or token.rstrip or token.single_word or bool((_kinds(points) == _LETTER).all())

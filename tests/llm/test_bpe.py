@@ -1,6 +1,8 @@
 """Encoding and decoding against the tokenizers library on whole texts."""
 
 import os
+import random
+import string
 from array import array
 from functools import cache
 from hashlib import sha256
@@ -48,10 +50,19 @@ def test_the_query_matches_the_library(spark, sample_folder):
 @given(st.sampled_from(NAMES), st.lists(st.sampled_from(PIECES), max_size=40).map("".join), st.integers(1, 25))
 def test_joins_are_repaired_wherever_the_cuts_fall(name, text, size):
     vocabulary, chunks = vocabulary_of(name), [text[start : start + size] for start in range(0, len(text), size)]
-    ids = b"".join(bpe.repaired(vocabulary, zip(chunks, map(vocabulary.encode, chunks))))
+    (ids,) = bpe.repaired(vocabulary, [chunks], dict(zip(chunks, vocabulary.encode(chunks))))
     assert array("i", ids).tolist() == round_trip(name, text)[0]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_a_batch_of_random_texts_matches_the_library(name):
+    chance = random.Random(1)
+    alphabets = [PIECES, "aeinrst  ", "aa ", "".join(map(chr, range(0x180))), string.printable, "éàüßñÿ ."]
+    texts = ["".join(chance.choices(chance.choice(alphabets), k=chance.randrange(40))) for _ in range(20_000)]
+    found = [array("i", ids).tolist() for ids in vocabulary_of(name).encode(texts)]
+    assert found == [round_trip(name, text)[0] for text in texts]
+
+
 def test_a_shared_passage_is_encoded_once_wherever_it_stands(spark):
     passage = prose(1, 1000)
     texts = [(1, f"{prose(2, 33)} {passage}"), (2, f"{prose(3, 71)} {passage} end"), (3, prose(4, 1000))]
