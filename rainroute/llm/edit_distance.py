@@ -1,10 +1,9 @@
 """Levenshtein distances: the fewest symbols to insert, delete or replace."""
 
+from collections import deque
 from collections.abc import Hashable, Iterator, Sequence
 from os.path import commonprefix
 
-_ANCHOR = 16
-
 
 def allowed_edits(length: int, min_similarity: float) -> int:
     """The most edits with which ``1 - edits / length`` still reaches the similarity."""
@@ -16,21 +15,30 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
     allowed = allowed_edits(max(len(first), len(second)), min_similarity)
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _upper_bound(first, second) <= allowed or edit_distance(*_without_equal_ends(first, second)) <= allowed
+    return _aligns_within(first, second, allowed) or _is_within(*_without_equal_ends(first, second), allowed)
 
 
-def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
-    if not first or not second:
-        return len(first) + len(second)
-    *_, distance = running_distances(first, second)
-    return distance
+def running_distances(pattern: Sequence[Hashable], text: Sequence[Hashable], any_start: bool = False) -> Iterator[int]:
+    """After each symbol, the pattern's distance to the text so far, or with ``any_start`` to its best suffix."""
+    return (distance for distance, _, _ in _columns(pattern, text, any_start))
 
 
-def running_distances(pattern: Sequence[Hashable], text: Sequence[Hashable], any_start: bool = False) -> Iterator[int]:
-    """After each symbol, the distance from the pattern to the text so far, or with ``any_start`` to its best suffix.
+def _is_within(first: str, second: str, allowed: int) -> bool:
+    """Values never fall along the diagonal that ends in the distance, so most dissimilar pairs are known early."""
+    if max(len(first), len(second)) <= allowed or not first or not second:
+        return max(len(first), len(second)) <= allowed
+    for number, (distance, up, down) in enumerate(_columns(first, second, any_start=False), 1):
+        if number % 16 == 0 and (row := number + len(first) - len(second)) > 0:
+            above = (1 << row) - 1
+            if number + (up & above).bit_count() - (down & above).bit_count() > allowed:
+                return False
+    return distance <= allowed
 
-    This is the bit-parallel method of Myers (1999): a column of the usual table is kept as the places where it steps up
-    or down, in two integers.
+
+def _columns(pattern: Sequence[Hashable], text: Sequence[Hashable], any_start: bool) -> Iterator[tuple[int, int, int]]:
+    """The columns of the usual table by the bit-parallel method of Myers (1999).
+
+    Each is given as its last value, and the places where it steps up and down as the bits of two integers.
     """
     places = {}
     for place, symbol in enumerate(pattern):
@@ -44,20 +52,42 @@ def running_distances(pattern: Sequence[Hashable], text: Sequence[Hashable], any
         distance += (rises >> last & 1) - (falls >> last & 1)
         rises = rises << 1 | (not any_start)
         up, down = everything & (falls << 1 | ~(level | rises)), everything & rises & level
-        yield distance
+        yield distance, up, down
+
 
+def _aligns_within(first: str, second: str, allowed: int) -> bool:
+    """Whether one quickly found alignment is good enough, which settles most similar pairs.
 
-def _upper_bound(first: str, second: str) -> int:
-    """The cost of one quickly found alignment, which settles most similar pairs: split both at a shared passage."""
-    if first == second:
-        return 0
-    if min(len(first), len(second)) > 4 * _ANCHOR:
+    Both texts are split at shared passages, until replacing all pieces that still differ takes few enough edits.
+    """
+    pieces, cost = deque([(first, second)]), max(len(first), len(second))
+    while pieces and cost > allowed:
+        first, second = pieces.popleft()
+        cost -= max(len(first), len(second))
+        if cuts := _shared_cut(first, second):
+            halves = (first[: cuts[0]], second[: cuts[1]]), (first[cuts[0] :], second[cuts[1] :])
+            pieces += (differing := [pair for pair in halves if pair[0] != pair[1]])
+        else:
+            differing = [_without_equal_ends(first, second)]
+        cost += sum(max(len(one), len(other)) for one, other in differing)
+    return cost <= allowed
+
+
+def _shared_cut(first: str, second: str) -> tuple[int, int] | None:
+    """Where a passage from about the middle starts in both. Longer texts need a longer one to rule out chance.
+
+    Of a passage that repeats, the occurrence that leaves the most even halves is taken.
+    """
+    size, surplus = 2 * len(first).bit_length(), len(second) - len(first)
+    if min(len(first), len(second)) > 3 * size:
+        drift = abs(surplus) + len(first) // 16 + size
         for cut in (len(first) // 2, len(first) // 3, 2 * len(first) // 3):
-            drift = abs(len(first) - len(second)) + 4 * _ANCHOR
-            other_cut = second.find(first[cut : cut + _ANCHOR], max(cut - drift, 0), cut + drift + _ANCHOR)
-            if other_cut >= 0:
-                return _upper_bound(first[:cut], second[:other_cut]) + _upper_bound(first[cut:], second[other_cut:])
-    return max(map(len, _without_equal_ends(first, second)))
+            passage = first[cut : cut + size]
+            before = second.rfind(passage, max(cut - drift, 0), cut + size)
+            after = second.find(passage, cut, cut + drift + size)
+            if shifts := [place - cut for place in (before, after) if place >= 0]:
+                return cut, cut + min(shifts, key=lambda shift: abs(shift) + abs(surplus - shift))
+    return None
 
 
 def _without_equal_ends(first: str, second: str) -> tuple[str, str]:

@@ -9,8 +9,8 @@ SPACE = ord(" ")
 
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
-_LOWEST_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
-_LOW_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
+# Every other bit, pair of bits and nibble.
+_BITS, _PAIRS, _NIBBLES = 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F
 # Unicode has no letters or digits beyond its first four planes.
 _LETTER_PLANES_END = 0x40000
 
@@ -64,24 +64,52 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The SimHash of each of the consecutive runs of hashes: the bits set in over half of them. An empty run gives 0.
+class Ballot:
+    """Bit votes within consecutive runs of hashes that have the given lengths.
 
-    Many bit positions are counted at once: one in each nibble of a word for up to 15 hashes, and then one in each byte
-    for up to 17 such sums.
+    Many bit positions are counted at once, each in its own field of a word: three hashes in pairs of bits, five such
+    sums in nibbles, and up to 17 of those in bytes. For that the runs are laid out in columns of 15.
     """
-    result = np.zeros(len(lengths), np.uint64)
-    filled = lengths > 0
-    if not filled.any():
+
+    def __init__(self, lengths: np.ndarray):
+        self._filled = lengths > 0
+        self._lengths = lengths[self._filled]
+        self._columns, counts = _stretches(self._lengths, 15)
+        self._bundles, counts = _stretches(counts, 17)
+        self._runs = np.cumsum(counts) - counts
+
+    def laid_out(self, hashes: np.ndarray) -> np.ndarray:
+        """The columns, filled up with zeros. Those cast no vote, also after scrambling."""
+        places = self._columns + np.arange(15)[:, None]
+        table = hashes.take(places, mode="clip")
+        sizes = np.diff(self._columns, append=len(hashes))
+        short = np.flatnonzero(sizes < 15)
+        table[:, short] *= np.arange(15)[:, None] < sizes[short]
+        return table
+
+    def majorities(self, table: np.ndarray) -> np.ndarray:
+        """The SimHash of each run: the bits that are set in over half of its hashes. An empty run gives 0."""
+        sums = np.empty((len(self._bundles), 8), "<u8")
+        for bit in (0, 1):
+            pairs = _fields(table, bit, _BITS).reshape(3, 5, -1).sum(axis=0)
+            for pair in (0, 2):
+                nibbles = _fields(pairs, pair, _PAIRS).sum(axis=0)
+                for nibble in (0, 4):
+                    sums[:, bit + pair + nibble] = np.add.reduceat(_fields(nibbles, nibble, _NIBBLES), self._bundles)
+        votes = np.add.reduceat(sums.view(np.uint8).astype("<u4").view("<u8"), self._runs).view("<u4")
+        won = (votes > self._lengths[:, None] // 2).reshape(-1, 8, 8).transpose(0, 2, 1)
+        result = np.zeros(len(self._filled), np.uint64)
+        result[self._filled] = np.packbits(won.ravel(), bitorder="little").view("<u8")
         return result
-    starts, counts = _stretches(lengths[filled], 15)
-    nibbles = np.stack([np.add.reduceat((hashes >> bit) & _LOWEST_BIT_OF_EACH_NIBBLE, starts) for bit in range(4)])
-    starts, counts = _stretches(counts, 17)
-    sums = np.add.reduceat(np.vstack([nibbles, nibbles >> 4]) & _LOW_NIBBLES, starts, axis=1)
-    votes = np.add.reduceat(sums.T.astype("<u8", order="C").view(np.uint8).astype(np.int32), np.cumsum(counts) - counts)
-    won = (votes > lengths[filled, None] // 2).reshape(-1, 8, 8).transpose(0, 2, 1)
-    result[filled] = np.packbits(won.ravel(), bitorder="little").view("<u8")
-    return result
+
+
+def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    ballot = Ballot(lengths)
+    return ballot.majorities(ballot.laid_out(hashes))
+
+
+def _fields(words: np.ndarray, shift: int, mask: int) -> np.ndarray:
+    return (words >> shift if shift else words) & mask
 
 
 def _stretches(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

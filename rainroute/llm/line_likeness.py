@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainroute.llm.hashing import code_points, folded, majority_bits, polynomials, scrambled
+from rainroute.llm.hashing import Ballot, code_points, folded, polynomials, scrambled
 
 _LOW_HALF = 2**32 - 1
 
@@ -49,9 +49,9 @@ class LineLikeness:
         grams = np.append(grams, _longer_runs(grams, self.gram_size))
         grams.sort()
         distinct = np.append(grams[:1], grams[1:][grams[1:] != grams[:-1]])
-        counts = np.diff(np.searchsorted(distinct, numbers), append=len(distinct))
-        low = scrambled(distinct & _LOW_HALF)
-        return majority_bits(scrambled(low), counts), majority_bits(low, counts)
+        ballot = Ballot(np.diff(np.searchsorted(distinct, numbers), append=len(distinct)))
+        low = scrambled(ballot.laid_out(distinct.astype(np.uint32)))
+        return ballot.majorities(scrambled(low)), ballot.majorities(low)
 
     @cached_property
     def block_bits(self) -> int:

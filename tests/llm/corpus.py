@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainroute.llm.edit_distance import running_distances
+
 DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
 # Names that the operators use for their own helper columns.
@@ -70,3 +72,8 @@ def levenshtein(first: Sequence, second: Sequence) -> int:
         for place, other in enumerate(second):
             row.append(min(above[place] + (symbol != other), above[place + 1] + 1, row[-1] + 1))
     return row[-1]
+
+
+def edit_distance(first: str, second: str) -> int:
+    """The same as ``levenshtein``, fast enough for many pairs but without any shortcut."""
+    return [*running_distances(first, second)][-1] if first and second else len(first + second)

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rainroute.llm import tables
-from rainroute.llm.edit_distance import are_similar, edit_distance, running_distances
+from rainroute.llm.edit_distance import are_similar, running_distances
 from rainroute.llm.hashing import code_points, majority_bits, rolling_hashes
 from rainroute.runtime import files, scratch
-from tests.llm.corpus import levenshtein, prose
+from tests.llm.corpus import edit_distance, levenshtein, prose
 
 short_texts = st.text("abc", max_size=12)
 
@@ -48,7 +48,7 @@ def test_edit_distances_match_the_table(first, second):
         assert list(running_distances(first, second, any_start=True)) == best
 
 
-@settings(deadline=None, max_examples=40)
+@settings(deadline=None, max_examples=150)
 @given(st.lists(st.tuples(st.integers(0, 200), st.integers(0, 15), short_texts), max_size=8))
 def test_similarity_shortcuts_never_change_the_verdict(edits):
     original = edited = prose(1, 35)

@@ -6,10 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from rainroute.llm.edit_distance import edit_distance
 from rainroute.llm.line_dedup import dedupe_lines
 from rainroute.llm.line_likeness import LineLikeness, normalised_lines
-from tests.llm.corpus import documents_of, groups_of, odd_rows, prose, rows_with_extras_intact
+from tests.llm.corpus import documents_of, edit_distance, groups_of, odd_rows, prose, rows_with_extras_intact
 
 
 def brute_force(rows: list[tuple], likeness: LineLikeness) -> dict[int, str]:
