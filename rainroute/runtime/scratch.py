@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainroute.runtime import files
-from rainroute.runtime.session import overridden
+from rainroute.runtime.session import on_one_machine, overridden
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rainroute-"))
     return configured or context.getCheckpointDir()

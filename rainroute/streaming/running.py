@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rainroute.runtime import files
 from rainroute.runtime.concurrency import side_by_side
 from rainroute.runtime.scratch import temporary_folder
-from rainroute.runtime.session import not_chosen, overridden
+from rainroute.runtime.session import not_chosen, on_one_machine, overridden
 
 # The jobs remember every distinct report of the date window, which belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -49,6 +49,9 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], ba
     from its checkpoint for the next, as it does when a scheduler starts it.
     """
     spark = tables[0].sparkSession
+    # This checkpoint ends with the call, so one machine need not open the 200 stores that Spark has by default.
+    unchosen = spark.conf.get("spark.sql.shuffle.partitions", None) is None
+    stores = spark.sparkContext.defaultParallelism if unchosen and on_one_machine(spark) else None
     with temporary_folder(spark, "replay") as scratch:
         openers = (partial(_Feed, rows, f"{scratch}/feed{number}", batches) for number, rows in enumerate(tables))
         feeds = side_by_side(spark, openers)
@@ -56,7 +59,7 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], ba
         for batch in range(batches):
             for feed in feeds:
                 feed.release(batch)
-            catch_up(spark, writer, f"{scratch}/checkpoint")
+            catch_up(spark, writer, f"{scratch}/checkpoint", stores)
 
 
 class _Feed:

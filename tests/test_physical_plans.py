@@ -23,12 +23,12 @@ READ_ONLY += ["star_sql_report", "delay_percentiles_by_airport", "worst_routes_b
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
-    return text.getvalue()
+    return text.getvalue().split("== Initial Plan ==")[0]
 
 
 def final_plan_of(rows: DataFrame) -> str:
     rows.collect()
-    return plan_of(rows).split("== Initial Plan ==")[0]
+    return plan_of(rows)
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
