@@ -221,9 +221,9 @@ def test_daily_runs_catch_up_and_never_rewrite(spark, tmp_path, rain):
         return incremental.append_new_days(facts, reports, rain, DateWindow(day(1), day(last))).days
 
     assert run_until(2) == 2
-    earlier = set(tmp_path.glob("data/*/*.parquet"))
+    earlier = set(tmp_path.glob("data/*/*/*.parquet"))
     assert [run_until(last) for last in (2, 1, 3, 5)] == [0, 0, 1, 3]
-    assert earlier < set(tmp_path.glob("data/*/*.parquet"))
+    assert earlier < set(tmp_path.glob("data/*/*/*.parquet"))
     assert_same_rows(facts.read().select("fl_date"), [(day(on),) for on in (1, 2, 4, 5)])
 
 
