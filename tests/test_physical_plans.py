@@ -46,7 +46,10 @@ def test_dimensions_scan_only_their_columns_and_days(spark, sample_folder):
 
 
 def test_both_ends_of_a_route_share_one_parse_of_the_weather(spark, sample_folder):
-    plan = final_plan_of(QUERIES["route_day_weather"](spark, sample_folder))
+    # An adaptive plan reuses the parse too, but depending on timing it prints only the reuses and not the original.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = final_plan_of(QUERIES["route_day_weather"](session, sample_folder))
     assert (plan.count("from_json"), plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2, 1)
 
 
