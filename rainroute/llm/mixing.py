@@ -90,7 +90,8 @@ def mix_documents(
     rows = documents.select(identity.alias("id"), column(source_column).alias("source"), size.alias("size"))
     plan = _plan(rows, weighting, budget, max_epochs, seed, drawn_by="id.id").where("taken > 0")
     taken = plan.select(F.col("id").alias(key), F.col("positions").alias(positions))
-    distinct = documents.withColumn(key, identity).dropDuplicates([key])
+    # With keys of the very same type on both sides, the join keeps the partitioning that dropping repeats has made.
+    distinct = documents.withColumn(key, identity.cast(taken.schema[key].dataType)).dropDuplicates([key])
     return distinct.join(taken, key).withColumn("position", F.explode(positions)).drop(key, positions)
 
 

@@ -45,11 +45,14 @@ def test_the_query_matches_a_plain_fair_queue(spark, sample_folder):
     }
 
 
-def test_every_beginning_of_the_mix_is_in_proportion(spark):
+def test_every_beginning_of_the_mix_is_in_proportion_after_one_shuffle_of_each_side(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     sources = ["hot"] * 600 + ["small"] * 20 + [None] * 100 + ["unwanted"] * 30
     documents = documents_of(spark, [(number, prose(number, 5), None, name) for number, name in enumerate(sources)])
     weighting = named_weights({"hot": 1, "small": 5, None: 2, "absent": 9})
     mix = mix_documents(documents, weighting, word_count(F.col("text")), budget=1800)
+    assert mix._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     rows = sorted(rows_with_extras_intact(mix), key=lambda row: row["position"])
     assert [row["position"] for row in rows] == list(range(360))
     assert max(Counter(row["doc_id"] for row in rows).values()) == 3
