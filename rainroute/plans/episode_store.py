@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import named_sql
+from rainroute.functions.dates import month_number
 from rainroute.runtime.scratch import land, temporary_folder
 from rainroute.storage import tables
 
@@ -24,16 +25,22 @@ class EpisodeStore:
     def update(self, minutes: DataFrame) -> None:
         """Take the new totals of some minutes, and write only the months in which an episode changes.
 
-        Episodes only grow and unite, so one that no longer starts where it did has become part of another.
+        An episode that ends more than ``gap`` before the first of their months is settled, so minutes are read only
+        from where the others begin. Episodes only grow and unite, so one that no longer starts where it did has become
+        part of another.
         """
-        if not self._minutes.upsert(minutes):
+        if not (touched := self._minutes.upsert(minutes)):
             return
+        unsettled = month_number(F.col("last_time") + F.lit(self._gap)) >= touched[0]
+        stored = self.episodes.read().where(unsettled)
+        since = min(touched + self.episodes.partitions_of(stored))
+        recent = self._minutes.read([month for month in self._minutes.partitions() if month >= since])
         with temporary_folder(minutes.sparkSession, "episodes") as scratch:
-            current, stored = land(self._grouped(), f"{scratch}/current"), self.episodes.read()
+            current = land(self._grouped(recent).where(unsettled), f"{scratch}/current")
             absorbed = stored.join(current, list(self.episodes.keys), "left_anti").withColumn("cancellations", F.lit(0))
             self.episodes.upsert(current.subtract(stored).unionByName(absorbed), keep=F.col("cancellations") > 0)
 
-    def _grouped(self) -> DataFrame:
+    def _grouped(self, minutes: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("origin").orderBy("time")
         totals = {
             "first_time": "min(time)",
@@ -42,8 +49,7 @@ class EpisodeStore:
             "carriers": "bigint(size(array_distinct(flatten(collect_set(carriers)))))",
         }
         return (
-            self._minutes.read()
-            .withColumn("after_pause", F.col("time") - F.lag("time").over(in_order) > F.lit(self._gap))
+            minutes.withColumn("after_pause", F.col("time") - F.lag("time").over(in_order) > F.lit(self._gap))
             .withColumn("episode", F.count_if("after_pause").over(in_order))
             .groupBy("origin", "episode")
             .agg(*named_sql(totals))

@@ -1,7 +1,7 @@
 """The streams, one hand-made batch at a time. Every batch is a restart from the checkpoint."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from rainroute.plans.fact_store import FactStore
 from rainroute.storage import tables
 from rainroute.streaming import jobs
 from rainroute.streaming.running import catch_up, start
+from tests import builders
 from tests.builders import WINDOW, day, flight, response, station, write_file
 from tests.comparing import assert_same_rows
 
@@ -134,3 +135,29 @@ def test_a_late_cancellation_unites_two_episodes(spark, flights, output, send):
     send(job, cancellation(1800, None), cancellation(1200, "XA"))
     early, noon, midnight = datetime(2017, 1, 1, 5, 59), datetime(2017, 1, 1, 12), datetime(2017, 1, 2)
     assert_same_rows(table.read(), [("AAA", early, early, 1, 1), ("AAA", noon, midnight, 3, 2)])
+
+
+def cancel(spark, store: EpisodeStore, *minutes: tuple[str, datetime]) -> None:
+    schema = {"origin": "string", "time": "timestamp_ntz"}
+    totals = builders.table(spark, schema, list(minutes))
+    store.update(totals.selectExpr("*", "1L AS cancellations", "array('XA') AS carriers"))
+
+
+def test_an_episode_grows_across_months_and_leaves_settled_ones_whole(spark, output):
+    store = EpisodeStore(spark, output, gap=timedelta(days=20))
+    january, february = datetime(2017, 1, 31), datetime(2017, 2, 1)
+    long_run = [datetime(2017, 2, 20), datetime(2017, 3, 12), datetime(2017, 4, 1)]
+    cancel(spark, store, ("AAA", january), ("AAA", february), *(("BBB", time) for time in long_run[:-1]))
+    for _ in range(2):
+        cancel(spark, store, ("BBB", long_run[-1]))
+        expected = [("AAA", january, february, 2, 1), ("BBB", long_run[0], long_run[-1], 3, 1)]
+        assert_same_rows(store.episodes.read(), expected)
+
+
+def test_the_minutes_of_settled_months_are_not_read_again(spark, output):
+    store, winter, summer = EpisodeStore(spark, output), datetime(2017, 1, 5), datetime(2017, 7, 5)
+    cancel(spark, store, ("AAA", winter))
+    (stored_minutes,) = Path(output, "minutes").rglob("*.parquet")
+    stored_minutes.write_text("corrupted on purpose: reading this would fail")
+    cancel(spark, store, ("AAA", summer))
+    assert_same_rows(store.episodes.read(), [("AAA", winter, winter, 1, 1), ("AAA", summer, summer, 1, 1)])
