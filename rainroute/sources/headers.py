@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,6 +13,8 @@ from rainroute.runtime.scratch import checkpoint
 
 # Endings of files that Arrow and Spark decode alike.
 _ALIKE = (".csv", ".txt", ".gz", ".bz2")
+# Opening a file on an object store is mostly waiting, so a task has this many under way.
+_OPEN_FILES = 16
 
 
 def file_headers(paths: DataFrame, lines: DataFrame) -> DataFrame:
@@ -32,11 +35,14 @@ def file_headers(paths: DataFrame, lines: DataFrame) -> DataFrame:
             return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
-
-    headers = checkpoint(paths.mapInArrow(read, "path string, header string"))
-    if headers.where("header IS NULL").count() == 0:
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            for batch in batches:
+                found = pool.map(first_line, batch["path"].to_pylist())
+                yield batch.append_column("header", pa.array(found, pa.string()))
+
+    # A listing is split by the size of the files, which would give each large one a task and a checkpoint file.
+    headers = checkpoint(paths.hint("rebalance", "path").mapInArrow(read, "path string, header string"))
+    if headers.where("header IS NULL").isEmpty():
         return headers
     first_splits = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
     return checkpoint(first_splits.groupBy("path").agg(F.min_by("line_text", "place").alias("header")))

@@ -18,6 +18,7 @@ from rainroute import catalog, schemas
 from rainroute.date_window import DateWindow
 from rainroute.operators.weather import station_observations
 from rainroute.sources.flight_csv import infer_column_types, ingest_flight_csv, read_headed_lines
+from rainroute.sources.headers import file_headers
 from rainroute.sources.line_archive import restore_headed_files
 from rainroute.sources.station_json import listed_stations, read_response_files
 from rainroute.sources.weather_service import Patience, fetch_observations, http_service, plan_requests
@@ -99,6 +100,16 @@ def test_finding_the_header_reads_only_the_start_of_a_file(spark, tmp_path):
         lines.count()
 
 
+def test_the_headers_of_many_files_are_read_by_few_tasks(spark, tmp_path):
+    files = {f"{number}.csv": f"origin,extra{number}" for number in range(40)}
+    write_source(tmp_path, files)
+    folder = (tmp_path / "source").as_uri()
+    paths = spark.range(len(files), numPartitions=len(files)).selectExpr(f"'{folder}/' || id || '.csv' AS path")
+    headers = file_headers(paths, lines=spark.range(0))
+    assert_same_rows(headers, [(f"{folder}/{name}", header) for name, header in files.items()])
+    assert headers.rdd.getNumPartitions() == 1
+
+
 def test_column_types_are_inferred_from_files(spark, tmp_path):
     write_source(tmp_path, {"a.csv": "FL_DATE,Gate\n2017-01-01,7\n,7.5\n"})
     found = infer_column_types(read_headed_lines(spark, f"{tmp_path}/source/"))
