@@ -1,7 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 1. Every line is normalised and gets a 128-bit SimHash. Equal lines are reduced to one *form*; no text is shuffled.
-2. Forms are joined on pigeonhole blocks of their SimHash.
+2. Forms of similar length are joined on masked pigeonhole blocks of their SimHash, which finds all close pairs.
 3. Those that have a partner with close bits fetch their text, and the pairs are verified by their edit distance.
 4. Links are closed into connected groups, and all occurrences but the first of each group are cut out.
 """
@@ -54,9 +54,10 @@ def dedupe_lines(
     texts = documents.select(identity.alias("document"), column(text_column).alias("text"))
     with workspace(documents.sparkSession, "lines") as store:
         occurrences, place = store(_occurrences(texts, likeness)), F.struct("document", "line")
-        distinct = occurrences.groupBy(*_FORM).agg(F.min(place).alias("first"), (F.count("*") > 1).alias("repeats"))
+        by_form = occurrences.groupBy(*_FORM, "length")
+        distinct = by_form.agg(F.min(place).alias("first"), (F.count("*") > 1).alias("repeats"))
         forms = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        circles = store(find_circles(forms, likeness, tile_lines, task_lines, store))
+        circles = store(find_circles(forms, likeness, task_lines))
         members = circles.selectExpr("node AS key").distinct()
         suspects = store(distinct_matching(forms.withColumn("key", F.col("node")), members).drop("key"))
         wordings = store(_wordings(texts, suspects, store))
@@ -78,7 +79,7 @@ def dedupe_lines(
 
 
 def _occurrences(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The ``document``, ``line`` number and form of every line that has a letter or digit."""
+    """The ``document``, ``line`` number, normalised ``length`` and form of every line that has a letter or digit."""
 
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
         strings = text_strings(rows)
@@ -88,10 +89,11 @@ def _occurrences(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
         hashes = (values.view(np.int64) for values in (digests, *likeness.simhashes(lines)))
         owners = rows["document"].take(np.repeat(np.arange(len(counts)), counts))
         numbers = places_in_runs(counts).astype(np.int32)
-        described = pa.record_batch([owners, numbers, *hashes], ["document", "line", *_FORM])
+        lengths = np.fromiter(map(len, lines), np.int32)
+        described = pa.record_batch([owners, numbers, lengths, *hashes], ["document", "line", "length", *_FORM])
         return described.filter(np.fromiter(map(bool, lines), bool))
 
-    schema = f"document {texts.dtypes[0][1]}, line int, digest long, high long, low long"
+    schema = f"document {texts.dtypes[0][1]}, line int, length int, digest long, high long, low long"
     return map_slices(texts, describe, schema)
 
 

@@ -1,5 +1,6 @@
-"""When two lines count as near copies: their normal form, their SimHash and its blocks."""
+"""When two lines count as near copies: their normal form, their SimHash and the masks that find close ones."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,22 +19,24 @@ _LOW_HALF = 2**32 - 1
 class LineLikeness:
     """Two different normalised lines are linked if they are close and similar.
 
-    They are *close* if their 128-bit SimHashes, made of runs of ``gram_size`` characters, agree in two of ``blocks``
-    blocks and differ in at most ``max_bits``. By the pigeonhole principle that holds for all within ``blocks - 2``
-    bits, and by chance for most within twice as many. They are *similar* if one minus their edit distance over the
-    longer length is at least ``min_similarity``.
+    They are *close* if their 128-bit SimHashes, made of runs of ``gram_size`` characters, differ in at most
+    ``max_bits``. They are *similar* if one minus their edit distance over the longer length is at least
+    ``min_similarity``.
 
-    More blocks find more lines at a higher cost. Ten suit up to some 10 ** 10 distinct lines, and eight beyond.
+    The number of ``blocks`` never changes which lines are linked. Fewer blocks take more ``masks``, under each of which
+    fewer unrelated lines agree.
     """
 
     min_similarity: float = 0.8
     gram_size: int = 5
-    blocks: int = 10
+    blocks: int = 4
     max_bits: int = 24
 
     def __post_init__(self):
-        if self.blocks not in range(6, 65, 2):
-            raise ValueError("There must be an even number of 6 to 64 blocks")
+        if self.blocks not in range(4, 65, 2):
+            raise ValueError("There must be an even number of 4 to 64 blocks")
+        if self.max_bits >= 11 * self.blocks:
+            raise ValueError(f"{self.max_bits} bits would take too many masks with {self.blocks} blocks; use more")
 
     def simhashes(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The high and the low 64 bits for each line. One n-gram starts at each character.
@@ -54,34 +57,34 @@ class LineLikeness:
         return ballot.majorities(scrambled(low)), ballot.majorities(low)
 
     @cached_property
-    def block_bits(self) -> int:
-        """The size of the largest block."""
-        return max(mask.bit_length() for _, mask in self._cuts)
+    def masks(self) -> list[tuple[int, int, int]]:
+        """Choices of bits, such that any two close SimHashes agree in all the bits of at least one.
 
-    def block_values(self, high: np.ndarray, low: np.ndarray) -> list[np.ndarray]:
-        return [half >> shift & mask for half in (low, high) for shift, mask in self._cuts]
-
-    def block_columns(self, high: Column, low: Column) -> list[Column]:
-        return [F.shiftright(half, shift).bitwiseAND(mask) for half in (low, high) for shift, mask in self._cuts]
+        Each is a half (0 for high), a shift and a mask of up to 32 bits. ``max_bits + 1`` is shared out over the
+        blocks, so by the pigeonhole principle a close pair has a block that differs in fewer bits than its share.
+        """
+        borders = [128 * block // self.blocks for block in range(self.blocks + 1)]
+        return [
+            (*divmod(start, 64), mask)
+            for block, (start, stop) in enumerate(pairwise(borders))
+            if (share := (self.max_bits + 1 + block) // self.blocks)
+            for mask in _covering_masks(stop - start, share)
+        ]
+
+    def length_band(self, length: Column) -> Column:
+        """A number that differs by at most one between similar lines. The margin outweighs any rounding."""
+        width = 1e-6 - math.log(min(max(self.min_similarity, 1e-12), 1))
+        return F.floor(F.log(length) / width)
 
     def close_places(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
         """Given the bits in which pairs of SimHashes differ, the places of the close pairs, the closest first."""
         apart = np.bitwise_count(high.view(np.uint64)) + np.bitwise_count(low.view(np.uint64))
         places = np.flatnonzero(apart <= self.max_bits)
-        if len(places):
-            places = places[np.count_nonzero(self.block_values(high[places], low[places]), axis=0) <= self.blocks - 2]
         return places[np.argsort(apart[places], kind="stable")]
 
     def is_close(self, high: Column, low: Column) -> Column:
         """The same as a condition on columns."""
-        agreeing = sum((block == 0).cast("int") for block in self.block_columns(high, low))
-        return (F.bit_count(high) + F.bit_count(low) <= self.max_bits) & (agreeing >= 2)
-
-    @cached_property
-    def _cuts(self) -> list[tuple[int, int]]:
-        """The shift and mask of each block within a half."""
-        borders = [128 * block // self.blocks for block in range(self.blocks // 2 + 1)]
-        return [(start, 2 ** (stop - start) - 1) for start, stop in pairwise(borders)]
+        return F.bit_count(high) + F.bit_count(low) <= self.max_bits
 
 
 def normalised_lines(text: str) -> list[str]:
@@ -89,6 +92,22 @@ def normalised_lines(text: str) -> list[str]:
     return [line.strip() for line in folded(text, "LMN").tobytes().decode("utf-32-le").split("\n")]
 
 
+def _covering_masks(width: int, share: int) -> list[int]:
+    """Masks of ``width`` bits, of which one avoids any fewer than ``share`` given bits (Pagh's covering LSH, 2016).
+
+    Every bit and every mask has a non-zero vector of ``share`` binary digits, and a mask holds the bits whose product
+    with it is odd. Fewer than ``share`` vectors cannot span that space, so some mask is orthogonal to them all. That is
+    so for any vectors; each bit takes the one that most lowers the chance that unrelated hashes agree.
+    """
+    vectors = np.arange(1, 2**share)
+    products = (np.bitwise_count(vectors[:, None] & vectors) & 1).astype(np.int64)
+    masks = np.zeros_like(vectors)
+    for bit in range(width):
+        chances = 2**width >> np.bitwise_count(masks).astype(np.int64)
+        masks |= products[np.argmax(products @ chances)] << bit
+    return masks.tolist()
+
+
 def _longer_runs(grams: np.ndarray, size: int) -> np.ndarray:
     """Four n-grams end to end, from one in 16 by its hash. Like those, each has its line's number in the high half."""
     starts = np.flatnonzero(grams[: -3 * size].astype(np.uint32) < 2**28)

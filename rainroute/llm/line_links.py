@@ -1,56 +1,52 @@
 """Linking distinct lines: a join on pigeonhole blocks that moves only hashes, and the verification of what it finds.
 
-Lines are shuffled once for each block that can be the first of two agreeing ones, and matched on the second within the
-task. A bucket that is too large for a task is shuffled by both blocks instead. Lines with a close partner are gathered
-in *circles*, named after their lowest node, so that each close pair is together in at least one.
+Similar lines have similar lengths, so lines are dealt to tasks by bands of length. A task joins its lines under each of
+the masks of the blocks, which no close pair escapes. Lines with a close partner are gathered in *circles*, named after
+their lowest node, so that each pair that can be linked is together in at least one.
 
 Only the members of circles need their text. Each is verified against the circle's lowest node, which settles a crowd of
 near copies in linear time. The others are verified against the whole circle, in tiles of bounded size.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainroute.llm.batches import map_batches, with_computed
+from rainroute.llm.batches import with_computed
 from rainroute.llm.edit_distance import are_similar
 from rainroute.llm.line_likeness import LineLikeness
 from rainroute.llm.tables import Store, tiled
 from rainroute.operators.graph import merge_roots
 from rainroute.operators.relational import join_matching
-from rainroute.runtime.scratch import broadcast_if_small
 
+_LOW_HALF = 2**32 - 1
+# So many pairs are compared at a time, which keeps the working arrays in a processor's cache.
+_SLICE_PAIRS = 2**15
 
-def find_circles(forms: DataFrame, likeness: LineLikeness, tile_lines: int, task_lines: int, store: Store) -> DataFrame:
-    """``circle`` and ``node``, from a stored table of ``node``, ``high`` and ``low``.
 
-    No task is given more than ``task_lines`` of one bucket. If even more agree in two blocks, they are one circle.
+def find_circles(forms: DataFrame, likeness: LineLikeness, task_lines: int) -> DataFrame:
+    """``circle`` and ``node``, from a stored table of ``node``, ``high``, ``low`` and ``length``.
+
+    Each band also takes the lines of the next. One with more than ``task_lines`` is divided into parts of about half
+    as many, and every two parts meet in a task.
     """
 
-    def split(entries: DataFrame, first_block_only: bool) -> tuple[DataFrame, DataFrame | None]:
-        def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_circles(rows, likeness, tile_lines, first_block_only) for rows in _whole_buckets(batches))
-
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("circle"))
-        crowded, rest = store(sizes.where(F.col("size") > task_lines).drop("size")), None
-        if not crowded.isEmpty():
-            crowded = broadcast_if_small(crowded)
-            entries, rest = entries.join(crowded, "bucket", "left_anti"), entries.join(crowded, "bucket")
-        gathered = entries.repartition("bucket").sortWithinPartitions("bucket")
-        return map_batches(gathered, screen, "circle long, node long"), rest
-
-    blocks, own = likeness.block_columns(F.col("high"), F.col("low")), ["node", "high", "low"]
-    firsts = F.array(*(_bucket(0, number, block, likeness) for number, block in enumerate(blocks[:-1])))
-    circles, rest = split(forms.select(F.explode(firsts).alias("bucket"), *own), first_block_only=True)
-    if rest is not None:
-        later = rest.select("*", F.posexplode(F.array(*blocks))).where(F.col("pos") > F.col("bucket") % likeness.blocks)
-        both = _bucket(F.col("bucket"), F.col("pos"), F.col("col"), likeness)
-        further, rest = split(later.select(both.alias("bucket"), *own), first_block_only=False)
-        circles = circles.union(further if rest is None else further.union(rest.select("circle", "node")))
-    return circles.distinct()
+    def screen(rows: pa.Table) -> pa.Table:
+        return _circles(rows, likeness)
+
+    band = likeness.length_band(F.col("length"))
+    entries = forms.select(F.explode(F.array(band - 1, band)).alias("band"), "node", "high", "low")
+    parts = F.when(F.count("*") > task_lines, F.ceil(2 * F.count("*") / task_lines)).otherwise(1)
+    sizes = entries.groupBy("band").agg(parts.alias("parts"), parts.alias("partners"))
+    dealt = tiled(entries.join(F.broadcast(sizes), "band"), "node", "part", "partner")
+    tasks = dealt.where("part != partner OR parts = 1").selectExpr(
+        "band", "least(part, partner) * parts + greatest(part, partner) AS task", "node", "high", "low"
+    )
+    return tasks.groupBy("band", "task").applyInArrow(screen, "circle long, node long").distinct()
 
 
 def verified_links(
@@ -84,65 +80,60 @@ def verified_links(
     return stars.union(tiles.applyInArrow(link_tile, "source long, target long"))
 
 
-def _bucket(earlier, number, value, likeness: LineLikeness):
-    """One long for a block's number and value, after the bucket of an earlier block. Works on columns and arrays."""
-    return (value + earlier * 2**likeness.block_bits) * likeness.blocks + number
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted rows anew, so that no bucket is divided."""
-    waiting = []
-    for batch in batches:
-        buckets = batch["bucket"].to_numpy()
-        if cut := np.searchsorted(buckets, buckets[-1]):
-            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
-            waiting = []
-        waiting.append(batch.slice(cut))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _circles(rows: pa.Table, likeness: LineLikeness, tile_lines: int, first_block_only: bool) -> pa.RecordBatch:
-    """The suspects of a bucket form a circle. Circles that share members become one, if that still fits a tile."""
-    given, all_nodes, high, low = (rows[name].to_numpy() for name in ("bucket", "node", "high", "low"))
-
-    def bucketings() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if not first_block_only:
-            yield given, np.arange(len(given))
-            return
-        first_numbers = given % likeness.blocks
-        for number, values in enumerate(likeness.block_values(high, low)):
-            places = np.flatnonzero(first_numbers < number)
-            buckets = _bucket(given[places], number, values[places], likeness)
-            order = np.argsort(buckets)
-            yield buckets[order], places[order]
-
-    suspects = []
-    for buckets, places in bucketings():
-        found = _with_close_partner(buckets, high[places], low[places], likeness, tile_lines)
-        suspects.append(np.stack([buckets[found], all_nodes[places[found]]]))
-    (buckets, homes), (nodes, members) = (np.unique(row, return_inverse=True) for row in np.hstack(suspects))
-    lowest = np.full(len(buckets), len(nodes))
-    np.minimum.at(lowest, homes, members)
-    roots = merge_roots(np.arange(len(nodes)), np.stack([lowest[homes], members]))
-    leaders = np.where(np.bincount(roots)[roots[members]] <= tile_lines, roots[members], lowest[homes])
-    leaders, members = np.divmod(np.unique(leaders * len(nodes) + members), max(len(nodes), 1))
-    return pa.record_batch({"circle": nodes[leaders], "node": nodes[members]})
-
-
-def _with_close_partner(
-    buckets: np.ndarray, high: np.ndarray, low: np.ndarray, likeness: LineLikeness, tile_lines: int
-) -> np.ndarray:
-    """Marks the rows, sorted by bucket, that are close to another of their bucket, and all of a crowded bucket."""
-    sizes = np.diff(np.flatnonzero(np.diff(buckets, prepend=-1, append=-1)))
-    found = np.repeat(sizes > tile_lines, sizes)
-    places, gap = np.flatnonzero((buckets[1:] == buckets[:-1]) & ~found[1:]) + 1, 1
-    while len(places):
-        close = places[likeness.close_places(high[places] ^ high[places - gap], low[places] ^ low[places - gap])]
-        found[close] = found[close - gap] = True
-        gap += 1
-        places = places[(places >= gap) & (buckets[places] == buckets[places - gap])]
-    return found
+def _circles(rows: pa.Table, likeness: LineLikeness) -> pa.Table:
+    """The connected groups of close lines.
+
+    Whenever the pairs found outnumber the lines, they are merged into groups and the mask is begun again. Pairs within
+    a group are not looked at, so a crowd of near copies does not cost the square of its size.
+    """
+    rows = rows.sort_by("node")
+    nodes = rows["node"].to_numpy()
+    halves = [rows[name].to_numpy().view(np.uint64) for name in ("high", "low")]
+    roots, masks = np.arange(len(nodes)), list(likeness.masks)
+    while masks and roots.any():
+        links, found = [np.empty((2, 0), np.int64)], 0
+        while masks and found <= len(nodes):
+            for pairs in _close_pairs(halves, roots, *masks[-1], likeness):
+                links.append(pairs)
+                if (found := found + pairs.shape[1]) > len(nodes):
+                    break
+            else:
+                masks.pop()
+        roots = merge_roots(roots, np.hstack(links))
+        order = np.argsort(roots, kind="stable")
+        nodes, halves, roots = nodes[order], [half[order] for half in halves], roots[order]
+        roots = np.searchsorted(roots, roots)
+    return pa.table({"circle": nodes[roots], "node": nodes}).filter(np.bincount(roots)[roots] > 1)
+
+
+def _close_pairs(
+    halves: list[np.ndarray], groups: np.ndarray, half: int, shift: int, mask: int, likeness: LineLikeness
+) -> Iterator[np.ndarray]:
+    """The places of close lines that agree under the mask and are in different groups. Lines are sorted by group."""
+    keys = (halves[half] >> shift & mask) << 32 | np.arange(len(groups), dtype=np.uint64)
+    keys.sort()
+    order = (keys & _LOW_HALF).view(np.int64)
+    high, low, groups = (values.take(order) for values in (*halves, groups))
+    new_bucket = keys[1:] ^ keys[:-1] > _LOW_HALF
+    # A line's partners reach from the end of its group within the bucket to the end of the bucket.
+    stops = _run_ends(new_bucket)
+    counts = stops - _run_ends(new_bucket | (groups[1:] != groups[:-1]))
+    totals = np.cumsum(counts)
+    cuts = np.unique(np.searchsorted(totals, np.arange(0, totals[-1], _SLICE_PAIRS), "right"))
+    for start, stop in pairwise([*cuts, len(keys)]):
+        own = slice(start, stop)
+        numbers = np.arange(totals[start] - counts[start], totals[stop - 1])
+        first = np.repeat(np.arange(stop - start), counts[own])
+        second = (stops[own] - totals[own]).take(first) + numbers
+        close = likeness.close_places(*(bits[own].take(first) ^ bits.take(second) for bits in (high, low)))
+        if len(close):
+            yield order[np.stack([first[close] + start, second[close]])]
+
+
+def _run_ends(changes: np.ndarray) -> np.ndarray:
+    """For each row, the place after its run, given whether each row but the first begins a new one."""
+    ends = np.flatnonzero(np.append(changes, True)) + 1
+    return ends.take(np.cumsum(np.append(False, changes)))
 
 
 def _link_tile(open_forms: pa.Table, all_forms: pa.Table, likeness: LineLikeness) -> pa.Table:

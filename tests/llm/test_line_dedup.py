@@ -1,26 +1,27 @@
 """Line dedup against comparing every pair of lines."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rainroute.llm.line_dedup import dedupe_lines
 from rainroute.llm.line_likeness import LineLikeness, normalised_lines
+from rainroute.llm.line_links import find_circles
 from tests.llm.corpus import documents_of, edit_distance, groups_of, odd_rows, prose, rows_with_extras_intact
 
 
 def brute_force(rows: list[tuple], likeness: LineLikeness) -> dict[int, str]:
     forms = sorted({line for _, text in rows for line in normalised_lines(text) if line})
     bits = {form: int(high) << 64 | int(low) for form, high, low in zip(forms, *likeness.simhashes(forms))}
-    borders = [128 * block // likeness.blocks for block in range(likeness.blocks + 1)]
 
     def linked(first: str, second: str) -> bool:
         differing = bits[first] ^ bits[second]
         return (
             differing.bit_count() <= likeness.max_bits
-            and sum(not differing & (2**stop - 2**start) for start, stop in zip(borders, borders[1:])) >= 2
             and 1 - edit_distance(first, second) / max(len(first), len(second)) >= likeness.min_similarity - 1e-12
         )
 
@@ -63,6 +64,31 @@ def test_groups_match_brute_force_however_buckets_are_split(spark, likeness, lim
     assert sum(row.lines_removed for row in cleaned) > 100
 
 
+def test_short_lines_with_one_wrong_letter_go_wherever_their_bits_differ(spark):
+    # The lines and their typing errors are made up for the test.
+    lines = [prose(seed, 10) for seed in range(150)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"{line[:20]}x{line[21:]}" for line in lines))]
+    cleaned = dedupe_lines(documents_of(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in cleaned} == brute_force(rows, LineLikeness())
+
+
+@pytest.mark.parametrize("task_lines", [1_000_000, 3000])
+def test_pairs_at_the_limits_of_bits_and_length_meet_beside_a_crowd(spark, task_lines):
+    chance, forms, homes = random.Random(5), [], defaultdict(frozenset)
+    for pair in range(2000):
+        evenly = [start + bit for start in range(0, 128, 32) for bit in chance.sample(range(32), 6)]
+        flips, bits = evenly if pair % 2 else chance.sample(range(128), 24), chance.getrandbits(128)
+        forms += [(bits, 4 * (pair + 1)), (bits ^ sum(1 << bit for bit in flips), 5 * (pair + 1))]
+    forms += [(sum(1 << bit for bit in chance.sample(range(128), 3)), 5000) for _ in range(3000)]
+    high, low = np.array([divmod(bits, 2**64) for bits, _ in forms], np.uint64).view(np.int64).T
+    table = pa.table({"node": range(len(forms)), "high": high, "low": low, "length": [size for _, size in forms]})
+    for circle, node in find_circles(spark.createDataFrame(table), LineLikeness(), task_lines).collect():
+        homes[node] |= {circle}
+    assert all(homes[node] == {node - node % 2} for node in range(4000))
+    of_crowd = {homes[node] for node in range(4000, len(forms))}
+    assert all(one & other for one in of_crowd for other in of_crowd)
+
+
 def test_first_occurrences_stay_and_odd_rows_are_unharmed(spark):
     long_line = prose(1, 300)
     first = f"Accept all cookies!\n\n---\n{long_line}"
