@@ -6,15 +6,17 @@ text, and so gives the loss mask. If a call does not begin with the one before,
 do that drop earlier reasoning. That is reported, and the texts are then located in the final rendering instead.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainroute.llm.batches import SLICE_BYTES, map_batches, slices, text_strings
 
@@ -75,34 +77,32 @@ def format_conversations(
     turns: DataFrame,
     template: Template = instruction_template,
     loss_roles: Sequence[str] = ("assistant",),
-    max_turns: int = 64,
+    max_turns: int | None = None,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
-    A conversation is cut at every multiple of ``max_turns`` in its turn numbers, and after that many rows if numbers
-    repeat. So even an endless one is spread over tasks, and rendering its prefixes takes bounded time and memory.
+    A conversation is rendered whole, in one task and in time that grows with the square of its turns. To bound memory,
+    set ``max_turns`` or ``max_chars``, which counts the characters of the texts. Only a conversation over a bound is
+    split, by the rank of its turns and never within one. Each further example begins with the latest earlier turns as
+    context, as many as fit in half of the bounds and leave room for the next turn.
 
-    Returns one row per example: ``conv_id``; ``part`` and ``piece``, which order a conversation's examples; the
-    ``formatted`` text; whether the template ``rewrites_history``; and the ``turns``, each with its ``role``, the fields
-    of ``Span`` and whether its text is under the ``loss`` mask. A text that the template leaves out has an empty span.
+    Returns one row per example: ``conv_id``; ``piece``, which orders a conversation's examples; the number of leading
+    ``context_turns``, which bear no loss; the ``formatted`` text; whether the template ``rewrites_history``; and the
+    ``turns``, each with its ``role``, the fields of ``Span`` and whether its text is under the ``loss`` mask. A text
+    that the template leaves out has an empty span.
 
-    Null roles and texts count as empty. Null turn numbers come last, in a null ``part``. Ties are ordered by role and
-    text, and repeated rows are repeated turns. Null ids form one conversation. Other columns are ignored, and no rows
-    give no rows.
+    Null roles and texts count as empty. Null turn numbers come last. Ties are ordered by role and text, and repeated
+    rows are repeated turns. Null ids form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    rows = turns.selectExpr(
-        "conv_id",
-        f"floor(turn / {max_turns:d}) AS part",
-        "turn",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
-    )
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)
+    rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
     schema = (
-        f"conv_id {rows.dtypes[0][1]}, part long, piece int, formatted string, rewrites_history boolean, "
+        f"conv_id {rows.dtypes[0][1]}, piece int, context_turns int, formatted string, rewrites_history boolean, "
         "turns array<struct<role string, start int, stop int, text_start int, text_stop int, loss boolean>>"
     )
-    render = partial(_format_sorted, template=template, loss_roles=frozenset(loss_roles), max_turns=max_turns)
+    split = partial(_pieces, max_turns=max_turns or math.inf, max_chars=max_chars or math.inf)
+    render = partial(_format_sorted, template=template, loss_roles=frozenset(loss_roles), split=split)
     return map_batches(ordered, render, schema)
 
 
@@ -150,16 +150,32 @@ def _shared_start(first: str, second: str) -> int:
     return low
 
 
+def _pieces(conversation: Iterable[Turn], max_turns: float, max_chars: float) -> Iterator[tuple[list[Turn], int]]:
+    """The turns of each example, and how many of them at its start repeat the end of the example before."""
+    turns, context, chars = [], 0, 0
+    for turn in conversation:
+        if turns and (len(turns) >= max_turns or chars + len(turn.text) > max_chars):
+            yield turns, context
+            context, room = len(turns), min(max_chars / 2, max_chars - len(turn.text))
+            while context and (context > max_turns / 2 or chars > room):
+                chars -= len(turns[-context].text)
+                context -= 1
+            turns = turns[len(turns) - context :]
+        turns.append(turn)
+        chars += len(turn.text)
+    yield turns, context
+
+
 def _format_sorted(
-    batches: Iterator[pa.RecordBatch], template: Template, loss_roles: frozenset[str], max_turns: int
+    batches: Iterator[pa.RecordBatch], template: Template, loss_roles: frozenset[str], split: Callable
 ) -> Iterator[pa.RecordBatch]:
-    fields = {"part": pa.int64(), "piece": pa.int32(), "formatted": pa.string(), "rewrites_history": pa.bool_()}
+    fields = dict(piece=pa.int32(), context_turns=pa.int32(), formatted=pa.string(), rewrites_history=pa.bool_())
     id_field = {}
 
     def rows() -> Iterator[tuple]:
         for part in (part for batch in batches for part in slices(batch)):
             id_field["conv_id"] = part["conv_id"].type
-            keys = zip(part["conv_id"].to_pylist(), part["part"].to_pylist())
+            keys = part["conv_id"].to_pylist()
             yield from zip(keys, map(Turn, text_strings(part, "role"), text_strings(part)))
 
     def as_batch(records: Iterable[tuple]) -> pa.RecordBatch:
@@ -168,10 +184,13 @@ def _format_sorted(
 
     examples, size = [], 0
     for key, members in groupby(rows(), itemgetter(0)):
-        for piece, turns in enumerate(iter(lambda: [turn for _, turn in islice(members, max_turns)], [])):
+        for piece, (turns, context) in enumerate(split(turn for _, turn in members)):
             formatted, spans, rewritten = locate_turns(template, turns)
-            marked = [(turn.role, *span, turn.role in loss_roles) for turn, span in zip(turns, spans)]
-            examples.append((*key, piece, formatted, rewritten, marked))
+            marked = [
+                (turn.role, *span, rank >= context and turn.role in loss_roles)
+                for rank, (turn, span) in enumerate(zip(turns, spans))
+            ]
+            examples.append((key, piece, context, formatted, rewritten, marked))
             if (size := size + len(formatted) + len(turns)) > SLICE_BYTES:
                 yield as_batch(examples)
                 examples, size = [], 0

@@ -55,11 +55,32 @@ def test_long_and_odd_conversations_lose_no_turn(spark):
     odd = [(2, 0, None, None), (2, 1, "assistant", "x" * 300_000), (2, 1, "user", ""), (2, None, "a", "last")]
     rows = [(None, 0, "user", "nobody"), *endless, *odd]
     examples = format_conversations(turns_of(spark, rows[::-1]), max_turns=10)
-    ordered = examples.orderBy("conv_id", F.asc_nulls_last("part"), "piece").collect()
+    ordered = examples.orderBy("conv_id", "piece").collect()
     assert max(len(example.turns) for example in ordered) == 10
-    found = [(example.conv_id, *turn) for example in ordered for turn in read_turns(example.formatted)]
+    found = [(row.conv_id, *turn) for row in ordered for turn in read_turns(row.formatted)[row.context_turns :]]
     assert found == [(conv_id, role or "", text or "") for conv_id, _, role, text in rows]
 
 
+def test_conversations_are_rendered_whole_however_long_or_numbered(spark):
+    def template(turns):
+        return "BEGIN " + "".join(turn.text.lower() for turn in turns[:-1]) + turns[-1].text
+
+    numberings = [[0, 100, 200], [63, 64], [0, None], range(150), [7] * 70]
+    rows = [(conv_id, turn, "assistant", "A") for conv_id, numbers in enumerate(numberings) for turn in numbers]
+    examples = format_conversations(turns_of(spark, rows), template).orderBy("conv_id").collect()
+    assert [row.formatted for row in examples] == [f"BEGIN {'a' * (len(numbers) - 1)}A" for numbers in numberings]
+    assert all(row.rewrites_history for row in examples)
+
+
+def test_only_a_conversation_over_the_bound_is_split_and_its_context_bears_no_loss(spark):
+    texts = {1: [letter * 10 for letter in "abcdefg"] + ["h" * 99, "i"], 2: [letter * 10 for letter in "wxyz"]}
+    rows = [(key, 100 * rank, "assistant", text) for key, own in texts.items() for rank, text in enumerate(own)]
+    examples = format_conversations(turns_of(spark, rows), max_chars=40).orderBy("conv_id", "piece").collect()
+    shown = ["".join(row.formatted[turn.text_start] for turn in row.turns) for row in examples]
+    learnt = ["".join(row.formatted[turn.text_start] for turn in row.turns if turn.loss) for row in examples]
+    assert shown == ["abcd", "cdef", "efg", "h", "i", "wxyz"]
+    assert learnt == ["abcd", "ef", "g", "h", "i", "wxyz"]
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(turns_of(spark, [])).isEmpty()
