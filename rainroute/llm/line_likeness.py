@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from rainroute.llm.hashing import Ballot, code_points, folded, polynomials, scrambled
 
-_LOW_HALF = 2**32 - 1
-
 
 @dataclass(frozen=True)
 class LineLikeness:
@@ -47,13 +45,10 @@ class LineLikeness:
         padding = "\n" * (self.gram_size - 1)
         points = code_points(padding.join(lines) + padding)
         hashes = polynomials(points, self.gram_size)
-        numbers = np.arange(len(lines), dtype=np.uint64) << 32
-        grams = np.repeat(numbers, [len(line) for line in lines]) | hashes[points[: len(hashes)] != ord("\n")]
-        grams = np.append(grams, _longer_runs(grams, self.gram_size))
-        grams.sort()
-        distinct = np.append(grams[:1], grams[1:][grams[1:] != grams[:-1]])
-        ballot = Ballot(np.diff(np.searchsorted(distinct, numbers), append=len(distinct)))
-        low = scrambled(ballot.laid_out(distinct.astype(np.uint32)))
+        grams, ends = hashes[points[: len(hashes)] != ord("\n")], np.fromiter(map(len, lines), int).cumsum()
+        distinct, ends = _without_repeats(*_with_longer_runs(grams, ends, self.gram_size))
+        ballot = Ballot(np.diff(ends, prepend=0))
+        low = scrambled(ballot.laid_out(distinct))
         return ballot.majorities(scrambled(low)), ballot.majorities(low)
 
     @cached_property
@@ -66,11 +61,19 @@ class LineLikeness:
         borders = [128 * block // self.blocks for block in range(self.blocks + 1)]
         return [
             (*divmod(start, 64), mask)
-            for block, (start, stop) in enumerate(pairwise(borders))
-            if (share := (self.max_bits + 1 + block) // self.blocks)
+            for share, (start, stop) in zip(self._shares, pairwise(borders))
+            if share
             for mask in _covering_masks(stop - start, share)
         ]
 
+    def half_share(self, half: int) -> int:
+        """Every close pair has a half that differs in fewer bits than this, and agrees under a mask of that half."""
+        return sum(self._shares[half * self.blocks // 2 : (half + 1) * self.blocks // 2])
+
+    @property
+    def _shares(self) -> list[int]:
+        return [(self.max_bits + 1 + block) // self.blocks for block in range(self.blocks)]
+
     def length_band(self, length: Column) -> Column:
         """A number that differs by at most one between similar lines. The margin outweighs any rounding."""
         width = 1e-6 - math.log(min(max(self.min_similarity, 1e-12), 1))
@@ -108,11 +111,22 @@ def _covering_masks(width: int, share: int) -> list[int]:
     return masks.tolist()
 
 
-def _longer_runs(grams: np.ndarray, size: int) -> np.ndarray:
-    """Four n-grams end to end, from one in 16 by its hash. Like those, each has its line's number in the high half."""
-    starts = np.flatnonzero(grams[: -3 * size].astype(np.uint32) < 2**28)
-    starts = starts[grams[starts] >> 32 == grams[starts + 3 * size] >> 32]
+def _with_longer_runs(grams: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add runs of four n-grams end to end, from one in 16 by its hash. ``ends`` is where each line's hashes end."""
+    starts = np.flatnonzero(grams[: -3 * size] < 2**28)
+    starts = starts[starts + 3 * size < np.repeat(ends, np.diff(np.searchsorted(starts, ends), prepend=0))]
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(4):
-        hashes = scrambled(hashes + (grams[starts + step * size] & _LOW_HALF))
-    return grams[starts] ^ hashes >> 32
+        hashes = scrambled(hashes + grams[starts + step * size])
+    runs = grams[starts] ^ (hashes >> 32).astype(np.uint32)
+    return np.insert(grams, starts, runs), ends + np.searchsorted(starts, ends)
+
+
+def _without_repeats(grams: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each line, and where those end. ``grams`` is sorted in place, line by line."""
+    for start, stop in pairwise([0, *ends.tolist()]):
+        grams[start:stop].sort()
+    is_new = np.ones(len(grams) + 1, bool)
+    is_new[1:-1] = grams[1:] != grams[:-1]
+    is_new[ends] = True
+    return grams[is_new[:-1]], ends - np.searchsorted(np.flatnonzero(~is_new), ends)

@@ -5,7 +5,7 @@ the masks of the blocks, which no close pair escapes. Lines with a close partner
 their lowest node, so that each pair that can be linked is together in at least one.
 
 Only the members of circles need their text. Each is verified against the circle's lowest node, which settles a crowd of
-near copies in linear time. The others are verified against the whole circle, in tiles of bounded size.
+near copies in linear time. The others are verified against the rest of the circle, in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,10 @@ from rainroute.operators.relational import join_matching
 _LOW_HALF = 2**32 - 1
 # So many pairs are compared at a time, which keeps the working arrays in a processor's cache.
 _SLICE_PAIRS = 2**15
+# NumPy sorts keys of up to this many bits in linear time.
+_KEY_BITS = 16
+# Fewer lines than this are not worth a table of all buckets.
+_FEW_LINES = 2**12
 
 
 def find_circles(forms: DataFrame, likeness: LineLikeness, task_lines: int) -> DataFrame:
@@ -63,18 +67,20 @@ def verified_links(
         return _link_tile(open_forms, all_forms, likeness)
 
     def dealt(forms: DataFrame, own: str, other: str):
-        names = ["circle", "row", "column", "node", "high", "low", "text"]
+        names = ["circle", "row", "column", "node", "high", "low", "text", "settled"]
         return tiled(forms, "node", own, other).select(*names).toDF(*names).groupBy(*names[:3])
 
     leaders = wordings.selectExpr("node AS circle", "struct(high, low, text) AS leader")
     paired = join_matching(circles.join(wordings, "node"), leaders, ["circle"])
     other = F.when(likeness.is_close(F.expr("high ^ leader.high"), F.expr("low ^ leader.low")), F.col("leader.text"))
     tried = store(with_computed(paired, verify, {"settled": "boolean"}, text=F.col("text"), other=other).drop("leader"))
-    sizes = tried.groupBy("circle").agg(
+    followers = tried.where("node != circle")
+    sizes = followers.groupBy("circle").agg(
+        F.count("*").alias("followers"),
         F.ceil(F.count_if(~F.col("settled")) / tile_lines).alias("rows"),
         F.ceil(F.count("*") / tile_lines).alias("columns"),
     )
-    unsettled = join_matching(tried, sizes.where("rows > 0"), ["circle"])
+    unsettled = join_matching(followers, sizes.where("rows > 0 AND followers > 1"), ["circle"])
     tiles = dealt(unsettled.where("NOT settled"), "row", "column").cogroup(dealt(unsettled, "column", "row"))
     stars = tried.where("settled AND node != circle").selectExpr("circle AS source", "node AS target")
     return stars.union(tiles.applyInArrow(link_tile, "source long, target long"))
@@ -108,6 +114,66 @@ def _circles(rows: pa.Table, likeness: LineLikeness) -> pa.Table:
 
 def _close_pairs(
     halves: list[np.ndarray], groups: np.ndarray, half: int, shift: int, mask: int, likeness: LineLikeness
+) -> Iterator[np.ndarray]:
+    """The places of the close lines in different groups that this mask has to find. Lines are sorted by group.
+
+    Nearly all lines that share a bucket of usual size do so by chance, and one half of their bits tells them apart. A
+    much larger bucket holds a crowd, where it pays to skip the pairs within a group.
+    """
+    if len(groups) < _FEW_LINES:
+        yield from _pairs_across_groups(halves, groups, half, shift, mask, likeness)
+        return
+    keys = _bucket_keys(halves[half], mask << shift)
+    order, sizes = np.argsort(keys, kind="stable"), np.bincount(keys)
+    words, share = halves[half].take(order), likeness.half_share(half)
+    largest = min(24 + (4 * len(keys) >> min(mask.bit_count(), _KEY_BITS)), _FEW_LINES)
+    for table in _bucket_tables(sizes, largest):
+        first, second = order.take(table.take(_near_in_columns(words.take(table), share)))
+        close = likeness.close_places(*(bits.take(first) ^ bits.take(second) for bits in halves))
+        if len(close := close[groups[first[close]] != groups[second[close]]]):
+            yield np.stack([first[close], second[close]])
+    if sizes.max() > largest:
+        crowds = np.flatnonzero((sizes > largest).take(keys))
+        found = _pairs_across_groups([bits[crowds] for bits in halves], groups[crowds], half, shift, mask, likeness)
+        yield from map(crowds.take, found)
+
+
+def _bucket_keys(words: np.ndarray, mask: int) -> np.ndarray:
+    """The bits under the mask, moved together. Those that do not fit a key are left out, which only unites buckets."""
+    keys, quarters = np.zeros(len(words), np.uint16), words.astype("<u8", copy=False).view("<u2").reshape(-1, 4)
+    chosen = [bit for bit in range(64) if mask >> bit & 1][:_KEY_BITS]
+    weights = np.zeros(64, np.uint16)
+    weights[chosen] = 1 << np.arange(len(chosen))
+    for quarter in {bit // 16 for bit in chosen}:
+        packed = np.zeros(2**16, np.uint16)
+        for bit in range(16):
+            packed[2**bit : 2 ** (bit + 1)] = packed[: 2**bit] | weights[16 * quarter + bit]
+        keys |= packed.take(quarters[:, quarter])
+    return keys
+
+
+def _bucket_tables(sizes: np.ndarray, largest: int) -> Iterator[np.ndarray]:
+    """The places of the consecutive buckets of two to ``largest`` lines, as columns that neighbours fill up."""
+    buckets = np.flatnonzero((sizes > 1) & (sizes <= largest))
+    buckets = buckets.take(np.argsort(sizes.take(buckets).astype(np.uint16), kind="stable"))
+    ends, sizes, stop = np.cumsum(sizes).take(buckets), sizes.take(buckets), len(buckets)
+    while stop:
+        height = int(sizes[stop - 1])
+        start = max(stop - 1 - _SLICE_PAIRS // height, np.searchsorted(sizes, height - height // 5))
+        yield np.maximum(ends[start:stop] - height, 0) + np.arange(height)[:, None]
+        stop = start
+
+
+def _near_in_columns(words: np.ndarray, share: int) -> np.ndarray:
+    """The flat places of every two words in one column that differ in fewer than ``share`` bits."""
+    flat, gaps = words.ravel(), range(words.shape[1], words.size, words.shape[1])
+    found = [(np.bitwise_count(flat[:-gap] ^ flat[gap:]) < share).nonzero()[0] for gap in gaps]
+    first = np.concatenate(found)
+    return np.array([first, first + np.array(gaps).repeat([len(places) for places in found])])
+
+
+def _pairs_across_groups(
+    halves: list[np.ndarray], groups: np.ndarray, half: int, shift: int, mask: int, likeness: LineLikeness
 ) -> Iterator[np.ndarray]:
     """The places of close lines that agree under the mask and are in different groups. Lines are sorted by group."""
     keys = (halves[half] >> shift & mask) << 32 | np.arange(len(groups), dtype=np.uint64)
@@ -137,12 +203,16 @@ def _run_ends(changes: np.ndarray) -> np.ndarray:
 
 
 def _link_tile(open_forms: pa.Table, all_forms: pa.Table, likeness: LineLikeness) -> pa.Table:
-    """A spanning forest of the links between two sets of forms. Pairs that are connected already are not verified."""
+    """A spanning forest of the links between two sets of forms. Pairs that are connected already are not verified.
+
+    Two open forms meet twice, once from each side, and are verified from that of the lower node.
+    """
     both = pa.concat_tables([open_forms, all_forms], promote_options="default")
-    nodes, high, low = (both[name].to_numpy() for name in ("node", "high", "low"))
+    nodes, high, low, settled = (both[name].to_numpy() for name in ("node", "high", "low", "settled"))
     groups, texts, split = nodes.copy(), both["text"].to_pylist(), open_forms.num_rows
     for form in range(split):
         partners = likeness.close_places(high[split:] ^ high[form], low[split:] ^ low[form]) + split
+        partners = partners[settled[partners] | (nodes[partners] > nodes[form])]
         while len(partners := partners[groups[partners] != groups[form]]):
             if are_similar(texts[form], texts[partners[0]], likeness.min_similarity):
                 groups[groups == groups[form]] = groups[partners[0]]

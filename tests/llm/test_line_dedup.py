@@ -10,7 +10,7 @@ import pytest
 
 from rainroute.llm.line_dedup import dedupe_lines
 from rainroute.llm.line_likeness import LineLikeness, normalised_lines
-from rainroute.llm.line_links import find_circles
+from rainroute.llm.line_links import _circles, find_circles
 from tests.llm.corpus import documents_of, edit_distance, groups_of, odd_rows, prose, rows_with_extras_intact
 
 
@@ -89,6 +89,29 @@ def test_pairs_at_the_limits_of_bits_and_length_meet_beside_a_crowd(spark, task_
     assert all(one & other for one in of_crowd for other in of_crowd)
 
 
+@pytest.mark.parametrize("likeness", [LineLikeness(), LineLikeness(blocks=6)])
+def test_a_large_task_finds_every_close_pair_and_compares_few_in_full(likeness, monkeypatch):
+    def counting(self, high, low):
+        compared.append(len(high))
+        return close_places(self, high, low)
+
+    def circles_of(forms: list[int]) -> dict[int, int]:
+        high, low = np.array([divmod(bits, 2**64) for bits in forms], np.uint64).view(np.int64).T
+        found = _circles(pa.table({"node": range(len(forms)), "high": high, "low": low}), likeness)
+        return dict(zip(found["node"].to_pylist(), found["circle"].to_pylist()))
+
+    chance, pairs, compared, close_places = random.Random(7), [], [], LineLikeness.close_places
+    for pair in range(1000):
+        flips = chance.sample(range(64), pair % 25) + chance.sample(range(64, 128), 24 - pair % 25)
+        pairs += [bits := chance.getrandbits(128), bits ^ sum(1 << bit for bit in flips)]
+    expected = {node: node - node % 2 for node in range(2000)}
+    monkeypatch.setattr(LineLikeness, "close_places", counting)
+    assert circles_of(pairs + [chance.getrandbits(128) for _ in range(30_000)]) == expected
+    assert sum(compared) < 100_000
+    crowd = [sum(1 << bit for bit in chance.sample(range(128), 3)) for _ in range(5000)]
+    assert circles_of(pairs + crowd) == expected | dict.fromkeys(range(2000, 7000), 2000)
+
+
 def test_first_occurrences_stay_and_odd_rows_are_unharmed(spark):
     long_line = prose(1, 300)
     first = f"Accept all cookies!\n\n---\n{long_line}"
