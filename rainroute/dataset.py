@@ -8,6 +8,7 @@ from rainroute import schemas
 from rainroute.date_window import DateWindow
 from rainroute.operators import cleaning, dimensions, facts, weather
 from rainroute.runtime import files
+from rainroute.runtime.session import SMALL_SPLITS, recommend
 from rainroute.sources.station_json import listed_stations, reaching
 
 # Session settings that name the first and last day to report on, and their defaults: four whole seasons.
@@ -28,9 +29,13 @@ _DENSE_BYTES_PER_TASK = 192 * 2**10
 
 
 class Dataset:
-    """The Parquet tables ``<folder>/<name>.parquet``. Every property is a DataFrame, made when first used."""
+    """The Parquet tables ``<folder>/<name>.parquet``. Every property is a DataFrame, made when first used.
+
+    A session that has not chosen a size of file splits is given a small one, which bounds the memory of a task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, window: DateWindow | None = None):
+        recommend(spark, SMALL_SPLITS)
         self.spark = spark
         self.folder = folder
         self.window = window or DateWindow.parse(*(spark.conf.get(*setting) for setting in WINDOW_SETTINGS.items()))

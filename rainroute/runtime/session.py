@@ -6,7 +6,11 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+# Flights take some twenty times their Parquet size in memory. A task that groups or sorts its split must hold that.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 RECOMMENDED = {
+    **SMALL_SPLITS,
     # Decades of daily rain fit in this. Spark compares it with the measured size, and shuffles a larger table instead.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
     # Split a hot join key even where the next step could have kept the join's partitioning.
@@ -22,11 +26,16 @@ _overriding = RLock()
 def open_session(name: str = "rainroute", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. What ``settings`` or the cluster has set wins over the recommended values."""
     spark = SparkSession.builder.appName(name).config(map=_AT_START | dict(settings or {})).getOrCreate()
-    for key, value in not_chosen(spark, RECOMMENDED).items():
-        spark.conf.set(key, value)
+    recommend(spark, RECOMMENDED)
     return spark
 
 
+def recommend(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session has no value of its own."""
+    for key, value in not_chosen(spark, settings).items():
+        spark.conf.set(key, value)
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

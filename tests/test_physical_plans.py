@@ -13,7 +13,8 @@ from rainroute.dataset import Dataset
 from rainroute.operators.facts import flight_weather
 from rainroute.plans import star
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint
-from tests.builders import rain_of, steady_weather
+from rainroute.schemas import FLIGHT
+from tests.builders import flight, rain_of, steady_weather, write_file
 
 QUERIES = catalog.queries()
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("operators", "audits")]
@@ -115,3 +116,14 @@ def test_a_hot_airport_day_is_split_when_the_rain_is_too_large_to_broadcast(spar
 @pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, max_bytes, join):
     assert join in plan_of(spark.range(10**9).join(broadcast_if_small(spark.range(100), max_bytes), "id"))
+
+
+@pytest.mark.parametrize(("chosen", "tasks"), [({}, 3), ({"spark.sql.files.maxPartitionBytes": "1g"}, 1)])
+def test_a_task_removes_repeats_from_a_bounded_share_of_the_flights(spark, tmp_path, chosen, tasks):
+    session = spark.newSession()
+    for key, value in {"spark.sql.files.minPartitionNum": "1", **chosen}.items():
+        session.conf.set(key, value)
+    # Spark counts each file as at least 4 MB.
+    for number in range(12):
+        write_file(tmp_path / "flight_records.parquet" / f"{number}.parquet", FLIGHT, [flight(number)])
+    assert Dataset(session, str(tmp_path)).usable_flights.rdd.getNumPartitions() == tasks
