@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import column
-from rainroute.llm.tables import unused_name
-from rainroute.operators.relational import computed_once
+from rainroute.operators.relational import computed_once, unused_name
 from rainroute.runtime.shipping import ship_package
 
 SLICE_BYTES = 2**16

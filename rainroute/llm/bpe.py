@@ -23,9 +23,9 @@ from xxhash import xxh3_128_digest
 from rainroute.functions.columns import column, row_hash
 from rainroute.llm.batches import list_array, map_slices, text_strings, with_computed
 from rainroute.llm.hashing import code_points, polynomials
-from rainroute.llm.tables import Store, distinct_matching, stored, unused_name, with_matches, workspace
+from rainroute.llm.tables import Store, distinct_matching, stored, with_matches, workspace
 from rainroute.llm.vocabulary import WORD_START, Vocabulary, load_vocabulary, share_vocabulary
-from rainroute.operators.relational import join_matching
+from rainroute.operators.relational import join_matching, unused_name
 
 _WINDOW = 16
 # Words repeat enough within this much text for encoding each once to pay.

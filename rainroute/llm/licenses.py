@@ -23,7 +23,8 @@ from rainroute.functions.columns import column, named_sql, row_hash
 from rainroute.llm.batches import list_array, map_slices, text_bytes, with_computed
 from rainroute.llm.edit_distance import allowed_edits, running_distances
 from rainroute.llm.hashing import rolling_hashes
-from rainroute.llm.tables import literal_table, stored, unused_name, with_matches
+from rainroute.llm.tables import literal_table, stored, with_matches
+from rainroute.operators.relational import unused_name
 
 GRAM_WORDS = 3
 

@@ -17,17 +17,9 @@ from rainroute.llm.batches import map_slices, text_strings
 from rainroute.llm.hashing import places_in_runs
 from rainroute.llm.line_likeness import LineLikeness, normalised_lines
 from rainroute.llm.line_links import find_circles, verified_links
-from rainroute.llm.tables import (
-    Store,
-    distinct_matching,
-    document_identity,
-    stored,
-    unused_name,
-    with_matches,
-    workspace,
-)
+from rainroute.llm.tables import Store, distinct_matching, document_identity, stored, with_matches, workspace
 from rainroute.operators.graph import connected_components
-from rainroute.operators.relational import computed_once, join_matching
+from rainroute.operators.relational import computed_once, join_matching, unused_name
 
 _FORM = ["digest", "high", "low"]
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import column, row_hash
-from rainroute.llm.tables import Store, literal_table, stored, unused_name, with_totals_before, workspace
-from rainroute.operators.relational import join_matching
+from rainroute.llm.tables import Store, literal_table, stored, with_totals_before, workspace
+from rainroute.operators.relational import join_matching, unused_name
 
 # Adds ``weight`` to a table of ``source`` and ``source_size``. It may keep steps of its own in the store.
 Weighting = Callable[[DataFrame, Store], DataFrame]

@@ -15,14 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainroute.functions.columns import column, row_hash
-from rainroute.llm.tables import (
-    count_below,
-    literal_table,
-    stored,
-    unused_name,
-    with_totals_before,
-    workspace,
-)
+from rainroute.llm.tables import count_below, literal_table, stored, with_totals_before, workspace
+from rainroute.operators.relational import unused_name
 
 
 def assign_shards(

@@ -13,9 +13,9 @@ from rainroute.functions.columns import column
 from rainroute.llm.batches import text_bytes, with_computed
 from rainroute.llm.gray_index import link_fingerprints
 from rainroute.llm.hashing import majority_bits
-from rainroute.llm.tables import Store, document_identity, stored, unused_name, with_matches, workspace
+from rainroute.llm.tables import Store, document_identity, stored, with_matches, workspace
 from rainroute.operators.graph import connected_components
-from rainroute.operators.relational import join_matching
+from rainroute.operators.relational import join_matching, unused_name
 
 _SEED = 42
 

@@ -73,3 +73,20 @@ def _spark_type(duckdb_type: str) -> str:
     if duckdb_type.endswith("[]"):
         return f"array<{_spark_type(duckdb_type[:-2])}>"
     return _SPARK_TYPES.get(duckdb_type, duckdb_type.lower())
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows Spark writes to shuffles while the action runs."""
+    context = spark.sparkContext._jsc.sc()
+    store = context.statusStore()
+
+    def newest_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return store.jobsList(None).head().stageIds().head()
+
+    first = newest_stage()
+    action()
+    # Spark soon forgets the stages that it has skipped.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, newest_stage()))
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

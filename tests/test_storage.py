@@ -17,7 +17,7 @@ from rainroute.storage.staging import Staged, read_staged, stage_table
 from rainroute.storage.stored_table import StoredTable, read_stored
 from rainroute.storage.warehouse import Warehouse
 from tests.builders import observations_of, response, station, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_rows
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 AIRPORTS = schemas.WAREHOUSE["airports"]
@@ -164,6 +164,16 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, open
     assert len(list(tmp_path.rglob("part=2/*.parquet"))) == 1
 
 
+def test_an_upsert_into_large_files_shuffles_little_more_than_its_own_rows(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), PAIRS, ["key"], F.lit(0))
+    old = spark.range(100_000).selectExpr("nullif(int(id), 0) AS key", "'old' AS value")
+    stored.append(old)
+    new = table(spark, PAIRS, [(1, "new"), (None, "new"), (-1, "added"), (2, None)])
+    assert shuffled_rows(spark, lambda: stored.upsert(new, keep=F.isnotnull("value"))) < 100
+    assert_same_rows(stored.read().exceptAll(old), new.dropna(subset="value"))
+    assert_same_rows(old.exceptAll(stored.read()), [(None, "old"), (1, "old"), (2, "old")])
+
+
 def test_a_partition_can_lose_all_its_rows(spark, open_table):
     stored = open_table()
     stored.append(table(spark, PAIRS, [(1, "a"), (11, "b"), (21, "c"), (31, "d")]))
