@@ -11,9 +11,9 @@ from rainroute.functions.stats import varies
 from rainroute.operators.accumulations import PERIOD, period_days
 from rainroute.operators.cleaning import drop_repeats, within_window
 from rainroute.operators.dimensions import airport_codes
-from rainroute.operators.relational import join_matching, with_run_start
+from rainroute.operators.relational import with_may_match, with_run_start
 from rainroute.operators.weather import REVISION
-from rainroute.runtime.scratch import broadcast_if_small, checkpoint
+from rainroute.runtime.scratch import checkpoint
 from rainroute.schemas import ROUTE
 from rainroute.sources.station_json import parse_bodies
 
@@ -79,22 +79,21 @@ def uncovered_days(codes: DataFrame, observations: DataFrame, window: DateWindow
 def missing_weather(flights: DataFrame, observations: DataFrame, window: DateWindow) -> DataFrame:
     """The runs of days to ask for again at each airport, with the number of distinct flights that they concern.
 
-    Repeats are removed among those flights only.
+    Only flights that may fall in a gap are shuffled to remove repeats, and they meet the gaps as counts per day.
     """
     gaps = checkpoint(uncovered_days(airport_codes(flights), observations, window))
-    lookup, marked = broadcast_if_small(gaps), flights
-    for end in ROUTE:
-        marked = join_matching(marked, lookup.toDF(end, "fl_date", f"{end}_run"), [end, "fl_date"], "left")
-    ends = F.array_distinct(F.array(*(F.expr(f"struct({end} AS code, {end}_run AS run_start)") for end in ROUTE)))
-    concerned = drop_repeats(marked.where("origin_run IS NOT NULL OR dest_run IS NOT NULL")).select(F.inline(ends))
-    # In the union, a row with a date is a day of the run, and a row without one is a flight.
+    ends = {f"_gap_at_{end}": F.expr(f"struct({end} AS code, fl_date)") for end in ROUTE}
+    marked = with_may_match(flights, gaps.selectExpr("struct(code, fl_date) AS key"), **ends)
+    concerned = drop_repeats(marked.where(" OR ".join(ends)))
+    days = F.array_distinct(F.array(*(F.when(F.col(name), end) for name, end in ends.items())))
+    counts = concerned.select(F.inline(days)).groupBy("code", "fl_date").agg(F.count("*").alias("flights"))
     return (
-        gaps.unionByName(concerned.where("run_start IS NOT NULL"), allowMissingColumns=True)
+        gaps.join(counts, ["code", "fl_date"], "left")
         .groupBy("code", F.col("run_start").alias("sdate"))
         .agg(
             F.max("fl_date").alias("edate"),
-            F.count("fl_date").cast("int").alias("days"),
-            F.count_if(F.isnull("fl_date")).alias("flights"),
+            F.count("*").cast("int").alias("days"),
+            F.coalesce(F.sum("flights"), F.lit(0)).alias("flights"),
         )
     )
 

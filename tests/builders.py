@@ -71,6 +71,13 @@ def flights_of(spark: SparkSession, *rows: dict) -> DataFrame:
     return table(spark, schemas.FLIGHT, rows)
 
 
+def many_flights(spark: SparkSession, count: int, *others: dict) -> DataFrame:
+    """So many flights on day 1 that differ in their number, and the others."""
+    numbers = spark.range(count).selectExpr("int(id) AS op_carrier_fl_num")
+    numbered = numbers.crossJoin(flights_of(spark, flight()).drop("op_carrier_fl_num").hint("broadcast"))
+    return flights_of(spark, *others).unionByName(numbered)
+
+
 def deliveries_of(spark: SparkSession, *rows: dict) -> DataFrame:
     return table(spark, schemas.DELIVERY, rows)
 

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainroute import catalog
+from rainroute.audits.weather import missing_weather
 from rainroute.dataset import Dataset
 from rainroute.operators.facts import flight_weather
 from rainroute.plans import star
 from rainroute.runtime.scratch import broadcast_if_small, checkpoint
 from rainroute.schemas import FLIGHT
-from tests.builders import flight, rain_of, steady_weather, write_file
+from tests.builders import WINDOW, flight, many_flights, observations_of, rain_of, steady_weather, write_file
+from tests.comparing import assert_same_rows, shuffled_rows
 
 QUERIES = catalog.queries()
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("operators", "audits")]
@@ -127,3 +129,11 @@ def test_a_task_removes_repeats_from_a_bounded_share_of_the_flights(spark, tmp_p
     for number in range(12):
         write_file(tmp_path / "flight_records.parquet" / f"{number}.parquet", FLIGHT, [flight(number)])
     assert Dataset(session, str(tmp_path)).usable_flights.rdd.getNumPartitions() == tasks
+
+
+def test_flights_outside_the_gaps_are_not_shuffled_even_if_the_gaps_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (0,))
+    flights = many_flights(spark, 20_000, flight(2, "AAA", "CCC"), flight(2, "AAA", "CCC"), flight(3, "CCC", "CCC"))
+    missing = missing_weather(flights, observations_of(spark, steady_weather()), WINDOW)
+    assert shuffled_rows(spark, missing.collect) < 1000
+    assert_same_rows(missing, [("CCC", WINDOW.start, WINDOW.end, WINDOW.days, 2)])
