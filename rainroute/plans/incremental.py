@@ -15,9 +15,9 @@ from rainroute.functions.flights import delay_measures
 from rainroute.operators.cleaning import clean_flights, usable_flights, within_window
 from rainroute.operators.dimensions import merge_schedules, schedule_dimension
 from rainroute.operators.facts import route_day_metrics, route_day_weather
-from rainroute.operators.relational import join_matching, latest_per_key
+from rainroute.operators.relational import join_matching, latest_per_key, sieved_by
 from rainroute.operators.weather import current_airports, newest_descriptions
-from rainroute.runtime.scratch import broadcast_if_small, checkpoint, persisted
+from rainroute.runtime.scratch import checkpoint, persisted
 from rainroute.schemas import FACT, FLIGHT, FLIGHT_IDENTITY, ROUTE_DAY, SCHEDULE, SCHEDULE_KEY
 from rainroute.storage.stored_table import StoredTable
 
@@ -83,18 +83,18 @@ def upsert_late_flights(
     """
     delivered = usable_flights(deliveries.select(*FLIGHT), window)
     touched = checkpoint(delivered.select(*ROUTE_DAY).distinct())
-    lookup = broadcast_if_small(touched)
     first, last = touched.agg(F.min("fl_date"), F.max("fl_date")).first()
     span = DateWindow(first or window.start, last or window.start)
     known = reports.select(*FLIGHT).unionByName(late_flights.read(late_flights.partitions_of(touched)))
-    known = join_matching(within_window(known, span), lookup, ROUTE_DAY, "left_semi")
+    # The few other route-days that pass the sieve have no new flight, and drop out below.
+    known, _ = sieved_by(within_window(known, span), touched, ROUTE_DAY)
     copies = known.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
     flights = checkpoint(copies.groupBy(*FLIGHT).agg(F.every("is_new").alias("is_new")))
 
     measures = [*delay_measures(), F.count_if("is_new").alias("new_flights")]
     route_days = flights.groupBy(*ROUTE_DAY).agg(*measures).where(F.col("new_flights") > 0)
     renewed = route_day_weather(route_days, within_window(rain, span, "date"))
-    stored = join_matching(facts.read(facts.partitions_of(touched)), lookup, ROUTE_DAY, "left_semi")
+    stored, _ = sieved_by(facts.read(facts.partitions_of(touched)), touched, ROUTE_DAY)
     stored = stored.select(*ROUTE_DAY, F.lit("updated").alias("action"))
     action = F.coalesce("action", F.lit("inserted")).alias("action")
     changes = checkpoint(join_matching(renewed, stored, ROUTE_DAY, "left").select(*FACT, "new_flights", action))

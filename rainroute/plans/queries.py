@@ -13,7 +13,7 @@ from rainroute.dataset import Dataset
 from rainroute.date_window import DateWindow
 from rainroute.functions.columns import named, rows_of
 from rainroute.operators.dimensions import schedule_dimension
-from rainroute.operators.relational import join_matching
+from rainroute.operators.relational import join_matching, sieved_by
 from rainroute.plans import incremental
 from rainroute.plans.backfill import Backfill
 from rainroute.plans.consolidation import consolidate
@@ -258,7 +258,9 @@ def upsert_late_route_days(spark: SparkSession, folder: str) -> DataFrame:
             facts, late_flights, data.flight_records, data.flight_deliveries, rain, data.window
         )
     actions = changes.select(*ROUTE_DAY, "new_flights", "action")
-    return join_matching(facts.read(), actions, ROUTE_DAY, "left").fillna({"new_flights": 0, "action": "unchanged"})
+    likely, others = sieved_by(facts.read(), actions, ROUTE_DAY)
+    labelled = join_matching(likely, actions, ROUTE_DAY, "left").unionByName(others, allowMissingColumns=True)
+    return labelled.fillna({"new_flights": 0, "action": "unchanged"})
 
 
 def apply_flight_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,13 +20,14 @@ from rainroute.plans.fact_store import FactStore
 from rainroute.plans.loading import ResumableLoad, load_accepted_lines, load_all_or_nothing
 from rainroute.plans.star import Destinations, build_star, load_folders
 from rainroute.plans.weather_gaps import refetch_gaps
+from rainroute.runtime.scratch import broadcast_if_small
 from rainroute.sources.staged_lines import check_lines
 from rainroute.sources.weather_service import Patience, UnansweredRequests
 from rainroute.storage import tables
 from rainroute.storage.warehouse import Warehouse
 from tests import builders
 from tests.builders import WINDOW, day, deliveries_of, delivery, flight, flights_of, response, station, steady_weather
-from tests.comparing import assert_same_rows, sorted_rows
+from tests.comparing import assert_same_rows, shuffled_rows, sorted_rows
 
 SCHEDULE_LINE = "XA,1,AAA,BBB,900,1040,0,2017-01-02,2017-01-09"
 DATE_LINE = "2017-01-02,2017,1,2,1,0"
@@ -257,6 +258,19 @@ def test_late_flights_add_up_over_several_deliveries(spark, tmp_path, rain):
     assert_same_rows(facts.read(), facts_of(*bulk, *first, *second))
 
 
+def test_flights_of_untouched_route_days_are_never_shuffled(spark, tmp_path, rain, monkeypatch):
+    def deliver():
+        incremental.upsert_late_flights(facts, late_flights, reports, deliveries, rain, WINDOW)
+
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (0,))
+    facts = tables.fact_table(spark, str(tmp_path / "facts"))
+    late_flights = tables.late_flight_table(spark, str(tmp_path / "late"))
+    reports = builders.many_flights(spark, 20_000, flight(1, "BBB", "AAA"))
+    deliveries = flights_of(spark, flight(1, "BBB", "AAA", arr_delay=5))
+    assert shuffled_rows(spark, deliver) < 2000
+    assert_same_rows(facts.read().select("origin", "qty_flights"), [("BBB", 2)])
+
+
 def test_an_older_correction_never_replaces_a_newer_one(spark, tmp_path):
     flights = tables.flight_table(spark, str(tmp_path))
     stored = [flight(arr_delay=1), flight(arr_delay=2), flight(crs_dep_time=None, arr_delay=3)]
