@@ -17,7 +17,7 @@ from rainroute.operators.dimensions import merge_schedules, schedule_dimension
 from rainroute.operators.facts import route_day_metrics, route_day_weather
 from rainroute.operators.relational import join_matching, latest_per_key, sieved_by
 from rainroute.operators.weather import current_airports, newest_descriptions
-from rainroute.runtime.scratch import checkpoint, persisted
+from rainroute.runtime.scratch import checkpoint, land, persisted, temporary_folder
 from rainroute.schemas import FACT, FLIGHT, FLIGHT_IDENTITY, ROUTE_DAY, SCHEDULE, SCHEDULE_KEY
 from rainroute.storage.stored_table import StoredTable
 
@@ -68,6 +68,24 @@ def merge_delivered_schedules(schedules: StoredTable, deliveries: DataFrame, win
     return changes
 
 
+def add_reports(route_days: StoredTable, reports: DataFrame, window: DateWindow) -> list[int]:
+    """Renew the route-days that the reports touch from all reports so far, and return the partitions touched.
+
+    The reports are kept in the table's subfolder ``reports``. Repeats are removed on reading, and for good whenever
+    small files are gathered.
+    """
+    kept, arrived = route_days.companion("reports", dict(reports.dtypes)), usable_flights(reports, window)
+    with temporary_folder(route_days.spark, "reports") as scratch:
+        touched = land(arrived.select(*ROUTE_DAY).distinct(), f"{scratch}/touched")
+        if not (partitions := kept.partitions_of(touched)):
+            return []
+        small = partitions if kept.is_fragmented(partitions) else []
+        kept.replace(small, clean_flights(kept.read(small), window), bulk=arrived)
+        # The few other route-days that pass the sieve do so whole, and get the measures that they had.
+        concerned, _ = sieved_by(kept.read(partitions), touched, ROUTE_DAY)
+        return route_days.upsert(route_day_metrics(clean_flights(concerned, window)))
+
+
 def upsert_late_flights(
     facts: StoredTable,
     late_flights: StoredTable,

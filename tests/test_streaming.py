@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from rainroute import schemas
 from rainroute.plans.episode_store import EpisodeStore
 from rainroute.plans.fact_store import FactStore
-from rainroute.storage import tables
+from rainroute.storage import stored_table, tables
 from rainroute.streaming import jobs
 from rainroute.streaming.running import catch_up, start
 from tests import builders
@@ -98,6 +98,24 @@ def test_a_batch_that_fails_after_its_write_counts_once(spark, flights, output,
     assert_same_rows(found, [(day(1), 2, 1.5), (day(80), 1, 1.0)])
 
 
+@pytest.mark.parametrize("small_file_rows", [0, 1000])
+def test_route_days_count_repeats_once_without_a_state_store(
+    spark, tmp_path, flights, output, send, monkeypatch, small_file_rows
+):
+    monkeypatch.setattr(stored_table, "_SMALL_FILE_ROWS", small_file_rows)
+    table = tables.route_day_table(spark, output)
+    job = jobs.maintain_route_days(flights.stream, table, WINDOW)
+    send(job, flight(1, arr_delay=0.0), flight(2, arr_delay=math.nan), flight(3))
+    send(job, flight(1, arr_delay=-0.0), flight(2, arr_delay=-math.nan), flight(1, arr_delay=5), flight(91))
+    assert_same_rows(table.read().select("fl_date", "qty_flights"), [(day(1), 2), (day(2), 1), (day(3), 1)])
+    assert not list(tmp_path.glob("checkpoint/state/*"))
+
+
+def test_catching_up_leaves_no_log_of_changes_to_replay(tmp_path, flights, output, send):
+    send(jobs.append_clean_flights(flights.stream, output, WINDOW), flight())
+    assert not list(tmp_path.rglob("*.changelog"))
+
+
 def test_facts_wait_for_both_streams_and_follow_revisions(spark, tmp_path, flights, output, send):
     weather, store = Inbox(spark, tmp_path / "weather", schemas.STATION_RESPONSE), FactStore(spark, output)
     job = jobs.maintain_facts(flights.stream, weather.stream, store, WINDOW)
