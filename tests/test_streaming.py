@@ -132,6 +132,24 @@ def test_facts_wait_for_both_streams_and_follow_revisions(spark, tmp_path, fligh
     assert_same_rows(facts(), [(day(1), 2, 0.1, None), (day(2), 1, 0.3, 0.4)])
 
 
+def test_facts_need_no_state_store_to_redo_a_failed_batch(spark, tmp_path, flights, output, send, monkeypatch):
+    def die(_partitions):
+        raise ConnectionError
+
+    weather, store = Inbox(spark, tmp_path / "weather", schemas.STATION_RESPONSE), FactStore(spark, output)
+    job = jobs.maintain_facts(flights.stream, weather.stream, store, WINDOW)
+    weather.put(builders.steady_weather())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(store, "renew", die)
+        send(job, flight(1), flight(1, arr_delay=5))
+    flights.put(flight(1))
+    query = start(spark, job.trigger(availableNow=True), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert_same_rows(store.facts.read().select("fl_date", "qty_flights", "pcpn_dep"), [(day(1), 2, 0.1)])
+    # The digest of the one response is all that is held: no report and no route-day.
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1]
+
+
 def test_late_punctual_flights_take_an_alert_back(spark, flights, output, send):
     table = tables.alert_table(spark, output)
     job = jobs.maintain_disruption_alerts(flights.stream, table, WINDOW)
