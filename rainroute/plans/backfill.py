@@ -74,14 +74,11 @@ class Backfill:
     def _split_by_month(
         self, reports: DataFrame, observations: DataFrame, span: DateWindow, scratch: str
     ) -> list[DataFrame]:
-        """One pass over each input, after which a month reads its own files only."""
+        """One pass over each input, after which a month reads its own files only. The flights are not shuffled."""
         flights = usable_flights(reports, span).withColumn("_month", month_start("fl_date"))
         observations = within_window(observations, span, "date").withColumn("_month", month_start("date"))
-        inputs = {"flights": flights, "observations": observations}
-        actions = (
-            partial(land, rows.hint("rebalance", "_month"), f"{scratch}/{name}", "_month")
-            for name, rows in inputs.items()
-        )
+        inputs = {"flights": flights, "observations": observations.hint("rebalance", "_month")}
+        actions = (partial(land, rows, f"{scratch}/{name}", "_month") for name, rows in inputs.items())
         return side_by_side(self._spark, actions)
 
     def _build_month(

@@ -214,6 +214,14 @@ def test_a_stopped_backfill_ends_like_a_single_build(spark, tmp_path):
     assert_same_rows(backfill.read("flights").select("origin", "batches"), [("AAA", 3), ("BBB", 1)])
 
 
+def test_a_backfill_shuffles_each_flight_once(spark, tmp_path):
+    reports, observations = builders.many_flights(spark, 1), builders.observations_of(spark, steady_weather())
+    reports = reports.withColumn("arr_delay", F.explode(F.sequence(F.lit(1), F.lit(20_000)).cast("array<double>")))
+    backfill = Backfill(spark, str(tmp_path), WINDOW.months()[0])
+    assert shuffled_rows(spark, lambda: backfill.run(reports, observations)) < 22_000
+    assert_same_rows(backfill.read("final_dataset").select("qty_flights"), [(20_000,)])
+
+
 def test_daily_runs_catch_up_and_never_rewrite(spark, tmp_path, rain):
     facts = tables.fact_table(spark, str(tmp_path), period="day")
     reports = flights_of(spark, *(flight(on) for on in (1, 2, 4, 5, 6)))
