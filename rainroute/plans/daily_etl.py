@@ -19,7 +19,7 @@ from rainroute.operators.dimensions import (
     schedule_dimension,
 )
 from rainroute.operators.facts import route_day_metrics, route_day_weather
-from rainroute.operators.relational import empty_table, join_matching
+from rainroute.operators.relational import empty_table, join_matching, sieved_by
 from rainroute.operators.weather import airport_readings, daily_precipitation, newest_readings
 from rainroute.plans.star import Destinations
 from rainroute.runtime.concurrency import side_by_side
@@ -80,7 +80,7 @@ class DailyEtl:
         with temporary_folder(self._spark, "daily") as scratch:
             steps = [partial(self._add_flights, names, run_no, scratch), partial(self._add_weather, responses)]
             flights, rainy_months = side_by_side(self._spark, steps)
-            renewals = self._renewals(flights, {*self._flights.partitions_of(flights), *rainy_months})
+            renewals = self._renewals(flights, {*self._flights.partitions_of(flights), *rainy_months}, scratch)
             steps = [partial(self._stage, table, *renewals[table], run_no, scratch) for table in WAREHOUSE]
             changes = side_by_side(self._spark, steps)
             for change in changes:
@@ -107,11 +107,14 @@ class DailyEtl:
         readings = within_window(airport_readings(listed_stations(responses)), self._window, "date")
         return self._readings.merge(readings, newest_readings)
 
-    def _renewals(self, flights: DataFrame, months: Collection[int]) -> dict[str, tuple[DataFrame, DataFrame]]:
+    def _renewals(
+        self, flights: DataFrame, months: Collection[int], scratch: str
+    ) -> dict[str, tuple[DataFrame, DataFrame]]:
         """For each table, the loaded rows that the run may change, and the rows that should stand in their place."""
         loaded = {table: self._warehouse.read(table) for table in WAREHOUSE}
-        schedules, dates = schedule_dimension(flights), date_dimension(flights)
+        schedules, dates = land(schedule_dimension(flights), f"{scratch}/schedules"), date_dimension(flights)
         known_schedules = join_matching(loaded["flights"], schedules.select(*SCHEDULE_KEY), SCHEDULE_KEY, "left_semi")
+        known_schedules = land(known_schedules, f"{scratch}/known_schedules")
         airports = airport_dimension(self._readings.read(), airport_codes(self._route_days.read()))
         facts = route_day_weather(self._route_days.read(months), daily_precipitation(self._readings.read(months)))
         return {
@@ -127,9 +130,8 @@ class DailyEtl:
         misfits, fitting = checked.where("misfit_column IS NOT NULL"), checked.where("misfit_column IS NULL")
         if set_aside := misfits.count():
             misfits.write.parquet(f"{self.quarantine(run_no)}/{table}", mode="overwrite")
-        fitting = as_loaded(fitting, schema)
-        added = stage_table(table, fitting.exceptAll(loaded), self.destinations(run_no).folder(table))
-        removed = land(loaded.exceptAll(fitting), f"{scratch}/{table}/removed")
+        missing, removed = _differences(as_loaded(fitting, schema), loaded, f"{scratch}/{table}/differences")
+        added = stage_table(table, missing, self.destinations(run_no).folder(table))
         return _Change(Staged(table, added.paths, added.rows, set_aside), removed)
 
     def _merge(self, change: _Change) -> None:
@@ -139,4 +141,14 @@ class DailyEtl:
             self._warehouse.load(change.added, "append")
         else:
             added = read_staged(self._spark, change.added.paths, WAREHOUSE[table])
-            self._warehouse.rewrite(table, self._warehouse.read(table).exceptAll(change.removed).union(added))
+            likely, others = sieved_by(self._warehouse.read(table), change.removed, list(WAREHOUSE[table]))
+            self._warehouse.rewrite(table, others.union(likely.exceptAll(change.removed)).union(added))
+
+
+def _differences(left: DataFrame, right: DataFrame, folder: str) -> list[DataFrame]:
+    """``exceptAll`` in both directions, from one shuffle whose result is kept in ``folder``."""
+    signed = left.withColumn("surplus", F.lit(1)).union(right.withColumn("surplus", F.lit(-1)))
+    totals = signed.groupBy(*left.columns).agg(F.sum("surplus").cast("int").alias("surplus"))
+    unequal = land(totals.where("surplus != 0"), folder)
+    copies = (F.explode(F.array_repeat(F.lit(0), sign * F.col("surplus"))) for sign in (1, -1))
+    return [unequal.withColumn("surplus", copy).drop("surplus") for copy in copies]

@@ -131,6 +131,17 @@ def test_daily_runs_equal_one_full_run_even_if_interrupted(spark, tmp_path, monk
         assert_same_rows(daily.read(table), full.read(table))
 
 
+def test_a_daily_run_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path):
+    header, weather = "fl_date,op_carrier_fl_num,origin,dest\n", builders.responses_of(spark, steady_weather())
+    warehouse = Warehouse.in_scratch(spark)
+    job = DailyEtl(str(tmp_path), str(tmp_path / "staging"), warehouse, WINDOW)
+    (tmp_path / "a.csv").write_text(header + "".join(f"2017-01-02,{number},AAA,BBB\n" for number in range(5000)))
+    job.run(weather)
+    (tmp_path / "b.csv").write_text(header + "2017-03-06,7,AAA,BBB\n")
+    assert shuffled_rows(spark, lambda: job.run(weather)) < 2000
+    assert_same_rows(warehouse.read("flights").groupBy("last_flight_in_ds").count(), [(day(2), 4999), (day(65), 1)])
+
+
 def test_consolidating_again_changes_no_table(spark):
     facts = [(run, "final_dataset", f"2017-01-02,AAA,,{delay}{',' * 12}") for run, delay in [(1, 5), (2, 6), (2, 7)]]
     dimensions = [(1, "flights", SCHEDULE_LINE), (2, "flights", SCHEDULE_LINE[:-10]), *[(1, "dates", DATE_LINE)] * 2]
